@@ -10,7 +10,7 @@ from shelfwise.jobs.statistics import rebuild_statistics
 from shelfwise.operators import factorization, tuning
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.ranking import nest_recs
-from shelfwise.operators.recommending import top_products
+from shelfwise.operators.recommending import top_product_lists
 from shelfwise.operators.similarity import similar_pairs
 from shelfwise.runtime import side_by_side
 from shelfwise.settings import LIST_LENGTH, PRODUCTION_MODEL, SIMILARITY_THRESHOLD, TUNING_RANKS, TUNING_REGS, ModelSettings
@@ -40,25 +40,25 @@ def retrain_model(store: Store, settings: ModelSettings = PRODUCTION_MODEL) -> F
     return write_model(store, factorization.continue_training(ratings, start, settings))
 
 
-def fold_in_users(store: Store, settings: ModelSettings = PRODUCTION_MODEL) -> DataFrame:
+def fold_in_users(store: Store, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
     """Add vectors for the raters whom the stored model lacks, and return the new vectors."""
-    return _fold_in(store, factorization.USER, tables.USER_FACTORS, settings)
+    return _fold_in(store, factorization.USER, tables.USER_FACTORS, reg)
 
 
-def fold_in_products(store: Store, settings: ModelSettings = PRODUCTION_MODEL) -> DataFrame:
+def fold_in_products(store: Store, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
     """Add vectors for the rated products that the stored model lacks, and return the new vectors."""
-    return _fold_in(store, factorization.PRODUCT, tables.PRODUCT_FACTORS, settings)
+    return _fold_in(store, factorization.PRODUCT, tables.PRODUCT_FACTORS, reg)
 
 
 def publish_user_lists(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
     """Replace the user lists with each user's best products under the stored model."""
-    return store.replace(tables.USER_RECS, nest_recs(top_products(read_model(store), limit), ["user_id"]))
+    return store.replace(tables.USER_RECS, top_product_lists(read_model(store), limit))
 
 
 def publish_unrated_lists(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
     """Replace the lists of each user's best products among those that they haven't rated."""
-    best = top_products(read_model(store), limit, exclude=store.read(tables.RATINGS))
-    return store.replace(tables.UNRATED_RECS, nest_recs(best, ["user_id"]))
+    lists = top_product_lists(read_model(store), limit, exclude=store.read(tables.RATINGS))
+    return store.replace(tables.UNRATED_RECS, lists)
 
 
 def publish_similar_products(store: Store, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -104,8 +104,8 @@ def publish_tuned_lists(
     return publish_user_lists(store)
 
 
-def _fold_in(store: Store, side: str, table: tables.Table, settings: ModelSettings) -> DataFrame:
+def _fold_in(store: Store, side: str, table: tables.Table, reg: float) -> DataFrame:
     ratings = store.read(tables.RATINGS).union(tables.RATINGS.conform(store.read_or_empty(tables.RATING_EVENTS)))
-    vectors = factorization.fold_in(ratings, read_model(store), side, settings)
+    vectors = factorization.fold_in(ratings, read_model(store), side, reg)
     store.append(table, vectors)
     return vectors

@@ -50,23 +50,22 @@ def train(ratings: DataFrame, settings: ModelSettings = PRODUCTION_MODEL) -> Fac
 def continue_training(
     ratings: DataFrame, product_factors: DataFrame, settings: ModelSettings = PRODUCTION_MODEL
 ) -> FactorModel:
-    """Fit a model in double precision, starting from given product vectors. Other products are left out."""
-    pairs = _pairs_with_vectors(ratings, product_factors, PRODUCT)
-    return RatingBlocks(pairs, settings.rank, "double").fit(settings, product_factors)
+    """Fit a model in double precision, starting from given product vectors, whose rank it keeps.
+
+    Ratings of other products are left out.
+    """
+    return _blocks_around(ratings, product_factors, PRODUCT).fit(settings, product_factors)
 
 
-def fit_side(
-    ratings: DataFrame, side: str, partner_factors: DataFrame, settings: ModelSettings = PRODUCTION_MODEL
-) -> DataFrame:
+def fit_side(ratings: DataFrame, side: str, partner_factors: DataFrame, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
     """The best vectors for the users, or the products, of ``ratings`` while their partners' stay fixed."""
-    blocks = RatingBlocks(_pairs_with_vectors(ratings, partner_factors, OTHER_SIDE[side]), settings.rank, "double")
-    return blocks.fit_side(side, partner_factors, settings.reg)
+    return _blocks_around(ratings, partner_factors, OTHER_SIDE[side]).fit_side(side, partner_factors, reg)
 
 
-def fold_in(ratings: DataFrame, model: FactorModel, side: str, settings: ModelSettings = PRODUCTION_MODEL) -> DataFrame:
+def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
     """Vectors for those users, or products, of ``ratings`` that the model lacks."""
     known, partners = (model.users, model.products) if side == USER else (model.products, model.users)
-    return fit_side(lookup(ratings, known.select(side), side, "left_anti"), side, partners, settings)
+    return fit_side(lookup(usable_ratings(ratings), known.select(side), side, "left_anti"), side, partners, reg)
 
 
 def train_implicit(
@@ -229,8 +228,11 @@ class RatingBlocks:
         return min(most, max(MIN_BLOCK_PAIRS, ceil(pair_count / core_count(self._pairs.sparkSession))))
 
 
-def _pairs_with_vectors(ratings: DataFrame, factors: DataFrame, side: str) -> DataFrame:
-    return lookup(rating_pairs(ratings), factors.select(side), side, "left_semi")
+def _blocks_around(ratings: DataFrame, factors: DataFrame, side: str) -> RatingBlocks:
+    """Double-precision blocks of the ratings for which ``factors`` has a vector on that side."""
+    any_vector = factors.select(F.size("features")).first()
+    pairs = lookup(rating_pairs(ratings), factors.select(side), side, "left_semi")
+    return RatingBlocks(pairs, any_vector[0] if any_vector else 1, "double")
 
 
 def _factors(solved: DataFrame, side: str) -> DataFrame:

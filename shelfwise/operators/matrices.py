@@ -28,6 +28,11 @@ def rescaled(matrix: np.ndarray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def row_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, even where its square would overflow."""
+    return np.hypot.reduce(matrix, axis=1, initial=0.0)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1."""
     matrix = rescaled(matrix)

@@ -4,41 +4,51 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.lists import SCORE_STEPS, best_first
+from shelfwise.functions.lists import RECS_TYPE, SCORE_STEPS, sorted_entries
 from shelfwise.functions.ratings import HIGHEST_SCORE
+from shelfwise.operators.matrices import row_lengths
 from shelfwise.operators.model import FactorModel
-from shelfwise.operators.ranking import top_rows
+from shelfwise.operators.ranking import unnest_recs
 from shelfwise.operators.tiles import BlockSizes, Tile, Tiling, tile_tables
 from shelfwise.settings import LIST_LENGTH
 
 # Items are dealt into this many groups per list place when bounding a query's last listed score.
 GROUPS_PER_PLACE = 8
 
+# Stands in for the length of a zero vector when scaling.
+SMALLEST_SCALE = 1e-100
 
-def top_products(
+
+def top_product_lists(
     model: FactorModel,
     limit: int = LIST_LENGTH,
     exclude: DataFrame | None = None,
     above: float = 0.0,
     sizes: BlockSizes = BlockSizes(),
 ) -> DataFrame:
-    """Each user's products with the highest predictions strictly ``above`` a floor: (user_id, pos, product_id, score).
+    """(user_id, recs): each user's products with the highest predictions strictly ``above`` a floor, if any.
 
     The user-product pairs in ``exclude`` are removed before the limit applies.
     """
     excluded = None if exclude is None else exclude.selectExpr("user_id AS id", "product_id AS item_id")
     tiling = tile_tables(as_vectors(model.users, "user_id"), as_vectors(model.products, "product_id"), excluded, sizes)
-    return best_items(tiling, limit, above).toDF("user_id", "pos", "product_id", "score")
+    return best_lists(tiling, limit, above).toDF("user_id", "recs")
+
+
+def top_products(model: FactorModel, limit: int = LIST_LENGTH, exclude: DataFrame | None = None) -> DataFrame:
+    """The entries of ``top_product_lists``: (user_id, pos, product_id, score)."""
+    return unnest_recs(top_product_lists(model, limit, exclude))
 
 
 def top_users(model: FactorModel, limit: int = LIST_LENGTH, exclude: DataFrame | None = None) -> DataFrame:
     """Each product's users with the highest predictions above 0: (product_id, pos, user_id, score)."""
     excluded = None if exclude is None else exclude.selectExpr("product_id AS id", "user_id AS item_id")
     tiling = tile_tables(as_vectors(model.products, "product_id"), as_vectors(model.users, "user_id"), excluded)
-    return best_items(tiling, limit).toDF("product_id", "pos", "user_id", "score")
+    return unnest_recs(best_lists(tiling, limit)).toDF("product_id", "pos", "user_id", "score")
 
 
 def prediction_ranges(model: FactorModel, sizes: BlockSizes = BlockSizes()) -> DataFrame:
@@ -57,11 +67,12 @@ def prediction_ranges(model: FactorModel, sizes: BlockSizes = BlockSizes()) -> D
     )
 
 
-def best_items(tiling: Tiling, limit: int, above: float = 0.0) -> DataFrame:
-    """Each query's best items with a score ``above`` the floor, over all its tiles: (id, pos, item_id, score)."""
-    kernel = partial(_best_in_tile, limit=limit, above=above)
-    best = tiling.scan(kernel, "id bigint, pos int, item_id bigint, score double")
-    return best if tiling.queries_are_whole else top_rows(best, ["id"], best_first(item="item_id"), limit)
+def best_lists(tiling: Tiling, limit: int, above: float = 0.0) -> DataFrame:
+    """(id, recs): each query's best items with a score ``above`` the floor, over all its tiles."""
+    lists = tiling.scan(partial(_best_in_tile, limit=limit, above=above), f"id bigint, recs {RECS_TYPE}")
+    if tiling.queries_are_whole:
+        return lists
+    return lists.groupBy("id").agg(F.slice(sorted_entries(F.flatten(F.collect_list("recs"))), 1, limit).alias("recs"))
 
 
 def as_vectors(factors: DataFrame, id_column: str) -> DataFrame:
@@ -69,22 +80,29 @@ def as_vectors(factors: DataFrame, id_column: str) -> DataFrame:
     return factors.selectExpr(f"{id_column} AS id", "CAST(features AS array<double>) AS features")
 
 
-def _best_in_tile(tile: Tile, limit: int, above: float) -> Iterator[dict[str, np.ndarray]]:
-    for queries, scores in tile.score_chunks():
-        # Scores just under the bound may still tie with it once rounded, so they stay in.
-        cutoff = np.maximum(np.nextafter(_last_place_bound(scores, limit) - 2 / SCORE_STEPS, -np.inf), above)
-        row, column = np.divmod(np.flatnonzero(scores > cutoff[:, None]), scores.shape[1])
-        order = np.lexsort((column, np.rint(-scores[row, column] * SCORE_STEPS), row))
-        row, column = row[order], column[order]
-        pos = np.arange(1, len(row) + 1) - np.searchsorted(row, row)
-        listed = pos <= limit
-        row, column = row[listed], column[listed]
-        yield {
-            "id": tile.query_ids[queries][row],
-            "pos": pos[listed].astype(np.int32),
-            "item_id": tile.item_ids[column],
-            "score": scores[row, column],
-        }
+def _best_in_tile(tile: Tile, limit: int, above: float) -> Iterator[dict[str, np.ndarray | pa.Array]]:
+    for row, column in _contenders(tile, limit, above):
+        score = tile.scores_at(row, column)
+        order = np.lexsort((column, np.rint(-score * SCORE_STEPS), row))
+        order = order[score[order] > above]
+        listed = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < limit]
+        owners, starts = np.unique(row[listed], return_index=True)
+        entries = pa.StructArray.from_arrays([tile.item_ids[column[listed]], score[listed]], ["product_id", "score"])
+        offsets = np.append(starts, len(listed)).astype(np.int32)
+        yield {"id": tile.query_ids[owners], "recs": pa.ListArray.from_arrays(offsets, entries)}
+
+
+def _contenders(tile: Tile, limit: int, above: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The query rows and item rows of all pairs that may be listed, a few queries at a time."""
+    query_scales = np.maximum(row_lengths(tile.queries), SMALLEST_SCALE)
+    item_scale = row_lengths(tile.items).max(initial=SMALLEST_SCALE)
+    rough, error = tile.in_single_precision(tile.queries / query_scales[:, None], tile.items / item_scale)
+    for queries, scores in rough.score_chunks():
+        scale = query_scales[queries] * item_scale
+        # A score just under the last place may still tie with it once both are rounded.
+        last_place = _last_place_bound(scores, limit) - error - 2 / SCORE_STEPS / scale
+        cutoff = np.clip(np.maximum(last_place, above / scale) - error, -2, 2).astype(np.float32)
+        yield np.divmod(np.flatnonzero(scores > cutoff[:, None]) + queries.start * scores.shape[1], scores.shape[1])
 
 
 def _last_place_bound(scores: np.ndarray, limit: int) -> np.ndarray:

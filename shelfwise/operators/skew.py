@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.runtime import core_count, materialize
 
-# Up to this many keys are looked up with a filter that reaches the Parquet scan.
+# The most keys that are written into a filter, and the most that are broadcast.
 MAX_FILTER_KEYS = 1_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 # Rows of one group that a trailing window handles together.
 WINDOW_CHUNK_ROWS = 4_096
@@ -23,21 +24,23 @@ WINDOW_CHUNK_ROWS = 4_096
 class KeySet:
     """The distinct values of one integer column, for picking the matching rows from large tables.
 
-    A few keys become a filter, with which a scan of a clustered table skips most row groups.
-    More keys are matched by a semi join.
+    A few keys become a filter, with which the scan of a sorted table skips most row groups. More keys
+    are broadcast, and only very many make the table shuffle.
     """
 
-    def __init__(self, rows: DataFrame, column: str, max_filter_keys: int = MAX_FILTER_KEYS):
+    def __init__(self, rows: DataFrame, column: str):
         self.column = column
         self._keys = rows.select(column).dropna().distinct()
-        values = [int(row[0]) for row in self._keys.take(max_filter_keys + 1)]
-        self._values = values if len(values) <= max_filter_keys else None
+        self.size = self._keys.count()
+        self._values = [int(key) for (key,) in self._keys.collect()] if self.size <= MAX_FILTER_KEYS else None
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self._values is None:
-            return lookup(rows, self._keys, self.column, "left_semi")
-        return rows.where(f"{self.column} IN ({', '.join(map(str, self._values)) or 'NULL'})")
+        if self._values is not None:
+            return rows.where(f"{self.column} IN ({', '.join(map(str, self._values)) or 'NULL'})")
+        if self.size <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(self._keys), self.column, "left_semi").select(*rows.columns)
+        return lookup(rows, self._keys, self.column, "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,8 +63,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, and would leave a small input with a large output to one task.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    tasks = max(core_count(rows.sparkSession), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Naming a key twice keeps Spark from dropping this shuffle after a coalesced one on the same keys.
+    return rows.repartition(tasks, *keys, keys[0])
 
 
 def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

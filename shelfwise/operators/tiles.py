@@ -7,7 +7,7 @@ are drawn by id, a crowd of equal vectors spreads like any others.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 from math import ceil, isqrt
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from shelfwise.operators.matrices import to_matrix
 from shelfwise.runtime import core_count
 
-# Scores held in memory at a time, and the pairs below which a tile isn't worth a task of its own.
+# How many scores, and how many pairs of vectors, a task holds at a time.
 CHUNK_SCORES = 2**21
+GATHERED_PAIRS = 2**10
+
+# A tile with fewer pairs isn't worth a task of its own.
 MIN_TILE_PAIRS = 2**21
 
 _QUERY, _ITEM, _EXCLUDED = range(3)
@@ -38,7 +41,10 @@ class BlockSizes:
 
 @dataclass(frozen=True)
 class Tile:
-    """A block of queries and a block of items, each sorted by id, and the pairs not to be scored."""
+    """A block of queries and a block of items, each sorted by id.
+
+    ``excluded`` holds the pairs not to be scored, as sorted places in the flattened matrix of scores.
+    """
 
     query_ids: np.ndarray
     queries: np.ndarray
@@ -47,17 +53,38 @@ class Tile:
     excluded: np.ndarray
 
     def score_chunks(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Ranges of queries with their scores against all items; excluded pairs score minus infinity."""
+        """Ranges of queries with their scores against all items; excluded pairs score minus infinity.
+
+        Each chunk is written over the one before.
+        """
         width = len(self.items)
         step = max(1, CHUNK_SCORES // width)
+        buffer = np.empty((min(step, len(self.queries)), width), self.items.dtype)
         for start in range(0, len(self.queries), step):
-            scores = self.queries[start : start + step] @ self.items.T
+            queries = self.queries[start : start + step]
+            scores = np.matmul(queries, self.items.T, out=buffer[: len(queries)])
             first, last = np.searchsorted(self.excluded, [start * width, (start + step) * width])
             scores.ravel()[self.excluded[first:last] - start * width] = -np.inf
             yield slice(start, start + step), scores
 
+    def scores_at(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The scores of chosen pairs."""
+        scores = np.empty(len(rows))
+        for start in range(0, len(rows), GATHERED_PAIRS):
+            part = slice(start, start + GATHERED_PAIRS)
+            scores[part] = np.vecdot(self.queries[rows[part]], self.items[columns[part]])
+        return scores
+
+    def in_single_precision(self, queries: np.ndarray, items: np.ndarray) -> tuple["Tile", float]:
+        """This tile with other vectors, none longer than 1, and a bound on the error of its scores.
 
-Kernel = Callable[[Tile], Iterator[dict[str, np.ndarray]]]
+        Single precision is twice as fast. Kernels use it to rule pairs out and score the rest exactly.
+        """
+        rough = replace(self, queries=queries.astype(np.float32), items=items.astype(np.float32))
+        return rough, (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+
+Kernel = Callable[[Tile], Iterator[dict[str, np.ndarray | pa.Array]]]
 
 
 @dataclass(frozen=True)
@@ -91,17 +118,17 @@ def tile_tables(
     parts = grid.address(*in_one_cell)
     if excluded is not None:
         tile = f"{_block('id', grid.query_blocks[0])} * {grid.item_blocks[0]} + {_block('item_id', grid.item_blocks[0])}"
-        parts.append(_addressed(excluded.dropna().distinct(), f"array({tile})", _EXCLUDED, "item_id"))
-    return Tiling(_stack(parts), grid.task_count, queries_are_whole=grid.item_blocks[0] == 1)
+        parts.append(_addressed(excluded.dropna().distinct(), f"array({tile})", _EXCLUDED))
+    return grid.tiling(parts)
 
 
 def tile_cells(queries: DataFrame, items: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tiling:
     """Tiles in which a query meets only the items of its ``cell``, a small non-negative number.
 
-    Each cell gets as many tiles as its own size calls for.
+    A query has one cell, an item may be in many. Each cell gets as many tiles as its size calls for.
     """
     grid = _Grid.fit(queries, items, sizes)
-    return Tiling(_stack(grid.address(queries, items)), grid.task_count, queries_are_whole=False)
+    return grid.tiling(grid.address(queries, items))
 
 
 def tile_triangle(vectors: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tiling:
@@ -113,7 +140,7 @@ def tile_triangle(vectors: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tilin
         _addressed(vectors, f"transform(sequence({own}, {blocks - 1}), b -> b * (b + 1) div 2 + {own})", _QUERY),
         _addressed(vectors, f"transform(sequence(0, {own}), b -> {own} * ({own} + 1) div 2 + b)", _ITEM),
     ]
-    return Tiling(_stack(parts), blocks * (blocks + 1) // 2, queries_are_whole=blocks == 1)
+    return Tiling(reduce(DataFrame.union, parts), blocks * (blocks + 1) // 2, queries_are_whole=blocks == 1)
 
 
 @dataclass(frozen=True)
@@ -139,7 +166,8 @@ class _Grid:
             item_blocks.append(across)
             vectors_sent += height * across + width * down
         tile_count = sum(down * across for down, across in zip(query_blocks, item_blocks))
-        return cls(query_blocks, item_blocks, min(tile_count, max(cores, vectors_sent // sizes.items)))
+        waves = ceil(vectors_sent / (sizes.queries + sizes.items) / cores)
+        return cls(query_blocks, item_blocks, max(1, min(tile_count, waves * cores)))
 
     def address(self, queries: DataFrame, items: DataFrame) -> list[DataFrame]:
         """Send each query to its row of the cell's tiles, and each item to its column."""
@@ -152,6 +180,9 @@ class _Grid:
             _addressed(items, f"sequence({column_start}, {column_start} + ({down} - 1) * {across}, {across})", _ITEM),
         ]
 
+    def tiling(self, parts: list[DataFrame]) -> Tiling:
+        return Tiling(reduce(DataFrame.union, parts), self.task_count, queries_are_whole=max(self.item_blocks) == 1)
+
 
 def _of_cell(values: Sequence[int]) -> str:
     return f"array({', '.join(map(str, values))})[cell]"
@@ -161,12 +192,9 @@ def _block(column: str, blocks: int | str) -> str:
     return f"pmod(xxhash64({column}), {blocks})"
 
 
-def _addressed(rows: DataFrame, tiles: str, role: int, payload: str = "features") -> DataFrame:
-    return rows.selectExpr(f"explode(CAST({tiles} AS array<int>)) AS tile", f"{role} AS role", "id", payload)
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda stack, part: stack.unionByName(part, allowMissingColumns=True), parts)
+def _addressed(rows: DataFrame, tiles: str, role: int) -> DataFrame:
+    payload = ("array() AS features", "item_id") if role == _EXCLUDED else ("features", "0L AS item_id")
+    return rows.selectExpr(f"explode(CAST({tiles} AS array<int>)) AS tile", f"{role} AS role", "id", *payload)
 
 
 def _assemble(rows: pa.Table) -> Tile:

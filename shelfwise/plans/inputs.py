@@ -5,10 +5,12 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 from shelfwise.operators.model import FactorModel
+from shelfwise.operators.realtime import RealtimeScorer
+from shelfwise.operators.skew import KeySet
 from shelfwise.runtime import scratch_folder
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import FolderStream
-from shelfwise.sources.tables import PRODUCT_FACTORS, USER_FACTORS, Table
+from shelfwise.sources.tables import PRODUCT_FACTORS, PRODUCT_RECS, RATING_EVENTS, RATINGS, USER_FACTORS, Table
 from shelfwise.streaming.running import StreamRun
 
 # A replayed stream arrives in this many deliveries, with a stop and a restart between them.
@@ -20,6 +22,12 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel(USER_FACTORS.read(spark, data_dir), PRODUCT_FACTORS.read(spark, data_dir))
 
 
+def event_scorer(spark: SparkSession, data_dir: str) -> RealtimeScorer:
+    """The real-time scorer for the extract of events, with the lists in service and those users' ratings."""
+    users = KeySet(RATING_EVENTS.read(spark, data_dir), "user_id")
+    return RealtimeScorer(PRODUCT_RECS.read(spark, data_dir), users.restrict(RATINGS.read(spark, data_dir)))
+
+
 def new_store(spark: SparkSession, data_dir: str, *seeds: Table) -> Store:
     """A store in the shared folder that starts out with the given tables' extracts and nothing else."""
     return Store(spark, scratch_folder(spark, "store"), {table.name: table.path_in(data_dir) for table in seeds})

@@ -8,9 +8,8 @@ from shelfwise.operators import parsing
 from shelfwise.operators.cleaning import PAIR, usable_ratings
 from shelfwise.operators.histories import histories_at_events
 from shelfwise.operators.ranking import unnest_recs
-from shelfwise.operators.realtime import RealtimeScorer
 from shelfwise.operators.skew import lookup
-from shelfwise.plans.inputs import new_store
+from shelfwise.plans.inputs import event_scorer, new_store
 from shelfwise.sources.tables import PRODUCT_RECS, RATING_EVENTS, RATINGS, RECENT_LISTS, RECENT_RATINGS
 
 EVENT_KEY = ["event_seq", "user_id"]
@@ -39,15 +38,15 @@ def recent_ratings_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event, the 20 most similar products that its user hasn't rated."""
     events = usable_ratings(RATING_EVENTS.read(spark, data_dir))
-    offered = lookup(events, _scorer(spark, data_dir).candidates(events), PAIR).select(*EVENT_KEY, F.posexplode("candidates"))
-    return offered.selectExpr("event_seq", "pos + 1 AS pos", "user_id", "col.*")
+    offered = lookup(events, event_scorer(spark, data_dir).candidates(events), PAIR).select(*EVENT_KEY, F.posexplode("candidates"))
+    return offered.selectExpr("event_seq", "pos + 1 AS pos", "user_id", "col.product_id AS candidate_id", "col.score AS sim")
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event and candidate, the recent ratings that speak for or against it."""
     histories = histories_at_events(RATING_EVENTS.read(spark, data_dir))
     return (
-        _scorer(spark, data_dir)
+        event_scorer(spark, data_dir)
         .evidence(histories, EVENT_KEY)
         .select("event_seq", "candidate_id", "recent_seq", "user_id", "recent_product_id", "recent_score", "sim", "liked")
     )
@@ -56,7 +55,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that the real-time recommender gives at every event."""
     histories = histories_at_events(RATING_EVENTS.read(spark, data_dir))
-    entries = unnest_recs(_scorer(spark, data_dir).lists(histories, EVENT_KEY), keep_empty=True)
+    entries = unnest_recs(event_scorer(spark, data_dir).lists(histories, EVENT_KEY), keep_empty=True)
     return entries.select("event_seq", "pos", "user_id", "product_id", "score")
 
 
@@ -64,7 +63,3 @@ def rescore_from_recent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store every user's real-time list from the list store alone."""
     store = new_store(spark, data_dir, RECENT_LISTS, PRODUCT_RECS, RATINGS)
     return unnest_recs(lists.rescore_lists(store).select("user_id", "recs"), keep_empty=True)
-
-
-def _scorer(spark: SparkSession, data_dir: str) -> RealtimeScorer:
-    return RealtimeScorer(PRODUCT_RECS.read(spark, data_dir), RATINGS.read(spark, data_dir))

@@ -26,8 +26,8 @@ def product_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each user's 20 best products, found without scoring the whole catalogue."""
-    best = approximate.approximate_top_products(stored_model(spark, data_dir))
-    return best.select("user_id", "product_id", "pos", "score")
+    best = approximate.approximate_top_product_lists(stored_model(spark, data_dir))
+    return unnest_recs(best).select("user_id", "product_id", "pos", "score")
 
 
 def serve_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

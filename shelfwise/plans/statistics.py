@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.ratings import ALL_TIME
-from shelfwise.jobs.statistics import add_file_to_totals, rebuild_statistics, rebuild_totals
+from shelfwise.jobs.statistics import add_file_to_totals, rebuild_statistics
 from shelfwise.operators import catalog, statistics
 from shelfwise.plans.inputs import new_store
 from shelfwise.sources import tables
@@ -24,7 +24,6 @@ def build_rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_statistics_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings' totals, add the delivered file to them, and show the counts and means that result."""
     store = new_store(spark, data_dir, RATINGS)
-    rebuild_totals(store)
     added = add_file_to_totals(store, tables.RATING_LINES.path_in(data_dir))
     keys = list(RATING_TOTALS.key)
     totals = store.read(RATING_TOTALS).join(added.selectExpr(*keys, "rating_count AS added_count"), keys, "left")

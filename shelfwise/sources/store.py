@@ -23,7 +23,7 @@ from shelfwise.operators.ranking import top_rows
 from shelfwise.operators.skew import KeySet, sort_across_tasks
 from shelfwise.runtime import side_by_side
 from shelfwise.sources.folders import Folder
-from shelfwise.sources.tables import Table
+from shelfwise.sources.tables import TABLES, Table
 
 MARKER = "_COMMITTED"
 
@@ -88,6 +88,11 @@ class Store:
         except MissingTableError:
             return table.conform(self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in table.columns))).limit(0)
 
+    def register_views(self) -> None:
+        """Make each existing table, as it stands now, a SQL view under its name."""
+        for table in filter(self.exists, TABLES.values()):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._labelled(table, label) or self._commit(table, rows, "full", label)
@@ -142,10 +147,10 @@ class Store:
         number = 1 + max((commit.number for commit in self._commits(table)), default=0)
         folder = self._root.child(table.name).child(f"{number:010d}-{kind}" + (f"-{label}" if label else ""))
         rows = table.conform(rows)
-        if table.cluster_by and kind == "part":
-            rows = rows.sortWithinPartitions(*table.cluster_by)
-        elif table.cluster_by:
-            rows = sort_across_tasks(rows, table.cluster_by)
+        if table.clustered and kind != "part":
+            rows = sort_across_tasks(rows, table.sort_by)
+        elif table.sort_by:
+            rows = rows.sortWithinPartitions(*table.sort_by)
         rows.write.parquet(folder.child("rows").path)
         stored = self._scan(table, folder.child("rows").path)
         if table.also_by and kind == "full":

@@ -1,5 +1,6 @@
 """The two ends of a stream: a folder of Parquet files or a Kafka topic."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -87,3 +88,10 @@ class KafkaTopic:
 
 
 Stream = FolderStream | KafkaTopic
+
+
+def open_stream(table: Table, location: str) -> Stream:
+    """The stream at ``kafka://HOST:PORT/TOPIC``, or else in the folder of that name."""
+    if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", location):
+        return KafkaTopic(table, *kafka.groups())
+    return FolderStream(table, location)

@@ -4,6 +4,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.functions.lists import RECS_TYPE
+
 
 @dataclass(frozen=True)
 class Table:
@@ -11,15 +13,17 @@ class Table:
 
     Attributes:
         columns: Column names and their SQL types, in order.
-        cluster_by: Sort order of the files. Lookups by its first column skip most of them.
-        also_by: Sort order of a second copy, for lookups by another column.
+        sort_by: Order of the rows in each file. A lookup by its first column skips most row groups.
+        clustered: Whether the files also hold separate ranges of that order, so that a lookup needs few files.
+        also_by: Order of a second, clustered copy, for lookups by another column.
         key: Columns that identify a row. Only tables with a key take upserts.
         version: Among rows with one key the highest version stands, then the latest written.
     """
 
     name: str
     columns: dict[str, str]
-    cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    clustered: bool = False
     also_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
@@ -42,7 +46,6 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()))
 
 
-RECS_TYPE = "array<struct<product_id: bigint, score: double>>"
 HISTORY_TYPE = "array<struct<event_seq: bigint, product_id: bigint, score: double>>"
 
 _USER = ("user_id",)
@@ -65,9 +68,10 @@ RATING_EVENTS = Table("rating_events", dict(event_seq="bigint", received_at="tim
 PRODUCTS = Table(
     "products",
     dict(product_id="bigint", product_name="string", image_url="string", categories="string", tags="string"),
-    cluster_by=_PRODUCT,
+    sort_by=_PRODUCT,
+    clustered=True,
 )
-RATINGS = Table("ratings", _RATING, cluster_by=_PAIR, also_by=("product_id", "user_id"))
+RATINGS = Table("ratings", _RATING, sort_by=_PAIR, clustered=True, also_by=("product_id", "user_id"))
 QUARANTINE = Table("quarantine", dict(source_table="string", source_pos="bigint", raw_text="string", reason="string"))
 
 # Statistics.
@@ -79,17 +83,17 @@ AVERAGE_SCORES = Table("average_scores", dict(product_id="bigint", avg_score="do
 RATING_TOTALS = Table(
     "rating_totals",
     dict(product_id="bigint", yearmonth="int", rating_count="bigint", score_count="bigint", score_sum="double"),
-    cluster_by=_PRODUCT_MONTH,
+    sort_by=_PRODUCT_MONTH,
     key=_PRODUCT_MONTH,
 )
 
 # The factor model and the lists derived from it.
 USER_FACTORS = Table("user_factors", dict(user_id="bigint", features="array<double>"))
 PRODUCT_FACTORS = Table("product_factors", dict(product_id="bigint", features="array<double>"))
-USER_RECS = Table("user_recs", dict(user_id="bigint", recs=RECS_TYPE), cluster_by=_USER)
-PRODUCT_RECS = Table("product_recs", dict(product_id="bigint", recs=RECS_TYPE), cluster_by=_PRODUCT)
-UNRATED_RECS = Table("unrated_recs", USER_RECS.columns, cluster_by=_USER)
-SERVED_RECS = Table("served_recs", dict(user_id="bigint", list_source="string", recs=RECS_TYPE), cluster_by=_USER)
+USER_RECS = Table("user_recs", dict(user_id="bigint", recs=RECS_TYPE), sort_by=_USER)
+PRODUCT_RECS = Table("product_recs", dict(product_id="bigint", recs=RECS_TYPE), sort_by=_PRODUCT)
+UNRATED_RECS = Table("unrated_recs", USER_RECS.columns, sort_by=_USER)
+SERVED_RECS = Table("served_recs", dict(user_id="bigint", list_source="string", recs=RECS_TYPE), sort_by=_USER)
 TUNING_RESULTS = Table(
     "tuning_results",
     dict(factor_rank="int", reg="double", train_rows="bigint", test_rows="bigint", rmse="double", is_best="boolean"),
@@ -99,36 +103,36 @@ TUNING_RESULTS = Table(
 STREAM_RECS = Table(
     "stream_recs",
     dict(save_id="bigint", saved_at="timestamp", user_id="bigint", recs=RECS_TYPE),
-    cluster_by=_USER,
+    sort_by=_USER,
     key=_USER,
     version=("save_id",),
 )
 RECENT_LISTS = Table("recent_lists", dict(list_key="string", entries="array<string>"))
 RECENT_RATINGS = Table("recent_ratings", dict(user_id="bigint", pos="int", product_id="bigint", score="double"))
-HISTORIES = Table("histories", dict(user_id="bigint", history=HISTORY_TYPE), cluster_by=_USER, key=_USER)
+HISTORIES = Table("histories", dict(user_id="bigint", history=HISTORY_TYPE), sort_by=_USER, clustered=True, key=_USER)
 
 # What the other streaming jobs keep up to date.
 LIVE_RATING_TOTALS = replace(RATING_TOTALS, name="live_rating_totals")
-STREAMED_RATINGS = Table("streamed_ratings", dict(event_seq="bigint", **_RATING), cluster_by=_PAIR)
-UNIQUE_RATINGS = Table("unique_ratings", STREAMED_RATINGS.columns, cluster_by=_PAIR)
-FOLDED_RATINGS = Table("folded_ratings", _RATING, cluster_by=_PAIR)
+STREAMED_RATINGS = Table("streamed_ratings", dict(event_seq="bigint", **_RATING), sort_by=_PAIR)
+UNIQUE_RATINGS = Table("unique_ratings", STREAMED_RATINGS.columns, sort_by=_PAIR)
+FOLDED_RATINGS = Table("folded_ratings", _RATING, sort_by=_PAIR)
 CURRENT_SCORES = Table(
     "current_scores",
     dict(**_RATING, msg_offset="bigint"),
-    cluster_by=_PAIR,
+    sort_by=_PAIR,
     key=_PAIR,
     version=("rated_at", "msg_offset"),
 )
 LIVE_USER_FACTORS = Table(
     "live_user_factors",
     dict(user_id="bigint", rating_count="bigint", features="array<double>"),
-    cluster_by=_USER,
+    sort_by=_USER,
     key=_USER,
 )
 WINDOW_RANKINGS = Table(
     "window_rankings",
     dict(window_start="bigint", leaders="array<struct<product_id: bigint, rating_count: bigint>>"),
-    cluster_by=("window_start",),
+    sort_by=("window_start",),
     key=("window_start",),
 )
 POPULARITY_SKETCH = Table("popularity_sketch", dict(product_id="bigint", at_least="bigint", at_most="bigint"))

@@ -9,7 +9,7 @@ from shelfwise.operators.accuracy import daily_error_totals
 from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.factorization import USER, fit_side
 from shelfwise.operators.skew import KeySet, lookup
-from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
+from shelfwise.settings import PRODUCTION_MODEL
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import Stream
@@ -27,9 +27,7 @@ def start_error_monitor(source: Stream, store: Store, run: StreamRun) -> Streami
     return run.each_batch(read_events(store.spark, source), add_up)
 
 
-def start_user_refits(
-    source: Stream, store: Store, run: StreamRun, settings: ModelSettings = PRODUCTION_MODEL
-) -> StreamingQuery:
+def start_user_refits(source: Stream, store: Store, run: StreamRun, reg: float = PRODUCTION_MODEL.reg) -> StreamingQuery:
     """Refit a user's vector to their stored and streamed ratings whenever they rate a product with a vector."""
     product_factors = store.read(tables.PRODUCT_FACTORS)
 
@@ -37,6 +35,6 @@ def start_user_refits(
         known = lookup(batch, product_factors.select("product_id"), "product_id", "left_semi")
         users = KeySet(store.append(tables.FOLDED_RATINGS, known, label), USER)
         ratings = store.read_or_empty(tables.RATINGS, users).union(store.read(tables.FOLDED_RATINGS, users))
-        store.upsert(tables.LIVE_USER_FACTORS, fit_side(ratings, USER, product_factors, settings), label)
+        store.upsert(tables.LIVE_USER_FACTORS, fit_side(ratings, USER, product_factors, reg), label)
 
     return run.each_batch(usable_ratings(read_events(store.spark, source)), refit)

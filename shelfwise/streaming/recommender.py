@@ -20,7 +20,7 @@ from shelfwise.operators.realtime import RealtimeScorer
 from shelfwise.operators.serving import current_lists
 from shelfwise.operators.skew import KeySet
 from shelfwise.runtime import materialize
-from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
+from shelfwise.settings import CANDIDATE_COUNT, PRODUCTION_MODEL, ModelSettings
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import Stream
@@ -49,6 +49,7 @@ def start_recommender(source: Stream, store: Store, run: StreamRun, store_rating
     """
     _seed_histories(store)
     product_recs = materialize(store.read(tables.PRODUCT_RECS))
+    list_count = product_recs.count()
     save_ids = count(next_save_id(store))
 
     def recommend(batch: DataFrame, label: str) -> None:
@@ -57,7 +58,8 @@ def start_recommender(source: Stream, store: Store, run: StreamRun, store_rating
         users = KeySet(batch, "user_id")
         # Only a user's last event of the batch decides their list, and the new history ends with it.
         histories = _push_events(store, batch, users, label)
-        scorer = RealtimeScorer(product_recs, store.read_or_empty(tables.RATINGS, users))
+        few_histories = users.size * CANDIDATE_COUNT < list_count
+        scorer = RealtimeScorer(product_recs, store.read_or_empty(tables.RATINGS, users), few_histories)
         save_lists(store, scorer.lists(histories, ["user_id"]), next(save_ids), label)
 
     return run.each_batch(usable_ratings(read_events(store.spark, source)), recommend)
