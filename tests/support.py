@@ -2,17 +2,25 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwise.sources.tables import TABLES, Table
 
+# Settings under which small tables are planned like large ones: many partitions and no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of sample extracts at a scale such as 'sf0.01'."""
@@ -51,6 +59,32 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def write_extracts(folder: Path, contents: dict[str, list[tuple]]) -> str:
+    """Write tables, given as rows by table name, as a folder of extracts."""
+    for name, rows in contents.items():
+        pq.write_table(arrow_table(TABLES[name], rows), TABLES[name].path_in(str(folder)))
+    return str(folder)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as connection:
@@ -65,9 +99,3 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
     assert_same_rows(rows_of(actual), rows_of(expected))
-
-
-def vectors_by_id(factors: DataFrame | pa.Table, id_column: str) -> dict[int, np.ndarray]:
-    """A factor table as a dictionary."""
-    table = factors.toArrow() if isinstance(factors, DataFrame) else factors
-    return dict(zip(table[id_column].to_pylist(), map(np.array, table["features"].to_pylist())))
