@@ -15,6 +15,11 @@ def score_key(score: Column | str = "score") -> Column:
     return F.rint(F.negative(score) * SCORE_STEPS)
 
 
+def as_compared(score: Column | str = "score") -> Column:
+    """A score at the precision at which it was ranked, so that it never rises down a list."""
+    return F.negative(score_key(score)) / SCORE_STEPS
+
+
 def best_first(score: str = "score", item: str = "product_id") -> list[Column]:
     """The sort order of a list's entries."""
     return [score_key(score), F.col(item)]

@@ -91,7 +91,7 @@ def user_profiles(ratings: DataFrame, products: DataFrame) -> DataFrame:
         F.expr("min(first_rated_at) AS first_rated_at"),
         F.expr("max(last_rated_at) AS last_rated_at"),
     )
-    liked = usable_ratings(ratings).where(is_like()).select("user_id", "product_id")
-    likes = lookup(liked, product_categories(products), "product_id").groupBy("user_id", "category").count()
-    favourites = top_rows(likes, ["user_id"], [F.desc("count"), "category"], 1)
+    liked = lookup(pairs.where("like_count > 0"), product_categories(products), "product_id")
+    likes = liked.groupBy("user_id", "category").agg(F.sum("like_count").alias("likes"))
+    favourites = top_rows(likes, ["user_id"], [F.desc("likes"), "category"], 1)
     return profiles.join(favourites.selectExpr("user_id", "category AS favourite_category"), "user_id", "left")

@@ -21,7 +21,7 @@ from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.least_squares import Ridge
 from shelfwise.operators.matrices import gram_matrix
 from shelfwise.operators.model import FactorModel
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.skew import deal, lookup
 from shelfwise.runtime import core_count, materialize
 from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
 
@@ -54,18 +54,19 @@ def continue_training(
 
     Ratings of other products are left out.
     """
-    return _blocks_around(ratings, product_factors, PRODUCT).fit(settings, product_factors)
+    return _blocks_around(rating_pairs(ratings), product_factors, PRODUCT).fit(settings, product_factors)
 
 
 def fit_side(ratings: DataFrame, side: str, partner_factors: DataFrame, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
     """The best vectors for the users, or the products, of ``ratings`` while their partners' stay fixed."""
-    return _blocks_around(ratings, partner_factors, OTHER_SIDE[side]).fit_side(side, partner_factors, reg)
+    return _blocks_around(rating_pairs(ratings), partner_factors, OTHER_SIDE[side]).fit_side(side, partner_factors, reg)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
     """Vectors for those users, or products, of ``ratings`` that the model lacks."""
     known, partners = (model.users, model.products) if side == USER else (model.products, model.users)
-    return fit_side(lookup(usable_ratings(ratings), known.select(side), side, "left_anti"), side, partners, reg)
+    of_new_ids = lookup(rating_pairs(ratings), known.select(side), side, "left_anti")
+    return _blocks_around(of_new_ids, partners, OTHER_SIDE[side]).fit_side(side, partners, reg)
 
 
 def train_implicit(
@@ -167,7 +168,7 @@ class RatingBlocks:
             yield ridge.solve_shards(shards)
 
         sent = partners.selectExpr("explode(readers) AS block", "id", "features")
-        owners, vectors = (rows.repartitionById(self._block_count, "block").groupBy("block") for rows in (layout, sent))
+        owners, vectors = (deal(rows, "block", self._block_count).groupBy("block") for rows in (layout, sent))
         solved = materialize(owners.cogroup(vectors).applyInArrow(solve_block, ridge.schema))
         if side not in self._split_ids:
             return solved
@@ -192,8 +193,7 @@ class RatingBlocks:
         """One row per id and block: its pairs there, and the ``readers``, the blocks that need its vector."""
         other = OTHER_SIDE[side]
         return (
-            self._placed.withColumnsRenamed({f"{side}_block": "block", side: "id"})
-            .repartitionById(self._block_count, "block")
+            deal(self._placed.withColumnsRenamed({f"{side}_block": "block", side: "id"}), "block", self._block_count)
             .groupBy("block", "id")
             .agg(
                 F.expr("sum(rating_count) AS rating_count"),
@@ -228,10 +228,10 @@ class RatingBlocks:
         return min(most, max(MIN_BLOCK_PAIRS, ceil(pair_count / core_count(self._pairs.sparkSession))))
 
 
-def _blocks_around(ratings: DataFrame, factors: DataFrame, side: str) -> RatingBlocks:
-    """Double-precision blocks of the ratings for which ``factors`` has a vector on that side."""
+def _blocks_around(pairs: DataFrame, factors: DataFrame, side: str) -> RatingBlocks:
+    """Double-precision blocks of the rated pairs for which ``factors`` has a vector on that side."""
     any_vector = factors.select(F.size("features")).first()
-    pairs = lookup(rating_pairs(ratings), factors.select(side), side, "left_semi")
+    pairs = lookup(pairs, factors.select(side), side, "left_semi")
     return RatingBlocks(pairs, any_vector[0] if any_vector else 1, "double")
 
 

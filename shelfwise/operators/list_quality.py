@@ -12,7 +12,7 @@ from shelfwise.operators.histories import histories_at_events
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.realtime import RealtimeScorer
 from shelfwise.operators.recommending import top_products
-from shelfwise.operators.skew import fill_forward, lookup
+from shelfwise.operators.skew import KeySet, fill_forward, lookup
 from shelfwise.runtime import materialize
 from shelfwise.settings import HISTORY_LENGTH, LIST_LENGTH
 
@@ -25,8 +25,7 @@ def ranking_metrics(
     Only users who have a vector and like some product that they hadn't rated are searched and reported.
     """
     likes = usable_ratings(later_ratings).where(is_like()).select(*PAIR).distinct()
-    likers = likes.select("user_id").distinct()
-    rated = materialize(lookup(past_ratings.select(*PAIR), likers, "user_id", "left_semi").distinct())
+    rated = materialize(KeySet(likes, "user_id").restrict(past_ratings).select(*PAIR).distinct())
     relevant = materialize(likes.join(rated, PAIR, "left_anti"))
     users = relevant.groupBy("user_id").agg(F.count("*").alias("relevant_count")).join(model.users, "user_id")
     hits = (
@@ -68,15 +67,21 @@ def next_rating_hits(events: DataFrame, scorer: RealtimeScorer, history_length:
 def served_conversion(events: DataFrame, saves: DataFrame) -> DataFrame:
     """Per UTC day, how many events rate a product from the list that was last saved for their user before them."""
     arrivals = usable_ratings(events).selectExpr("user_id", "received_at AS moment", "product_id", "score")
-    timeline = arrivals.unionByName(saves.selectExpr("user_id", "saved_at AS moment", "save_id"), allowMissingColumns=True)
+    timeline = arrivals.unionByName(saves.selectExpr("user_id", "saved_at AS moment", "save_id"), True)
     # Events have no save_id and so sort before saves of the same moment, which they must not see.
-    served = fill_forward(timeline, ["user_id"], ["moment", "save_id"], "save_id").where("product_id IS NOT NULL")
+    served = (
+        fill_forward(timeline, ["user_id"], ["moment", "save_id"], "save_id")
+        .where("product_id IS NOT NULL")
+        .groupBy(
+            utc_date("moment").alias("event_date"), "save_id", F.expr("nvl2(save_id, product_id, NULL) AS product_id")
+        )
+        .agg(F.count("*").alias("events"), F.count_if(is_like()).alias("likes"))
+    )
     lists = saves.where("size(recs) > 0").selectExpr("save_id", "recs.product_id AS listed")
-    is_hit = F.expr("array_contains(listed, product_id)")
-    days = lookup(served, lists, "save_id", "left").groupBy(utc_date("moment").alias("event_date"))
+    days = lookup(served, lists, "save_id", "left").groupBy("event_date")
     return days.agg(
-        F.count("*").alias("event_count"),
-        F.count("listed").alias("served_count"),
-        F.count_if(is_hit).alias("hit_count"),
-        F.count_if(is_hit & is_like()).alias("liked_hit_count"),
+        F.expr("sum(events) AS event_count"),
+        F.expr("sum(if(listed IS NULL, 0, events)) AS served_count"),
+        F.expr("sum(if(array_contains(listed, product_id), events, 0)) AS hit_count"),
+        F.expr("sum(if(array_contains(listed, product_id), likes, 0)) AS liked_hit_count"),
     ).withColumn("hit_rate", F.try_divide("hit_count", "served_count"))

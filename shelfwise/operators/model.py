@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
 from shelfwise.operators.skew import lookup
+from shelfwise.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,12 @@ class FactorModel:
 
     def restricted_to(self, ratings: DataFrame) -> "FactorModel":
         """The model of only those users and products that occur in ``ratings``."""
-        return FactorModel(
-            self.users.join(ratings.select("user_id").distinct(), "user_id", "left_semi"),
-            self.products.join(ratings.select("product_id").distinct(), "product_id", "left_semi"),
+        ids = materialize(ratings.unpivot([], ["user_id", "product_id"], "side", "id").distinct())
+        users, products = (
+            factors.join(ids.where(f"side = '{side}'").selectExpr(f"id AS {side}"), side, "left_semi")
+            for side, factors in (("user_id", self.users), ("product_id", self.products))
         )
+        return FactorModel(users, products)
 
     def stacked(self) -> DataFrame:
         """Both tables as one: ``kind`` ('user' or 'product'), ``owner_id`` and their other columns."""

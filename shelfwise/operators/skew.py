@@ -17,6 +17,9 @@ from shelfwise.runtime import core_count, materialize
 MAX_FILTER_KEYS = 1_000
 MAX_BROADCAST_KEYS = 2_000_000
 
+# More tasks than this in one stage strain the scheduler.
+MAX_TASKS = 200_000
+
 # Rows of one group that a trailing window handles together.
 WINDOW_CHUNK_ROWS = 4_096
 
@@ -68,6 +71,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys, keys[0])
 
 
+def deal(rows: DataFrame, number: str, task_count: int) -> DataFrame:
+    """Deal groups that are numbered from 0 to tasks in turn. Hashing would give some tasks several, and others none."""
+    return rows.repartitionById(min(task_count, MAX_TASKS), number)
+
+
 def sort_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into ranges of even size, one per task.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.matrices import to_matrix
+from shelfwise.operators.skew import deal
 from shelfwise.runtime import core_count
 
 # How many scores, and how many pairs of vectors, a task holds at a time.
@@ -103,7 +104,7 @@ class Tiling:
             if len(tile.queries) and len(tile.items):
                 yield from map(pa.record_batch, kernel(tile))
 
-        return self.rows.repartitionById(self.task_count, "tile").groupBy("tile").applyInArrow(scan_tile, schema)
+        return deal(self.rows, "tile", self.task_count).groupBy("tile").applyInArrow(scan_tile, schema)
 
 
 def tile_tables(

@@ -35,6 +35,11 @@ def monthly_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.monthly_ranking(statistics.monthly_counts(RATINGS.read(spark, data_dir)))
 
 
+def monthly_counts_in_local_time(spark: SparkSession, data_dir: str, time_zone: str = "Asia/Shanghai") -> DataFrame:
+    """Rating counts per product and month, with months that begin at midnight in the shop's own time zone."""
+    return statistics.monthly_counts(RATINGS.read(spark, data_dir), time_zone)
+
+
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's 20 products whose rating count rose most."""
     return statistics.monthly_risers(statistics.monthly_counts(RATINGS.read(spark, data_dir)))

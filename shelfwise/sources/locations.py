@@ -5,35 +5,34 @@ import re
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder on whatever file system its path names: local, HDFS or an object store."""
+class Location:
+    """A file or folder on whatever file system its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path.rstrip("/")
 
-    def child(self, name: str) -> "Folder":
-        """The subfolder of that name, which need not exist."""
-        return Folder(self._spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything here."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
+        """The sorted names of a folder's entries; none if it doesn't exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        # One call for the whole listing, instead of several calls for each entry.
+        # The listing leaves the JVM as one text, "{path,path}", instead of in several calls per entry.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(re.findall(rf"/{re.escape(path.getName())}/([^/,]+)(?:,|}}$)", listing))
 
-    def has(self, name: str) -> bool:
-        """Whether the folder has an entry of that name."""
-        file_system, path = self.child(name)._resolve()
-        return file_system.exists(path)
-
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        file_system, path = self.child(name)._resolve()
+    def touch(self) -> None:
+        """Create an empty file here, where nothing may exist yet."""
+        file_system, path = self._resolve()
         file_system.create(path, False).close()
 
     def _resolve(self):

@@ -6,12 +6,14 @@ Every write goes to a new, numbered folder and counts only once its marker file
     <location>/ratings/0000000002-part-<label>/{rows, _COMMITTED}
 
 A table is its last ``full`` write plus the ``part`` writes since; a ``merged`` write stands for
-the parts before it. Nothing is overwritten, renamed or deleted, so a job that stops midway leaves
-the table as it was, and a reader keeps the version that it started with. Each table takes one
-writer at a time.
+the parts before it. Tables that are replaced together are ``joint`` writes with one shared marker,
+``<location>/_joint/<label>``. Nothing is overwritten, renamed or deleted, so a job that stops midway
+leaves the tables as they were, and a reader keeps the version that it started with. Each table takes
+one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.ranking import top_rows
 from shelfwise.operators.skew import KeySet, sort_across_tasks
 from shelfwise.runtime import side_by_side
-from shelfwise.sources.folders import Folder
+from shelfwise.sources.locations import Location
 from shelfwise.sources.tables import TABLES, Table
 
 MARKER = "_COMMITTED"
@@ -31,7 +33,7 @@ MARKER = "_COMMITTED"
 MAX_PARTS = 16
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT_NAME = re.compile(r"(\d{10})-(full|merged|part)(?:-(.+))?")
+_COMMIT_NAME = re.compile(r"(\d{10})-(full|joint|merged|part)(?:-(.+))?")
 
 
 class MissingTableError(LookupError):
@@ -42,10 +44,12 @@ class _Commit(NamedTuple):
     number: int
     kind: str
     label: str | None
-    folder: Folder
+    folder: Location
+    marker: Location
 
-    def is_complete(self) -> bool:
-        return self.folder.has(MARKER)
+    @property
+    def is_whole_table(self) -> bool:
+        return self.kind in ("full", "joint")
 
 
 class Store:
@@ -61,7 +65,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str, seeds: Mapping[str, str] | None = None):
         self.spark = spark
         self.location = location
-        self._root = Folder(spark, location)
+        self._root = Location(spark, location)
         self._seeds = dict(seeds or {})
 
     def exists(self, table: Table) -> bool:
@@ -71,7 +75,7 @@ class Store:
     def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """The table as it stands, or only its rows with the given keys."""
         live = self._live(table)
-        seeded = table.name in self._seeds and not (live and live[0].kind == "full")
+        seeded = table.name in self._seeds and not (live and live[0].is_whole_table)
         paths = [self._seeds[table.name]] if seeded else []
         paths += [self._data_path(table, commit, keys and keys.column) for commit in live]
         if not paths:
@@ -97,9 +101,11 @@ class Store:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._labelled(table, label) or self._commit(table, rows, "full", label)
 
-    def replace_all(self, *replacements: tuple[Table, DataFrame]) -> list[DataFrame]:
-        """Replace several different tables at the same time."""
-        return side_by_side(self.spark, lambda replacement: self.replace(*replacement), replacements)
+    def replace_all(self, *replacements: tuple[Table, DataFrame]) -> None:
+        """Replace several different tables, either all of them or none."""
+        label = uuid.uuid4().hex
+        commits = side_by_side(self.spark, lambda replacement: self._write(*replacement, "joint", label), replacements)
+        commits[0].marker.touch()
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return what this label added."""
@@ -124,7 +130,7 @@ class Store:
         """Data folders that the table no longer needs. They may go once older readers have finished."""
         live = {commit.number for commit in self._live(table)}
         return [
-            commit.folder.child(name).path
+            (commit.folder / name).path
             for commit in self._commits(table)
             if commit.number not in live and commit.number < max(live, default=0)
             for name in commit.folder.names()
@@ -134,7 +140,7 @@ class Store:
     def _add_part(self, table: Table, rows: DataFrame, label: str | None) -> DataFrame:
         if written := self._labelled(table, label):
             return written
-        parts = [commit for commit in self._live(table) if commit.kind != "full"]
+        parts = [commit for commit in self._live(table) if not commit.is_whole_table]
         if len(parts) >= MAX_PARTS:
             scans = [self._scan(table, self._data_path(table, commit)) for commit in parts]
             merged = _standing_rows(table, scans) if table.key else reduce(DataFrame.union, scans)
@@ -142,42 +148,49 @@ class Store:
         return self._commit(table, rows, "part", label)
 
     def _commit(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        commit = self._write(table, rows, kind, label)
+        commit.marker.touch()
+        return self._scan(table, self._data_path(table, commit))
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> _Commit:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
-        number = 1 + max((commit.number for commit in self._commits(table)), default=0)
-        folder = self._root.child(table.name).child(f"{number:010d}-{kind}" + (f"-{label}" if label else ""))
+        commit = self._locate(table, 1 + max((old.number for old in self._commits(table)), default=0), kind, label)
         rows = table.conform(rows)
         if table.clustered and kind != "part":
             rows = sort_across_tasks(rows, table.sort_by)
         elif table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
-        rows.write.parquet(folder.child("rows").path)
-        stored = self._scan(table, folder.child("rows").path)
-        if table.also_by and kind == "full":
-            sort_across_tasks(stored, table.also_by).write.parquet(folder.child(f"by_{table.also_by[0]}").path)
-        folder.touch(MARKER)
-        return stored
+        rows.write.parquet(self._data_path(table, commit))
+        if table.also_by and commit.is_whole_table:
+            second_copy = sort_across_tasks(self._scan(table, self._data_path(table, commit)), table.also_by)
+            second_copy.write.parquet(self._data_path(table, commit, table.also_by[0]))
+        return commit
+
+    def _locate(self, table: Table, number: int, kind: str, label: str | None) -> _Commit:
+        folder = self._root / table.name / (f"{number:010d}-{kind}" + (f"-{label}" if label else ""))
+        marker = self._root / "_joint" / label if kind == "joint" else folder / MARKER
+        return _Commit(number, kind, label, folder, marker)
 
     def _labelled(self, table: Table, label: str | None) -> DataFrame | None:
         for commit in self._commits(table) if label else []:
-            if commit.label == label and commit.is_complete():
+            if commit.label == label and commit.marker.exists():
                 return self._scan(table, self._data_path(table, commit))
         return None
 
     def _commits(self, table: Table) -> list[_Commit]:
         """All writes to the table, finished or not, oldest first."""
-        home = self._root.child(table.name)
-        names = filter(None, map(_COMMIT_NAME.fullmatch, home.names()))
-        return [_Commit(int(name[1]), name[2], name[3], home.child(name[0])) for name in names]
+        names = filter(None, map(_COMMIT_NAME.fullmatch, (self._root / table.name).names()))
+        return [self._locate(table, int(name[1]), name[2], name[3]) for name in names]
 
     def _live(self, table: Table) -> list[_Commit]:
         """The finished writes that make up the table, oldest first."""
         live: list[_Commit] = []
         for commit in reversed(self._commits(table)):
-            covered = bool(live) and live[0].kind == "merged" and commit.kind != "full"
-            if not covered and commit.is_complete():
+            covered = bool(live) and live[0].kind == "merged" and not commit.is_whole_table
+            if not covered and commit.marker.exists():
                 live.insert(0, commit)
-                if commit.kind == "full":
+                if commit.is_whole_table:
                     break
         return live
 
@@ -186,8 +199,8 @@ class Store:
 
     @staticmethod
     def _data_path(table: Table, commit: _Commit, lookup_column: str | None = None) -> str:
-        second_copy = commit.kind == "full" and table.also_by[:1] == (lookup_column,)
-        return commit.folder.child(f"by_{lookup_column}" if second_copy else "rows").path
+        second_copy = commit.is_whole_table and table.also_by[:1] == (lookup_column,)
+        return (commit.folder / (f"by_{lookup_column}" if second_copy else "rows")).path
 
 
 def _standing_rows(table: Table, writes: list[DataFrame]) -> DataFrame:

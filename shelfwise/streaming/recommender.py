@@ -83,7 +83,7 @@ def serving_from_logs(
 def serve_from_logs(logs: Stream, messages: Stream, store: Store, run: StreamRun, store_ratings: bool = False) -> None:
     """Turn log lines into real-time lists until the run ends. If one stage fails, the other is stopped."""
     with serving_from_logs(logs, messages, store, run, store_ratings) as stages:
-        wait_for(stages)
+        wait_for(*stages)
 
 
 def serve_and_retrain(
@@ -102,7 +102,7 @@ def serve_and_retrain(
     """
     for _ in range(cycles):
         with serving_from_logs(logs, messages, store, run, store_ratings=True) as stages:
-            wait_for(stages, cycle_seconds)
+            wait_for(*stages, seconds=cycle_seconds)
             rebuild_recommendations(store, settings)
 
 

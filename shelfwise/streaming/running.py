@@ -1,9 +1,11 @@
 """Starting, awaiting and observing streaming queries."""
 
+import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from shelfwise.settings import BATCH_INTERVAL
 
 POLL_SECONDS = 1
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -57,17 +61,19 @@ def drop_and_count(stream: DataFrame, unwanted: Column, name: str) -> DataFrame:
     return stream.observe(name, F.count_if(unwanted).alias("dropped")).where(~unwanted)
 
 
-def dropped_counts(*queries: StreamingQuery) -> Counter:
-    """The rows that ``drop_and_count`` removed in the queries' recent batches, by name."""
-    counts = Counter()
-    for query in queries:
-        for progress in query.recentProgress:
-            counts.update({name: metrics["dropped"] for name, metrics in progress.observedMetrics.items()})
-    return counts
-
+def wait_for(*queries: StreamingQuery, seconds: float = inf) -> Counter:
+    """Wait until all queries have ended or the time is up. The failure of any of them is raised.
 
-def wait_for(queries: Sequence[StreamingQuery], seconds: float | None = None) -> None:
-    """Wait until all queries have ended or the time is up. The failure of any of them is raised."""
-    deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
-    while not all([query.awaitTermination(POLL_SECONDS) for query in queries]) and time.monotonic() < deadline:
-        pass
+    The rows that ``drop_and_count`` removes are logged batch by batch, and their totals are returned by name.
+    """
+    deadline, dropped, last_logged = time.monotonic() + seconds, Counter(), {}
+    while True:
+        all_ended = all([query.awaitTermination(POLL_SECONDS) for query in queries])
+        for batch in (progress for query in queries for progress in query.recentProgress):
+            if batch.observedMetrics and batch.batchId > last_logged.get(batch.id, -1):
+                last_logged[batch.id] = batch.batchId
+                if counts := {name: row.dropped for name, row in batch.observedMetrics.items() if row.dropped}:
+                    log.info("Batch %s of query %s dropped %s", batch.batchId, batch.id, counts)
+                    dropped.update(counts)
+        if all_ended or time.monotonic() >= deadline:
+            return dropped

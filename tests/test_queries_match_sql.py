@@ -1,5 +1,7 @@
 """Each query that SQL can state returns exactly what its SQL does: on sample, odd and empty extracts."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfwise.plans.registry import QUERIES
@@ -9,11 +11,23 @@ from tests.support import assert_matches_sql, run_sql
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, odd, empty):
+    """The outcome of each selected comparison. Small queries mostly wait on planning, so several run at a time."""
+    folders = {"sample": sample, "odd": odd, "empty": empty}
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+
+    def compare(name, extracts):
+        assert_matches_sql(QUERIES[name](spark, folders[extracts]), STATEMENTS[name], folders[extracts])
+
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["extracts"]): pool.submit(compare, **case) for case in cases}
+
+
 @pytest.mark.parametrize("extracts", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, extracts):
-    data_dir = request.getfixturevalue(extracts)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(comparisons, name, extracts):
+    comparisons[name, extracts].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

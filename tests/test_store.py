@@ -42,6 +42,16 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, store):
     assert rows_of(store.read(LOG)) == [(1, "kept"), (2, "again")]
 
 
+def test_tables_replaced_together_change_together_or_not_at_all(spark, store):
+    old, new = frame(spark, LOG, [(1, "old")]), frame(spark, LOG, [(1, "new")])
+    store.replace_all((LOG, old), (LATEST, old))
+    with pytest.raises(PySparkException, match="disk on fire"):
+        store.replace_all((LOG, new), (LATEST, spark.range(1).selectExpr("id", "raise_error('disk on fire') AS note")))
+    assert rows_of(store.read(LOG)) == rows_of(store.read(LATEST)) == [(1, "old")]
+    store.replace_all((LOG, new), (LATEST, new))
+    assert rows_of(store.read(LOG)) == rows_of(store.read(LATEST)) == [(1, "new")]
+
+
 def test_a_label_is_taken_once_even_after_compaction(spark, store):
     store.append(LOG, frame(spark, LOG, [(1, "first")]), "monday")
     store.compact(LOG)

@@ -18,7 +18,7 @@ from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import FolderStream, KafkaTopic, open_stream
 from shelfwise.streaming import intake, recommender
-from shelfwise.streaming.running import StreamRun, dropped_counts
+from shelfwise.streaming.running import StreamRun, wait_for
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 
 NOW = datetime(2024, 2, 1, tzinfo=UTC)
@@ -122,17 +122,16 @@ def test_a_live_run_sees_new_ratings_but_keeps_its_similarities(spark, shop, log
         log_and_wait(f"PRODUCT_RATING_PREFIX:{USER}|1|5|1")
         assert [item for item, _ in current_list(shop)] == [10, 12]
     assert not any(stage.isActive for stage in stages)
-    assert dropped_counts(*stages) == {"empty_payloads": 1, "malformed_messages": 1}
+    assert wait_for(*stages) == {"empty_payloads": 1, "malformed_messages": 1}
 
 
 def test_a_late_message_never_displaces_a_newer_score(store, messages, send, catch_up):
     send(messages, "1|1|5|200", "1|2|5|200")
     intake.start_score_merge(messages, store, catch_up).awaitTermination()
     send(messages, "1|1|1|199", "1|2|2|200", "1|3|4|-1", None)
-    query = intake.start_score_merge(messages, store, catch_up)
-    query.awaitTermination()
+    dropped = wait_for(intake.start_score_merge(messages, store, catch_up))
     assert rows_of(store.read(tables.CURRENT_SCORES)) == [(1, 1, 5.0, 200, 0), (1, 2, 2.0, 200, 3)]
-    assert dropped_counts(query) == {"malformed_messages": 1, "invalid_times": 1}
+    assert dropped == {"malformed_messages": 1, "invalid_times": 1}
 
 
 def test_saves_may_come_twice_and_out_of_order(spark, store, tmp_path, catch_up):
