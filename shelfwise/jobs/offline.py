@@ -9,9 +9,8 @@ from shelfwise.jobs.loading import load_files
 from shelfwise.jobs.statistics import rebuild_statistics
 from shelfwise.operators import factorization, tuning
 from shelfwise.operators.model import FactorModel
-from shelfwise.operators.ranking import nest_recs
 from shelfwise.operators.recommending import top_product_lists
-from shelfwise.operators.similarity import similar_pairs
+from shelfwise.operators.similarity import similar_product_lists
 from shelfwise.runtime import side_by_side
 from shelfwise.settings import LIST_LENGTH, PRODUCTION_MODEL, SIMILARITY_THRESHOLD, TUNING_RANKS, TUNING_REGS, ModelSettings
 from shelfwise.sources import tables
@@ -63,8 +62,7 @@ def publish_unrated_lists(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
 
 def publish_similar_products(store: Store, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Replace the similar-product lists with those of the stored product vectors."""
-    pairs = similar_pairs(store.read(tables.PRODUCT_FACTORS), threshold)
-    return store.replace(tables.PRODUCT_RECS, nest_recs(pairs, ["product_id"], "other_id"))
+    return store.replace(tables.PRODUCT_RECS, similar_product_lists(store.read(tables.PRODUCT_FACTORS), threshold))
 
 
 def rebuild_recommendations(store: Store, settings: ModelSettings = PRODUCTION_MODEL) -> None:

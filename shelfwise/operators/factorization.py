@@ -33,11 +33,6 @@ MIN_BLOCK_PAIRS = 8_000
 MAX_BLOCK_PAIRS = 2_000_000
 MAX_BLOCK_VECTOR_BYTES = 256 * 2**20
 
-# Starting product vectors are one shared unit vector, which carries the mean score, plus random
-# vectors of this length. Purely random starts predict worse after a few iterations, and a
-# stronger shared part makes nearly all products look alike.
-START_NOISE = 0.5
-
 IMPLICIT_MODEL = ModelSettings(iterations=4, reg=0.1)
 IMPLICIT_CONFIDENCE = 4.0
 
@@ -212,13 +207,13 @@ class RatingBlocks:
         return factors.join(readers, side).selectExpr(f"{side} AS id", "readers", "features")
 
     def _random_start(self, settings: ModelSettings) -> DataFrame:
-        """Vectors that depend only on the id and the seed, so that a retried task draws the same ones."""
+        """Random vectors of about unit length, drawn from the id and the seed so that a retry draws the same."""
         products = self._stored_layouts[PRODUCT]
         if PRODUCT in self._split_ids:
             sent_to = products.selectExpr("id", "explode(readers) AS block")
             products = sent_to.groupBy("id").agg(F.collect_set("block").alias("readers"))
-        noise = f"xxhash64(id, dim, {settings.seed}L) * {START_NOISE * sqrt(3 / settings.rank) / 2**63:e}D"
-        features = f"transform(sequence(1, {settings.rank}), dim -> CAST(int(dim = 1) + {noise} AS {self._precision}))"
+        draw = f"xxhash64(id, dim, {settings.seed}L) * {sqrt(3 / settings.rank) / 2**63:e}D"
+        features = f"transform(sequence(1, {settings.rank}), dim -> CAST({draw} AS {self._precision}))"
         return products.selectExpr("id", "readers", f"{features} AS features")
 
     def _block_size(self, pair_count: int, id_count: int, rank: int) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.lists import best_first
+from shelfwise.functions.lists import score_key
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -25,15 +25,14 @@ def overall_top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> Da
 
 
 def ordered_list(entry: Column, order: Sequence[Column]) -> Column:
-    """An aggregate that gathers a group's entries by the ascending sort keys ``order``."""
+    """An aggregate that gathers a group's entries by the ascending sort keys ``order``, then by themselves."""
     keys = [key.alias(f"key_{place}") for place, key in enumerate(order)]
     return F.sort_array(F.collect_list(F.struct(*keys, entry.alias("entry"))))["entry"]
 
 
-def nest_recs(scored: DataFrame, keys: Sequence[str], item: str = "product_id") -> DataFrame:
-    """One row per key with ``recs``, its scored items as a list, best first."""
-    entry = F.struct(F.col(item).alias("product_id"), "score")
-    return scored.groupBy(*keys).agg(ordered_list(entry, best_first(item=item)).alias("recs"))
+def nest_recs(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with ``recs``, its few scored products as a list, best first."""
+    return scored.groupBy(*keys).agg(ordered_list(F.struct("product_id", "score"), [score_key()]).alias("recs"))
 
 
 def unnest_recs(lists: DataFrame, keep_empty: bool = False) -> DataFrame:

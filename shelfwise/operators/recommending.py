@@ -4,16 +4,15 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.lists import RECS_TYPE, SCORE_STEPS, sorted_entries
+from shelfwise.functions.lists import SCORE_STEPS
 from shelfwise.functions.ratings import HIGHEST_SCORE
 from shelfwise.operators.matrices import row_lengths
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.ranking import unnest_recs
-from shelfwise.operators.tiles import BlockSizes, Tile, Tiling, tile_tables
+from shelfwise.operators.tiles import BlockSizes, Matches, Tile, Tiling, tile_tables
 from shelfwise.settings import LIST_LENGTH
 
 # Items are dealt into this many groups per list place when bounding a query's last listed score.
@@ -69,10 +68,7 @@ def prediction_ranges(model: FactorModel, sizes: BlockSizes = BlockSizes()) -> D
 
 def best_lists(tiling: Tiling, limit: int, above: float = 0.0) -> DataFrame:
     """(id, recs): each query's best items with a score ``above`` the floor, over all its tiles."""
-    lists = tiling.scan(partial(_best_in_tile, limit=limit, above=above), f"id bigint, recs {RECS_TYPE}")
-    if tiling.queries_are_whole:
-        return lists
-    return lists.groupBy("id").agg(F.slice(sorted_entries(F.flatten(F.collect_list("recs"))), 1, limit).alias("recs"))
+    return tiling.lists(partial(_contenders, limit=limit, above=above), limit)
 
 
 def as_vectors(factors: DataFrame, id_column: str) -> DataFrame:
@@ -80,20 +76,8 @@ def as_vectors(factors: DataFrame, id_column: str) -> DataFrame:
     return factors.selectExpr(f"{id_column} AS id", "CAST(features AS array<double>) AS features")
 
 
-def _best_in_tile(tile: Tile, limit: int, above: float) -> Iterator[dict[str, np.ndarray | pa.Array]]:
-    for row, column in _contenders(tile, limit, above):
-        score = tile.scores_at(row, column)
-        order = np.lexsort((column, np.rint(-score * SCORE_STEPS), row))
-        order = order[score[order] > above]
-        listed = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < limit]
-        owners, starts = np.unique(row[listed], return_index=True)
-        entries = pa.StructArray.from_arrays([tile.item_ids[column[listed]], score[listed]], ["product_id", "score"])
-        offsets = np.append(starts, len(listed)).astype(np.int32)
-        yield {"id": tile.query_ids[owners], "recs": pa.ListArray.from_arrays(offsets, entries)}
-
-
-def _contenders(tile: Tile, limit: int, above: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The query rows and item rows of all pairs that may be listed, a few queries at a time."""
+def _contenders(tile: Tile, limit: int, above: float) -> Matches:
+    """The pairs above the floor that may be among their query's best."""
     query_scales = np.maximum(row_lengths(tile.queries), SMALLEST_SCALE)
     item_scale = row_lengths(tile.items).max(initial=SMALLEST_SCALE)
     rough, error = tile.in_single_precision(tile.queries / query_scales[:, None], tile.items / item_scale)
@@ -102,7 +86,10 @@ def _contenders(tile: Tile, limit: int, above: float) -> Iterator[tuple[np.ndarr
         # A score just under the last place may still tie with it once both are rounded.
         last_place = _last_place_bound(scores, limit) - error - 2 / SCORE_STEPS / scale
         cutoff = np.clip(np.maximum(last_place, above / scale) - error, -2, 2).astype(np.float32)
-        yield np.divmod(np.flatnonzero(scores > cutoff[:, None]) + queries.start * scores.shape[1], scores.shape[1])
+        rows, columns = np.divmod(np.flatnonzero(scores > cutoff[:, None]), scores.shape[1])
+        rows += queries.start
+        exact = tile.scores_at(rows, columns)
+        yield rows[exact > above], columns[exact > above], exact[exact > above]
 
 
 def _last_place_bound(scores: np.ndarray, limit: int) -> np.ndarray:

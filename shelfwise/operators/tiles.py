@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
-from math import ceil, isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.lists import RECS_TYPE, SCORE_STEPS, sorted_entries
 from shelfwise.operators.matrices import to_matrix
 from shelfwise.operators.skew import deal
 from shelfwise.runtime import core_count
@@ -29,6 +30,8 @@ GATHERED_PAIRS = 2**10
 # A tile with fewer pairs isn't worth a task of its own.
 MIN_TILE_PAIRS = 2**21
 
+LISTS_SCHEMA = f"id bigint, recs {RECS_TYPE}"
+
 _QUERY, _ITEM, _EXCLUDED = range(3)
 
 
@@ -73,7 +76,7 @@ class Tile:
         scores = np.empty(len(rows))
         for start in range(0, len(rows), GATHERED_PAIRS):
             part = slice(start, start + GATHERED_PAIRS)
-            scores[part] = np.vecdot(self.queries[rows[part]], self.items[columns[part]])
+            scores[part] = np.einsum("ij,ij->i", self.queries[rows[part]], self.items[columns[part]])
         return scores
 
     def in_single_precision(self, queries: np.ndarray, items: np.ndarray) -> tuple["Tile", float]:
@@ -84,8 +87,21 @@ class Tile:
         rough = replace(self, queries=queries.astype(np.float32), items=items.astype(np.float32))
         return rough, (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
+    def as_lists(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, limit: int | None) -> dict:
+        """Scored pairs, which come sorted by row and column, as the columns ``id`` and ``recs`` in list order."""
+        order = np.lexsort((np.rint(-scores * SCORE_STEPS), rows))
+        if limit is not None:
+            order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < limit]
+        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        entries = pa.StructArray.from_arrays([self.item_ids[columns[order]], scores[order]], ["product_id", "score"])
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        return {"id": self.query_ids[rows[order[starts]]], "recs": pa.ListArray.from_arrays(offsets, entries)}
+
 
+# A kernel yields columns of output. A matcher yields query rows, item rows and scores, a few whole queries at a time.
 Kernel = Callable[[Tile], Iterator[dict[str, np.ndarray | pa.Array]]]
+Matches = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+Matcher = Callable[[Tile], Matches]
 
 
 @dataclass(frozen=True)
@@ -106,6 +122,14 @@ class Tiling:
 
         return deal(self.rows, "tile", self.task_count).groupBy("tile").applyInArrow(scan_tile, schema)
 
+    def lists(self, matches: Matcher, limit: int | None = None) -> DataFrame:
+        """(id, recs): the items that each query matches in any tile, best first, and at most ``limit`` of them."""
+        lists = self.scan(lambda tile: (tile.as_lists(*found, limit) for found in matches(tile)), LISTS_SCHEMA)
+        if self.queries_are_whole:
+            return lists
+        merged = sorted_entries(F.flatten(F.collect_list("recs")))
+        return lists.groupBy("id").agg((merged if limit is None else F.slice(merged, 1, limit)).alias("recs"))
+
 
 def tile_tables(
     queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None, sizes: BlockSizes = BlockSizes()
@@ -132,18 +156,6 @@ def tile_cells(queries: DataFrame, items: DataFrame, sizes: BlockSizes = BlockSi
     return grid.tiling(grid.address(queries, items))
 
 
-def tile_triangle(vectors: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tiling:
-    """Tiles in which every two blocks of one table meet once, and every block meets itself."""
-    count, cores = vectors.count(), core_count(vectors.sparkSession)
-    blocks = max(1, ceil(count / sizes.queries), min(isqrt(2 * cores), count // isqrt(MIN_TILE_PAIRS)))
-    own = _block("id", blocks)
-    parts = [
-        _addressed(vectors, f"transform(sequence({own}, {blocks - 1}), b -> b * (b + 1) div 2 + {own})", _QUERY),
-        _addressed(vectors, f"transform(sequence(0, {own}), b -> {own} * ({own} + 1) div 2 + b)", _ITEM),
-    ]
-    return Tiling(reduce(DataFrame.union, parts), blocks * (blocks + 1) // 2, queries_are_whole=blocks == 1)
-
-
 @dataclass(frozen=True)
 class _Grid:
     """For each cell, the number of blocks into which its queries and its items are cut."""

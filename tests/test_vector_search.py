@@ -6,6 +6,7 @@ import pytest
 from shelfwise.operators import approximate, recommending, similarity
 from shelfwise.operators.clustering import segment_products
 from shelfwise.operators.model import FactorModel
+from shelfwise.operators.neighbours import edges
 from shelfwise.operators.ranking import unnest_recs
 from shelfwise.operators.tiles import BlockSizes
 from shelfwise.plans.registry import QUERIES
@@ -24,6 +25,10 @@ def model_of(spark, users, products):
     return FactorModel(factors(spark, USER_FACTORS, users), factors(spark, PRODUCT_FACTORS, products))
 
 
+def similar_pairs(product_factors, **options):
+    return edges(similarity.similar_product_lists(product_factors, **options)).drop("pos")
+
+
 def random_vectors(count, rank, seed):
     """A third of the vectors are copies of one, and one is zero."""
     matrix = np.random.default_rng(seed).normal(size=(count, rank)).round(2)
@@ -33,7 +38,7 @@ def random_vectors(count, rank, seed):
 
 def test_thresholds_are_strict_and_zero_vectors_drop_out(spark):
     model = model_of(spark, {1: [1, 0], 2: [0, -1], 3: [0, 0]}, {1: [1, 0], 2: [3, 4], 3: [4, 3], 4: [-1, 0], 5: [0, 0]})
-    assert rows_of(similarity.similar_pairs(model.products)) == [(1, 3, 0.8), (2, 3, 0.96), (3, 1, 0.8), (3, 2, 0.96)]
+    assert rows_of(similar_pairs(model.products)) == [(1, 3, 0.8), (2, 3, 0.96), (3, 1, 0.8), (3, 2, 0.96)]
     assert rows_of(recommending.top_products(model)) == [(1, 1, 3, 4.0), (1, 2, 2, 3.0), (1, 3, 1, 1.0)]
 
 
@@ -54,7 +59,7 @@ def test_differences_too_small_for_single_precision_still_decide(spark):
     products = {item: np.array([1e3 + item, 1 - 1e3 - item + step * 1e-8]) for item, step in enumerate(steps)}
     assert_same_rows(rows_of(recommending.top_products(model_of(spark, users, products))), best_by_hand(users, products))
     near_threshold = factors(spark, PRODUCT_FACTORS, {1: [1, 0], 2: [3 + 1e-12, 4], 3: [3 - 1e-12, -4]})
-    assert [row[:2] for row in rows_of(similarity.similar_pairs(near_threshold))] == [(1, 2), (2, 1)]
+    assert [row[:2] for row in rows_of(similar_pairs(near_threshold))] == [(1, 2), (2, 1)]
 
 
 def test_scores_that_agree_to_nine_decimals_tie(spark):
@@ -65,8 +70,9 @@ def test_scores_that_agree_to_nine_decimals_tie(spark):
 def test_cosines_depend_on_neither_tiling_nor_scale(spark):
     products = random_vectors(120, 4, seed=4)
     scaled = {owner: vector * scale for (owner, vector), scale in zip(products.items(), [1e-200, 1, 1e200, 3] * 30)}
-    pairs = similarity.similar_pairs(factors(spark, PRODUCT_FACTORS, scaled), sizes=TINY_BLOCKS)
-    assert_same_rows(rows_of(pairs), sorted((*pair, score) for pair, score in cosines_by_hand(products).items()))
+    pairs = rows_of(similar_pairs(factors(spark, PRODUCT_FACTORS, scaled), sizes=TINY_BLOCKS))
+    assert_same_rows(pairs, sorted((*pair, score) for pair, score in cosines_by_hand(products).items()))
+    assert pairs == sorted((other, one, score) for one, other, score in pairs)
 
 
 def test_summaries_do_not_depend_on_the_tiling(spark):
