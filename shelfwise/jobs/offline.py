@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from shelfwise.jobs.loading import load_files
 from shelfwise.jobs.statistics import rebuild_statistics
 from shelfwise.operators import factorization, tuning
+from shelfwise.operators.approximate import approximate_similar_product_lists, approximate_top_product_lists
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.recommending import top_product_lists
 from shelfwise.operators.similarity import similar_product_lists
-from shelfwise.runtime import side_by_side
-from shelfwise.settings import LIST_LENGTH, PRODUCTION_MODEL, SIMILARITY_THRESHOLD, TUNING_RANKS, TUNING_REGS, ModelSettings
+from shelfwise.settings import (
+    LIST_LENGTH,
+    PRODUCTION_MODEL,
+    SIMILARITY_THRESHOLD,
+    TUNING_RANKS,
+    TUNING_REGS,
+    ModelSettings,
+)
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 
@@ -49,9 +56,10 @@ def fold_in_products(store: Store, reg: float = PRODUCTION_MODEL.reg) -> DataFra
     return _fold_in(store, factorization.PRODUCT, tables.PRODUCT_FACTORS, reg)
 
 
-def publish_user_lists(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
-    """Replace the user lists with each user's best products under the stored model."""
-    return store.replace(tables.USER_RECS, top_product_lists(read_model(store), limit))
+def publish_user_lists(store: Store, limit: int = LIST_LENGTH, approximate: bool = False) -> DataFrame:
+    """Replace the user lists with each user's best products under the stored model, or nearly the best."""
+    search = approximate_top_product_lists if approximate else top_product_lists
+    return store.replace(tables.USER_RECS, search(read_model(store), limit))
 
 
 def publish_unrated_lists(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
@@ -60,19 +68,30 @@ def publish_unrated_lists(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
     return store.replace(tables.UNRATED_RECS, lists)
 
 
-def publish_similar_products(store: Store, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Replace the similar-product lists with those of the stored product vectors."""
-    return store.replace(tables.PRODUCT_RECS, similar_product_lists(store.read(tables.PRODUCT_FACTORS), threshold))
+def publish_similar_products(
+    store: Store, threshold: float = SIMILARITY_THRESHOLD, approximate: bool = False
+) -> DataFrame:
+    """Replace the similar-product lists with all neighbours of the stored product vectors, or nearly all."""
+    search = approximate_similar_product_lists if approximate else similar_product_lists
+    return store.replace(tables.PRODUCT_RECS, search(store.read(tables.PRODUCT_FACTORS), threshold))
 
 
-def rebuild_recommendations(store: Store, settings: ModelSettings = PRODUCTION_MODEL) -> None:
+def rebuild_recommendations(
+    store: Store, settings: ModelSettings = PRODUCTION_MODEL, approximate: bool = False
+) -> None:
     """Train one model on all ratings and publish both the user lists and the similar-product lists from it."""
     train_model(store, settings)
-    side_by_side(store.spark, lambda publish: publish(store), [publish_user_lists, publish_similar_products])
+    publish_user_lists(store, approximate=approximate)
+    publish_similar_products(store, approximate=approximate)
 
 
 def rebuild_from_files(
-    store: Store, products_path: str, ratings_path: str, settings: ModelSettings = PRODUCTION_MODEL, time_zone: str = "UTC"
+    store: Store,
+    products_path: str,
+    ratings_path: str,
+    settings: ModelSettings = PRODUCTION_MODEL,
+    time_zone: str = "UTC",
+    approximate: bool = False,
 ) -> None:
     """Load the files, then rebuild statistics and recommendations from what was stored.
 
@@ -80,7 +99,7 @@ def rebuild_from_files(
     """
     load_files(store, products_path, ratings_path)
     rebuild_statistics(store, time_zone)
-    rebuild_recommendations(store, settings)
+    rebuild_recommendations(store, settings, approximate)
 
 
 def tune_model(

@@ -46,8 +46,9 @@ def rated_products(ratings: DataFrame) -> DataFrame:
 
 def unseen_ratings(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct delivered ratings that aren't stored yet, each with the first line that carried it."""
-    distinct = delivered.groupBy(*RATING).agg(F.min("line_no").alias("line_no"))
-    return distinct.join(stored.select(*RATING).distinct(), RATING, "left_anti").select("line_no", *RATING)
+    both = delivered.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    distinct = both.groupBy(*RATING).agg(F.min("line_no").alias("line_no"), F.count("is_stored").alias("stored_copies"))
+    return distinct.where("stored_copies = 0").select("line_no", *RATING)
 
 
 def merge_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:

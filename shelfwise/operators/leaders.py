@@ -36,7 +36,9 @@ def update_sketch(sketch: DataFrame, ratings: DataFrame, capacity: int = SKETCH_
     most_forgotten = sketch.selectExpr(f"if(count(*) < {capacity}, 0, min(at_most))").scalar()
     batch = ratings.where("product_id IS NOT NULL").selectExpr("product_id", "1L AS added")
     merged = batch.unionByName(sketch, allowMissingColumns=True).groupBy("product_id")
-    merged = merged.agg(F.expr("count(added) AS added"), F.expr("max(at_least) AS at_least"), F.expr("max(at_most) AS at_most"))
+    merged = merged.agg(
+        F.expr("count(added) AS added"), F.expr("max(at_least) AS at_least"), F.expr("max(at_most) AS at_most")
+    )
     counters = merged.select(
         "product_id",
         F.expr("added + coalesce(at_least, 0) AS at_least"),

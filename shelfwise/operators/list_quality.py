@@ -61,7 +61,9 @@ def next_rating_hits(events: DataFrame, scorer: RealtimeScorer, history_length:
     places = lists.groupBy(F.expr("int(array_position(recs.product_id, next_id)) AS pos")).count()
     # There is at most one row per list place, so they fit in one array.
     total = places.selectExpr("collect_list(struct(pos, count AS event_count)) AS places", "sum(count) AS events")
-    return total.selectExpr("inline(places)", "events").selectExpr("pos", "event_count", "event_count / events AS event_share")
+    return total.selectExpr("inline(places)", "events").selectExpr(
+        "pos", "event_count", "event_count / events AS event_share"
+    )
 
 
 def served_conversion(events: DataFrame, saves: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def cold_starts(events: DataFrame, ratings: DataFrame, model: FactorModel, produ
 
 
 def log_health(logs: DataFrame, late_after_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
-    """Per UTC hour of arrival, how many log lines carry a rating, and how many of those are malformed, late or resent."""
-    logs = logs.withColumn("arrival", F.expr("floor(CAST(unix_micros(received_at) AS decimal(19)) / 1000000)").cast("bigint"))
+    """Per UTC hour of arrival, the log lines that carry a rating, and how many are malformed, late or resent."""
+    logs = logs.withColumn("arrival", F.unix_seconds("received_at"))
     logs = logs.withColumn("hour_start", F.expr(f"arrival - pmod(arrival, {SECONDS_PER_HOUR})"))
     lines = logs.groupBy("hour_start").agg(
         F.count("*").alias("line_count"), F.count_if(F.col("log_text").contains(RATING_MARKER)).alias("marked_count")
@@ -40,8 +40,11 @@ def log_health(logs: DataFrame, late_after_seconds: int = SECONDS_PER_HOUR) -> D
     ratings = materialize(
         ratings.selectExpr(*RATING, "log_offset", "hour_start", f"rated_at < arrival - {late_after_seconds} AS is_late")
     )
-    received = ratings.groupBy("hour_start").agg(F.count("*").alias("well_formed"), F.count_if("is_late").alias("late_count"))
-    firsts = top_rows(ratings, RATING, ["log_offset"], 1).groupBy("hour_start").agg(F.count("*").alias("first_arrivals"))
+    received = ratings.groupBy("hour_start").agg(
+        F.count("*").alias("well_formed"), F.count_if("is_late").alias("late_count")
+    )
+    first_arrivals = top_rows(ratings, RATING, ["log_offset"], 1)
+    firsts = first_arrivals.groupBy("hour_start").agg(F.count("*").alias("first_arrivals"))
     hours = lines.join(received, "hour_start", "left").join(firsts, "hour_start", "left").fillna(0)
     return hours.selectExpr(
         "hour_start",

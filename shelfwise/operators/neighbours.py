@@ -92,7 +92,9 @@ def co_rating_support(graph: DataFrame, ratings: DataFrame, shard_size: int = RA
     is_smaller = "raters < other_raters OR (raters = other_raters AND product_id < other_id)"
     sized = materialize(
         sized.selectExpr(
-            "*", f"if({is_smaller}, product_id, other_id) AS small_id", f"if({is_smaller}, other_id, product_id) AS big_id"
+            "*",
+            f"if({is_smaller}, product_id, other_id) AS small_id",
+            f"if({is_smaller}, other_id, product_id) AS big_id",
         )
     )
 

@@ -31,7 +31,7 @@ def ordered_list(entry: Column, order: Sequence[Column]) -> Column:
 
 
 def nest_recs(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with ``recs``, its few scored products as a list, best first."""
+    """One row per key with ``recs``, its scored products as a list, best first."""
     return scored.groupBy(*keys).agg(ordered_list(F.struct("product_id", "score"), [score_key()]).alias("recs"))
 
 

@@ -11,10 +11,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.runtime import core_count, materialize
+from shelfwise.runtime import MAX_FILTER_KEYS, core_count, materialize
 
-# The most keys that are written into a filter, and the most that are broadcast.
-MAX_FILTER_KEYS = 1_000
+# The most keys that a key set broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
 
 # More tasks than this in one stage strain the scheduler.
@@ -27,8 +26,8 @@ WINDOW_CHUNK_ROWS = 4_096
 class KeySet:
     """The distinct values of one integer column, for picking the matching rows from large tables.
 
-    A few keys become a filter, with which the scan of a sorted table skips most row groups. More keys
-    are broadcast, and only very many make the table shuffle.
+    A few keys become a filter that reaches the scan. More keys are broadcast, and only very many make
+    the table shuffle.
     """
 
     def __init__(self, rows: DataFrame, column: str):

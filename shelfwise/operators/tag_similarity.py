@@ -33,7 +33,9 @@ def tag_neighbours(
     vocabulary = materialize(tags.groupBy("tag").count().withColumn("token", F.monotonically_increasing_id()))
     rarest_first = ordered_list(F.col("token"), [F.col("count"), F.col("token")])
     products = materialize(lookup(tags, vocabulary, "tag").groupBy("product_id").agg(rarest_first.alias("tokens")))
-    sets = materialize(products.groupBy("tokens").agg(F.min("product_id").alias("set_id"), F.count("*").alias("holders")))
+    sets = materialize(
+        products.groupBy("tokens").agg(F.min("product_id").alias("set_id"), F.count("*").alias("holders"))
+    )
 
     matches = _matching_sets(sets, Fraction(str(threshold)), shard_size)
     members = lookup(products, sets, "tokens").selectExpr(

@@ -142,7 +142,8 @@ def tile_tables(
     grid = _Grid.fit(*in_one_cell, sizes)
     parts = grid.address(*in_one_cell)
     if excluded is not None:
-        tile = f"{_block('id', grid.query_blocks[0])} * {grid.item_blocks[0]} + {_block('item_id', grid.item_blocks[0])}"
+        (down,), (across,) = grid.query_blocks, grid.item_blocks
+        tile = f"{_block('id', down)} * {across} + {_block('item_id', across)}"
         parts.append(_addressed(excluded.dropna().distinct(), f"array({tile})", _EXCLUDED))
     return grid.tiling(parts)
 

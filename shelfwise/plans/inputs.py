@@ -33,7 +33,9 @@ def new_store(spark: SparkSession, data_dir: str, *seeds: Table) -> Store:
     return Store(spark, scratch_folder(spark, "store"), {table.name: table.path_in(data_dir) for table in seeds})
 
 
-def replayed(spark: SparkSession, data_dir: str, table: Table, deliveries: int) -> Iterator[tuple[FolderStream, StreamRun]]:
+def replayed(
+    spark: SparkSession, data_dir: str, table: Table, deliveries: int
+) -> Iterator[tuple[FolderStream, StreamRun]]:
     """Replay an extract as a stream. After each delivery, yield the stream and a run that catches up with it."""
     folder = scratch_folder(spark, "stream")
     stream, run = FolderStream(table, f"{folder}/{table.name}"), StreamRun(f"{folder}/checkpoint", interval=None)

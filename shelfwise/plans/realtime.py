@@ -26,29 +26,33 @@ def export_recent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each user's 21 latest ratings in the list store's layout, and decode the written entries."""
     written = lists.export_list_store(new_store(spark, data_dir, RATINGS))
     entries = written.select("list_key", F.posexplode("entries").alias("pos", "entry_text"))
-    return parsing.parse(entries, "entry_text", parsing.LIST_ENTRY).select("list_key", "pos", "product_id", "score", "entry_text")
+    decoded = parsing.parse(entries, "entry_text", parsing.LIST_ENTRY)
+    return decoded.select("list_key", "pos", "product_id", "score", "entry_text")
 
 
 def recent_ratings_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the recommender sees at each event, one row per entry."""
     entries = histories_at_events(RATING_EVENTS.read(spark, data_dir)).select(*EVENT_KEY, F.posexplode("history"))
-    return entries.selectExpr("event_seq", "pos", "user_id", "col.event_seq AS recent_seq", "col.product_id", "col.score")
+    return entries.selectExpr(
+        "event_seq", "pos", "user_id", "col.event_seq AS recent_seq", "col.product_id", "col.score"
+    )
 
 
 def event_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event, the 20 most similar products that its user hasn't rated."""
     events = usable_ratings(RATING_EVENTS.read(spark, data_dir))
-    offered = lookup(events, event_scorer(spark, data_dir).candidates(events), PAIR).select(*EVENT_KEY, F.posexplode("candidates"))
-    return offered.selectExpr("event_seq", "pos + 1 AS pos", "user_id", "col.product_id AS candidate_id", "col.score AS sim")
+    offered = lookup(events, event_scorer(spark, data_dir).candidates(events), PAIR)
+    return offered.select(*EVENT_KEY, F.posexplode("candidates")).selectExpr(
+        "event_seq", "pos + 1 AS pos", "user_id", "col.product_id AS candidate_id", "col.score AS sim"
+    )
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event and candidate, the recent ratings that speak for or against it."""
     histories = histories_at_events(RATING_EVENTS.read(spark, data_dir))
-    return (
-        event_scorer(spark, data_dir)
-        .evidence(histories, EVENT_KEY)
-        .select("event_seq", "candidate_id", "recent_seq", "user_id", "recent_product_id", "recent_score", "sim", "liked")
+    evidence = event_scorer(spark, data_dir).evidence(histories, EVENT_KEY)
+    return evidence.select(
+        "event_seq", "candidate_id", "recent_seq", "user_id", "recent_product_id", "recent_score", "sim", "liked"
     )
 
 

@@ -16,7 +16,8 @@ def user_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrated_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's 20 best products among those that they haven't rated, and read the lists back."""
-    return unnest_recs(offline.publish_unrated_lists(new_store(spark, data_dir, USER_FACTORS, PRODUCT_FACTORS, RATINGS)))
+    store = new_store(spark, data_dir, USER_FACTORS, PRODUCT_FACTORS, RATINGS)
+    return unnest_recs(offline.publish_unrated_lists(store))
 
 
 def product_top_users(spark: SparkSession, data_dir: str) -> DataFrame:

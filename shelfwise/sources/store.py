@@ -81,16 +81,23 @@ class Store:
         if not paths:
             raise MissingTableError(f"The store at {self.location} has no table {table.name}.")
         restrict = keys.restrict if keys else lambda rows: rows
-        if table.key and (seeded or len(paths) > 1):
-            return _standing_rows(table, [restrict(self._scan(table, path)) for path in paths])
-        return restrict(self._scan(table, *paths))
+        if not table.key or (len(paths) == 1 and not seeded):
+            return restrict(self._scan(table, *paths))
+        oldest, *newer = (restrict(self._scan(table, path)) for path in paths)
+        if seeded or keys or not live[0].is_whole_table:
+            return _standing_rows(table, [oldest, *newer])
+        # Rows of a whole copy whose keys no part has touched need not be shuffled.
+        key = list(table.key)
+        touched = self._scan(table, *paths[1:]).select(*key)
+        contested = _standing_rows(table, [oldest.join(touched, key, "left_semi"), *newer])
+        return contested.unionByName(oldest.join(touched, key, "left_anti"))
 
     def read_or_empty(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
         try:
             return self.read(table, keys)
         except MissingTableError:
-            return table.conform(self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in table.columns))).limit(0)
+            return table.conform(self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)))
 
     def register_views(self) -> None:
         """Make each existing table, as it stands now, a SQL view under its name."""
@@ -205,6 +212,6 @@ class Store:
 
 def _standing_rows(table: Table, writes: list[DataFrame]) -> DataFrame:
     """The row that stands for each key, given a keyed table's writes from oldest to newest."""
-    rows = reduce(DataFrame.union, (write.withColumn("_write", F.lit(age)) for age, write in enumerate(writes)))
+    rows = reduce(DataFrame.unionByName, (write.withColumn("_write", F.lit(age)) for age, write in enumerate(writes)))
     newest_first = [F.desc(name) for name in (*table.version, "_write")]
     return top_rows(rows, table.key, newest_first, 1).select(*table.columns)

@@ -78,7 +78,8 @@ class KafkaTopic:
 
     def decode(self, records: DataFrame) -> DataFrame:
         """Kafka records as rows of the table."""
-        return self.table.conform(records.selectExpr(*(f"{KAFKA_FIELDS[name]} AS {name}" for name in self.table.columns)))
+        fields = [f"{KAFKA_FIELDS[name]} AS {name}" for name in self.table.columns]
+        return self.table.conform(records.selectExpr(*fields))
 
     @staticmethod
     def encode(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ class Table:
 
     Attributes:
         columns: Column names and their SQL types, in order.
-        sort_by: Order of the rows in each file. A lookup by its first column skips most row groups.
+        sort_by: Order of the rows in each file. A lookup of a few keys in its first column skips most pages.
         clustered: Whether the files also hold separate ranges of that order, so that a lookup needs few files.
         also_by: Order of a second, clustered copy, for lookups by another column.
         key: Columns that identify a row. Only tables with a key take upserts.
@@ -113,8 +113,7 @@ HISTORIES = Table("histories", dict(user_id="bigint", history=HISTORY_TYPE), sor
 
 # What the other streaming jobs keep up to date.
 LIVE_RATING_TOTALS = replace(RATING_TOTALS, name="live_rating_totals")
-STREAMED_RATINGS = Table("streamed_ratings", dict(event_seq="bigint", **_RATING), sort_by=_PAIR)
-UNIQUE_RATINGS = Table("unique_ratings", STREAMED_RATINGS.columns, sort_by=_PAIR)
+UNIQUE_RATINGS = Table("unique_ratings", dict(event_seq="bigint", **_RATING), sort_by=_PAIR)
 FOLDED_RATINGS = Table("folded_ratings", _RATING, sort_by=_PAIR)
 CURRENT_SCORES = Table(
     "current_scores",

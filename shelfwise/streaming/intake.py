@@ -31,9 +31,9 @@ def read_events(spark: SparkSession, source: Stream) -> DataFrame:
 
 
 def start_rating_archive(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
-    """Append every well-formed rating, late and resent ones too, to the table of streamed ratings."""
+    """Append every well-formed rating, late and resent ones too, to the table of rating events."""
     events = read_events(store.spark, source)
-    return run.each_batch(events, lambda batch, label: store.append(tables.STREAMED_RATINGS, batch, label))
+    return run.each_batch(events, lambda batch, label: store.append(tables.RATING_EVENTS, batch, label))
 
 
 def start_deduplication(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
@@ -46,7 +46,9 @@ def start_deduplication(source: Stream, store: Store, run: StreamRun) -> Streami
     seen = arrivals.groupBy(*RATING).agg(
         F.expr("min(event_seq) AS event_seq"), F.expr("min(batch_time) = max(batch_time) AS is_new")
     )
-    return run.each_batch(seen, lambda batch, label: store.append(tables.UNIQUE_RATINGS, batch.where("is_new"), label), "update")
+    return run.each_batch(
+        seen, lambda batch, label: store.append(tables.UNIQUE_RATINGS, batch.where("is_new"), label), "update"
+    )
 
 
 def start_score_merge(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:

@@ -9,6 +9,7 @@ from shelfwise.operators.accuracy import daily_error_totals
 from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.factorization import USER, fit_side
 from shelfwise.operators.skew import KeySet, lookup
+from shelfwise.runtime import materialize
 from shelfwise.settings import PRODUCTION_MODEL
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
@@ -22,12 +23,14 @@ def start_error_monitor(source: Stream, store: Store, run: StreamRun) -> Streami
     model = read_model(store)
 
     def add_up(batch: DataFrame, label: str) -> None:
-        add_to_totals(store, tables.DAILY_ERROR_TOTALS, daily_error_totals(batch, model), label)
+        add_to_totals(store, tables.DAILY_ERROR_TOTALS, materialize(daily_error_totals(batch, model)), label)
 
     return run.each_batch(read_events(store.spark, source), add_up)
 
 
-def start_user_refits(source: Stream, store: Store, run: StreamRun, reg: float = PRODUCTION_MODEL.reg) -> StreamingQuery:
+def start_user_refits(
+    source: Stream, store: Store, run: StreamRun, reg: float = PRODUCTION_MODEL.reg
+) -> StreamingQuery:
     """Refit a user's vector to their stored and streamed ratings whenever they rate a product with a vector."""
     product_factors = store.read(tables.PRODUCT_FACTORS)
 

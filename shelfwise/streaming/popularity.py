@@ -16,7 +16,9 @@ from shelfwise.streaming.running import StreamRun
 def start_live_statistics(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep the stream's all-time and monthly totals, upserting those that each batch changes."""
     totals = rating_totals(read_events(store.spark, source))
-    return run.each_batch(totals, lambda changed, label: store.upsert(tables.LIVE_RATING_TOTALS, changed, label), "update")
+    return run.each_batch(
+        totals, lambda changed, label: store.upsert(tables.LIVE_RATING_TOTALS, changed, label), "update"
+    )
 
 
 def start_window_rankings(

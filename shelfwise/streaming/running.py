@@ -37,7 +37,9 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+    def each_batch(
+        self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``apply`` with every micro-batch and its label.
 
         A batch that is run again after a stop has the same label, so a store takes its writes only once.

@@ -22,7 +22,9 @@ def ridge(partners: list[np.ndarray], scores: list[float], reg: float = 0.01) ->
     return np.linalg.solve(design.T @ design + reg * len(scores) * np.eye(design.shape[1]), design.T @ np.array(scores))
 
 
-def refit_by_hand(ratings: Iterable[tuple], partners: dict[int, np.ndarray], reg: float = 0.01) -> dict[int, np.ndarray]:
+def refit_by_hand(
+    ratings: Iterable[tuple], partners: dict[int, np.ndarray], reg: float = 0.01
+) -> dict[int, np.ndarray]:
     """Each owner's vector from (owner, partner, score) rows; partners without a vector are skipped."""
     rows = defaultdict(list)
     for owner, partner, score in ratings:
@@ -31,7 +33,9 @@ def refit_by_hand(ratings: Iterable[tuple], partners: dict[int, np.ndarray], reg
     return {owner: ridge(*zip(*known), reg) for owner, known in rows.items()}
 
 
-def assert_same_vectors(actual: dict[int, np.ndarray], expected: dict[int, np.ndarray], tolerance: float = 1e-8) -> None:
+def assert_same_vectors(
+    actual: dict[int, np.ndarray], expected: dict[int, np.ndarray], tolerance: float = 1e-8
+) -> None:
     """Fail unless both have the same ids with the same vectors."""
     assert actual.keys() == expected.keys()
     for owner, vector in expected.items():
@@ -42,7 +46,9 @@ def best_by_hand(users, products, limit=20, excluded=(), above=0.0):
     rows = []
     for user, vector in sorted(users.items()):
         scores = {item: float(vector @ other) for item, other in products.items() if (user, item) not in excluded}
-        ranked = sorted((item for item in scores if scores[item] > above), key=lambda item: (-round(scores[item], 9), item))
+        ranked = sorted(
+            (item for item in scores if scores[item] > above), key=lambda item: (-round(scores[item], 9), item)
+        )
         rows += [(user, pos, item, scores[item]) for pos, item in enumerate(ranked[:limit], 1)]
     return rows
 
@@ -60,5 +66,7 @@ def stored_vectors(spark, data_dir):
 
 
 def rmse(triples, users, products):
-    errors = [score - users[user] @ products[item] for user, item, score in triples if user in users and item in products]
+    errors = [
+        score - users[user] @ products[item] for user, item, score in triples if user in users and item in products
+    ]
     return np.sqrt(np.mean(np.square(errors)))

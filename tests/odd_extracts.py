@@ -17,6 +17,7 @@ LABELS = ["tea", "Tea", " tea\t", "cup", "pot", "mug", "jar", "é", "é", "　
 NAMES = ["茶杯", " padded ", '"a ""b"" c', "", "～", "😀", "zebra"]
 ODD_FIELDS = ["", " ", "x", "+7", "007", "7.0", "4.", ".5", "4.5e0", "1e999", "NaN", "Infinity", "4d", "0x1p2", "-0"]
 ODD_FIELDS += ["٧", "7\x7f", " 7", " 7\r", "9223372036854775808", "-9223372036854775808", "1_0", "7\n8", "+", "."]
+ODD_KEY_IDS = ["07", "+7", " 7", "-0", "7:old", "", "9" * 20]
 START = datetime(2024, 1, 31, 22, 0, tzinfo=UTC)
 
 
@@ -41,12 +42,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for step, text in enumerate(shop.texts("|", [*events, *complete[:40]]))
         ],
         "app_logs": [
-            (step * 2, shop.moment(step), shop.or_null(shop.log_line(text))) for step, text in enumerate(shop.texts("|", events))
+            (step * 2, shop.moment(step), shop.or_null(shop.log_line(text)))
+            for step, text in enumerate(shop.texts("|", events))
         ],
         "recent_lists": [
             (key, shop.texts(":", [shop.rating()[1:3] for _ in range(shop.choice([0, 1, 5, 21, 30]))]))
-            for key in [f"userId:{user}" for user in USERS[:20]]
-            + ["userId:07", "userid:7", "userId:+7", "userId: 7", "userId:-0", "userId:7:old", "userId:", "userId:" + "9" * 20]
+            for key in [f"userId:{user}" for user in (*USERS[:20], *ODD_KEY_IDS)] + ["userid:7", "cart:7"]
         ],
         "product_recs": [
             (product, shop.recs([other for other in PRODUCTS if other != product], [0, 1, 3, 8, 22, 40]))
@@ -100,14 +101,20 @@ class _OddShop(random.Random):
     def log_line(self, payload: str) -> str:
         marker = "PRODUCT_RATING_PREFIX:"
         usual = [f"INFO shop - {marker}{payload}"] * 5
-        return self.choice([*usual, f"{marker} {payload}{marker}junk", f"trace\n{marker}{payload}\n", marker.lower() + payload, ""])
+        return self.choice(
+            [*usual, f"{marker} {payload}{marker}junk", f"trace\n{marker}{payload}\n", marker.lower() + payload, ""]
+        )
 
     def recs(self, products: list[int], lengths: list[int]) -> list[dict]:
         scores = [0.3, 0.6, 0.6001, 0.7, 0.7, 0.75, 0.9, 1.0]
-        return [{"product_id": other, "score": self.choice(scores)} for other in self.sample(products, self.choice(lengths))]
+        return [
+            {"product_id": other, "score": self.choice(scores)} for other in self.sample(products, self.choice(lengths))
+        ]
 
     def factors(self, ids: list[int]) -> list[tuple]:
         themes = [[self.gauss(0.1, 0.4) for _ in range(50)] for _ in range(3)]
         vectors = [[round(value + self.gauss(0, 0.3), 4) for value in self.choice(themes)] for _ in ids]
-        vectors[6:10] = [[0.0] * 50, vectors[0], [2 * value for value in vectors[0]], [-abs(value) for value in vectors[1]]]
+        vectors[6:10] = [
+            [0.0] * 50, vectors[0], [2 * value for value in vectors[0]], [-abs(value) for value in vectors[1]]
+        ]
         return list(zip(ids, vectors))

@@ -51,25 +51,27 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(left) and math.isnan(right)
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
         return left == right
 
     for place, (got, wanted) in enumerate(zip(actual, expected)):
-        assert got == wanted or (len(got) == len(wanted) and all(map(same, got, wanted))), f"row {place}: {got} != {wanted}"
+        is_same = got == wanted or (len(got) == len(wanted) and all(map(same, got, wanted)))
+        assert is_same, f"row {place}: {got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -97,5 +99,5 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Fail unless the result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))

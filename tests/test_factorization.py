@@ -51,7 +51,8 @@ def test_iterations_match_the_textbook_with_whole_and_split_ids(spark, triples,
 def test_a_seed_gives_the_same_model_under_any_layout(spark, triples):
     plain = factorization.train(ratings_of(spark, triples), SMALL_MODEL)
     shuffled = rating_pairs(ratings_of(spark, triples[::-1]).repartition(5))
-    for actual, expected in zip(vectors_of(RatingBlocks(shuffled, 6, block_pairs=80).fit(SMALL_MODEL)), vectors_of(plain)):
+    in_small_blocks = RatingBlocks(shuffled, 6, block_pairs=80).fit(SMALL_MODEL)
+    for actual, expected in zip(vectors_of(in_small_blocks), vectors_of(plain)):
         assert_same_vectors(actual, expected, tolerance=1e-4)
 
 
@@ -74,18 +75,24 @@ def test_training_recovers_a_planted_matrix(spark):
 
 
 def test_implicit_training_weighs_every_unrated_pair(spark, triples):
-    users, products = vectors_of(factorization.train_implicit(ratings_of(spark, triples).limit(900), SMALL_MODEL, confidence=3))
+    users, products = vectors_of(
+        factorization.train_implicit(ratings_of(spark, triples).limit(900), SMALL_MODEL, confidence=3)
+    )
     design = np.array(list(users.values()))
     penalty = SMALL_MODEL.reg * np.square(design).sum() / SMALL_MODEL.rank * np.eye(SMALL_MODEL.rank)
     pairs = [triple[:2] for triple in triples]
     for item in list(products)[:20]:
         counts = np.array([pairs.count((user, item)) for user in users])
         weighted = design.T * (1 + 3 * np.log2(1 + counts))
-        np.testing.assert_allclose(products[item], np.linalg.solve(weighted @ design + penalty, weighted @ (counts > 0)), atol=1e-5)
+        np.testing.assert_allclose(
+            products[item], np.linalg.solve(weighted @ design + penalty, weighted @ (counts > 0)), atol=1e-5
+        )
 
 
 def test_repeated_pairs_weigh_more_in_the_tuners_error(spark):
-    model = FactorModel(frame(spark, USER_FACTORS, [(1, [3.0])]), frame(spark, PRODUCT_FACTORS, [(1, [1.0]), (2, [1.0])]))
+    model = FactorModel(
+        frame(spark, USER_FACTORS, [(1, [3.0])]), frame(spark, PRODUCT_FACTORS, [(1, [1.0]), (2, [1.0])])
+    )
     error = prediction_error(ratings_of(spark, [(1, 1, 4.0), (1, 1, 2.0), (1, 2, 5.0), (9, 1, 3.0)]), model).first()
     assert tuple(error) == pytest.approx((3, 5, np.sqrt(6 / 3), np.sqrt(8 / 5), 5))
 
@@ -95,7 +102,9 @@ def test_convergence_reports_the_errors_of_the_model_itself(spark, triples):
     last = rows_of(convergence(ratings_of(spark, training), ratings_of(spark, later), SMALL_MODEL))[-1]
     users, products = vectors_of(factorization.train(ratings_of(spark, training), SMALL_MODEL))
     known = sum(user in users and item in products for user, item, _ in later)
-    assert last == pytest.approx((2, 700, known, rmse(training, users, products), rmse(later, users, products)), abs=1e-5)
+    assert last == pytest.approx(
+        (2, 700, known, rmse(training, users, products), rmse(later, users, products)), abs=1e-5
+    )
 
 
 def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, triples):

@@ -70,7 +70,9 @@ def test_importing_the_list_store_counts_what_it_leaves_out(spark, store):
 
 def test_exported_lists_read_back_as_the_same_numbers(spark, store):
     scores = [0.1 + 0.2, 1e-7, -1e22, 5e-324, 4.0]
-    store.replace(tables.RATINGS, frame(spark, tables.RATINGS, [(-5, age, score, 99 - age) for age, score in enumerate(scores)]))
+    store.replace(
+        tables.RATINGS, frame(spark, tables.RATINGS, [(-5, age, score, 99 - age) for age, score in enumerate(scores)])
+    )
     lists.export_list_store(store)
     lists.import_list_store(store)
     assert rows_of(store.read(tables.RECENT_RATINGS)) == [(-5, age, age, score) for age, score in enumerate(scores)]

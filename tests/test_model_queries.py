@@ -60,7 +60,9 @@ def test_the_random_split_is_fair_and_repeatable(spark, sample):
 
 def test_the_production_model_fits_its_ratings(spark, sample):
     rows, triples = QUERIES["train_factor_model"](spark, sample).collect(), usable(sample)
-    assert by_kind(rows, lambda row: row.rating_count) == [Counter(triple[side] for triple in triples) for side in (0, 1)]
+    assert by_kind(rows, lambda row: row.rating_count) == [
+        Counter(triple[side] for triple in triples) for side in (0, 1)
+    ]
     assert {len(row.features) for row in rows} == {50}
     assert rmse(triples, *by_kind(rows, lambda row: np.array(row.features))) < 0.55 * spread_of(triples)
 
@@ -76,7 +78,9 @@ def test_both_published_lists_follow_from_the_published_vectors(spark, request,
     assert_same_rows(listed, best_by_hand(users, products))
     pairs = {(owner, other): score for owner, recs in product_lists.items() for other, score in recs}
     assert pairs == pytest.approx(cosines_by_hand(products))
-    assert all(recs == sorted(recs, key=lambda entry: (-round(entry[1], 9), entry[0])) for recs in product_lists.values())
+    assert all(
+        recs == sorted(recs, key=lambda entry: (-round(entry[1], 9), entry[0])) for recs in product_lists.values()
+    )
 
 
 def test_the_nightly_rebuild_fills_all_tables_from_the_files(spark, sample):
@@ -84,7 +88,8 @@ def test_the_nightly_rebuild_fills_all_tables_from_the_files(spark, sample):
     loaded = f"({statements()['load_catalog_and_ratings']})"
     expected = f"""
         SELECT product_id, count(product_name), count(score), avg(score),
-            count(DISTINCT date_trunc('month', make_timestamp(if(rated_at BETWEEN 0 AND 9999999999, rated_at, NULL) * 1000000)))
+            count(DISTINCT date_trunc('month', try(make_timestamp(rated_at * 1000000))))
+                FILTER (rated_at BETWEEN 0 AND 9999999999)
         FROM {loaded} GROUP BY ALL"""
     assert_same_rows(rows_of(summary.drop("times_recommended", "neighbour_count")), rows_of(run_sql(expected, sample)))
     ((users,),) = rows_of(run_sql(f"SELECT count(DISTINCT user_id) FROM {loaded}", sample))
@@ -119,7 +124,9 @@ def test_folding_in_matches_brute_force(spark, request, extracts):
     of_new_products = swapped(triple for triple in pooled if triple[0] in users and triple[1] not in products)
     result = QUERIES["fold_in_new_products"](spark, data_dir)
     assert_same_vectors(from_coordinates(result, "product_id"), refit_by_hand(of_new_products, users))
-    assert dict(result.select("product_id", "rating_count").collect()) == Counter(triple[0] for triple in of_new_products)
+    assert dict(result.select("product_id", "rating_count").collect()) == Counter(
+        triple[0] for triple in of_new_products
+    )
 
 
 @pytest.mark.parametrize(("extracts", "deliveries"), [("sample", 1), ("odd", 3)])
@@ -196,7 +203,9 @@ def test_implicit_lists_are_full_of_unrated_products_and_beat_chance(spark, requ
     assert lengths == {user: min(20, count) for user, count in unrated.items() if count}
     assert all(pair not in rated and row.rated_later == (pair in later) for row in rows for pair in [(row[0], row[2])])
     if extracts == "sample":
-        by_chance = sum(lengths[user] / unrated[user] for user, item in later - rated if user in lengths and item in catalogue)
+        by_chance = sum(
+            lengths[user] / unrated[user] for user, item in later - rated if user in lengths and item in catalogue
+        )
         assert sum(row.rated_later for row in rows) >= 2 * by_chance
 
 

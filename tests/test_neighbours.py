@@ -24,7 +24,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_second_hops_that_tie_only_after_rounding_are_not_cut(spark, tmp_path):
     hub = [(other, 0.9 + (other - 10) * 1e-12) for other in range(10, 60)] + [(other, 0.9) for other in range(60, 110)]
-    data_dir = write_extracts(tmp_path, {"product_recs": [(1, [(2, 0.8), (10, 0.7), (11, 0.6)]), (2, [(1, 0.99), *hub])]})
+    data_dir = write_extracts(
+        tmp_path, {"product_recs": [(1, [(2, 0.8), (10, 0.7), (11, 0.6)]), (2, [(1, 0.99), *hub])]}
+    )
     additions = neighbours.two_hop_additions(PRODUCT_RECS.read(spark, data_dir))
     assert [row[2] for row in rows_of(additions)] == list(range(11, 29))
     assert_matches_sql(additions, STATEMENTS["two_hop_neighbours"], data_dir)
@@ -37,7 +39,9 @@ def test_co_rating_support_does_not_depend_on_the_shards(spark, odd, as_if_large
 
 def test_three_shared_tags_of_five_are_not_enough(spark):
     sets = {1: "abcde", 2: "abcfg", 3: "abch"}
-    tags = frame(spark, "product_id bigint, tag string", [(item, tag) for item, letters in sets.items() for tag in letters])
+    tags = frame(
+        spark, "product_id bigint, tag string", [(item, tag) for item, letters in sets.items() for tag in letters]
+    )
     assert [row[:2] for row in rows_of(tag_neighbours(tags))] == [(1, 3), (2, 3), (3, 1), (3, 2)]
 
 
@@ -46,6 +50,8 @@ def test_tag_join_with_common_tags_copies_and_long_lists(spark, tmp_path, shard_
     rng = random.Random(5)
     sets = [["everywhere", *(f"t{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(9)))] for _ in range(200)]
     sets += [sets[0]] * 100 + [[f"t{tag}" for tag in range(start, 150)] for start in (0, 40, 100)]
-    data_dir = write_extracts(tmp_path, {"products": [(item, "", "", "", "|".join(tags)) for item, tags in enumerate(sets)]})
+    data_dir = write_extracts(
+        tmp_path, {"products": [(item, "", "", "", "|".join(tags)) for item, tags in enumerate(sets)]}
+    )
     pairs = tag_neighbours(product_tags(PRODUCTS.read(spark, data_dir)), shard_size=shard_size)
     assert_matches_sql(pairs, STATEMENTS["tag_similar_products"], data_dir)

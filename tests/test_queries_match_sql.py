@@ -15,7 +15,9 @@ STATEMENTS = statements()
 def comparisons(request, spark, sample, odd, empty):
     """The outcome of each selected comparison. Small queries mostly wait on planning, so several run at a time."""
     folders = {"sample": sample, "odd": odd, "empty": empty}
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    cases = [
+        item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"
+    ]
 
     def compare(name, extracts):
         assert_matches_sql(QUERIES[name](spark, folders[extracts]), STATEMENTS[name], folders[extracts])

@@ -1,6 +1,5 @@
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from shelfwise.operators.skew import KeySet
 from shelfwise.sources import store as store_module
 from shelfwise.sources.store import MissingTableError, Store
 from shelfwise.sources.tables import RATINGS, Table
-from tests.support import executed_plan, frame, rows_of, spark_settings
+from tests.support import frame, rows_of, spark_settings
 
 LOG = Table("log", dict(id="bigint", note="string"))
 LATEST = Table("latest", LOG.columns, key=("id",))
@@ -107,13 +106,11 @@ def test_only_folders_that_no_read_uses_are_superseded(spark, store):
 
 
 @pytest.mark.parametrize("column", ["user_id", "product_id"])
-def test_a_rating_lookup_needs_only_the_files_that_hold_its_key(spark, store, as_if_large, column):
-    ratings = spark.range(4_000).selectExpr("id % 200 AS user_id", "id % 199 AS product_id", "4 AS score", "id AS rated_at")
-    store.replace(RATINGS, ratings)
-    found = store.read(RATINGS, KeySet(frame(spark, f"{column} bigint", [(42,), (None,)]), column))
-    assert sorted(found.collect()) == sorted(ratings.where(f"{column} = 42").collect())
-    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert f"EqualTo({column},42)" in executed_plan(found)
-    keys_by_file = [pq.read_table(file)[column].to_pylist() for file in found.inputFiles()]
-    assert len(keys_by_file) == 8
-    assert sum(min(keys) <= 42 <= max(keys) for keys in keys_by_file) <= 2
+def test_a_rating_lookup_reads_little_more_than_its_keys(spark, store, column):
+    ratings = spark.range(60_000).selectExpr("id % 3000 user_id", "id % 2999 product_id", "4 score", "id rated_at")
+    with spark_settings(spark, {"parquet.page.row.count.limit": "100"}):
+        store.replace(RATINGS, ratings)
+    found = store.read(RATINGS, KeySet(spark.range(0, 3_000, 100).toDF(column), column))
+    assert sorted(found.collect()) == sorted(ratings.where(f"{column} % 100 = 0").collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 6_000

@@ -37,7 +37,9 @@ def random_vectors(count, rank, seed):
 
 
 def test_thresholds_are_strict_and_zero_vectors_drop_out(spark):
-    model = model_of(spark, {1: [1, 0], 2: [0, -1], 3: [0, 0]}, {1: [1, 0], 2: [3, 4], 3: [4, 3], 4: [-1, 0], 5: [0, 0]})
+    model = model_of(
+        spark, {1: [1, 0], 2: [0, -1], 3: [0, 0]}, {1: [1, 0], 2: [3, 4], 3: [4, 3], 4: [-1, 0], 5: [0, 0]}
+    )
     assert rows_of(similar_pairs(model.products)) == [(1, 3, 0.8), (2, 3, 0.96), (3, 1, 0.8), (3, 2, 0.96)]
     assert rows_of(recommending.top_products(model)) == [(1, 1, 3, 4.0), (1, 2, 2, 3.0), (1, 3, 1, 1.0)]
 
@@ -57,7 +59,9 @@ def test_differences_too_small_for_single_precision_still_decide(spark):
     steps = np.random.default_rng(3).permutation(300)
     users = {1: np.array([1.0, 1.0])}
     products = {item: np.array([1e3 + item, 1 - 1e3 - item + step * 1e-8]) for item, step in enumerate(steps)}
-    assert_same_rows(rows_of(recommending.top_products(model_of(spark, users, products))), best_by_hand(users, products))
+    assert_same_rows(
+        rows_of(recommending.top_products(model_of(spark, users, products))), best_by_hand(users, products)
+    )
     near_threshold = factors(spark, PRODUCT_FACTORS, {1: [1, 0], 2: [3 + 1e-12, 4], 3: [3 - 1e-12, -4]})
     assert [row[:2] for row in rows_of(similar_pairs(near_threshold))] == [(1, 2), (2, 1)]
 
@@ -125,7 +129,9 @@ def assert_sound_segments(rows, products, count):
     members = {cluster: [row[0] for row in rows if row[1] == cluster] for cluster in {row[1] for row in rows}}
     means = {cluster: np.mean([units[owner] for owner in owners], axis=0) for cluster, owners in members.items()}
     assert len(members) == count
-    assert len({(products[row[0]].tobytes(), row[1]) for row in rows}) == len({products[row[0]].tobytes() for row in rows})
+    assert len({(products[row[0]].tobytes(), row[1]) for row in rows}) == len(
+        {products[row[0]].tobytes() for row in rows}
+    )
     best_placed = 0
     for owner, cluster, size, distance in rows:
         distances = {name: np.linalg.norm(units[owner] - mean) for name, mean in means.items()}
