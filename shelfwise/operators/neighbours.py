@@ -54,16 +54,19 @@ def two_hop_additions(
     A link is an entry above the threshold, and a path scores the product of its two links.
     """
     linked = product_recs.withColumn("recs", F.filter("recs", lambda entry: entry["score"] > threshold))
-    first_hops = linked.where(f"size(recs) < {length}").selectExpr(
-        "product_id", "array_append(recs.product_id, product_id) AS known", "inline(recs) AS (via_id, first_sim)"
+    first_hops = (
+        linked.where(f"size(recs) < {length}")
+        .withColumn("known", F.array_append("recs.product_id", F.col("product_id")))
+        .selectExpr("product_id", "known", "inline(recs) AS (via_id, first_sim)")
     )
 
     # A list with d links needs length - d additions and refuses at most d of a neighbour's links, so a
     # neighbour's best ``length`` links decide. Links that could tie with these after rounding stay in.
-    last_needed = f"coalesce(get(sort_array(recs.score, false), {length - 1}), 0)"
-    near_best = linked.selectExpr(
-        "product_id AS via_id", f"{last_needed} AS last_needed", "inline(recs) AS (other_id, sim)"
-    ).where(f"(last_needed - sim) * {threshold}D <= {2 / SCORE_STEPS}D")
+    near_best = (
+        linked.withColumn("last_needed", F.expr(f"coalesce(get(sort_array(recs.score, false), {length - 1}), 0)"))
+        .selectExpr("product_id AS via_id", "last_needed", "inline(recs) AS (other_id, sim)")
+        .where(f"(last_needed - sim) * {threshold}D <= {2 / SCORE_STEPS}D")
+    )
     second_hops = top_rows(near_best, ["via_id", "sim"], ["other_id"], length).select("via_id", "other_id", "sim")
 
     additions = (

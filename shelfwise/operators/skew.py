@@ -33,8 +33,9 @@ class KeySet:
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
         self._keys = rows.select(column).dropna().distinct()
-        self.size = self._keys.count()
-        self._values = [int(key) for (key,) in self._keys.collect()] if self.size <= MAX_FILTER_KEYS else None
+        first_keys = [int(key) for (key,) in self._keys.take(MAX_FILTER_KEYS + 1)]
+        self._values = first_keys if len(first_keys) <= MAX_FILTER_KEYS else None
+        self.size = self._keys.count() if self._values is None else len(first_keys)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

@@ -18,7 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_FILTER_KEYS),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and training plan the same queries again and again. These keep that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # A job is a chain of stages that each wait for their slowest task. A few jobs at once fill the gaps.

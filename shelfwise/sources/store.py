@@ -5,11 +5,11 @@ Every write goes to a new, numbered folder and counts only once its marker file
     <location>/ratings/0000000001-full/{rows, by_product_id, _COMMITTED}
     <location>/ratings/0000000002-part-<label>/{rows, _COMMITTED}
 
-A table is its last ``full`` write plus the ``part`` writes since; a ``merged`` write stands for
-the parts before it. Tables that are replaced together are ``joint`` writes with one shared marker,
-``<location>/_joint/<label>``. Nothing is overwritten, renamed or deleted, so a job that stops midway
-leaves the tables as they were, and a reader keeps the version that it started with. Each table takes
-one writer at a time.
+A table is its last ``full`` write plus the ``part`` writes since; a write ``merged7`` stands for
+the parts from number 7 on. Tables that are replaced together are ``joint`` writes with one shared
+marker, ``<location>/_joint/<label>``. Nothing is overwritten, renamed or deleted, so a job that stops
+midway leaves the tables as they were, and a reader keeps the version that it started with. Each table
+takes one writer at a time.
 """
 
 import re
@@ -29,11 +29,11 @@ from shelfwise.sources.tables import TABLES, Table
 
 MARKER = "_COMMITTED"
 
-# Parts are merged when there are this many, which bounds the folders that a read opens.
+# Parts are merged when there are this many, so that a read opens few folders.
 MAX_PARTS = 16
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT_NAME = re.compile(r"(\d{10})-(full|joint|merged|part)(?:-(.+))?")
+_COMMIT_NAME = re.compile(r"(\d{10})-(full|joint|part|merged\d+)(?:-(.+))?")
 
 
 class MissingTableError(LookupError):
@@ -51,6 +51,13 @@ class _Commit(NamedTuple):
     def is_whole_table(self) -> bool:
         return self.kind in ("full", "joint")
 
+    @property
+    def first_number(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        if self.is_whole_table:
+            return 1
+        return self.number if self.kind == "part" else int(self.kind.removeprefix("merged"))
+
 
 class Store:
     """A folder of tables.
@@ -70,34 +77,36 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has a seed or a finished write."""
-        return table.name in self._seeds or bool(self._live(table))
+        return table.name in self._seeds or bool(_live(self._commits(table)))
 
     def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """The table as it stands, or only its rows with the given keys."""
-        live = self._live(table)
-        seeded = table.name in self._seeds and not (live and live[0].is_whole_table)
-        paths = [self._seeds[table.name]] if seeded else []
-        paths += [self._data_path(table, commit, keys and keys.column) for commit in live]
-        if not paths:
+        live = _live(self._commits(table))
+        paths = [self._data_path(table, commit, keys and keys.column) for commit in live]
+        has_whole_copy = bool(live) and live[0].is_whole_table
+        first = paths.pop(0) if has_whole_copy else self._seeds.get(table.name)
+        if first is None and not paths:
             raise MissingTableError(f"The store at {self.location} has no table {table.name}.")
         restrict = keys.restrict if keys else lambda rows: rows
-        if not table.key or (len(paths) == 1 and not seeded):
-            return restrict(self._scan(table, *paths))
-        oldest, *newer = (restrict(self._scan(table, path)) for path in paths)
-        if seeded or keys or not live[0].is_whole_table:
-            return _standing_rows(table, [oldest, *newer])
-        # Rows of a whole copy whose keys no part has touched need not be shuffled.
-        key = list(table.key)
-        touched = self._scan(table, *paths[1:]).select(*key)
-        contested = _standing_rows(table, [oldest.join(touched, key, "left_semi"), *newer])
-        return contested.unionByName(oldest.join(touched, key, "left_anti"))
+        if not table.key or (has_whole_copy and not paths):
+            return restrict(self._scan(table, *filter(None, [first, *paths])))
+
+        writes = [self._scan_numbered(table, paths)] if paths else []
+        if first is not None:
+            writes.append(self._scan(table, first).withColumn("_write", F.lit(0)))
+        if keys or not has_whole_copy:
+            return _standing_rows(table, restrict(reduce(DataFrame.union, writes)))
+        # Rows of the whole copy whose keys no part has touched need not be shuffled.
+        (parts, copy), key = writes, list(table.key)
+        contested = parts.unionByName(copy.join(parts, key, "left_semi"))
+        return _standing_rows(table, contested).union(copy.join(parts, key, "left_anti").select(*table.columns))
 
     def read_or_empty(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
         try:
             return self.read(table, keys)
         except MissingTableError:
-            return table.conform(self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)))
+            return table.empty(self.spark)
 
     def register_views(self) -> None:
         """Make each existing table, as it stands now, a SQL view under its name."""
@@ -106,7 +115,7 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._labelled(table, label) or self._commit(table, rows, "full", label)
+        return self._write_once(table, rows, "full", label)
 
     def replace_all(self, *replacements: tuple[Table, DataFrame]) -> None:
         """Replace several different tables, either all of them or none."""
@@ -118,7 +127,7 @@ class Store:
         """Add ``rows`` to a table without a key, and return what this label added."""
         if table.key:
             raise ValueError(f"{table.name} has a key: upsert into it.")
-        return self._add_part(table, rows, label)
+        return self._write_once(table, rows, "part", label)
 
     def upsert(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return what this label wrote.
@@ -127,32 +136,51 @@ class Store:
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key: append to it.")
-        return self._add_part(table, rows, label)
+        return self._write_once(table, rows, "part", label)
 
     def compact(self, table: Table) -> DataFrame:
         """Rewrite the table, seed and parts included, as one clustered copy with the same rows."""
         return self.replace(table, self.read(table))
 
     def superseded(self, table: Table) -> list[str]:
-        """Data folders that the table no longer needs. They may go once older readers have finished."""
-        live = {commit.number for commit in self._live(table)}
-        return [
-            (commit.folder / name).path
-            for commit in self._commits(table)
-            if commit.number not in live and commit.number < max(live, default=0)
-            for name in commit.folder.names()
-            if name != MARKER
-        ]
-
-    def _add_part(self, table: Table, rows: DataFrame, label: str | None) -> DataFrame:
-        if written := self._labelled(table, label):
-            return written
-        parts = [commit for commit in self._live(table) if not commit.is_whole_table]
-        if len(parts) >= MAX_PARTS:
-            scans = [self._scan(table, self._data_path(table, commit)) for commit in parts]
-            merged = _standing_rows(table, scans) if table.key else reduce(DataFrame.union, scans)
-            self._commit(table, merged.hint("rebalance"), "merged", None)
-        return self._commit(table, rows, "part", label)
+        """Folders that the table no longer needs. They may be removed once older readers have finished.
+
+        The marker of a label that could be offered again stays: the last of each series, such as ``stream.41``.
+        """
+        commits = self._commits(table)
+        live = {commit.number for commit in _live(commits)}
+        remembered = {re.sub(r"\.\d+$", "", commit.label): commit.number for commit in commits if commit.label}
+        folders = []
+        for commit in commits:
+            if commit.number in live or commit.number > max(live, default=0):
+                continue
+            if commit.kind != "joint" and commit.number in remembered.values():
+                folders += [commit.folder / name for name in commit.folder.names() if name != MARKER]
+            else:
+                folders.append(commit.folder)
+        return [folder.path for folder in folders]
+
+    def _write_once(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        commits = self._commits(table)
+        for commit in commits:
+            if label and commit.label == label and commit.marker.exists():
+                data = commit.folder / "rows"
+                return self._scan(table, data.path) if data.exists() else table.empty(self.spark)
+        if kind == "part":
+            self._merge_parts(table, [commit for commit in _live(commits) if not commit.is_whole_table])
+        return self._commit(table, rows, kind, label)
+
+    def _merge_parts(self, table: Table, parts: list[_Commit]) -> None:
+        """Merge the single parts if they are many. Earlier merges join in unless they are longer, so they double."""
+        single = sum(part.kind == "part" for part in parts)
+        if single < MAX_PARTS:
+            return
+        older, run = parts[:-single], parts[-single:]
+        while older and older[-1].number - older[-1].first_number <= run[-1].number - older[-1].number:
+            run.insert(0, older.pop())
+        numbered = self._scan_numbered(table, [self._data_path(table, part) for part in run])
+        merged = _standing_rows(table, numbered) if table.key else numbered.hint("rebalance")
+        self._commit(table, merged, f"merged{run[0].first_number}", None)
 
     def _commit(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         commit = self._write(table, rows, kind, label)
@@ -179,39 +207,35 @@ class Store:
         marker = self._root / "_joint" / label if kind == "joint" else folder / MARKER
         return _Commit(number, kind, label, folder, marker)
 
-    def _labelled(self, table: Table, label: str | None) -> DataFrame | None:
-        for commit in self._commits(table) if label else []:
-            if commit.label == label and commit.marker.exists():
-                return self._scan(table, self._data_path(table, commit))
-        return None
-
     def _commits(self, table: Table) -> list[_Commit]:
         """All writes to the table, finished or not, oldest first."""
         names = filter(None, map(_COMMIT_NAME.fullmatch, (self._root / table.name).names()))
         return [self._locate(table, int(name[1]), name[2], name[3]) for name in names]
 
-    def _live(self, table: Table) -> list[_Commit]:
-        """The finished writes that make up the table, oldest first."""
-        live: list[_Commit] = []
-        for commit in reversed(self._commits(table)):
-            covered = bool(live) and live[0].kind == "merged" and not commit.is_whole_table
-            if not covered and commit.marker.exists():
-                live.insert(0, commit)
-                if commit.is_whole_table:
-                    break
-        return live
-
     def _scan(self, table: Table, *paths: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def _scan_numbered(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows of several writes, each with the number of its ``_write``, with which its folder's name starts."""
+        number = "int(left(substring_index(_metadata.file_path, '/', -3), 10))"
+        return self._scan(table, *paths).withColumn("_write", F.expr(number))
+
     @staticmethod
     def _data_path(table: Table, commit: _Commit, lookup_column: str | None = None) -> str:
         second_copy = commit.is_whole_table and table.also_by[:1] == (lookup_column,)
         return (commit.folder / (f"by_{lookup_column}" if second_copy else "rows")).path
 
 
-def _standing_rows(table: Table, writes: list[DataFrame]) -> DataFrame:
-    """The row that stands for each key, given a keyed table's writes from oldest to newest."""
-    rows = reduce(DataFrame.unionByName, (write.withColumn("_write", F.lit(age)) for age, write in enumerate(writes)))
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The finished writes that make up a table, oldest first."""
+    live: list[_Commit] = []
+    for commit in reversed(commits):
+        if (not live or commit.number < live[0].first_number) and commit.marker.exists():
+            live.insert(0, commit)
+    return live
+
+
+def _standing_rows(table: Table, numbered: DataFrame) -> DataFrame:
+    """The row that stands for each key of a keyed table."""
     newest_first = [F.desc(name) for name in (*table.version, "_write")]
-    return top_rows(rows, table.key, newest_first, 1).select(*table.columns)
+    return top_rows(numbered, table.key, newest_first, 1).select(*table.columns)

@@ -41,6 +41,10 @@ class Table:
         """Read this table from a folder of Parquet extracts."""
         return spark.read.schema(self.schema).parquet(self.path_in(folder))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """This table without rows."""
+        return self.conform(spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.columns)))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from ``rows``, with their declared types."""
         return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()))

@@ -18,7 +18,7 @@ from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.histories import extend_histories
 from shelfwise.operators.realtime import RealtimeScorer
 from shelfwise.operators.serving import current_lists
-from shelfwise.operators.skew import KeySet
+from shelfwise.operators.skew import MAX_BROADCAST_KEYS, KeySet
 from shelfwise.runtime import materialize
 from shelfwise.settings import CANDIDATE_COUNT, PRODUCTION_MODEL, ModelSettings
 from shelfwise.sources import tables
@@ -58,7 +58,7 @@ def start_recommender(source: Stream, store: Store, run: StreamRun, store_rating
         users = KeySet(batch, "user_id")
         # Only a user's last event of the batch decides their list, and the new history ends with it.
         histories = _push_events(store, batch, users, label)
-        few_histories = users.size * CANDIDATE_COUNT < list_count
+        few_histories = users.size * CANDIDATE_COUNT < min(list_count, MAX_BROADCAST_KEYS)
         scorer = RealtimeScorer(product_recs, store.read_or_empty(tables.RATINGS, users), few_histories)
         save_lists(store, scorer.lists(histories, ["user_id"]), next(save_ids), label)
 

@@ -51,7 +51,7 @@ class StreamRun:
             batch.persist()
             try:
                 if batch.count():
-                    apply(batch, f"{query_id}-{batch_id}")
+                    apply(batch, f"{query_id}.{batch_id}")
             finally:
                 batch.unpersist()
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +44,13 @@ def assert_same_vectors(
 
 
 def best_by_hand(users, products, limit=20, excluded=(), above=0.0):
-    rows = []
+    """(user, pos, product, score) from sorting all of each user's scores."""
+    ids, matrix, rows = np.array(list(products)), np.array(list(products.values())), []
     for user, vector in sorted(users.items()):
-        scores = {item: float(vector @ other) for item, other in products.items() if (user, item) not in excluded}
-        ranked = sorted(
-            (item for item in scores if scores[item] > above), key=lambda item: (-round(scores[item], 9), item)
-        )
-        rows += [(user, pos, item, scores[item]) for pos, item in enumerate(ranked[:limit], 1)]
+        scores = matrix @ vector
+        ranked = ((int(ids[at]), float(scores[at])) for at in np.lexsort((ids, -scores.round(9))))
+        allowed = ((item, score) for item, score in ranked if score > above and (user, item) not in excluded)
+        rows += [(user, pos, *entry) for pos, entry in enumerate(islice(allowed, limit), 1)]
     return rows
 
 

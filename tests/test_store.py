@@ -76,12 +76,13 @@ def test_the_highest_version_stands_whatever_the_order_of_writes(spark, store):
 
 def test_merging_parts_keeps_the_rows_and_bounds_the_folders_read(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    written = [(9, "base"), *((step % 3, f"step {step}") for step in range(5))]
+    written = [(9, "base"), *((step % 3, f"step {step}") for step in range(7))]
     for table, add in ((LOG, store.append), (LATEST, store.upsert)):
         store.replace(table, frame(spark, table, written[:1]))
         for row in written[1:]:
             add(table, frame(spark, table, [row]))
-        assert len({Path(file).parent for file in store.read(table).inputFiles()}) == 3
+        folders = sorted({Path(file).parent.parent.name for file in store.read(table).inputFiles()})
+        assert [name.split("-")[1] for name in folders] == ["full", "merged2", "merged8", "part"]
     assert rows_of(store.read(LOG)) == sorted(written)
     assert rows_of(store.read(LATEST)) == sorted(dict(written).items())
 
@@ -97,12 +98,16 @@ def test_a_seed_is_the_first_version_and_stays_untouched(spark, tmp_path):
     assert spark.read.parquet(seed).count() == 3
 
 
-def test_only_folders_that_no_read_uses_are_superseded(spark, store):
-    first = store.replace(LOG, frame(spark, LOG, [(1, "a")]))
-    second = store.append(LOG, frame(spark, LOG, [(2, "b")]))
+def test_superseded_folders_leave_the_markers_of_labels_that_may_return(spark, store):
+    for label in ("monday", "stream.0", "stream.1"):
+        store.append(LOG, frame(spark, LOG, [(1, label)]), label)
     assert store.superseded(LOG) == []
     store.compact(LOG)
-    assert store.superseded(LOG) == [str(Path.from_uri(rows.inputFiles()[0]).parent) for rows in (first, second)]
+    assert [folder.removeprefix(f"{store.location}/log/") for folder in store.superseded(LOG)] == [
+        "0000000001-part-monday/rows",
+        "0000000002-part-stream.0",
+        "0000000003-part-stream.1/rows",
+    ]
 
 
 @pytest.mark.parametrize("column", ["user_id", "product_id"])
