@@ -47,7 +47,7 @@ def best_by_hand(users, products, limit=20, excluded=(), above=0.0):
     """(user, pos, product, score) from sorting all of each user's scores."""
     ids, matrix, rows = np.array(list(products)), np.array(list(products.values())), []
     for user, vector in sorted(users.items()):
-        scores = matrix @ vector
+        scores = matrix.reshape(len(ids), len(vector)) @ vector
         ranked = ((int(ids[at]), float(scores[at])) for at in np.lexsort((ids, -scores.round(9))))
         allowed = ((item, score) for item, score in ranked if score > above and (user, item) not in excluded)
         rows += [(user, pos, *entry) for pos, entry in enumerate(islice(allowed, limit), 1)]
