@@ -9,7 +9,6 @@ that step. It minimizes the same objective as MLlib's ALS, which can't serve her
 from collections import deque
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
 from math import ceil, sqrt
 
 import numpy as np
@@ -22,7 +21,7 @@ from shelfwise.operators.least_squares import Ridge
 from shelfwise.operators.matrices import gram_matrix
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.skew import deal, lookup
-from shelfwise.runtime import core_count, materialize
+from shelfwise.runtime import core_count, materialize, side_by_side
 from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
 
 USER, PRODUCT = "user_id", "product_id"
@@ -100,6 +99,7 @@ class RatingBlocks:
     def __init__(self, pairs: DataFrame, max_rank: int, precision: str = "float", block_pairs: int | None = None):
         self._pairs = materialize(pairs)
         self._precision = precision
+        self._layouts: dict[str, DataFrame] = {}
         degrees = self._pairs.unpivot([], [USER, PRODUCT], "side", "id").groupBy("side", "id").count()
         sides = degrees.groupBy("side").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
         id_count, pair_count = (max((row[place] for row in sides), default=0) for place in (1, 2))
@@ -118,8 +118,10 @@ class RatingBlocks:
         }
 
     def prepare(self) -> "RatingBlocks":
-        """Lay out both sides now, so that fits in several threads share the work."""
-        self._stored_layouts
+        """Lay out and store both sides. The first fit does so itself; call this before fitting in several threads."""
+        if not self._layouts:
+            layouts = side_by_side(self._pairs.sparkSession, materialize, [self._layout(USER), self._layout(PRODUCT)])
+            self._layouts = dict(zip((USER, PRODUCT), layouts))
         return self
 
     def fit(self, settings: ModelSettings, start: DataFrame | None = None, implicit: bool = False) -> FactorModel:
@@ -134,28 +136,28 @@ class RatingBlocks:
         ``start`` gives the first product vectors; without it they are drawn from the seed. Over all
         products, ``explained`` adds up to the fall in the squared training error from predicting 0.
         """
-        return islice(self._iterations(settings, start, implicit), settings.iterations)
 
-    def fit_side(self, side: str, partner_factors: DataFrame, reg: float) -> DataFrame:
-        """One step on its own: the vectors of ``side``, given those of all its partners."""
-        partners = self._with_readers(partner_factors, OTHER_SIDE[side])
-        return _factors(self._step(side, self._layout(side), partners, Ridge(reg, self._precision)), side)
-
-    def _iterations(self, settings: ModelSettings, start: DataFrame | None, implicit: bool) -> Iterator[FactorModel]:
         def refit(side: str, partners: DataFrame) -> DataFrame:
+            ridge = Ridge(settings.reg, self._precision)
             if implicit:
                 ridge = Ridge(0.0, self._precision, 1.0, _inverse_root(gram_matrix(partners), settings.reg))
-            else:
-                ridge = Ridge(settings.reg, self._precision)
-            return self._step(side, self._stored_layouts[side], partners, ridge)
+            return self._step(side, self._layouts[side], partners, ridge)
 
+        self.prepare()
         products = self._random_start(settings) if start is None else self._with_readers(start, PRODUCT)
-        while True:
+        for _ in range(settings.iterations):
             users = refit(USER, products)
             products = refit(PRODUCT, users)
             yield FactorModel(_factors(users, USER), _factors(products, PRODUCT))
 
+    def fit_side(self, side: str, partner_factors: DataFrame, reg: float) -> DataFrame:
+        """One step on its own: the vectors of ``side``, given those of all its partners."""
+        partners = self._with_readers(partner_factors, OTHER_SIDE[side])
+        return _factors(self._step(side, self._layout(side), partners, Ridge(reg, self._precision)), side)
+
     def _step(self, side: str, layout: DataFrame, partners: DataFrame, ridge: Ridge) -> DataFrame:
+        """One side's new vectors. They are stored, so a lost executor sets training back by one step at most."""
+
         def solve_block(owners: pa.Table, vectors: pa.Table) -> pa.Table:
             return ridge.solve_block(owners, vectors)
 
@@ -198,17 +200,13 @@ class RatingBlocks:
             )
         )
 
-    @cached_property
-    def _stored_layouts(self) -> dict[str, DataFrame]:
-        return {side: materialize(self._layout(side)) for side in OTHER_SIDE}
-
     def _with_readers(self, factors: DataFrame, side: str) -> DataFrame:
         readers = self._placed.groupBy(side).agg(F.collect_set(f"{OTHER_SIDE[side]}_block").alias("readers"))
         return factors.join(readers, side).selectExpr(f"{side} AS id", "readers", "features")
 
     def _random_start(self, settings: ModelSettings) -> DataFrame:
         """Random vectors of about unit length, drawn from the id and the seed so that a retry draws the same."""
-        products = self._stored_layouts[PRODUCT]
+        products = self._layouts[PRODUCT]
         if PRODUCT in self._split_ids:
             sent_to = products.selectExpr("id", "explode(readers) AS block")
             products = sent_to.groupBy("id").agg(F.collect_set("block").alias("readers"))

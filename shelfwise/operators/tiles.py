@@ -30,6 +30,9 @@ GATHERED_PAIRS = 2**10
 # A tile with fewer pairs isn't worth a task of its own.
 MIN_TILE_PAIRS = 2**21
 
+# With this many items per query, copying the items to several tiles costs more than merging lists.
+LOPSIDED = 8
+
 LISTS_SCHEMA = f"id bigint, recs {RECS_TYPE}"
 
 _QUERY, _ITEM, _EXCLUDED = range(3)
@@ -174,8 +177,12 @@ class _Grid:
         fair_share = max(MIN_TILE_PAIRS, sum(height * width for height, width in cells) / cores)
         query_blocks, item_blocks, vectors_sent = [], [], 0
         for height, width in cells:
-            across = max(1, ceil(width / sizes.items))
-            down = max(1, ceil(height / sizes.queries), ceil(height * width / across / fair_share))
+            down, across = max(1, ceil(height / sizes.queries)), max(1, ceil(width / sizes.items))
+            # To occupy all cores, cut the queries, which keeps their lists whole, unless they are far fewer.
+            if width > LOPSIDED * height:
+                across = max(across, ceil(height * width / down / fair_share))
+            else:
+                down = max(down, ceil(height * width / across / fair_share))
             query_blocks.append(down)
             item_blocks.append(across)
             vectors_sent += height * across + width * down

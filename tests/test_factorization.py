@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 from shelfwise.operators import factorization
 from shelfwise.operators.accuracy import prediction_error
 from shelfwise.operators.factorization import USER, RatingBlocks, rating_pairs
+from shelfwise.operators.least_squares import BATCH_VALUES
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.tuning import convergence, cross_validate, search_grid
 from shelfwise.settings import ModelSettings
@@ -48,6 +49,16 @@ def test_iterations_match_the_textbook_with_whole_and_split_ids(spark, triples,
     assert model.users.where("user_id = 0").first().rating_count == sum(user == 0 for user, _, _ in triples)
 
 
+def test_a_busy_user_is_solved_from_equations_summed_in_slices(spark):
+    rng = np.random.default_rng(5)
+    products = dict(enumerate(rng.normal(size=(BATCH_VALUES // 50 + 500, 50))))
+    triples = [(1, item, float(rng.integers(1, 6))) for item in products]
+    factors = frame(spark, PRODUCT_FACTORS, [(item, vector.tolist()) for item, vector in products.items()])
+    blocks = RatingBlocks(rating_pairs(ratings_of(spark, triples)), 50, "double", block_pairs=100_000)
+    users = vectors_by_id(blocks.fit_side(USER, factors, reg=0.01), "user_id")
+    assert_same_vectors(users, refit_by_hand(triples, products))
+
+
 def test_a_seed_gives_the_same_model_under_any_layout(spark, triples):
     plain = factorization.train(ratings_of(spark, triples), SMALL_MODEL)
     shuffled = rating_pairs(ratings_of(spark, triples[::-1]).repartition(5))
