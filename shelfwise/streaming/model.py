@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.jobs.offline import read_model
 from shelfwise.jobs.statistics import add_to_totals
 from shelfwise.operators.accuracy import daily_error_totals
-from shelfwise.operators.cleaning import usable_ratings
+from shelfwise.operators.cleaning import PAIR, usable_ratings
 from shelfwise.operators.factorization import USER, fit_side
 from shelfwise.operators.skew import KeySet, lookup
 from shelfwise.runtime import materialize
@@ -35,8 +35,9 @@ def start_user_refits(
     product_factors = store.read(tables.PRODUCT_FACTORS)
 
     def refit(batch: DataFrame, label: str) -> None:
-        known = lookup(batch, product_factors.select("product_id"), "product_id", "left_semi")
-        users = KeySet(store.append(tables.FOLDED_RATINGS, known, label), USER)
+        pairs = store.append(tables.FOLDED_RATINGS, batch, label).select(*PAIR).distinct()
+        with_vector = lookup(pairs, product_factors.select("product_id"), "product_id", "left_semi")
+        users = KeySet(materialize(with_vector), USER)
         ratings = store.read_or_empty(tables.RATINGS, users).union(store.read(tables.FOLDED_RATINGS, users))
         store.upsert(tables.LIVE_USER_FACTORS, fit_side(ratings, USER, product_factors, reg), label)
 

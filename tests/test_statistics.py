@@ -8,6 +8,8 @@ import pytest
 
 from shelfwise.jobs.statistics import rebuild_statistics
 from shelfwise.operators import leaders, statistics
+from shelfwise.operators.accuracy import error_quantiles
+from shelfwise.operators.model import FactorModel
 from shelfwise.plans.registry import QUERIES
 from shelfwise.sources import tables
 from tests.support import executed_plan, frame, rows_of, run_sql
@@ -74,6 +76,14 @@ def test_error_quantiles_are_within_a_few_ranks(spark, request, extracts):
             assert errors[level][lowest - 1] - 1e-9 <= quantile <= errors[level][highest - 1] + 1e-9
 
 
+def test_every_copy_of_a_rating_counts_in_the_error_quantiles(spark):
+    model = FactorModel(
+        frame(spark, tables.USER_FACTORS, [(1, [1.0])]), frame(spark, tables.PRODUCT_FACTORS, [(1, [3.0])])
+    )
+    ratings = frame(spark, tables.RATINGS, [(1, 1, 4.0, 0)] * 2_000 + [(1, 1, 3.5, 0)] * 2_501)
+    assert rows_of(error_quantiles(ratings, model)) == [(4, 4_501, 0.5, 1.0, 1.0)]
+
+
 @pytest.mark.parametrize("extracts", ["sample", "odd", "empty"])
 def test_the_popularity_sketch_is_exact_while_all_products_fit(spark, request, extracts):
     data_dir = request.getfixturevalue(extracts)
