@@ -12,8 +12,8 @@ from shelfwise.settings import RATING_MARKER
 PADDING = "".join(map(chr, range(0x21)))
 
 # ASCII decimal forms. Possessive quantifiers keep matching linear on long junk.
-INTEGER_FORM = r"\A[+-]?+[0-9]++\z"
-NUMBER_FORM = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+INTEGER_FORM = r"[+-]?+[0-9]++"
+NUMBER_FORM = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -26,14 +26,19 @@ def fields(text: Column | str, separator: str, count: int) -> Column:
     return F.split(text, re.escape(separator), count + 1)
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is null or nothing but padding."""
+    return text.isNull() | _has_form(text, "")
+
+
 def integer(text: Column) -> Column:
-    """The 64-bit integer that the text spells, such as ``+7`` or ``007`` but not ``7.0``."""
-    return F.when(text.rlike(INTEGER_FORM), text.try_cast("bigint"))
+    """The 64-bit integer that the text spells, such as ``+7`` or ``007`` but not ``7.0``. It may be padded."""
+    return F.when(_has_form(text, INTEGER_FORM), text.try_cast("bigint"))
 
 
 def number(text: Column) -> Column:
-    """The finite number that the text spells, such as ``4``, ``.5`` or ``4.5e0``."""
-    return F.when(text.rlike(NUMBER_FORM), finite(text.try_cast("double")))
+    """The finite number that the text spells, such as ``4``, ``.5`` or ``4.5e0``. It may be padded."""
+    return F.when(_has_form(text, NUMBER_FORM), finite(text.try_cast("double")))
 
 
 def rating_payload(log_text: Column | str, marker: str = RATING_MARKER) -> Column:
@@ -44,3 +49,7 @@ def rating_payload(log_text: Column | str, marker: str = RATING_MARKER) -> Colum
 def labels(joined: Column | str) -> Column:
     """The distinct, trimmed, non-empty labels of a text that joins them with ``|``."""
     return F.array_distinct(F.array_remove(F.transform(F.split(joined, r"\|"), trimmed), ""))
+
+
+def _has_form(text: Column, form: str) -> Column:
+    return text.rlike(rf"\A[\x00-\x20]*+{form}[\x00-\x20]*+\z")

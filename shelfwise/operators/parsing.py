@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import fields, integer, number, rating_payload, trimmed
+from shelfwise.functions.text import fields, integer, is_blank, number, rating_payload, trimmed
 from shelfwise.settings import MESSAGE_KEY
 
 
@@ -16,7 +16,7 @@ class Field:
 
     name: str
     place: int
-    read: Callable[[Column], Column] | None = None
+    read: Callable[[Column], Column] = trimmed
     reason: str | None = None
 
 
@@ -61,12 +61,10 @@ LIST_ENTRY = TextForm(":", (Field("product_id", 0, integer, "bad_product_id"), F
 
 def parse(records: DataFrame, text: str, form: TextForm) -> DataFrame:
     """Add the form's columns and ``reason``, a record's first fault, which is null if it has none."""
-    reason = F.when(F.coalesce(trimmed(text), F.lit("")) == "", "empty")
-    reason = reason.when(F.size("_fields") < form.field_count, "too_few_fields")
-    values = []
+    values = [field.read(F.get("_fields", field.place)).alias(field.name) for field in form.fields]
+    too_short = F.when(is_blank(F.col(text)), "empty").otherwise("too_few_fields")
+    reason = F.when(F.expr(f"_fields IS NULL OR size(_fields) < {form.field_count}"), too_short)
     for field in form.fields:
-        value = trimmed(F.get("_fields", field.place))
-        values.append((field.read(value) if field.read else value).alias(field.name))
         if field.reason:
             reason = reason.when(F.isnull(field.name), field.reason)
     # Emitting the values through a generator keeps later filters from repeating the parsing.

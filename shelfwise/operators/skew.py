@@ -71,6 +71,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys, keys[0])
 
 
+def widen(scan: DataFrame) -> DataFrame:
+    """Share out the rows of a file scan that has too few splits to occupy the cores. Larger scans stay as they are."""
+    cores = core_count(scan.sparkSession)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def deal(rows: DataFrame, number: str, task_count: int) -> DataFrame:
     """Deal groups that are numbered from 0 to tasks in turn. Hashing would give some tasks several, and others none."""
     return rows.repartitionById(min(task_count, MAX_TASKS), number)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import running_total
-from shelfwise.runtime import materialize
+from shelfwise.runtime import core_count, materialize
 
 # Above this many file splits, their line offsets are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_SPLITS = 1_000_000
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery as (line_no, line_text).
@@ -20,14 +22,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema("line_no bigint, line_text string").parquet(path)
 
-    # Lines are counted per file split and then shifted, so the text itself is never shuffled.
-    split = ["file_path", "file_block_start"]
+    # Lines are counted per file split and shifted in a second pass, so the text itself is never shuffled.
+    # Split sizes follow the number of cores unless this is set, and cores may come or go between the passes.
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, core_count(spark))
+    split = ["file_path", "file_block_start", "file_block_length"]
     lines = spark.read.text(path, lineSep="\n").select(
-        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+        "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row")
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("line_count"), F.max("row").alias("last_row"))
     counted = running_total(materialize(splits).withColumn("delivery", F.lit(0)), ["delivery"], split, "line_count")
-    shifts = materialize(counted.selectExpr(*split, "running_total - last_row AS shift"))
-    if shifts.count() <= MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
-    return lines.join(shifts, split).selectExpr("row + shift AS line_no", "value AS line_text")
+    counted = materialize(counted.drop("delivery", "group_total"))
+    if counted.count() <= MAX_BROADCAST_SPLITS:
+        counted = F.broadcast(counted)
+    was_counted = F.expr("last_row - row BETWEEN 0 AND line_count - 1")
+    return (
+        lines.join(counted, split, "left")
+        .where(F.isnull(F.assert_true(was_counted, f"{path} was split differently when its lines were counted.")))
+        .selectExpr("running_total - (last_row - row) AS line_no", "value AS line_text")
+    )

@@ -1,19 +1,22 @@
-"""The two ends of a stream: a folder of Parquet files or a Kafka topic."""
+"""The two ends of a stream: a folder of Parquet files, a folder of text files or a Kafka topic."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.functions.text import integer, trimmed
+from shelfwise.functions.text import integer
 from shelfwise.operators.parsing import RATING_MESSAGE
 from shelfwise.sources.tables import Table
 
-# The parts of a Kafka record that fill the columns of the log stream and the message stream.
-KAFKA_FIELDS = {
+# The parts of a record that fill the columns of the log stream and the message stream.
+RECORD_FIELDS = {
     "log_offset": "offset",
     "log_text": "value",
     "msg_offset": "offset",
@@ -53,6 +56,42 @@ class FolderStream:
             yield number
 
 
+@dataclass(frozen=True)
+class TextStream:
+    """Log lines or messages that arrive as finished text files in a folder, such as rotated server logs.
+
+    Lines are ordered by the second in which their file was last changed, then by their place in it.
+    """
+
+    table: Table
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines as rows of the table."""
+
+        def count_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # A split has fewer lines than bytes, so counting on from its first byte stays short of the next split.
+            seen = Counter()
+            for batch in batches:
+                for split, lines in batch.groupby(["file_path", "offset"], sort=False):
+                    yield lines.assign(offset=lines["offset"] + seen[split] + np.arange(len(lines)))
+                    seen[split] += len(lines)
+
+        changed = "unix_seconds(_metadata.file_modification_time)"
+        lines = spark.readStream.text(self.path, lineSep="\n").selectExpr(
+            "value",
+            "_metadata.file_path",
+            f"{changed} AS changed",
+            f"shiftleft({changed} - {2**31}, 32) + _metadata.file_block_start AS offset",
+        )
+        numbered = lines.mapInPandas(count_lines, lines.schema)
+        return decode_records(numbered.selectExpr("*", "timestamp_seconds(changed) timestamp", "NULL key"), self.table)
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer of rating messages, one per line, for readers that don't need their order."""
+        return rows.select("msg_value").writeStream.format("text").option("path", self.path)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """The log stream or the message stream as a Kafka topic. It needs Spark's Kafka connector.
@@ -69,30 +108,34 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic, from its latest offsets unless a checkpoint or ``options`` say otherwise."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "latest"}
-        return self.decode(spark.readStream.format("kafka").options(**options | self.options).load())
+        return decode_records(spark.readStream.format("kafka").options(**options | self.options).load(), self.table)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of rating messages. Kafka may be sent a batch again after a stop."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         return self.encode(rows).writeStream.format("kafka").options(**options | self.options)
 
-    def decode(self, records: DataFrame) -> DataFrame:
-        """Kafka records as rows of the table."""
-        fields = [f"{KAFKA_FIELDS[name]} AS {name}" for name in self.table.columns]
-        return self.table.conform(records.selectExpr(*fields))
-
     @staticmethod
     def encode(messages: DataFrame) -> DataFrame:
         """Rating messages as Kafka records. One without a readable user id has no key."""
-        user_id = integer(trimmed(F.substring_index("msg_value", RATING_MESSAGE.separator, 1)))
+        user_id = integer(F.substring_index("msg_value", RATING_MESSAGE.separator, 1))
         return messages.select(user_id.cast("string").alias("key"), F.col("msg_value").alias("value"))
 
 
-Stream = FolderStream | KafkaTopic
+Stream = FolderStream | TextStream | KafkaTopic
 
 
 def open_stream(table: Table, location: str) -> Stream:
-    """The stream at ``kafka://HOST:PORT/TOPIC``, or else in the folder of that name."""
+    """The stream at ``kafka://HOST:PORT/TOPIC``, in the text files of ``text:FOLDER``, or in a Parquet folder."""
     if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", location):
         return KafkaTopic(table, *kafka.groups())
+    if location.startswith("text:"):
+        return TextStream(table, location.removeprefix("text:"))
     return FolderStream(table, location)
+
+
+def decode_records(records: DataFrame, table: Table) -> DataFrame:
+    """Records with a key, value, offset and timestamp as rows of the log stream or the message stream."""
+    if not table.columns.keys() <= RECORD_FIELDS.keys():
+        raise ValueError(f"{table.name} isn't a stream of text; it must come as Parquet files.")
+    return table.conform(records.selectExpr(*(f"{RECORD_FIELDS[name]} AS {name}" for name in table.columns)))

@@ -23,7 +23,7 @@ from shelfwise.runtime import materialize
 from shelfwise.settings import CANDIDATE_COUNT, PRODUCTION_MODEL, ModelSettings
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
-from shelfwise.sources.streams import Stream
+from shelfwise.sources.streams import Stream, TextStream
 from shelfwise.streaming.intake import read_events, start_log_filter
 from shelfwise.streaming.running import StreamRun, wait_for
 
@@ -70,6 +70,8 @@ def serving_from_logs(
     logs: Stream, messages: Stream, store: Store, run: StreamRun, store_ratings: bool = False
 ) -> Iterator[list[StreamingQuery]]:
     """Run the log filter and the recommender, joined by ``messages``, and stop both on leaving the block."""
+    if isinstance(messages, TextStream):
+        raise ValueError("Text files don't keep each user's order. Pass messages on as Parquet or through Kafka.")
     with ExitStack() as stack:
         log_filter = start_log_filter(store.spark, logs, messages, run.stage("log_filter"))
         stack.callback(log_filter.stop)

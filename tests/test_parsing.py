@@ -6,8 +6,10 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from shelfwise.functions.text import integer, labels, number, rating_payload, trimmed
+from shelfwise.functions.text import integer, labels, number, rating_payload
 from shelfwise.operators import parsing
 from shelfwise.sources.files import read_lines
 from tests.support import frame, rows_of, spark_settings
@@ -53,6 +55,11 @@ def test_a_rating_is_rejected_for_its_first_fault(spark):
     assert parsed(spark, parsing.RATING_LINE, cases) == list(cases.values())
 
 
+def test_every_character_up_to_the_space_is_padding(spark):
+    lines = [",".join(f"{pad}{value}{pad}" for value in (1, 2, 3.5, 4)) for pad in map(chr, range(0x22))]
+    assert parsed(spark, parsing.RATING_LINE, lines) == [(1, 2, 3.5, 4)] * 0x21 + ["bad_user_id"]
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text("0123456789+-.eE dfx\t\n\x7f ٧", max_size=6), min_size=200, max_size=200))
 def test_integers_and_numbers_agree_with_python(spark, texts):
@@ -63,8 +70,8 @@ def test_integers_and_numbers_agree_with_python(spark, texts):
         except ValueError:
             return None
 
-    assert evaluated(spark, integer(trimmed("text")), texts) == [by_python(text, int) for text in texts]
-    assert evaluated(spark, number(trimmed("text")), texts) == [by_python(text, float) for text in texts]
+    assert evaluated(spark, integer(F.col("text")), texts) == [by_python(text, int) for text in texts]
+    assert evaluated(spark, number(F.col("text")), texts) == [by_python(text, float) for text in texts]
 
 
 def test_payload_runs_from_the_first_marker_to_the_second(spark):
@@ -90,3 +97,12 @@ def test_lines_are_numbered_through_all_files_and_splits(spark, tmp_path, split_
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(files["a.txt"] + files["b.txt"], 1))
+
+
+def test_lines_are_never_lost_when_the_splits_change_between_passes(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a line\n" * 200)
+    lines = read_lines(spark, str(tmp_path))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        with pytest.raises(PySparkException, match="split differently"):
+            lines.select("line_text").collect()
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is not None

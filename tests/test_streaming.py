@@ -3,6 +3,7 @@
 The log lines and messages here, the corrupted ones too, are made up for the tests.
 """
 
+import os
 from datetime import UTC, datetime
 from itertools import count
 from math import log10
@@ -16,10 +17,10 @@ from shelfwise.plans.registry import QUERIES
 from shelfwise.plans.sql import statements
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
-from shelfwise.sources.streams import FolderStream, KafkaTopic, open_stream
+from shelfwise.sources.streams import FolderStream, KafkaTopic, decode_records, open_stream
 from shelfwise.streaming import intake, recommender
 from shelfwise.streaming.running import StreamRun, wait_for
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, spark_settings
 
 NOW = datetime(2024, 2, 1, tzinfo=UTC)
 USER = 77
@@ -125,6 +126,25 @@ def test_a_live_run_sees_new_ratings_but_keeps_its_similarities(spark, shop, log
     assert wait_for(*stages) == {"empty_payloads": 1, "malformed_messages": 1}
 
 
+def test_text_logs_keep_their_order_across_files_and_splits(spark, shop, messages, catch_up, tmp_path):
+    (tmp_path / "rotated").mkdir()
+    for name, changed, items in (("z.log", 1_000, range(100, 160)), ("a.log", 2_000, range(160, 170))):
+        lines = "".join(f"INFO PRODUCT_RATING_PREFIX:{USER}|{item}|4|0\r\nDEBUG other\n" for item in items)
+        (tmp_path / "rotated" / name).write_text(lines)
+        os.utime(tmp_path / "rotated" / name, (changed, changed))
+    logs = open_stream(tables.APP_LOGS, f"text:{tmp_path}/rotated")
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with spark_settings(spark, small_pieces):
+        recommender.serve_from_logs(logs, messages, shop, catch_up)
+    assert [entry.product_id for entry in shop.read(tables.HISTORIES).first().history] == list(range(169, 148, -1))
+
+    as_text = open_stream(tables.RATING_MESSAGES, f"text:{tmp_path}/payloads")
+    wait_for(intake.start_log_filter(spark, logs, as_text, catch_up.stage("as_text")))
+    assert rows_of(spark.read.text(as_text.path)) == [(f"{USER}|{item}|4|0",) for item in range(100, 170)]
+    with pytest.raises(ValueError, match="order"):
+        recommender.serve_from_logs(logs, as_text, shop, catch_up)
+
+
 def test_a_late_message_never_displaces_a_newer_score(store, messages, send, catch_up):
     send(messages, "1|1|5|200", "1|2|5|200")
     intake.start_score_merge(messages, store, catch_up).awaitTermination()
@@ -205,6 +225,7 @@ def test_kafka_records_carry_messages_under_their_user_id(spark):
     topic = open_stream(tables.RATING_MESSAGES, "kafka://broker.example:9092/ratings")
     assert topic == KafkaTopic(tables.RATING_MESSAGES, "broker.example:9092", "ratings")
     records = [(b"key", " 007|1|5|0".encode(), 0, NOW), (None, "茶".encode(), 1, NOW)]
-    decoded = topic.decode(frame(spark, "key binary, value binary, offset bigint, timestamp timestamp", records))
+    schema = "key binary, value binary, offset bigint, timestamp timestamp"
+    decoded = decode_records(frame(spark, schema, records), topic.table)
     assert rows_of(decoded) == [(0, NOW, "key", " 007|1|5|0"), (1, NOW, None, "茶")]
     assert rows_of(topic.encode(decoded)) == [("7", " 007|1|5|0"), (None, "茶")]
