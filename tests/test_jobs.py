@@ -33,6 +33,13 @@ def test_loading_keeps_or_quarantines_every_line_and_can_be_repeated(store, deli
         ]
 
 
+def test_a_strict_load_stops_at_a_malformed_line_and_replaces_nothing(store, deliver):
+    products, ratings = deliver("products.txt", "1^n^7^X^u^c^t\n"), deliver("ratings.txt", "1,1,4,0\n1,1,good,0\n")
+    with pytest.raises(ValueError, match="Line 2 of the rating_lines is malformed: bad_score"):
+        loading.load_files(store, products, ratings, strict=True)
+    assert not store.exists(tables.PRODUCTS)
+
+
 def test_a_rating_file_is_appended_once_under_any_name(spark, store, deliver):
     store.replace(tables.RATINGS, frame(spark, tables.RATINGS, [(1, 1, 4.0, 100), (1, 1, 4.0, 100), (2, 1, 4.0, None)]))
     text = "01,+1,4e0,100\n2,1,4,100\n2,1,4.0,100\nbroken\n"
