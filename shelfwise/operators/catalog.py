@@ -10,6 +10,10 @@ from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.ranking import overall_top_rows, top_rows
 from shelfwise.operators.skew import lookup
 from shelfwise.operators.statistics import mean_score, product_statistics, score_totals, summed_totals
+from shelfwise.runtime import materialize
+
+# From this many tags on, a product's raters are counted for its tags in bulk.
+MANY_TAGS = 500
 
 
 def product_categories(products: DataFrame) -> DataFrame:
@@ -51,26 +55,41 @@ def most_rated_by_category(ratings: DataFrame, products: DataFrame, limit: int =
     return leaders.select("category", "pos", "product_id", "rating_count", "avg_score")
 
 
-def summarize_tags(ratings: DataFrame, products: DataFrame) -> DataFrame:
-    """Each tag's numbers of products, ratings and distinct raters, and its mean score.
-
-    Ratings are summed per rated pair, then per tag and user, so a common tag or a much rated product
-    never brings its rows together.
-    """
-    tags = product_tags(products)
-    pairs = ratings.groupBy("product_id", "user_id").agg(*score_totals())
-    rated = (
-        lookup(pairs, tags, "product_id")
-        .groupBy("tag", "user_id")
-        .agg(*summed_totals())
+def summarize_tags(ratings: DataFrame, products: DataFrame, many_tags: int = MANY_TAGS) -> DataFrame:
+    """Each tag's numbers of products, ratings and distinct raters, and its mean score."""
+    tags = materialize(product_tags(products))
+    totals = (
+        lookup(tags, ratings.groupBy("product_id").agg(*score_totals()), "product_id", "left")
         .groupBy("tag")
-        .agg(*summed_totals(), F.count("user_id").alias("rater_count"))
+        .agg(F.count("*").alias("product_count"), *summed_totals())
     )
-    summary = tags.groupBy("tag").agg(F.count("*").alias("product_count")).join(rated, "tag", "left")
+    summary = totals.join(_raters_by_tag(ratings, tags, many_tags), "tag", "left")
     counts = ["product_count", "rating_count", "rater_count"]
     return summary.fillna(0, counts).select("tag", *counts, mean_score())
 
 
+def _raters_by_tag(ratings: DataFrame, tags: DataFrame, many_tags: int) -> DataFrame:
+    """Each tag's exact ``rater_count``, by way of the distinct pairs of tag and user.
+
+    A product with very many tags would multiply its raters. So a user's product with the most tags, if it
+    has ``many_tags``, is their anchor: its tags count the anchored users in bulk instead of one by one.
+    """
+    pairs = ratings.select("user_id", "product_id").dropna().distinct()
+    wide = tags.groupBy("product_id").count().where(f"count >= {many_tags}")
+    if wide.isEmpty():
+        raters = lookup(pairs, tags, "product_id").select("tag", "user_id").distinct()
+        return raters.groupBy("tag").agg(F.count("*").alias("rater_count"))
+
+    widest = F.expr("max_by(product_id, count) AS anchor_id")
+    anchors = materialize(lookup(pairs, wide, "product_id").groupBy("user_id").agg(widest))
+    anchor_tags = tags.withColumnRenamed("product_id", "anchor_id")
+    in_bulk = lookup(anchor_tags, anchors.groupBy("anchor_id").count(), "anchor_id").select("tag", "count")
+    others = lookup(pairs, anchors, "user_id", "left").where("NOT product_id <=> anchor_id")
+    raters = lookup(others, tags, "product_id").select("tag", "user_id", "anchor_id").distinct()
+    singly = lookup(raters, anchor_tags, ["anchor_id", "tag"], "left_anti").selectExpr("tag", "1L AS count")
+    return in_bulk.union(singly).groupBy("tag").agg(F.sum("count").alias("rater_count"))
+
+
 def user_profiles(ratings: DataFrame, products: DataFrame) -> DataFrame:
     """Each user's activity, mean score, time span and the category with the most of their likes."""
     pairs = (

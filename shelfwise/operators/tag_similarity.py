@@ -38,10 +38,8 @@ def tag_neighbours(
     )
 
     matches = _matching_sets(sets, Fraction(str(threshold)), shard_size)
-    members = lookup(products, sets, "tokens").selectExpr(
-        "set_id", f"pmod(xxhash64(product_id), ceil(holders / {shard_size})) AS shard", "product_id"
-    )
-    pairs = _pair_up(matches, members, "set_id", "holders", shard_size).where("product_id <> other_product_id")
+    holders = lookup(products, sets, "tokens").select("set_id", "holders", "product_id")
+    pairs = _pair_up(matches, holders, shard_size).where("product_id <> other_product_id")
     scored = materialize(pairs.selectExpr("product_id", "other_product_id AS other_id", "shared_tags", "score"))
     numbered = number_rows(scored, ["product_id"], best_first(item="other_id"))
     return numbered.selectExpr("product_id", "other_id", "int(pos) AS pos", "shared_tags", "score")
@@ -56,61 +54,52 @@ def _matching_sets(sets: DataFrame, threshold: Fraction, shard_size: int) -> Dat
 
     # A start is a tag at which a set could first meet a match, with the set's size and the tags left from there.
     starts = (
-        sets.selectExpr("set_id", "holders", "tokens", "size(tokens) AS size", "posexplode(tokens) AS (place, token)")
-        .selectExpr("set_id", "holders", "tokens", "struct(token, size, size - place AS left) AS start")
-        .where(is_enough("start.left", "start.size", "start.left"))
+        sets.selectExpr("set_id", "size(tokens) AS size", "posexplode(tokens) AS (place, token)")
+        .where(is_enough("(size - place)", "size", "(size - place)"))
+        .selectExpr("set_id", "struct(token, size, size - place AS left) AS start")
     )
     kinds = materialize(starts.groupBy("start").agg(F.count("*").alias("sets")))
-    compatible = kinds.join(
-        kinds.toDF("other_start", "other_sets"), F.expr("start.token = other_start.token AND start <= other_start")
-    ).where(is_enough("least(start.left, other_start.left)", "start.size", "other_start.size"))
-    members = lookup(starts, kinds, "start").selectExpr(
-        "start", f"pmod(xxhash64(set_id), ceil(sets / {shard_size})) AS shard", "set_id", "holders", "tokens"
+    same_tag = F.expr("start.token = other_start.token AND start <= other_start")
+    compatible = kinds.join(_as_other(kinds), same_tag).where(
+        is_enough("least(start.left, other_start.left)", "start.size", "other_start.size")
+    )
+    candidates = (
+        _pair_up(compatible, lookup(starts, kinds, "start").select("start", "sets", "set_id"), shard_size)
+        .selectExpr("least(set_id, other_set_id) AS set_id", "greatest(set_id, other_set_id) AS other_set_id")
+        .distinct()
     )
-
     verified = (
-        _pair_up(compatible, members, "start", "sets", shard_size)
-        .where("start <> other_start OR set_id <= other_set_id")
-        .selectExpr(
-            "struct(set_id, holders) AS one",
-            "struct(other_set_id AS set_id, other_holders AS holders) AS other",
-            "start",
-            "other_start",
-            "explode(array(array_intersect(tokens, other_tokens))) AS shared",
-        )
-        .where(f"shared[0] = start.token AND {is_enough('size(shared)', 'start.size', 'other_start.size')}")
+        lookup(lookup(candidates, sets, "set_id"), _as_other(sets), "other_set_id")
+        .withColumn("shared_tags", F.size(F.array_intersect("tokens", "other_tokens")))
+        .where(is_enough("shared_tags", "size(tokens)", "size(other_tokens)"))
     )
+    forward, backward = "set_id, holders, other_set_id, other_holders", "other_set_id, other_holders, set_id, holders"
     return verified.selectExpr(
-        "explode(array_distinct(array(array(one, other), array(other, one)))) AS ends",
-        "size(shared) AS shared_tags",
-        "size(shared) / sqrt(double(start.size) * other_start.size) AS score",
-    ).selectExpr(
-        "ends[0].set_id AS set_id",
-        "ends[0].holders AS holders",
-        "ends[1].set_id AS other_set_id",
-        "ends[1].holders AS other_holders",
+        f"stack(2, true, {forward}, set_id <> other_set_id, {backward}) AS (is_new, {forward})",
         "shared_tags",
-        "score",
-    )
+        "shared_tags / sqrt(double(size(tokens)) * size(other_tokens)) AS score",
+    ).where("is_new")
 
 
-def _pair_up(group_pairs: DataFrame, members: DataFrame, group: str, size: str, shard_size: int) -> DataFrame:
-    """Replace pairs of groups by the pairs of their members, one shard of each group at a time.
+def _pair_up(group_pairs: DataFrame, members: DataFrame, shard_size: int) -> DataFrame:
+    """Turn pairs of groups into the pairs of their members, one shard of each group at a time.
 
-    ``group_pairs`` has the columns ``group`` and ``size``, and the same with the prefix ``other_``.
-    ``members`` has ``group`` and ``shard``; its columns come back with and without that prefix.
+    ``members`` has three columns: a group, its size and a member. ``group_pairs`` has the first two, once
+    plain and once with the prefix ``other_``, and gains the third in both forms.
     """
-    for prefix in ("", "other_"):
-        shards = F.expr(f"explode(sequence(0, ceil({prefix}{size} / {shard_size}) - 1))")
-        group_pairs = group_pairs.withColumn(f"{prefix}shard", shards)
-    payload = [name for name in members.columns if name not in (group, "shard")]
-    shards = members.groupBy(group, "shard").agg(F.collect_list(F.struct(*payload)).alias("members"))
-    other_shards = shards.toDF(f"other_{group}", "other_shard", "other_members")
-    keys, other_keys = [group, "shard"], [f"other_{group}", "other_shard"]
-    loaded = spread(lookup(lookup(group_pairs, shards, keys), other_shards, other_keys), *keys, *other_keys)
+    group, size, member = members.columns
+    shard = F.expr(f"pmod(xxhash64({member}), ceil({size} / {shard_size})) AS shard")
+    shards = members.groupBy(group, shard).agg(F.collect_list(member).alias("members"))
+    for prefix, table in (("", shards), ("other_", _as_other(shards))):
+        numbers = F.expr(f"explode(sequence(0, ceil({prefix}{size} / {shard_size}) - 1))")
+        keys = [prefix + group, prefix + "shard"]
+        group_pairs = lookup(group_pairs.withColumn(prefix + "shard", numbers), table, keys)
     return (
-        loaded.select("*", F.inline("members"))
-        .drop("members")
-        .select("*", F.inline("other_members").alias(*(f"other_{name}" for name in payload)))
-        .drop("other_members")
+        spread(group_pairs, group, "shard", f"other_{group}", "other_shard")
+        .withColumn(member, F.explode("members"))
+        .withColumn(f"other_{member}", F.explode("other_members"))
     )
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))

@@ -82,6 +82,19 @@ class Tile:
             scores[part] = np.einsum("ij,ij->i", self.queries[rows[part]], self.items[columns[part]])
         return scores
 
+    def without_spare_copies(self, limit: int) -> "Tile":
+        """This tile without the items that ``limit`` equal ones with lower ids beat for every query."""
+        as_bytes = np.ascontiguousarray(self.items).view(f"V{self.items[0].nbytes}").ravel()
+        _, kinds, copies = np.unique(as_bytes, return_inverse=True, return_counts=True)
+        if copies.max() <= limit:
+            return self
+        rows, columns = np.divmod(self.excluded, len(self.items))
+        most_excluded = np.bincount(rows[copies[kinds[columns]] > limit]).max(initial=0)
+        earlier_copies = np.argsort(np.argsort(kinds, kind="stable")) - (np.cumsum(copies) - copies)[kinds]
+        kept = earlier_copies < limit + most_excluded
+        excluded = (rows * kept.sum() + np.cumsum(kept)[columns] - 1)[kept[columns]]
+        return replace(self, item_ids=self.item_ids[kept], items=self.items[kept], excluded=excluded)
+
     def in_single_precision(self, queries: np.ndarray, items: np.ndarray) -> tuple["Tile", float]:
         """This tile with other vectors, none longer than 1, and a bound on the error of its scores.
 
@@ -127,7 +140,12 @@ class Tiling:
 
     def lists(self, matches: Matcher, limit: int | None = None) -> DataFrame:
         """(id, recs): the items that each query matches in any tile, best first, and at most ``limit`` of them."""
-        lists = self.scan(lambda tile: (tile.as_lists(*found, limit) for found in matches(tile)), LISTS_SCHEMA)
+
+        def lists_in_tile(tile: Tile) -> Iterator[dict]:
+            tile = tile if limit is None else tile.without_spare_copies(limit)
+            return (tile.as_lists(*found, limit) for found in matches(tile))
+
+        lists = self.scan(lists_in_tile, LISTS_SCHEMA)
         if self.queries_are_whole:
             return lists
         merged = sorted_entries(F.flatten(F.collect_list("recs")))

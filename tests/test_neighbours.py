@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfwise.operators import neighbours
-from shelfwise.operators.catalog import product_tags
+from shelfwise.operators.catalog import product_tags, summarize_tags
 from shelfwise.operators.tag_similarity import tag_neighbours
 from shelfwise.plans.sql import statements
 from shelfwise.sources.tables import PRODUCT_RECS, PRODUCTS, RATINGS
@@ -37,6 +37,12 @@ def test_co_rating_support_does_not_depend_on_the_shards(spark, odd, as_if_large
     assert_matches_sql(support, STATEMENTS["neighbour_co_rating_support"], odd)
 
 
+@pytest.mark.parametrize("many_tags", [1, 7])
+def test_counting_raters_in_bulk_changes_no_tag_statistic(spark, odd, many_tags):
+    summary = summarize_tags(RATINGS.read(spark, odd), PRODUCTS.read(spark, odd), many_tags)
+    assert_matches_sql(summary, STATEMENTS["tag_statistics"], odd)
+
+
 def test_three_shared_tags_of_five_are_not_enough(spark):
     sets = {1: "abcde", 2: "abcfg", 3: "abch"}
     tags = frame(

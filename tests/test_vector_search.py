@@ -55,6 +55,15 @@ def test_lists_do_not_depend_on_the_tiling(spark, sizes, above):
     assert_same_rows(rows_of(unnest_recs(lists)), best_by_hand(users, products, 5, excluded, above))
 
 
+def test_a_list_of_copies_reaches_past_the_excluded_ones(spark):
+    users = {1: np.ones(2), 2: np.ones(2)}
+    products = {item: np.array([2.0, 1.0] if item % 2 else [1.0, item / 100]) for item in range(100)}
+    excluded = {(1, item) for item in (0, 1, 3, 7, 99)}
+    exclude = frame(spark, "user_id bigint, product_id bigint", excluded)
+    best = recommending.top_products(model_of(spark, users, products), 4, exclude)
+    assert rows_of(best) == best_by_hand(users, products, 4, excluded)
+
+
 def test_differences_too_small_for_single_precision_still_decide(spark):
     steps = np.random.default_rng(3).permutation(300)
     users = {1: np.array([1.0, 1.0])}
