@@ -106,7 +106,6 @@ class RatingBlocks:
         block_pairs = block_pairs or self._block_size(pair_count, id_count, max_rank)
         self._block_count = max(1, ceil(pair_count / block_pairs))
         shard_pairs = ceil(block_pairs / 2)
-        # A side has fewer than two split ids per block, so these tables are safe to broadcast.
         self._split_ids = {
             side: materialize(
                 degrees.where(f"side = '{side}' AND count > {shard_pairs}").selectExpr(
@@ -178,6 +177,7 @@ class RatingBlocks:
         pairs = self._pairs
         for side, other in OTHER_SIDE.items():
             if side in self._split_ids:
+                # Each split id fills more than half a block, so there are fewer than two per block to broadcast.
                 pairs = pairs.join(F.broadcast(self._split_ids[side]), side, "left").fillna({f"{side}_shards": 1})
             else:
                 pairs = pairs.withColumn(f"{side}_shards", F.lit(1))

@@ -69,7 +69,7 @@ def _matching_sets(sets: DataFrame, threshold: Fraction, shard_size: int) -> Dat
         .distinct()
     )
     verified = (
-        lookup(lookup(candidates, sets, "set_id"), _as_other(sets), "other_set_id")
+        lookup(lookup(spread(candidates, *candidates.columns), sets, "set_id"), _as_other(sets), "other_set_id")
         .withColumn("shared_tags", F.size(F.array_intersect("tokens", "other_tokens")))
         .where(is_enough("shared_tags", "size(tokens)", "size(other_tokens)"))
     )
