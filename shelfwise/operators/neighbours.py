@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.lists import SCORE_STEPS, best_first
 from shelfwise.functions.ratings import is_like
 from shelfwise.operators.cleaning import usable_ratings
+from shelfwise.operators.components import connected_components
 from shelfwise.operators.ranking import top_rows
 from shelfwise.operators.skew import lookup, spread
 from shelfwise.runtime import materialize
@@ -134,33 +135,3 @@ def similarity_groups(product_recs: DataFrame, threshold: float = SIMILARITY_THR
     )
     groups = members.groupBy("component").agg(F.min("product_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, "component").drop("component")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of a two-column table of links; a component is named by one of its nodes.
-
-    Each pass merges every node into the member of its neighbourhood with the lowest hash. With a fresh
-    hash per pass, the graph loses a constant share of its nodes each time, whatever its shape
-    (Bögeholz, Brand and Todor, 2020).
-    """
-    links = _distinct_links(links)
-    merges = []
-    while not merges or not links.isEmpty():
-        priority = f"xxhash64(member, {len(merges)})"
-        neighbourhoods = links.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, member)")
-        merge = materialize(neighbourhoods.groupBy("node").agg(F.expr(f"min_by(member, {priority}) AS component")))
-        merges.append(merge)
-        for end in ("low", "high"):
-            links = lookup(links, merge.toDF(end, f"new_{end}"), end)
-        links = _distinct_links(links.select("new_low", "new_high"))
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("component", "final"), "component", "left")
-        components = followed.selectExpr("node", "coalesce(final, component) AS component")
-    return components
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ends = links.toDF("one", "other").where("one <> other")
-    return materialize(ends.selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct())

@@ -16,6 +16,9 @@ from shelfwise.runtime import MAX_FILTER_KEYS, core_count, materialize
 # The most keys that a key set broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The most bytes, counted as JSON text, that a table may have to be broadcast.
+MAX_BROADCAST_BYTES = 16 << 20
+
 # More tasks than this in one stage strain the scheduler.
 MAX_TASKS = 200_000
 
@@ -61,6 +64,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.where(has_key).withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure ``table``, and mark it for broadcast if it is small.
+
+    Adaptive execution would find that out only after shuffling the other side, which is too late if that is huge.
+    """
+    table = materialize(table)
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores ahead of work that multiplies them.
 

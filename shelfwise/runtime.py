@@ -59,6 +59,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, so that readers can skip columns and pages."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that it takes to keep the cluster busy."""
     return spark.sparkContext.defaultParallelism

@@ -6,6 +6,7 @@ import pytest
 
 from shelfwise.operators import neighbours
 from shelfwise.operators.catalog import product_tags, summarize_tags
+from shelfwise.operators.components import connected_components
 from shelfwise.operators.tag_similarity import tag_neighbours
 from shelfwise.plans.sql import statements
 from shelfwise.sources.tables import PRODUCT_RECS, PRODUCTS, RATINGS
@@ -14,12 +15,11 @@ from tests.support import assert_matches_sql, frame, rows_of, write_extracts
 STATEMENTS = statements()
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [0, 40, 1_000])
+def test_components_of_a_long_chain_and_a_star(spark, links_per_task):
     chain, star = [(node, node + 1) for node in range(300)], [(-1, -leaf) for leaf in range(2, 200)]
-    components = dict(rows_of(neighbours.connected_components(frame(spark, "a bigint, b bigint", chain + star))))
-    assert len(components) == 500
-    assert {components[node] for node in range(301)} == {components[0]} != {components[-1]}
-    assert {components[-leaf] for leaf in range(1, 200)} == {components[-1]}
+    components = dict(rows_of(connected_components(frame(spark, "a bigint, b bigint", chain + star), links_per_task)))
+    assert components == dict.fromkeys(range(301), 0) | dict.fromkeys(range(-199, 0), -199)
 
 
 def test_second_hops_that_tie_only_after_rounding_are_not_cut(spark, tmp_path):
