@@ -28,7 +28,7 @@ ODD_TEXTS = [
 ]
 
 # Names of working columns and of results, as columns of the caller's.
-CLASHING = "row label count score size key quota verdict own_cutoffs kept n_words length start replaced copies pos".split()
+CLASHING = "row label count score size key quota verdict own_cutoffs kept n_words length start replaced copies".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -59,9 +59,10 @@ def odd_rows(*texts: str) -> list[tuple]:
 
 def classes_by_hand(ids: Sequence, are_linked: Callable[[int, int], bool]) -> list[tuple]:
     """(n_links, lowest reachable id) for each row, from asking about all pairs of rows."""
-    partners = [[other for other in range(len(ids)) if other != row and are_linked(row, other)] for row in range(len(ids))]
+    rows = range(len(ids))
+    partners = [[other for other in rows if other != row and are_linked(row, other)] for row in rows]
     results = []
-    for row in range(len(ids)):
+    for row in rows:
         reached = {row}
         while new := {other for member in reached for other in partners[member]} - reached:
             reached |= new

@@ -16,7 +16,7 @@ VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
 def planted_vectors():
-    """Loose clusters around the threshold, a chain, a third of the rows as copies, and vectors that link with nothing."""
+    """Clusters around the threshold, a chain, a third of the rows as copies, and vectors that link with nothing."""
     rng = np.random.default_rng(1)
     clustered = np.repeat(rng.normal(size=(12, 20)), 20, axis=0) + rng.normal(scale=0.16, size=(240, 20))
     rows = [(vector.tolist(), place % 2) for place, vector in enumerate(clustered)] + [(clustered[0].tolist(), 0)] * 150
@@ -39,12 +39,13 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, max_block_rows):
     units = [None if label is None else unit(vector) for _, vector, label in rows]
 
     def are_linked(one, other):
-        if units[one] is None or units[other] is None or (rows[one][2], len(units[one])) != (rows[other][2], len(units[other])):
+        if units[one] is None or units[other] is None or rows[one][2] != rows[other][2]:
             return False
-        return units[one] @ units[other] >= 0.98
+        return len(units[one]) == len(units[other]) and units[one] @ units[other] >= 0.98
 
     ids = [row[0] for row in rows]
-    expected = [(key, links, lowest, key == lowest) for key, (links, lowest) in zip(ids, classes_by_hand(ids, are_linked))]
+    classes = classes_by_hand(ids, are_linked)
+    expected = [(key, links, lowest, key == lowest) for key, (links, lowest) in zip(ids, classes)]
     embeddings = frame(spark, VECTORS, rows).withColumns({name: F.lit("theirs") for name in ("point", "width", "kept")})
     assert Counter(rows_of(near_duplicate_vectors(embeddings, 0.98, max_block_rows))) == Counter(expected)
 

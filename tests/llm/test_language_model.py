@@ -14,7 +14,7 @@ from shelfwise.llm.lattice import Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support import assert_same_rows, frame, rows_of
 
-WEIGHTS = {b" ": 3.0, b" a": 5.0, b"a": 4.0, b"b": 2.0, b"ab": 6.0, b"aba": 1.0, b" abab": 2.0, "é".encode(): 1.0, b"": 0.5}
+WEIGHTS = {b" ": 3, b" a": 5, b"a": 4, b"b": 2, b"ab": 6, b"aba": 1, b" abab": 2, "é".encode(): 1, b"": 0.5}
 PIECES = dict.fromkeys((bytes([byte]) for byte in range(256)), 0.5) | WEIGHTS
 
 
@@ -55,8 +55,10 @@ def test_a_document_scores_the_product_of_its_words_and_its_end(spark):
     rows = odd_rows("ABab a ababaé")
     model = fit_lattice_model(documents(spark, []), Vocabulary.from_weights(WEIGHTS), passes=1)
     scores = score_documents(documents(spark, rows, clashing=True), model)
-    expected = [(doc_id, math.log10(math.prod(map(marginal, words(text, True))) * probability([b""]))) for doc_id, text in rows]
-    assert_same_rows(rows_of(scores.select("doc_id", "score")), rows_of(frame(spark, "id bigint, score double", expected)))
+    end = probability([b""])
+    expected = [(key, math.log10(end * math.prod(map(marginal, words(text, True))))) for key, text in rows]
+    expected = frame(spark, "doc_id bigint, score double", expected)
+    assert_same_rows(rows_of(scores.select("doc_id", "score")), rows_of(expected))
     assert rows_of(scores.select("n_known", "train_tokens", "base_score").distinct()) == [(0, 0, 0.0)]
     assert score_documents(documents(spark, []), model).collect() == []
 
@@ -92,5 +94,6 @@ def test_the_query_learns_only_from_its_training_documents(spark, sample):
     texts = dict(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect())
     rows = queries.lattice_likelihoods(spark, sample).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 7 == 2 for key in texts}
-    assert {row.train_tokens for row in rows} == {sum(len(words(texts[row[0]])) + 1 for row in rows if not row.held_out)}
+    training_tokens = sum(len(words(texts[row.doc_id])) + 1 for row in rows if not row.held_out)
+    assert {row.train_tokens for row in rows} == {training_tokens}
     assert all(row.held_out or row.n_known == row.n_tokens for row in rows)

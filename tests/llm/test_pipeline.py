@@ -37,7 +37,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample):
     assert mixed.keys() < private.items() and set(mixed.values()) >= {1, 2}
     mixed_words = sum(len(words(text)) for _, text in mixed.elements())
     assert mixed_words == pytest.approx(sum(len(words(text)) for text in private.values()), rel=0.02)
-    assert Counter(row.doc_id for row in tables[5].where("start = 0").collect()) == {key: n for (key, _), n in mixed.items()}
+    packed = Counter(row.doc_id for row in tables[5].where("start = 0").collect())
+    assert packed == {key: copies for (key, _), copies in mixed.items()}
 
 
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)

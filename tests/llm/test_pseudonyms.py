@@ -75,8 +75,10 @@ def test_all_values_of_a_shape_are_permuted_among_themselves(spark):
 
 def test_random_valid_values_stay_valid_and_distinct(spark):
     draw = random.Random(1)
-    days = [str(datetime.date(1900, 1, 1) + datetime.timedelta(day)) for day in [0, 73_048, *draw.sample(range(1, 73_048), 500)]]
-    numbers = [f"{area:03}-{draw.randint(1, 99):02}-{draw.randint(1, 9999):04}" for area in range(1, 900) if area != 666]
+    day_numbers = [0, 73_048, *draw.sample(range(1, 73_048), 500)]
+    days = [str(datetime.date(1900, 1, 1) + datetime.timedelta(day)) for day in day_numbers]
+    areas = [area for area in range(1, 900) if area != 666]
+    numbers = [f"{area:03}-{draw.randint(1, 99):02}-{draw.randint(1, 9999):04}" for area in areas]
     texts = ["\n".join(days), "\n".join(numbers)]
     new_days, new_numbers = changed = rewritten(spark, texts)
     assert {datetime.date.fromisoformat(day).year // 100 for day in new_days.split()} == {19, 20}
@@ -109,6 +111,7 @@ def test_the_query_uses_the_sessions_key_and_leaves_no_address(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text")
     with spark_settings(spark, {PSEUDONYM_KEY_SETTING: KEY}):
         result = queries.pseudonymized_texts(spark, sample).select("doc_id", "text")
-    before, after = (set(re.findall(r"\S+@\S+", " ".join(text for _, text in rows_of(rows)))) for rows in (docs, result))
+    corpora = (" ".join(text for _, text in rows_of(rows)) for rows in (docs, result))
+    before, after = (set(re.findall(r"\S+@\S+", corpus)) for corpus in corpora)
     assert len(before) == len(after) > 0 and not before & after
     assert rows_of(restore(result, KEY).select("doc_id", "text")) == rows_of(docs)
