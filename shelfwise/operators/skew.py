@@ -6,14 +6,16 @@ do: by themselves they send all rows of a key to one task.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.runtime import MAX_FILTER_KEYS, core_count, materialize
+from shelfwise.runtime import FILTER_LIST_KEYS, core_count, materialize
 
-# The most keys that a key set broadcasts.
+# The most keys that a key set turns into a filter, and the most that it broadcasts.
+MAX_FILTER_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 # The most bytes, counted as JSON text, that a table may have to be broadcast.
@@ -36,14 +38,20 @@ class KeySet:
     def __init__(self, rows: DataFrame, column: str):
         self.column = column
         self._keys = rows.select(column).dropna().distinct()
-        first_keys = [int(key) for (key,) in self._keys.take(MAX_FILTER_KEYS + 1)]
+        first_keys = sorted(int(key) for (key,) in self._keys.take(MAX_FILTER_KEYS + 1))
         self._values = first_keys if len(first_keys) <= MAX_FILTER_KEYS else None
         self.size = self._keys.count() if self._values is None else len(first_keys)
 
+    @property
+    def is_filter(self) -> bool:
+        """Whether the keys are few enough to reach the scan."""
+        return self._values is not None
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self._values is not None:
-            return rows.where(f"{self.column} IN ({', '.join(map(str, self._values)) or 'NULL'})")
+        if self.is_filter:
+            lists = (", ".join(map(str, keys)) for keys in batched(self._values, FILTER_LIST_KEYS))
+            return rows.where(" OR ".join(f"{self.column} IN ({keys})" for keys in lists) or "false")
         if self.size <= MAX_BROADCAST_KEYS:
             return rows.join(F.broadcast(self._keys), self.column, "left_semi").select(*rows.columns)
         return lookup(rows, self._keys, self.column, "left_semi")

@@ -8,15 +8,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this many keys of a filter reach Parquet one by one, so that a sorted file is read only at their pages.
-MAX_FILTER_KEYS = 500
+# Up to this many keys of an IN list reach Parquet one by one, so that a sorted file is read only at their pages.
+FILTER_LIST_KEYS = 500
+PAGE_LOOKUPS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(FILTER_LIST_KEYS)}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_FILTER_KEYS),
+    **PAGE_LOOKUPS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and training plan the same queries again and again. These keep that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,6 +34,15 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which so apply only to the DataFrames that start from it."""
+    derived = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - derived.conf.getAll.items():
+        if derived.conf.isModifiable(name) or not name.startswith("spark."):
+            derived.conf.set(name, value)
+    return derived
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, which every executor can reach.
 
@@ -59,10 +69,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
     """Like ``materialize``, but as compressed Parquet, so that readers can skip columns and pages."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.options(**options or {}).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,8 @@
-"""The little of Hadoop's file system API that the store needs: list, test and create."""
+"""The little of Hadoop's file system API that the store and the streams need."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,10 +32,31 @@ class Location:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(re.findall(rf"/{re.escape(path.getName())}/([^/,]+)(?:,|}}$)", listing))
 
-    def touch(self) -> None:
-        """Create an empty file here, where nothing may exist yet."""
+    def read_text(self) -> str:
+        """The contents of a small file."""
         file_system, path = self._resolve()
-        file_system.create(path, False).close()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, text: str) -> bool:
+        """Make a small file that appears whole or not at all. If one is here already, leave it and return False."""
+        if self.exists():
+            return False
+        draft = Location(self._spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        file_system, path = draft._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+        return draft.move_to(self)
+
+    def move_to(self, target: "Location") -> bool:
+        """Give this file another name, unless that is taken; return whether it was free."""
+        file_system, path = self._resolve()
+        return not target.exists() and file_system.rename(path, target._resolve()[1])
+
+    def set_changed(self, epoch_millis: int) -> None:
+        """Set the time of the file's last change, where the file system allows that."""
+        file_system, path = self._resolve()
+        file_system.setTimes(path, epoch_millis, -1)
 
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)

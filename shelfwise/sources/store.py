@@ -1,22 +1,24 @@
 """The tables that jobs hand to each other, as plain Parquet on any Hadoop file system.
 
-Every write goes to a new, numbered folder and counts only once its marker file exists::
+Every write goes to a new folder. It counts once a new version of the store names that folder::
 
-    <location>/ratings/0000000001-full/{rows, by_product_id, _COMMITTED}
-    <location>/ratings/0000000002-part-<label>/{rows, _COMMITTED}
+    <location>/ratings/0000000001-full-<random>/{rows, by_product_id}
+    <location>/ratings/0000000002-part-<random>/rows
+    <location>/_versions/00000000/0000000002
 
-A table is its last ``full`` write plus the ``part`` writes since; a write ``merged7`` stands for
-the parts from number 7 on. Tables that are replaced together are ``joint`` writes with one shared
-marker, ``<location>/_joint/<label>``. Nothing is overwritten, renamed or deleted, so a job that stops
-midway leaves the tables as they were, and a reader keeps the version that it started with. Each table
-takes one writer at a time.
+A version is a small JSON file that lists the folders of all tables, so a write costs the same however many came
+before, and several tables can change at once. A table is its ``full`` copy or its seed, plus the parts since.
+Nothing is overwritten or deleted: a job that stops midway leaves the tables as they were, and a reader keeps the
+version that it started with. Of two writers that want the same version number, the later one tries the next.
 """
 
+import json
 import re
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,36 +29,57 @@ from shelfwise.runtime import side_by_side
 from shelfwise.sources.locations import Location
 from shelfwise.sources.tables import TABLES, Table
 
-MARKER = "_COMMITTED"
-
 # Parts are merged when there are this many, so that a read opens few folders.
 MAX_PARTS = 16
 
+VERSIONS_PER_FOLDER = 256
+
+# Marks a folder that no longer belongs to its table.
+_RETIRED = "_RETIRED"
+
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT_NAME = re.compile(r"(\d{10})-(full|joint|part|merged\d+)(?:-(.+))?")
+
+# A local file system lets a rename overwrite, so the threads of one process take turns at making versions.
+_VERSION_LOCK = threading.Lock()
 
 
 class MissingTableError(LookupError):
     """A job needs a table that nothing has written yet."""
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
-    folder: Location
-    marker: Location
+class ConcurrentRewriteError(RuntimeError):
+    """A table was replaced, compacted or merged while it was being compacted. The compaction changed nothing."""
 
-    @property
-    def is_whole_table(self) -> bool:
-        return self.kind in ("full", "joint")
+
+@dataclass
+class _Contents:
+    """A table's folders in one version.
+
+    Attributes:
+        parts: The folders after ``full``, oldest first, each with the number of writes that it stands for.
+        labels: For each series of labels, its last label and the folder that this wrote.
+    """
+
+    full: str | None = None
+    parts: dict[str, int] = field(default_factory=dict)
+    labels: dict[str, list[str]] = field(default_factory=dict)
 
     @property
-    def first_number(self) -> int:
-        """The number of the oldest write that this one stands for."""
-        if self.is_whole_table:
-            return 1
-        return self.number if self.kind == "part" else int(self.kind.removeprefix("merged"))
+    def folders(self) -> list[str]:
+        return list(filter(None, [self.full, *self.parts]))
+
+    def take(self, folder: str, kind: str, label: str | None) -> None:
+        if kind == "full":
+            self.full, self.parts = folder, {}
+        else:
+            self.parts[folder] = 1
+        if label:
+            self.labels[_series(label)] = [label, folder]
+
+    def parts_since(self, earlier: "_Contents") -> dict[str, int]:
+        if self.full != earlier.full or not self.parts.keys() >= earlier.parts.keys():
+            raise ConcurrentRewriteError("Another job rewrote the table meanwhile.")
+        return {folder: writes for folder, writes in self.parts.items() if folder not in earlier.parts}
 
 
 class Store:
@@ -66,7 +89,8 @@ class Store:
     it is read in place and never changed.
 
     A write may carry a ``label``, such as the name of a delivery or a micro-batch. A table takes
-    each label once, so a job that is run again after a stop adds nothing twice.
+    each label once, so a job that is run again after a stop adds nothing twice. Of a numbered series
+    of labels, such as ``stream.41``, only the last is remembered.
     """
 
     def __init__(self, spark: SparkSession, location: str, seeds: Mapping[str, str] | None = None):
@@ -75,31 +99,17 @@ class Store:
         self._root = Location(spark, location)
         self._seeds = dict(seeds or {})
 
+    def in_session(self, spark: SparkSession) -> "Store":
+        """The same store, read under another session's settings."""
+        return Store(spark, self.location, self._seeds)
+
     def exists(self, table: Table) -> bool:
         """Whether the table has a seed or a finished write."""
-        return table.name in self._seeds or bool(_live(self._commits(table)))
+        return table.name in self._seeds or bool(self._contents(table).folders)
 
     def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """The table as it stands, or only its rows with the given keys."""
-        live = _live(self._commits(table))
-        paths = [self._data_path(table, commit, keys and keys.column) for commit in live]
-        has_whole_copy = bool(live) and live[0].is_whole_table
-        first = paths.pop(0) if has_whole_copy else self._seeds.get(table.name)
-        if first is None and not paths:
-            raise MissingTableError(f"The store at {self.location} has no table {table.name}.")
-        restrict = keys.restrict if keys else lambda rows: rows
-        if not table.key or (has_whole_copy and not paths):
-            return restrict(self._scan(table, *filter(None, [first, *paths])))
-
-        writes = [self._scan_numbered(table, paths)] if paths else []
-        if first is not None:
-            writes.append(self._scan(table, first).withColumn("_write", F.lit(0)))
-        if keys or not has_whole_copy:
-            return _standing_rows(table, restrict(reduce(DataFrame.union, writes)))
-        # Rows of the whole copy whose keys no part has touched need not be shuffled.
-        (parts, copy), key = writes, list(table.key)
-        contested = parts.unionByName(copy.join(parts, key, "left_semi"))
-        return _standing_rows(table, contested).union(copy.join(parts, key, "left_anti").select(*table.columns))
+        return self._read(table, self._contents(table), keys)
 
     def read_or_empty(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
@@ -108,10 +118,23 @@ class Store:
         except MissingTableError:
             return table.empty(self.spark)
 
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as they stand at one moment."""
+        _, version = self._latest()
+        return [self._read(table, version.get(table.name, _Contents())) for table in tables]
+
+    def read_additions(self, table: Table) -> DataFrame:
+        """Every row that was ever appended or upserted, displaced or not, as long as no folder has been removed."""
+        schema = f"{table.name} struct<parts: map<string, int>>"
+        versions = self.spark.read.json((self._root / "_versions/*").path, schema)
+        parts = versions.select(F.explode(f"{table.name}.parts")).where("value = 1").distinct().collect()
+        return self._scan(table, *(self._data_path(table, part.key) for part in parts))
+
     def register_views(self) -> None:
         """Make each existing table, as it stands now, a SQL view under its name."""
-        for table in filter(self.exists, TABLES.values()):
-            self.read(table).createOrReplaceTempView(table.name)
+        existing = list(filter(self.exists, TABLES.values()))
+        for table, rows in zip(existing, self.read_all(*existing)):
+            rows.createOrReplaceTempView(table.name)
 
     def replace(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -119,9 +142,13 @@ class Store:
 
     def replace_all(self, *replacements: tuple[Table, DataFrame]) -> None:
         """Replace several different tables, either all of them or none."""
-        label = uuid.uuid4().hex
-        commits = side_by_side(self.spark, lambda replacement: self._write(*replacement, "joint", label), replacements)
-        commits[0].marker.touch()
+        self._commit_all(replacements, "full")
+
+    def add_all(self, *additions: tuple[Table, DataFrame]) -> None:
+        """Upsert into several different tables, or append to those without a key: either all of them or none."""
+        for table, _ in additions:
+            self._merge_parts(table, self._contents(table))
+        self._commit_all(additions, "part")
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return what this label added."""
@@ -139,100 +166,147 @@ class Store:
         return self._write_once(table, rows, "part", label)
 
     def compact(self, table: Table) -> DataFrame:
-        """Rewrite the table, seed and parts included, as one clustered copy with the same rows."""
-        return self.replace(table, self.read(table))
+        """Rewrite the table, seed and parts included, as one clustered copy. Rows that are added meanwhile stay."""
+        before = self._contents(table)
+        folder = self._write(table, self._read(table, before), "full")
+
+        def put_in_place(now: _Contents) -> None:
+            now.full, now.parts = folder, now.parts_since(before)
+
+        self._change({table.name: put_in_place})
+        return self.read(table)
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders that the table no longer needs. They may be removed once older readers have finished.
+        """Folders of the table, and of old versions, that may be removed once older readers have finished."""
+        home, versions = self._root / table.name, self._root / "_versions"
+        labelled = self._contents(table).labels.values()
+        may_be_asked_for = {folder for label, folder in labelled if label != _series(label)}
+        retired = [name for name in home.names() if name not in may_be_asked_for and (home / name / _RETIRED).exists()]
+        return [(home / name).path for name in retired] + [(versions / name).path for name in versions.names()[:-2]]
+
+    def _read(self, table: Table, contents: _Contents, keys: KeySet | None = None) -> DataFrame:
+        first = contents.full and self._data_path(table, contents.full, keys and keys.column)
+        first, paths = first or self._seeds.get(table.name), [self._data_path(table, part) for part in contents.parts]
+        if first is None and not paths:
+            raise MissingTableError(f"The store at {self.location} has no table {table.name}.")
+        restrict = keys.restrict if keys else lambda rows: rows
+        # The seed of a table with versions may hold several of them per key.
+        first_is_unique = first and (contents.full or not table.version)
+        if not table.key or (first_is_unique and not paths):
+            return restrict(self._scan(table, *filter(None, [first, *paths])))
 
-        The marker of a label that could be offered again stays: the last of each series, such as ``stream.41``.
-        """
-        commits = self._commits(table)
-        live = {commit.number for commit in _live(commits)}
-        remembered = {re.sub(r"\.\d+$", "", commit.label): commit.number for commit in commits if commit.label}
-        folders = []
-        for commit in commits:
-            if commit.number in live or commit.number > max(live, default=0):
-                continue
-            if commit.kind != "joint" and commit.number in remembered.values():
-                folders += [commit.folder / name for name in commit.folder.names() if name != MARKER]
-            else:
-                folders.append(commit.folder)
-        return [folder.path for folder in folders]
+        writes = [self._scan_numbered(table, list(contents.parts))] if paths else []
+        if first is not None:
+            writes.append(self._scan(table, first).withColumn("_write", F.lit(0)))
+        if keys or not first_is_unique:
+            return _standing_rows(table, restrict(reduce(DataFrame.union, writes)))
+        # Rows of the whole copy whose keys no part has touched need not be shuffled.
+        (parts, copy), key = writes, list(table.key)
+        contested = parts.unionByName(copy.join(parts, key, "left_semi"))
+        return _standing_rows(table, contested).union(copy.join(parts, key, "left_anti").select(*table.columns))
 
     def _write_once(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        commits = self._commits(table)
-        for commit in commits:
-            if label and commit.label == label and commit.marker.exists():
-                data = commit.folder / "rows"
-                return self._scan(table, data.path) if data.exists() else table.empty(self.spark)
+        if label is not None and not _LABEL.fullmatch(label):
+            raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
+        contents = self._contents(table)
+        if written := dict(contents.labels.values()).get(label):
+            data = Location(self.spark, self._data_path(table, written))
+            return self._scan(table, data.path) if data.exists() else table.empty(self.spark)
         if kind == "part":
-            self._merge_parts(table, [commit for commit in _live(commits) if not commit.is_whole_table])
+            self._merge_parts(table, contents)
         return self._commit(table, rows, kind, label)
 
-    def _merge_parts(self, table: Table, parts: list[_Commit]) -> None:
+    def _merge_parts(self, table: Table, before: _Contents) -> None:
         """Merge the single parts if they are many. Earlier merges join in unless they are longer, so they double."""
-        single = sum(part.kind == "part" for part in parts)
-        if single < MAX_PARTS:
+        older, run = dict(before.parts), {}
+        if list(older.values())[-MAX_PARTS:] != [1] * MAX_PARTS:
             return
-        older, run = parts[:-single], parts[-single:]
-        while older and older[-1].number - older[-1].first_number <= run[-1].number - older[-1].number:
-            run.insert(0, older.pop())
-        numbered = self._scan_numbered(table, [self._data_path(table, part) for part in run])
+        while older and next(reversed(older.values())) <= max(sum(run.values()), 1):
+            run = dict([older.popitem()]) | run
+        numbered = self._scan_numbered(table, list(run))
         merged = _standing_rows(table, numbered) if table.key else numbered.hint("rebalance")
-        self._commit(table, merged, f"merged{run[0].first_number}", None)
+        folder = self._write(table, merged, "merged")
+
+        def put_in_place(now: _Contents) -> None:
+            now.parts = older | {folder: sum(run.values())} | now.parts_since(before)
+
+        try:
+            self._change({table.name: put_in_place})
+        except ConcurrentRewriteError:
+            (self._root / table.name / folder / _RETIRED).create("")
 
     def _commit(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        commit = self._write(table, rows, kind, label)
-        commit.marker.touch()
-        return self._scan(table, self._data_path(table, commit))
+        folder = self._write(table, rows, kind)
+        self._change({table.name: lambda contents: contents.take(folder, kind, label)})
+        return self._scan(table, self._data_path(table, folder))
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> _Commit:
-        if label is not None and not _LABEL.fullmatch(label):
-            raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
-        commit = self._locate(table, 1 + max((old.number for old in self._commits(table)), default=0), kind, label)
+    def _commit_all(self, writes: Sequence[tuple[Table, DataFrame]], kind: str) -> None:
+        def write(table: Table, rows: DataFrame) -> tuple[str, Callable[[_Contents], None]]:
+            folder = self._write(table, rows, kind)
+            return table.name, lambda contents: contents.take(folder, kind, None)
+
+        self._change(dict(side_by_side(self.spark, lambda pair: write(*pair), writes)))
+
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
+        """Write the rows to a new folder, which no version names yet, and return its name."""
+        folder = f"{self._latest_number() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
         if table.clustered and kind != "part":
             rows = sort_across_tasks(rows, table.sort_by)
         elif table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
-        rows.write.parquet(self._data_path(table, commit))
-        if table.also_by and commit.is_whole_table:
-            second_copy = sort_across_tasks(self._scan(table, self._data_path(table, commit)), table.also_by)
-            second_copy.write.parquet(self._data_path(table, commit, table.also_by[0]))
-        return commit
-
-    def _locate(self, table: Table, number: int, kind: str, label: str | None) -> _Commit:
-        folder = self._root / table.name / (f"{number:010d}-{kind}" + (f"-{label}" if label else ""))
-        marker = self._root / "_joint" / label if kind == "joint" else folder / MARKER
-        return _Commit(number, kind, label, folder, marker)
-
-    def _commits(self, table: Table) -> list[_Commit]:
-        """All writes to the table, finished or not, oldest first."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, (self._root / table.name).names()))
-        return [self._locate(table, int(name[1]), name[2], name[3]) for name in names]
+        rows.write.parquet(self._data_path(table, folder))
+        if table.also_by and kind == "full":
+            second_copy = sort_across_tasks(self._scan(table, self._data_path(table, folder)), table.also_by)
+            second_copy.write.parquet(self._data_path(table, folder, table.also_by[0]))
+        return folder
+
+    def _change(self, changes: Mapping[str, Callable[[_Contents], None]]) -> None:
+        """Make the next version by applying a change to each named table of the latest one."""
+        with _VERSION_LOCK:
+            while True:
+                (number, version), retired = self._latest(), []
+                for name, change in changes.items():
+                    before = version.setdefault(name, _Contents()).folders
+                    change(version[name])
+                    retired += [self._root / name / folder for folder in set(before) - set(version[name].folders)]
+                if self._version_file(number + 1).create(json.dumps(version, default=asdict)):
+                    break
+        for folder in retired:
+            (folder / _RETIRED).create("")
+
+    def _contents(self, table: Table) -> _Contents:
+        return self._latest()[1].get(table.name, _Contents())
+
+    def _latest(self) -> tuple[int, dict[str, _Contents]]:
+        number = self._latest_number()
+        version = json.loads(self._version_file(number).read_text()) if number else {}
+        return number, {name: _Contents(**contents) for name, contents in version.items()}
+
+    def _latest_number(self) -> int:
+        versions = self._root / "_versions"
+        newest_first = (name for folder in versions.names()[::-1] for name in (versions / folder).names()[::-1])
+        return int(next(filter(str.isdigit, newest_first), 0))
+
+    def _version_file(self, number: int) -> Location:
+        return self._root / f"_versions/{number // VERSIONS_PER_FOLDER:08d}/{number:010d}"
 
     def _scan(self, table: Table, *paths: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _scan_numbered(self, table: Table, paths: list[str]) -> DataFrame:
-        """The rows of several writes, each with the number of its ``_write``, with which its folder's name starts."""
-        number = "int(left(substring_index(_metadata.file_path, '/', -3), 10))"
-        return self._scan(table, *paths).withColumn("_write", F.expr(number))
+    def _scan_numbered(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows of several folders, each with the place of its folder among them, from 1, in ``_write``."""
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
+        rows = self._scan(table, *(self._data_path(table, name) for name in folders))
+        return rows.withColumn("_write", F.expr(f"find_in_set({folder}, '{','.join(folders)}')"))
 
-    @staticmethod
-    def _data_path(table: Table, commit: _Commit, lookup_column: str | None = None) -> str:
-        second_copy = commit.is_whole_table and table.also_by[:1] == (lookup_column,)
-        return (commit.folder / (f"by_{lookup_column}" if second_copy else "rows")).path
+    def _data_path(self, table: Table, folder: str, lookup_column: str | None = None) -> str:
+        second_copy = table.also_by[:1] == (lookup_column,)
+        return (self._root / table.name / folder / (f"by_{lookup_column}" if second_copy else "rows")).path
 
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The finished writes that make up a table, oldest first."""
-    live: list[_Commit] = []
-    for commit in reversed(commits):
-        if (not live or commit.number < live[0].first_number) and commit.marker.exists():
-            live.insert(0, commit)
-    return live
+def _series(label: str) -> str:
+    return re.sub(r"\.\d+$", "", label)
 
 
 def _standing_rows(table: Table, numbered: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ class Table:
         """The schema as DDL text."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    def with_line_numbers(self) -> "Table":
+        """This table as the loader stores it if each row is to keep its place in the delivered file."""
+        return replace(self, columns=self.columns | {"line_no": "bigint"})
+
     def path_in(self, folder: str) -> str:
         """Where a folder of Parquet extracts keeps this table."""
         return f"{folder.rstrip('/')}/{self.name}.parquet"
@@ -94,8 +98,9 @@ RATING_TOTALS = Table(
 # The factor model and the lists derived from it.
 USER_FACTORS = Table("user_factors", dict(user_id="bigint", features="array<double>"))
 PRODUCT_FACTORS = Table("product_factors", dict(product_id="bigint", features="array<double>"))
-USER_RECS = Table("user_recs", dict(user_id="bigint", recs=RECS_TYPE), sort_by=_USER)
-PRODUCT_RECS = Table("product_recs", dict(product_id="bigint", recs=RECS_TYPE), sort_by=_PRODUCT)
+USER_RECS = Table("user_recs", dict(user_id="bigint", recs=RECS_TYPE), sort_by=_USER, key=_USER)
+PRODUCT_RECS = Table("product_recs", dict(product_id="bigint", recs=RECS_TYPE), sort_by=_PRODUCT, key=_PRODUCT)
+CO_RATED_RECS = Table("co_rated_recs", PRODUCT_RECS.columns, sort_by=_PRODUCT)
 UNRATED_RECS = Table("unrated_recs", USER_RECS.columns, sort_by=_USER)
 SERVED_RECS = Table("served_recs", dict(user_id="bigint", list_source="string", recs=RECS_TYPE), sort_by=_USER)
 TUNING_RESULTS = Table(
@@ -118,6 +123,19 @@ HISTORIES = Table("histories", dict(user_id="bigint", history=HISTORY_TYPE), sor
 # What the other streaming jobs keep up to date.
 LIVE_RATING_TOTALS = replace(RATING_TOTALS, name="live_rating_totals")
 UNIQUE_RATINGS = Table("unique_ratings", dict(event_seq="bigint", **_RATING), sort_by=_PAIR)
+MESSAGE_JOURNAL = Table(
+    "message_journal",
+    dict(
+        log_partition="int",
+        partition_offset="bigint",
+        msg_value="string",
+        user_id="bigint",
+        user_pos="bigint",
+        msg_partition="int",
+        msg_offset="bigint",
+    ),
+)
+MESSAGE_COUNTS = Table("message_counts", dict(user_id="bigint", message_count="bigint"), sort_by=_USER, key=_USER)
 FOLDED_RATINGS = Table("folded_ratings", _RATING, sort_by=_PAIR)
 CURRENT_SCORES = Table(
     "current_scores",

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import KeySet
 from shelfwise.sources import store as store_module
-from shelfwise.sources.store import MissingTableError, Store
+from shelfwise.sources.locations import Location
+from shelfwise.sources.store import ConcurrentRewriteError, MissingTableError, Store
 from shelfwise.sources.tables import RATINGS, Table
 from tests.support import frame, rows_of, spark_settings
 
@@ -82,7 +83,7 @@ def test_merging_parts_keeps_the_rows_and_bounds_the_folders_read(spark, store,
         for row in written[1:]:
             add(table, frame(spark, table, [row]))
         folders = sorted({Path(file).parent.parent.name for file in store.read(table).inputFiles()})
-        assert [name.split("-")[1] for name in folders] == ["full", "merged2", "merged8", "part"]
+        assert [name.split("-")[1] for name in folders] == ["full", "merged", "merged", "part"]
     assert rows_of(store.read(LOG)) == sorted(written)
     assert rows_of(store.read(LATEST)) == sorted(dict(written).items())
 
@@ -98,24 +99,69 @@ def test_a_seed_is_the_first_version_and_stays_untouched(spark, tmp_path):
     assert spark.read.parquet(seed).count() == 3
 
 
-def test_superseded_folders_leave_the_markers_of_labels_that_may_return(spark, store):
+def test_superseded_folders_leave_the_rows_of_a_batch_that_may_run_again(spark, store):
     for label in ("monday", "stream.0", "stream.1"):
         store.append(LOG, frame(spark, LOG, [(1, label)]), label)
     assert store.superseded(LOG) == []
     store.compact(LOG)
-    assert [folder.removeprefix(f"{store.location}/log/") for folder in store.superseded(LOG)] == [
-        "0000000001-part-monday/rows",
-        "0000000002-part-stream.0",
-        "0000000003-part-stream.1/rows",
-    ]
+    removable = spark.read.parquet(*(f"{folder}/rows" for folder in store.superseded(LOG)))
+    assert rows_of(removable) == [(1, "monday"), (1, "stream.0")]
 
 
-@pytest.mark.parametrize("column", ["user_id", "product_id"])
-def test_a_rating_lookup_reads_little_more_than_its_keys(spark, store, column):
-    ratings = spark.range(60_000).selectExpr("id % 3000 user_id", "id % 2999 product_id", "4 score", "id rated_at")
+def meanwhile(monkeypatch, other_job):
+    """Let another job run between the next write's rows and its commit."""
+    write = Store._write
+
+    def write_and_wait(*arguments):
+        monkeypatch.setattr(Store, "_write", write)
+        folder = write(*arguments)
+        other_job()
+        return folder
+
+    monkeypatch.setattr(Store, "_write", write_and_wait)
+
+
+def test_a_compaction_keeps_the_rows_of_writes_that_overlap_it(spark, store, monkeypatch):
+    store.upsert(LATEST, frame(spark, LATEST, [(1, "old"), (2, "old")]))
+    meanwhile(monkeypatch, lambda: store.upsert(LATEST, frame(spark, LATEST, [(1, "during")])))
+    store.compact(LATEST)
+    meanwhile(monkeypatch, lambda: store.compact(LATEST))
+    store.upsert(LATEST, frame(spark, LATEST, [(3, "around")]))
+    assert rows_of(store.read(LATEST)) == [(1, "during"), (2, "old"), (3, "around")]
+
+
+def test_a_compaction_never_brings_back_a_replaced_table(spark, store, monkeypatch):
+    store.append(LOG, frame(spark, LOG, [(1, "old")]))
+    meanwhile(monkeypatch, lambda: store.replace(LOG, frame(spark, LOG, [(1, "new")])))
+    with pytest.raises(ConcurrentRewriteError):
+        store.compact(LOG)
+    assert rows_of(store.read(LOG)) == [(1, "new")]
+
+
+def test_a_write_lists_few_names_after_forty_thousand_commits(spark, store, monkeypatch):
+    store.append(LOG, frame(spark, LOG, [(1, "first")]), "stream.0")
+    version = store._version_file(1).read_text()
+    for number in range(2, 40_001):
+        path = Path(store._version_file(number).path)
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(version if number == 40_000 else "")
+        Path(store.location, LOG.name, f"{number:010d}-part").touch()
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    store.append(LOG, frame(spark, LOG, [(2, "last")]), "stream.1")
+    assert len(listed) < 1_000
+    assert rows_of(store.read(LOG)) == [(1, "first"), (2, "last")]
+
+
+@pytest.mark.parametrize(("column", "key_count"), [("user_id", 30), ("product_id", 30), ("user_id", 1_200)])
+def test_a_rating_lookup_reads_little_more_than_its_keys(spark, store, column, key_count):
+    ids = 100 * key_count
+    columns = [f"id % {ids} user_id", f"id % {ids - 1} product_id", "4 score", "id rated_at"]
+    ratings = spark.range(10 * ids).selectExpr(*columns)
     with spark_settings(spark, {"parquet.page.row.count.limit": "100"}):
         store.replace(RATINGS, ratings)
-    found = store.read(RATINGS, KeySet(spark.range(0, 3_000, 100).toDF(column), column))
+    found = store.read(RATINGS, KeySet(spark.range(0, ids, 100).toDF(column), column))
     assert sorted(found.collect()) == sorted(ratings.where(f"{column} % 100 = 0").collect())
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() <= 6_000
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 200 * key_count
