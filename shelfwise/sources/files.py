@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import running_total
-from shelfwise.runtime import core_count, materialize
+from shelfwise.runtime import core_count, materialize, session_with
 
 # Above this many file splits, their line offsets are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_SPLITS = 1_000_000
@@ -16,18 +16,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery as (line_no, line_text).
 
     ``path`` is a headerless UTF-8 text file, or a folder or pattern of them; their lines are
-    numbered from 1, file after file in the order of their names. A path that ends in ``.parquet``
-    holds lines that are numbered already.
+    numbered from 1, file after file in the order of their names. A line ends at LF, CRLF or CR, and
+    a byte order mark that opens a file is dropped. A path that ends in ``.parquet`` holds lines
+    that are numbered already.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema("line_no bigint, line_text string").parquet(path)
 
     # Lines are counted per file split and shifted in a second pass, so the text itself is never shuffled.
     # Split sizes follow the number of cores unless this is set, and cores may come or go between the passes.
-    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(MIN_SPLITS_SETTING, core_count(spark))
+    spark = session_with(spark, {MIN_SPLITS_SETTING: spark.conf.get(MIN_SPLITS_SETTING, str(core_count(spark)))})
     split = ["file_path", "file_block_start", "file_block_length"]
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path).select(
         "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row")
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("line_count"), F.max("row").alias("last_row"))

@@ -28,7 +28,7 @@ def test_loading_keeps_or_quarantines_every_line_and_can_be_repeated(store, deli
         assert rows_of(store.read(tables.PRODUCTS)) == [(1, "茶杯", "u", "c|d", "t")] * 2
         assert rows_of(store.read(tables.RATINGS)) == [(6000000001, 1, 4.5, 100)]
         assert rows_of(store.read(tables.QUARANTINE)) == [
-            ("product_lines", 2, "\r", "empty"),
+            ("product_lines", 2, "", "empty"),
             ("rating_lines", 1, "user,product,score,time", "bad_user_id"),
         ]
 

@@ -92,17 +92,18 @@ def test_labels_are_trimmed_distinct_and_compared_exactly(spark):
 
 @pytest.mark.parametrize("split_bytes", ["300", "128m"])
 def test_lines_are_numbered_through_all_files_and_splits(spark, tmp_path, split_bytes):
-    files = {"b.txt": [f"第{line}行\r" for line in range(150)], "a.txt": ["first", "", "with\rreturn"]}
-    for name, lines in files.items():
-        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    later = [f"第{line}行" for line in range(150)]
+    (tmp_path / "b.txt").write_bytes("\r\n".join(later).encode())
+    (tmp_path / "a.txt").write_bytes("first\n\nwith\rreturn".encode("utf-8-sig"))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(files["a.txt"] + files["b.txt"], 1))
+        assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(["first", "", "with", "return", *later], 1))
 
 
 def test_lines_are_never_lost_when_the_splits_change_between_passes(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("a line\n" * 200)
     lines = read_lines(spark, str(tmp_path))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with spark_settings(lines.sparkSession, {"spark.sql.files.maxPartitionBytes": "300"}):
         with pytest.raises(PySparkException, match="split differently"):
             lines.select("line_text").collect()
-    assert spark.conf.get("spark.sql.files.minPartitionNum") is not None
+    assert lines.sparkSession.conf.get("spark.sql.files.minPartitionNum") is not None
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
