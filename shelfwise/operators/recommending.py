@@ -7,12 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.lists import SCORE_STEPS
+from shelfwise.functions.lists import SCORE_STEPS, sorted_entries
 from shelfwise.functions.ratings import HIGHEST_SCORE
 from shelfwise.operators.matrices import row_lengths
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.ranking import unnest_recs
-from shelfwise.operators.tiles import BlockSizes, Matches, Tile, Tiling, tile_tables
+from shelfwise.operators.tiles import BlockSizes, Matches, Tile, Tiling, merge_lists, tile_tables
 from shelfwise.settings import LIST_LENGTH
 
 # Items are dealt into this many groups per list place when bounding a query's last listed score.
@@ -50,6 +50,19 @@ def top_users(model: FactorModel, limit: int = LIST_LENGTH, exclude: DataFrame |
     return unnest_recs(best_lists(tiling, limit)).toDF("product_id", "pos", "user_id", "score")
 
 
+def changed_lists(lists: DataFrame, additions: DataFrame, limit: int | None = None) -> DataFrame:
+    """The lists that change when further entries compete for them. Both tables are an owner's id and ``recs``."""
+    owner = lists.columns[0]
+    merged = sorted_entries(F.concat(F.coalesce("stored", F.array()), "recs"))
+    return (
+        merge_lists(additions, owner, limit)
+        .join(lists.toDF(owner, "stored"), owner, "left")
+        .withColumn("recs", merged if limit is None else F.slice(merged, 1, limit))
+        .where("NOT recs <=> stored")
+        .drop("stored")
+    )
+
+
 def prediction_ranges(model: FactorModel, sizes: BlockSizes = BlockSizes()) -> DataFrame:
     """Per user, how the predictions for all products lie against the rating scale."""
     tiling = tile_tables(as_vectors(model.users, "user_id"), as_vectors(model.products, "product_id"), sizes=sizes)

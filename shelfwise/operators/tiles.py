@@ -6,10 +6,9 @@ few scores or those above a threshold. Neither table is broadcast or collected,
 are drawn by id, a crowd of equal vectors spreads like any others.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.lists import RECS_TYPE, SCORE_STEPS, sorted_entries
 from shelfwise.operators.matrices import to_matrix
-from shelfwise.operators.skew import deal
-from shelfwise.runtime import core_count
+from shelfwise.operators.skew import deal, lookup, spread
+from shelfwise.runtime import core_count, materialize
 
 # How many scores, and how many pairs of vectors, a task holds at a time.
 CHUNK_SCORES = 2**21
@@ -50,7 +49,8 @@ class BlockSizes:
 class Tile:
     """A block of queries and a block of items, each sorted by id.
 
-    ``excluded`` holds the pairs not to be scored, as sorted places in the flattened matrix of scores.
+    ``excluded`` holds the pairs not to be scored, as sorted places in the flattened matrix of scores. A tile that
+    is ``mirrored`` also stands for the one with queries and items swapped.
     """
 
     query_ids: np.ndarray
@@ -58,6 +58,7 @@ class Tile:
     item_ids: np.ndarray
     items: np.ndarray
     excluded: np.ndarray
+    mirrored: bool = False
 
     def score_chunks(self) -> Iterator[tuple[slice, np.ndarray]]:
         """Ranges of queries with their scores against all items; excluded pairs score minus infinity.
@@ -103,6 +104,25 @@ class Tile:
         rough = replace(self, queries=queries.astype(np.float32), items=items.astype(np.float32))
         return rough, (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
+    def both_ways(self, matches: "Matches") -> Iterator[tuple["Tile", np.ndarray, np.ndarray, np.ndarray]]:
+        """The matches with this tile and, if it is mirrored, the same matches with the tile that has them swapped."""
+        mirror = Tile(self.item_ids, self.items, self.query_ids, self.queries, self.excluded[:0])
+        waiting = []
+
+        def swapped() -> tuple[Tile, np.ndarray, np.ndarray, np.ndarray]:
+            rows, columns, scores = map(np.concatenate, zip(*waiting))
+            order = np.argsort(columns, kind="stable")
+            waiting.clear()
+            return mirror, columns[order], rows[order], scores[order]
+
+        for found in matches:
+            yield self, *found
+            waiting += [found] * self.mirrored
+            if sum(len(rows) for rows, _, _ in waiting) >= CHUNK_SCORES:
+                yield swapped()
+        if waiting:
+            yield swapped()
+
     def as_lists(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, limit: int | None) -> dict:
         """Scored pairs, which come sorted by row and column, as the columns ``id`` and ``recs`` in list order."""
         order = np.lexsort((np.rint(-scores * SCORE_STEPS), rows))
@@ -122,34 +142,42 @@ Matcher = Callable[[Tile], Matches]
 
 @dataclass(frozen=True)
 class Tiling:
-    """Vectors addressed to their tiles. If ``queries_are_whole``, each query meets all its items in one tile."""
+    """Vectors addressed to their tiles. If ``queries_are_whole``, each query meets all its items in one tile.
+
+    If ``mirrored``, scores are symmetric, and a tile of two different blocks serves the vectors of both.
+    """
 
     rows: DataFrame
-    task_count: int
     queries_are_whole: bool
+    mirrored: bool = False
 
     def scan(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on every tile and return the columns that it yields."""
+        mirrored = self.mirrored
 
         def scan_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = _assemble(pa.Table.from_batches(batches))
             if len(tile.queries) and len(tile.items):
+                tile = replace(tile, mirrored=mirrored and bool(tile.query_ids[0] != tile.item_ids[0]))
                 yield from map(pa.record_batch, kernel(tile))
 
-        return deal(self.rows, "tile", self.task_count).groupBy("tile").applyInArrow(scan_tile, schema)
+        return self.rows.groupBy("tile").applyInArrow(scan_tile, schema)
 
     def lists(self, matches: Matcher, limit: int | None = None) -> DataFrame:
         """(id, recs): the items that each query matches in any tile, best first, and at most ``limit`` of them."""
 
         def lists_in_tile(tile: Tile) -> Iterator[dict]:
             tile = tile if limit is None else tile.without_spare_copies(limit)
-            return (tile.as_lists(*found, limit) for found in matches(tile))
+            return (side.as_lists(*found, limit) for side, *found in tile.both_ways(matches(tile)))
 
         lists = self.scan(lists_in_tile, LISTS_SCHEMA)
-        if self.queries_are_whole:
-            return lists
-        merged = sorted_entries(F.flatten(F.collect_list("recs")))
-        return lists.groupBy("id").agg((merged if limit is None else F.slice(merged, 1, limit)).alias("recs"))
+        return lists if self.queries_are_whole and not self.mirrored else merge_lists(lists, "id", limit)
+
+
+def merge_lists(lists: DataFrame, owner: str, limit: int | None = None) -> DataFrame:
+    """Each owner's several ``recs`` as one, best first, and cut at ``limit``."""
+    merged = sorted_entries(F.flatten(F.collect_list("recs")))
+    return lists.groupBy(owner).agg((merged if limit is None else F.slice(merged, 1, limit)).alias("recs"))
 
 
 def tile_tables(
@@ -159,72 +187,66 @@ def tile_tables(
 
     Both tables are (id, features). ``excluded`` lists pairs as (id, item_id), repeats allowed.
     """
-    in_one_cell = [table.withColumn("cell", F.lit(0)) for table in (queries, items)]
-    grid = _Grid.fit(*in_one_cell, sizes)
-    parts = grid.address(*in_one_cell)
-    if excluded is not None:
-        (down,), (across,) = grid.query_blocks, grid.item_blocks
-        tile = f"{_block('id', down)} * {across} + {_block('item_id', across)}"
-        parts.append(_addressed(excluded.dropna().distinct(), f"array({tile})", _EXCLUDED))
-    return grid.tiling(parts)
+    tallies = queries.selectExpr("true AS is_query").union(items.selectExpr("false"))
+    height, width = tallies.selectExpr("count_if(is_query)", "count_if(NOT is_query)").first()
+    return _rectangle(queries, items, excluded, height, width, sizes)
 
 
-def tile_cells(queries: DataFrame, items: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tiling:
-    """Tiles in which a query meets only the items of its ``cell``, a small non-negative number.
+def tile_triangle(vectors: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tiling:
+    """Tiles for a symmetric score within one table. Two blocks meet only once, and their matches are mirrored.
 
-    A query has one cell, an item may be in many. Each cell gets as many tiles as its size calls for.
+    A table that fits one block of items meets itself in full instead, which spares merging its lists.
     """
-    grid = _Grid.fit(queries, items, sizes)
-    return grid.tiling(grid.address(queries, items))
+    count = vectors.count()
+    if count <= sizes.items:
+        return _rectangle(vectors, vectors, None, count, count, sizes)
+    blocks = ceil(2 * count / (sizes.queries + sizes.items))
+    own = _block("id", blocks)
+    as_query = f"transform(sequence({own}, {blocks - 1}), later -> int(later * (later + 1) div 2 + {own}))"
+    as_item = f"transform(sequence(0, {own}), earlier -> int({own} * ({own} + 1) div 2 + earlier))"
+    rows = _addressed(vectors, as_query, _QUERY).union(_addressed(vectors, as_item, _ITEM))
+    return Tiling(deal(rows, "tile", blocks * (blocks + 1) // 2), queries_are_whole=False, mirrored=True)
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """For each cell, the number of blocks into which its queries and its items are cut."""
-
-    query_blocks: list[int]
-    item_blocks: list[int]
-    task_count: int
-
-    @classmethod
-    def fit(cls, queries: DataFrame, items: DataFrame, sizes: BlockSizes) -> "_Grid":
-        tallies = queries.selectExpr("cell", "1 AS queries", "0 AS items").union(items.selectExpr("cell", "0", "1"))
-        counted = {row[0]: row[1:] for row in tallies.groupBy("cell").sum("queries", "items").collect()}
-        cells = [counted.get(cell, (0, 0)) for cell in range(1 + max(counted, default=0))]
-        cores = core_count(queries.sparkSession)
-        fair_share = max(MIN_TILE_PAIRS, sum(height * width for height, width in cells) / cores)
-        query_blocks, item_blocks, vectors_sent = [], [], 0
-        for height, width in cells:
-            down, across = max(1, ceil(height / sizes.queries)), max(1, ceil(width / sizes.items))
-            # To occupy all cores, cut the queries, which keeps their lists whole, unless they are far fewer.
-            if width > LOPSIDED * height:
-                across = max(across, ceil(height * width / down / fair_share))
-            else:
-                down = max(down, ceil(height * width / across / fair_share))
-            query_blocks.append(down)
-            item_blocks.append(across)
-            vectors_sent += height * across + width * down
-        tile_count = sum(down * across for down, across in zip(query_blocks, item_blocks))
-        waves = ceil(vectors_sent / (sizes.queries + sizes.items) / cores)
-        return cls(query_blocks, item_blocks, max(1, min(tile_count, waves * cores)))
-
-    def address(self, queries: DataFrame, items: DataFrame) -> list[DataFrame]:
-        """Send each query to its row of the cell's tiles, and each item to its column."""
-        tile_counts = [down * across for down, across in zip(self.query_blocks, self.item_blocks)]
-        first, down, across = map(_of_cell, ([0, *accumulate(tile_counts)], self.query_blocks, self.item_blocks))
-        row_start = f"{first} + {_block('id', down)} * {across}"
-        column_start = f"{first} + {_block('id', across)}"
-        return [
-            _addressed(queries, f"sequence({row_start}, {row_start} + {across} - 1)", _QUERY),
-            _addressed(items, f"sequence({column_start}, {column_start} + ({down} - 1) * {across}, {across})", _ITEM),
-        ]
-
-    def tiling(self, parts: list[DataFrame]) -> Tiling:
-        return Tiling(reduce(DataFrame.union, parts), self.task_count, queries_are_whole=max(self.item_blocks) == 1)
-
-
-def _of_cell(values: Sequence[int]) -> str:
-    return f"array({', '.join(map(str, values))})[cell]"
+def tile_cells(queries: DataFrame, shortlists: DataFrame, items: DataFrame, sizes: BlockSizes = BlockSizes()) -> Tiling:
+    """Tiles in which a query meets only the items that ``shortlists``, which is (cell, id), names for its ``cell``.
+
+    Each cell gets as many tiles as its size calls for.
+    """
+    heights = queries.groupBy("cell").agg(F.ceil(F.count("*") / sizes.queries).alias("down"))
+    widths = shortlists.groupBy("cell").agg(F.ceil(F.count("*") / sizes.items).alias("across"))
+    grid = materialize(heights.join(widths, "cell"))
+    row = f"transform(sequence(0, across - 1), block -> array(cell, {_block('id', 'down')}, block))"
+    column = f"transform(sequence(0, down - 1), block -> array(cell, block, {_block('id', 'across')}))"
+    listed = lookup(lookup(shortlists, grid, "cell"), items, "id")
+    rows = _addressed(lookup(queries, grid, "cell"), row, _QUERY).union(_addressed(listed, column, _ITEM))
+    return Tiling(spread(rows, "tile"), queries_are_whole=grid.where("across > 1").isEmpty())
+
+
+def _rectangle(
+    queries: DataFrame, items: DataFrame, excluded: DataFrame | None, height: int, width: int, sizes: BlockSizes
+) -> Tiling:
+    """Send each of ``height`` queries to its row of tiles, and each of ``width`` items to its column."""
+    cores = core_count(queries.sparkSession)
+    fair_share = max(MIN_TILE_PAIRS, height * width / cores)
+    down, across = max(1, ceil(height / sizes.queries)), max(1, ceil(width / sizes.items))
+    # To occupy all cores, cut the queries, which keeps their lists whole, unless they are far fewer.
+    if width > LOPSIDED * height:
+        across = max(across, ceil(height * width / down / fair_share))
+    else:
+        down = max(down, ceil(height * width / across / fair_share))
+
+    row_start, column_start = f"int({_block('id', down)} * {across})", f"int({_block('id', across)})"
+    parts = [
+        _addressed(queries, f"sequence({row_start}, {row_start} + {across - 1})", _QUERY),
+        _addressed(items, f"sequence({column_start}, {column_start} + {(down - 1) * across}, {across})", _ITEM),
+    ]
+    if excluded is not None:
+        tile = f"array({row_start} + int({_block('item_id', across)}))"
+        parts.append(_addressed(excluded.dropna().distinct(), tile, _EXCLUDED))
+    waves = ceil((height * across + width * down) / (sizes.queries + sizes.items) / cores)
+    task_count = max(1, min(down * across, waves * cores))
+    return Tiling(deal(reduce(DataFrame.union, parts), "tile", task_count), queries_are_whole=across == 1)
 
 
 def _block(column: str, blocks: int | str) -> str:
@@ -233,7 +255,7 @@ def _block(column: str, blocks: int | str) -> str:
 
 def _addressed(rows: DataFrame, tiles: str, role: int) -> DataFrame:
     payload = ("array() AS features", "item_id") if role == _EXCLUDED else ("features", "0L AS item_id")
-    return rows.selectExpr(f"explode(CAST({tiles} AS array<int>)) AS tile", f"{role} AS role", "id", *payload)
+    return rows.selectExpr(f"explode({tiles}) AS tile", f"{role} AS role", "id", *payload)
 
 
 def _assemble(rows: pa.Table) -> Tile:

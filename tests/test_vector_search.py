@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import approximate, recommending, similarity
 from shelfwise.operators.clustering import segment_products
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.neighbours import edges
 from shelfwise.operators.ranking import unnest_recs
-from shelfwise.operators.tiles import BlockSizes
+from shelfwise.operators.tiles import BlockSizes, Tiling
 from shelfwise.plans.registry import QUERIES
 from shelfwise.sources.tables import PRODUCT_FACTORS, USER_FACTORS
 from tests.by_hand import best_by_hand, cosines_by_hand, stored_vectors
@@ -123,15 +124,47 @@ def test_approximate_queries_find_nearly_everything(spark, request, extracts):
     assert_nearly_best_lists(rows_of(lists), users, products)
 
 
-@pytest.mark.parametrize("rank", [3, 12, 50])
-def test_a_sample_sets_the_reach_for_unclustered_vectors(spark, monkeypatch, rank):
-    monkeypatch.setattr(approximate, "SAMPLE_QUERIES", 300)
-    users, products = (dict(enumerate(np.random.default_rng(seed).normal(size=(900, rank)))) for seed in (7, 8))
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """The number of pairs in each tiling that is scanned: with centres, with probes and with shortlists."""
+    counts, scan = [], Tiling.scan
+
+    def count_and_scan(tiling, kernel, schema):
+        tiles = tiling.rows.groupBy("tile").agg(F.expr("count_if(role = 0) * count_if(role = 1) AS pairs"))
+        counts.append(tiles.agg(F.sum("pairs")).first()[0] or 0)
+        return scan(tiling, kernel, schema)
+
+    monkeypatch.setattr(Tiling, "scan", count_and_scan)
+    return counts
+
+
+@pytest.mark.parametrize(("rank", "count"), [(3, 900), (12, 900), (50, 2_500)])
+def test_probes_set_the_reach_for_dense_and_sparse_unclustered_vectors(spark, rank, count):
+    users, products = (dict(enumerate(np.random.default_rng(seed).normal(size=(count, rank)))) for seed in (7, 8))
+    products |= {-item: products[item] + (0.5 + item / 60) * users[item] for item in range(1, 41)}
     model = model_of(spark, users, products)
     assert_nearly_all_pairs(rows_of(approximate.approximate_similar_pairs(model.products)), products)
     assert_nearly_best_lists(rows_of(unnest_recs(approximate.approximate_top_product_lists(model))), users, products)
 
 
+@pytest.mark.parametrize(
+    "search",
+    [lambda model: approximate.approximate_similar_pairs(model.products), approximate.approximate_top_product_lists],
+)
+def test_scored_pairs_grow_more_slowly_than_all_pairs(spark, scored_pairs, search):
+    rng, totals = np.random.default_rng(9), []
+    for count in (1_000, 16_000):
+        themes = np.repeat(rng.normal(size=(count // 40, 12)), 40, axis=0)
+        search(model_of(spark, *(dict(enumerate(themes + rng.normal(size=themes.shape) / 5)) for _ in range(2))))
+        totals.append(sum(scored_pairs) - sum(totals))
+    assert totals[1] < 16**1.75 * totals[0] and totals[1] < 0.5 * 16_000**2
+
+
+def test_cosines_of_many_blocks_take_one_triangle(spark, scored_pairs):
+    similarity.similar_product_lists(factors(spark, PRODUCT_FACTORS, random_vectors(400, 4, seed=4)), sizes=TINY_BLOCKS)
+    assert sum(scored_pairs) < 0.6 * 400**2
+
+
 def assert_sound_segments(rows, products, count):
     units = {owner: vector / np.linalg.norm(vector) for owner, vector in products.items() if vector.any()}
     assert [row[0] for row in rows] == sorted(units)
