@@ -7,17 +7,17 @@ that step. It minimizes the same objective as MLlib's ALS, which can't serve her
 """
 
 from collections import deque
-from collections.abc import Iterator
-from functools import cached_property
-from math import ceil, sqrt
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import usable_ratings
-from shelfwise.operators.least_squares import Ridge
+from shelfwise.operators.least_squares import SOLVED_SCHEMA, Packing, Ridge
 from shelfwise.operators.matrices import gram_matrix
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.skew import deal, lookup
@@ -32,6 +32,9 @@ MIN_BLOCK_PAIRS = 8_000
 MAX_BLOCK_PAIRS = 2_000_000
 MAX_BLOCK_VECTOR_BYTES = 256 * 2**20
 
+# The equations of an id with more shards than this are added up in two levels.
+SHARDS_PER_TASK = 16
+
 IMPLICIT_MODEL = ModelSettings(iterations=4, reg=0.1)
 IMPLICIT_CONFIDENCE = 4.0
 
@@ -80,41 +83,54 @@ def train_implicit(
     return RatingBlocks(pairs, settings.rank).fit(settings, implicit=True)
 
 
-def rating_pairs(ratings: DataFrame) -> DataFrame:
-    """One row per rated pair with its ``weight`` and ``total`` score, which is all that least squares needs."""
-    pairs = usable_ratings(ratings).groupBy(USER, PRODUCT)
-    return pairs.agg(
-        F.count("*").alias("rating_count"), F.count("*").cast("double").alias("weight"), F.sum("score").alias("total")
+def rating_pairs(ratings: DataFrame, *groups: Column | str) -> DataFrame:
+    """One row per rated pair, and per group, with all that least squares and its errors need.
+
+    That is its rating_count, the same as ``weight``, and the ``total`` and ``variance`` of its scores.
+    """
+    return (
+        usable_ratings(ratings)
+        .groupBy(*groups, USER, PRODUCT)
+        .agg(F.count("*").alias("rating_count"), F.sum("score").alias("total"), F.var_pop("score").alias("variance"))
+        .withColumn("weight", F.col("rating_count").cast("double"))
     )
 
 
 class RatingBlocks:
     """Rated pairs, dealt into blocks once by user and once by product, ready for any number of fits.
 
-    A step sends each vector once to every block that needs it, not once per rating. An id with more
-    pairs than half a block is split over several blocks; each contributes its share of the id's
-    normal equations, and these small matrices are added up and solved afterwards.
+    A step sends each vector once to every block that needs it, not once per rating, so blocks are as large
+    as the memory for their distinct partners allows. An id with more pairs than half a block is split over
+    several blocks; each contributes its share of the id's normal equations, and these small matrices are
+    added up and solved afterwards.
     """
 
     def __init__(self, pairs: DataFrame, max_rank: int, precision: str = "float", block_pairs: int | None = None):
-        self._pairs = materialize(pairs)
+        self._pairs = materialize(pairs.select(USER, PRODUCT, "rating_count", "weight", "total"))
         self._precision = precision
         self._layouts: dict[str, DataFrame] = {}
         degrees = self._pairs.unpivot([], [USER, PRODUCT], "side", "id").groupBy("side", "id").count()
         sides = degrees.groupBy("side").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
-        id_count, pair_count = (max((row[place] for row in sides), default=0) for place in (1, 2))
-        block_pairs = block_pairs or self._block_size(pair_count, id_count, max_rank)
-        self._block_count = max(1, ceil(pair_count / block_pairs))
-        shard_pairs = ceil(block_pairs / 2)
+        id_count, pair_count = (max((row[place] for row in sides), default=1) for place in (1, 2))
+
+        vectors_that_fit = MAX_BLOCK_VECTOR_BYTES // (max_rank * Packing(precision).dtype.itemsize)
+        self.models_per_step = max(1, vectors_that_fit // id_count)
+        fair_share = ceil(pair_count / core_count(pairs.sparkSession))
+        block_pairs = block_pairs or min(MAX_BLOCK_PAIRS, max(MIN_BLOCK_PAIRS, fair_share))
+        shard_pairs = ceil((block_pairs if id_count <= vectors_that_fit else min(block_pairs, vectors_that_fit)) / 2)
+        self._most_shards = {side: ceil(most_pairs / shard_pairs) for side, _, _, most_pairs in sides}
         self._split_ids = {
             side: materialize(
                 degrees.where(f"side = '{side}' AND count > {shard_pairs}").selectExpr(
                     f"id AS {side}", f"ceil(count / {shard_pairs}) AS {side}_shards"
                 )
             )
-            for side, _, _, most_pairs in sides
-            if most_pairs > shard_pairs
+            for side, shards in self._most_shards.items()
+            if shards > 1
         }
+        self.block_counts = dict.fromkeys(OTHER_SIDE, ceil(pair_count / block_pairs))
+        if id_count > vectors_that_fit:
+            self._divide_blocks(vectors_that_fit)
 
     def prepare(self) -> "RatingBlocks":
         """Lay out and store both sides. The first fit does so itself; call this before fitting in several threads."""
@@ -125,7 +141,13 @@ class RatingBlocks:
 
     def fit(self, settings: ModelSettings, start: DataFrame | None = None, implicit: bool = False) -> FactorModel:
         """The model after the settings' number of iterations."""
-        return deque(self.iterate(settings, start, implicit), maxlen=1).pop()
+        model = deque(self.iterate(settings, start, implicit), maxlen=1).pop()
+        return FactorModel(*side_by_side(self._pairs.sparkSession, materialize, [model.users, model.products]))
+
+    def fit_each(self, settings: ModelSettings, regs: Sequence[float]) -> Iterator[FactorModel]:
+        """One model per regularization. As many share their steps as fit the blocks together."""
+        for together in batched(regs, self.models_per_step):
+            yield from deque(self._iterate(settings, Ridge(together, self._precision)), maxlen=1).pop()
 
     def iterate(
         self, settings: ModelSettings, start: DataFrame | None = None, implicit: bool = False
@@ -135,24 +157,36 @@ class RatingBlocks:
         ``start`` gives the first product vectors; without it they are drawn from the seed. Over all
         products, ``explained`` adds up to the fall in the squared training error from predicting 0.
         """
+        return (model for (model,) in self._iterate(settings, Ridge([settings.reg], self._precision), start, implicit))
+
+    def fit_side(self, side: str, partner_factors: DataFrame, reg: float) -> DataFrame:
+        """One step on its own: the vectors of ``side``, given those of all its partners."""
+        ridge = Ridge([reg], self._precision)
+        partners = self._with_readers(partner_factors, OTHER_SIDE[side])
+        solved = self._step(side, self._layout(side), _packed(partners, ridge.packing), ridge)
+        return materialize(_factors(solved, side, ridge.packing))
 
+    def _iterate(
+        self, settings: ModelSettings, ridge: Ridge, start: DataFrame | None = None, implicit: bool = False
+    ) -> Iterator[list[FactorModel]]:
         def refit(side: str, partners: DataFrame) -> DataFrame:
-            ridge = Ridge(settings.reg, self._precision)
-            if implicit:
-                ridge = Ridge(0.0, self._precision, 1.0, _inverse_root(gram_matrix(partners), settings.reg))
-            return self._step(side, self._layouts[side], partners, ridge)
+            if not implicit:
+                return self._step(side, self._layouts[side], partners, ridge)
+            gram = gram_matrix(partners.select(packing.unpacked("features").alias("features")))
+            basis = _inverse_root(gram, settings.reg)
+            return self._step(side, self._layouts[side], partners, Ridge([0.0], self._precision, 1.0, basis))
 
         self.prepare()
-        products = self._random_start(settings) if start is None else self._with_readers(start, PRODUCT)
+        packing = ridge.packing
+        start = self._random_start(settings) if start is None else self._with_readers(start, PRODUCT)
+        products = _packed(start, packing)
         for _ in range(settings.iterations):
             users = refit(USER, products)
             products = refit(PRODUCT, users)
-            yield FactorModel(_factors(users, USER), _factors(products, PRODUCT))
-
-    def fit_side(self, side: str, partner_factors: DataFrame, reg: float) -> DataFrame:
-        """One step on its own: the vectors of ``side``, given those of all its partners."""
-        partners = self._with_readers(partner_factors, OTHER_SIDE[side])
-        return _factors(self._step(side, self._layout(side), partners, Ridge(reg, self._precision)), side)
+            yield [
+                FactorModel(_factors(users, USER, packing, model), _factors(products, PRODUCT, packing, model))
+                for model in range(packing.models)
+            ]
 
     def _step(self, side: str, layout: DataFrame, partners: DataFrame, ridge: Ridge) -> DataFrame:
         """One side's new vectors. They are stored, so a lost executor sets training back by one step at most."""
@@ -160,37 +194,53 @@ class RatingBlocks:
         def solve_block(owners: pa.Table, vectors: pa.Table) -> pa.Table:
             return ridge.solve_block(owners, vectors)
 
-        def solve_shards(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield ridge.solve_shards(shards)
+        def added_up(shards: DataFrame, keys: list[str], solve: bool) -> DataFrame:
+            def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                yield ridge.add_shards(batches, solve)
+
+            return shards.groupBy(*keys).applyInArrow(add, SOLVED_SCHEMA)
 
         sent = partners.selectExpr("explode(readers) AS block", "id", "features")
-        owners, vectors = (deal(rows, "block", self._block_count).groupBy("block") for rows in (layout, sent))
-        solved = materialize(owners.cogroup(vectors).applyInArrow(solve_block, ridge.schema))
+        owners, vectors = (deal(rows, "block", self.block_counts[side]).groupBy("block") for rows in (layout, sent))
+        solved = materialize(owners.cogroup(vectors).applyInArrow(solve_block, SOLVED_SCHEMA))
         if side not in self._split_ids:
             return solved
-        joined = solved.where("equations IS NOT NULL").groupBy("id").applyInArrow(solve_shards, ridge.schema)
-        return solved.where("equations IS NULL").union(materialize(joined))
+        shards = solved.where("equations IS NOT NULL")
+        if self._most_shards[side] > SHARDS_PER_TASK:
+            group = F.spark_partition_id() % isqrt(self._most_shards[side])
+            shards = added_up(shards.withColumn("group", group), ["id", "group"], solve=False)
+        return solved.where("equations IS NULL").union(materialize(added_up(shards, ["id"], solve=True)))
+
+    def _divide_blocks(self, vectors_that_fit: int) -> None:
+        """Add blocks until an average one has room for the vectors of its distinct partners, and for its own."""
+        while True:
+            placements = (F.xxhash64(f"{side}_block", ids) for side in OTHER_SIDE for ids in OTHER_SIDE)
+            counts = map(F.approx_count_distinct, placements)
+            held = dict(zip(OTHER_SIDE, map(max, batched(self._placed().agg(*counts).first(), 2))))
+            needed = {side: ceil(vectors / vectors_that_fit) for side, vectors in held.items()}
+            if not (short := [side for side in needed if needed[side] > self.block_counts[side]]):
+                return
+            self.block_counts |= {side: ceil(1.2 * needed[side]) for side in short}
 
-    @cached_property
     def _placed(self) -> DataFrame:
         """The pairs, each with its block on the user side and on the product side."""
         pairs = self._pairs
         for side, other in OTHER_SIDE.items():
             if side in self._split_ids:
-                # Each split id fills more than half a block, so there are fewer than two per block to broadcast.
+                # A split id has more pairs than a shard holds, tens of thousands at scale, so there are few.
                 pairs = pairs.join(F.broadcast(self._split_ids[side]), side, "left").fillna({f"{side}_shards": 1})
             else:
                 pairs = pairs.withColumn(f"{side}_shards", F.lit(1))
-            first_block = f"pmod(xxhash64({side}), {self._block_count})"
-            block = f"({first_block} + pmod(xxhash64({other}), {side}_shards)) % {self._block_count}"
+            first_block = f"pmod(xxhash64({side}), {self.block_counts[side]})"
+            block = f"({first_block} + pmod(xxhash64({other}), {side}_shards)) % {self.block_counts[side]}"
             pairs = pairs.withColumn(f"{side}_block", F.expr(f"CAST({block} AS int)"))
         return pairs
 
     def _layout(self, side: str) -> DataFrame:
         """One row per id and block: its pairs there, and the ``readers``, the blocks that need its vector."""
-        other = OTHER_SIDE[side]
+        other, placed = OTHER_SIDE[side], self._placed().withColumnsRenamed({f"{side}_block": "block", side: "id"})
         return (
-            deal(self._placed.withColumnsRenamed({f"{side}_block": "block", side: "id"}), "block", self._block_count)
+            deal(placed, "block", self.block_counts[side])
             .groupBy("block", "id")
             .agg(
                 F.expr("sum(rating_count) AS rating_count"),
@@ -201,7 +251,7 @@ class RatingBlocks:
         )
 
     def _with_readers(self, factors: DataFrame, side: str) -> DataFrame:
-        readers = self._placed.groupBy(side).agg(F.collect_set(f"{OTHER_SIDE[side]}_block").alias("readers"))
+        readers = self._placed().groupBy(side).agg(F.collect_set(f"{OTHER_SIDE[side]}_block").alias("readers"))
         return factors.join(readers, side).selectExpr(f"{side} AS id", "readers", "features")
 
     def _random_start(self, settings: ModelSettings) -> DataFrame:
@@ -214,12 +264,6 @@ class RatingBlocks:
         features = f"transform(sequence(1, {settings.rank}), dim -> CAST({draw} AS {self._precision}))"
         return products.selectExpr("id", "readers", f"{features} AS features")
 
-    def _block_size(self, pair_count: int, id_count: int, rank: int) -> int:
-        """Pairs per block: a core's share of them, within the bounds on a block's memory."""
-        vectors_that_fit = MAX_BLOCK_VECTOR_BYTES // (rank * (4 if self._precision == "float" else 8))
-        most = MAX_BLOCK_PAIRS if id_count <= vectors_that_fit else min(MAX_BLOCK_PAIRS, vectors_that_fit)
-        return min(most, max(MIN_BLOCK_PAIRS, ceil(pair_count / core_count(self._pairs.sparkSession))))
-
 
 def _blocks_around(pairs: DataFrame, factors: DataFrame, side: str) -> RatingBlocks:
     """Double-precision blocks of the rated pairs for which ``factors`` has a vector on that side."""
@@ -228,8 +272,13 @@ def _blocks_around(pairs: DataFrame, factors: DataFrame, side: str) -> RatingBlo
     return RatingBlocks(pairs, any_vector[0] if any_vector else 1, "double")
 
 
-def _factors(solved: DataFrame, side: str) -> DataFrame:
-    return solved.selectExpr(f"id AS {side}", "rating_count", "features", "explained")
+def _packed(vectors: DataFrame, packing: Packing) -> DataFrame:
+    return vectors.withColumn("features", packing.packed("features"))
+
+
+def _factors(solved: DataFrame, side: str, packing: Packing, model: int = 0) -> DataFrame:
+    features, explained = packing.unpacked("features", model), F.col("explained")[model]
+    return solved.select("id", "rating_count", features, explained).toDF(side, "rating_count", "features", "explained")
 
 
 def _inverse_root(gram: np.ndarray, reg: float) -> np.ndarray:

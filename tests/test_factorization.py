@@ -1,5 +1,7 @@
 """The least-squares steps against the textbook formulas and against MLlib."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
@@ -67,6 +69,22 @@ def test_a_seed_gives_the_same_model_under_any_layout(spark, triples):
         assert_same_vectors(actual, expected, tolerance=1e-4)
 
 
+def test_models_that_share_their_steps_equal_those_fitted_alone(spark, triples, monkeypatch):
+    monkeypatch.setattr(factorization, "SHARDS_PER_TASK", 2)
+    pairs, regs = rating_pairs(ratings_of(spark, triples)), [0.5, SMALL_MODEL.reg]
+    together = RatingBlocks(pairs, 6, "double", block_pairs=40).fit_each(SMALL_MODEL, regs)
+    for reg, model in zip(regs, together, strict=True):
+        alone = RatingBlocks(pairs, 6, "double").fit(replace(SMALL_MODEL, reg=reg))
+        assert_same_vectors(vectors_of(model)[1], vectors_of(alone)[1])
+
+
+def test_blocks_are_divided_by_their_distinct_vectors_not_by_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_BLOCK_VECTOR_BYTES", 1_000 * 6 * 4)
+    ratings = spark.range(200_000).selectExpr("id div 50 AS user_id", "id % 150 AS product_id", "4D AS score")
+    blocks = RatingBlocks(rating_pairs(ratings), 6, block_pairs=200_000)
+    assert 4 <= blocks.block_counts[USER] <= 8 and blocks.models_per_step == 1
+
+
 def test_a_step_minimizes_the_same_objective_as_mllib(spark, triples):
     ratings = frame(spark, "user_id bigint, product_id bigint, score double", triples)
     columns = dict(userCol="user_id", itemCol="product_id", ratingCol="score")
