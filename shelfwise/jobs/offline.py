@@ -9,9 +9,12 @@ from shelfwise.jobs.loading import load_files
 from shelfwise.jobs.statistics import rebuild_statistics
 from shelfwise.operators import factorization, tuning
 from shelfwise.operators.approximate import approximate_similar_product_lists, approximate_top_product_lists
+from shelfwise.operators.co_rating import co_rated_products
 from shelfwise.operators.model import FactorModel
-from shelfwise.operators.recommending import top_product_lists
-from shelfwise.operators.similarity import similar_product_lists
+from shelfwise.operators.ranking import nest_recs
+from shelfwise.operators.recommending import changed_lists, top_product_lists
+from shelfwise.operators.similarity import entries_with_new_products, similar_product_lists
+from shelfwise.runtime import materialize
 from shelfwise.settings import (
     LIST_LENGTH,
     PRODUCTION_MODEL,
@@ -26,12 +29,12 @@ from shelfwise.sources.store import Store
 
 def read_model(store: Store) -> FactorModel:
     """The stored factor model."""
-    return FactorModel(store.read(tables.USER_FACTORS), store.read(tables.PRODUCT_FACTORS))
+    return FactorModel(*store.read_all(tables.USER_FACTORS, tables.PRODUCT_FACTORS))
 
 
-def write_model(store: Store, model: FactorModel) -> FactorModel:
-    """Replace both vector tables with those of one model, and return that model."""
-    store.replace_all((tables.USER_FACTORS, model.users), (tables.PRODUCT_FACTORS, model.products))
+def write_model(store: Store, model: FactorModel, *lists: tuple[tables.Table, DataFrame]) -> FactorModel:
+    """Replace both vector tables, and any tables of lists with them, by those of one model, and return that model."""
+    store.replace_all((tables.USER_FACTORS, model.users), (tables.PRODUCT_FACTORS, model.products), *lists)
     return model
 
 
@@ -79,10 +82,38 @@ def publish_similar_products(
 def rebuild_recommendations(
     store: Store, settings: ModelSettings = PRODUCTION_MODEL, approximate: bool = False
 ) -> None:
-    """Train one model on all ratings and publish both the user lists and the similar-product lists from it."""
-    train_model(store, settings)
-    publish_user_lists(store, approximate=approximate)
-    publish_similar_products(store, approximate=approximate)
+    """Train one model on all ratings, and publish its vectors, user lists and similar-product lists all at once."""
+    model = factorization.train(store.read(tables.RATINGS), settings)
+    best = approximate_top_product_lists if approximate else top_product_lists
+    similar = approximate_similar_product_lists if approximate else similar_product_lists
+    write_model(store, model, (tables.USER_RECS, best(model)), (tables.PRODUCT_RECS, similar(model.products)))
+
+
+def publish_new_products(store: Store, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
+    """Give the rated products that the model lacks a vector and their places in the lists; return the vectors.
+
+    The lists end up as a rebuild would make them, but no old pair is scored again, and only changed lists are
+    written. Vectors and lists appear together, so running this again changes nothing.
+    """
+    users, products, user_lists, product_lists = store.read_all(
+        tables.USER_FACTORS, tables.PRODUCT_FACTORS, tables.USER_RECS, tables.PRODUCT_RECS
+    )
+    new = factorization.fold_in(_all_ratings(store), FactorModel(users, products), factorization.PRODUCT, reg)
+    if not new.isEmpty():
+        store.add_all(
+            (tables.PRODUCT_FACTORS, new),
+            (tables.USER_RECS, changed_lists(user_lists, top_product_lists(FactorModel(users, new)), LIST_LENGTH)),
+            (tables.PRODUCT_RECS, changed_lists(product_lists, entries_with_new_products(products, new))),
+        )
+    return new
+
+
+def publish_co_rated_products(store: Store, limit: int = LIST_LENGTH) -> DataFrame:
+    """Replace the lists of products that are rated by the same users, and return their entries."""
+    entries = materialize(co_rated_products(store.read(tables.RATINGS), limit))
+    lists = nest_recs(entries.selectExpr("product_id AS owner_id", "other_id AS product_id", "score"), ["owner_id"])
+    store.replace(tables.CO_RATED_RECS, lists.toDF("product_id", "recs"))
+    return entries
 
 
 def rebuild_from_files(
@@ -117,12 +148,16 @@ def publish_tuned_lists(
 ) -> DataFrame:
     """Choose the regularization by held-out error, retrain with it on all ratings and publish the user lists."""
     best = tune_model(store, [settings.rank], regs, settings).where("is_best").first()
-    train_model(store, replace(settings, reg=best.reg))
-    return publish_user_lists(store)
+    model = factorization.train(store.read(tables.RATINGS), replace(settings, reg=best.reg))
+    write_model(store, model, (tables.USER_RECS, top_product_lists(model)))
+    return store.read(tables.USER_RECS)
+
+
+def _all_ratings(store: Store) -> DataFrame:
+    return store.read(tables.RATINGS).union(tables.RATINGS.conform(store.read_or_empty(tables.RATING_EVENTS)))
 
 
 def _fold_in(store: Store, side: str, table: tables.Table, reg: float) -> DataFrame:
-    ratings = store.read(tables.RATINGS).union(tables.RATINGS.conform(store.read_or_empty(tables.RATING_EVENTS)))
-    vectors = factorization.fold_in(ratings, read_model(store), side, reg)
+    vectors = factorization.fold_in(_all_ratings(store), read_model(store), side, reg)
     store.append(table, vectors)
     return vectors

@@ -6,15 +6,16 @@ It may use the views in ``shared/`` by name; those that it needs are put in fron
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
-def statements() -> dict[str, str]:
-    """Each query's self-contained statement, by the query's name."""
+def statements(folder: Traversable | None = None) -> dict[str, str]:
+    """Each query's self-contained statement, by the query's name. Another ``folder`` may use the shared views too."""
     shared = _read_all(files(__name__) / "shared")
-    return {name: _with_shared_views(text, shared) for name, text in _read_all(files(__name__)).items()}
+    return {name: _with_shared_views(text, shared) for name, text in _read_all(folder or files(__name__)).items()}
 
 
-def _read_all(folder) -> dict[str, str]:
+def _read_all(folder: Traversable) -> dict[str, str]:
     sql_files = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in sql_files}
 

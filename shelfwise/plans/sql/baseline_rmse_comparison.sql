@@ -7,7 +7,8 @@ guesses AS (
     UNION ALL SELECT 'user_mean', score, guess FROM usable_events LEFT JOIN by_user USING (user_id)
     UNION ALL SELECT 'factor_model', score, prediction FROM predicted_events
 )
-SELECT predictor, count(*) AS test_rows, count(*) FILTER (guess IS NULL AND predictor <> 'global_mean') AS fallback_rows,
+SELECT predictor, count(score) AS test_rows, count(score) FILTER (guess IS NULL AND predictor <> 'global_mean') AS fallback_rows,
     sqrt(avg((score - coalesce(guess, mean)) ^ 2)) AS rmse, avg(abs(score - coalesce(guess, mean))) AS mae
-FROM guesses, overall
+FROM unnest(['global_mean', 'product_mean', 'user_mean', 'factor_model']) AS predictors (predictor)
+LEFT JOIN guesses USING (predictor), overall
 GROUP BY ALL

@@ -1,5 +1,6 @@
 import pytest
 
+from shelfwise.plans import inputs
 from shelfwise.runtime import build_session
 from shelfwise.sources.store import Store
 from tests.odd_extracts import odd_tables
@@ -35,6 +36,14 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def stores(monkeypatch):
+    """The stores that named queries make during the test."""
+    made = []
+    monkeypatch.setattr(inputs, "Store", lambda *arguments: made.append(Store(*arguments)) or made[-1])
+    return made
+
+
 @pytest.fixture(scope="session")
 def sample():
     return sample_dir("sf0.01")

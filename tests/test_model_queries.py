@@ -5,11 +5,25 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shelfwise.jobs import offline
+from shelfwise.operators.model import FactorModel
+from shelfwise.operators.ranking import unnest_recs
 from shelfwise.operators.splitting import split_at_random
 from shelfwise.plans.registry import QUERIES
 from shelfwise.plans.sql import statements
+from shelfwise.settings import ModelSettings
+from shelfwise.sources import tables
+from shelfwise.sources.store import Store
 from shelfwise.sources.tables import RATINGS
-from tests.by_hand import assert_same_vectors, best_by_hand, cosines_by_hand, refit_by_hand, rmse, stored_vectors
+from tests.by_hand import (
+    assert_same_vectors,
+    best_by_hand,
+    cosines_by_hand,
+    refit_by_hand,
+    rmse,
+    stored_vectors,
+    vectors_by_id,
+)
 from tests.support import assert_same_rows, rows_of, run_sql, sample_dir
 
 
@@ -48,6 +62,22 @@ def lists_by_user(rows):
     return lists
 
 
+def published_vectors(store):
+    model = offline.read_model(store)
+    return vectors_by_id(model.users, "user_id"), vectors_by_id(model.products, "product_id")
+
+
+def assert_lists_follow_from_vectors(store):
+    """Hold both stored kinds of lists to brute force, and return them as (kind, owner, pos, product, score)."""
+    users, products = published_vectors(store)
+    entries = rows_of(unnest_recs(FactorModel(*store.read_all(tables.USER_RECS, tables.PRODUCT_RECS)).stacked()))
+    units = {item: vector / np.linalg.norm(vector) for item, vector in products.items() if vector.any()}
+    similar = best_by_hand(units, units, None, {(item, item) for item in units}, above=0.6)
+    expected = [("product", *row) for row in similar] + [("user", *row) for row in best_by_hand(users, products)]
+    assert_same_rows(entries, expected)
+    return entries
+
+
 def test_the_random_split_is_fair_and_repeatable(spark, sample):
     rows = rows_of(QUERIES["split_ratings"](spark, sample))
     assert sorted(row[:3] for row in rows) == usable(sample)
@@ -152,13 +182,51 @@ def test_the_tuner_covers_its_grid_and_marks_the_best(spark):
     assert best.rmse == min(row.rmse for row in rows) < spread_of(triples)
 
 
-def test_the_tuned_model_beats_the_mean_and_serves_nearly_everyone(spark):
+def test_the_tuned_lists_come_from_a_model_with_the_best_regularization(spark, stores):
     data_dir = sample_dir("sf0.001")
-    rows, triples = QUERIES["tune_and_publish"](spark, data_dir).collect(), usable(data_dir)
-    ((reg, holdout_rmse),) = {(row.reg, row.holdout_rmse) for row in rows}
-    assert reg in (1, 0.1, 0.01, 0.001) and holdout_rmse < spread_of(triples)
-    assert len(lists_by_user(rows)) >= 0.95 * len({triple[0] for triple in triples})
-    assert all(row.score > 0 and row.pos <= 20 for row in rows)
+    result, triples = QUERIES["tune_and_publish"](spark, data_dir), usable(data_dir)
+    errors = dict(stores[0].read(tables.TUNING_RESULTS).select("reg", "rmse").collect())
+    ((reg, holdout_rmse),) = rows_of(result.select("reg", "holdout_rmse").distinct())
+    assert sorted(errors) == [0.001, 0.01, 0.1, 1] and errors[reg] == holdout_rmse == min(errors.values())
+    assert holdout_rmse < spread_of(triples)
+
+    users, products = published_vectors(stores[0])
+    assert_same_vectors(products, refit_by_hand(swapped(triples), users, reg), tolerance=1e-4)
+    assert_same_rows(rows_of(result.drop("reg", "holdout_rmse")), best_by_hand(users, products))
+    assert len(lists_by_user(result.collect())) >= 0.95 * len({triple[0] for triple in triples})
+
+
+@pytest.mark.parametrize("extracts", ["sample", "odd"])
+def test_new_products_enter_the_lists_as_in_a_rebuild_and_only_once(spark, request, stores, extracts):
+    data_dir = request.getfixturevalue(extracts)
+    result, (_, old) = QUERIES["publish_new_products"](spark, data_dir), stored_vectors(spark, data_dir)
+    users, products = published_vectors(stores[0])
+    pooled = usable(data_dir) + usable(data_dir, "rating_events")
+    new = refit_by_hand(swapped(triple for triple in pooled if triple[1] not in old), users)
+    assert_same_vectors(products, old | new)
+
+    entries = assert_lists_follow_from_vectors(stores[0])
+    changed = {row[:2] for row in entries if row[3] in new or (row[0] == "product" and row[1] in new)}
+    assert rows_of(result) == [row for row in entries if row[:2] in changed] != []
+    version = stores[0]._latest_number()
+    assert offline.publish_new_products(stores[0]).isEmpty() and stores[0]._latest_number() == version
+
+
+def test_a_crash_while_publishing_never_leaves_tables_of_two_models(spark, odd, store, monkeypatch):
+    store.replace(RATINGS, RATINGS.read(spark, odd))
+    offline.rebuild_recommendations(store, ModelSettings(rank=3, iterations=1))
+    write = Store._write
+
+    def write_all_but_the_last(store, table, rows, kind):
+        if table is tables.PRODUCT_RECS:
+            raise ConnectionError("power cut")
+        return write(store, table, rows, kind)
+
+    monkeypatch.setattr(Store, "_write", write_all_but_the_last)
+    with pytest.raises(ConnectionError):
+        offline.rebuild_recommendations(store, ModelSettings(rank=4, iterations=1))
+    assert {len(vector) for side in published_vectors(store) for vector in side.values()} == {3}
+    assert_lists_follow_from_vectors(store)
 
 
 def test_stronger_regularization_beats_the_mean_across_folds(spark):
@@ -209,12 +277,19 @@ def test_implicit_lists_are_full_of_unrated_products_and_beat_chance(spark, requ
         assert sum(row.rated_later for row in rows) >= 2 * by_chance
 
 
+def test_all_four_predictors_are_reported_without_test_rows(spark, empty):
+    predictors = ["factor_model", "global_mean", "product_mean", "user_mean"]
+    expected = [(name, 0, 0, None, None) for name in predictors]
+    assert rows_of(QUERIES["baseline_rmse_comparison"](spark, empty)) == expected
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "nightly_rebuild_from_files",
         "continue_factor_training",
         "fold_in_new_users",
+        "publish_new_products",
         "predict_later_ratings",
         "implicit_feedback_recommendations",
         "stream_update_user_factors",

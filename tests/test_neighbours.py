@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import neighbours
 from shelfwise.operators.catalog import product_tags, summarize_tags
+from shelfwise.operators.co_rating import co_rated_products
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.tag_similarity import tag_neighbours
 from shelfwise.plans.sql import statements
@@ -37,6 +39,23 @@ def test_co_rating_support_does_not_depend_on_the_shards(spark, odd, as_if_large
     assert_matches_sql(support, STATEMENTS["neighbour_co_rating_support"], odd)
 
 
+@pytest.mark.parametrize(("chunk_products", "limit"), [(3, 20), (25, 2)])
+def test_masking_the_busiest_users_changes_no_co_rated_list(spark, odd, as_if_large, chunk_products, limit):
+    lists = co_rated_products(RATINGS.read(spark, odd), limit, chunk_products)
+    assert_matches_sql(lists, f"FROM ({STATEMENTS['co_rated_products']}) WHERE pos <= {limit}", odd)
+
+
+def test_a_user_who_rated_everything_is_never_expanded_into_pairs(spark):
+    ratings = spark.range(200_000).selectExpr("85L AS user_id", "id AS product_id", "4D AS score")
+    lists = co_rated_products(ratings.union(ratings.where("id IN (7, 9)").withColumn("user_id", F.lit(1))), limit=2)
+    assert rows_of(lists.where("product_id IN (1, 7)")) == [
+        (1, 1, 0, 1, 1.0),
+        (1, 2, 2, 1, 1.0),
+        (7, 1, 9, 2, 1.0),
+        (7, 2, 0, 1, 1 / 2**0.5),
+    ]
+
+
 @pytest.mark.parametrize("many_tags", [1, 7])
 def test_counting_raters_in_bulk_changes_no_tag_statistic(spark, odd, many_tags):
     summary = summarize_tags(RATINGS.read(spark, odd), PRODUCTS.read(spark, odd), many_tags)
