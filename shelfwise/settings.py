@@ -19,7 +19,8 @@ TUNING_RANKS = (100, 200, 500)
 TUNING_REGS = (1.0, 0.1, 0.01, 0.001)
 TRAIN_SHARE = 0.8
 
-BATCH_INTERVAL = "2 seconds"
+BATCH_SECONDS = 2
+BATCH_INTERVAL = f"{BATCH_SECONDS} seconds"
 SEED = 42
 
 

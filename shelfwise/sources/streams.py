@@ -1,104 +1,189 @@
-"""The two ends of a stream: a folder of Parquet files, a folder of text files or a Kafka topic."""
+"""The two ends of a stream: a folder of Parquet files, a folder of text files, or a topic in Kafka or in a folder.
+
+Rows in a Parquet folder bring their own offsets. Text files and partitioned topics have no single counter, so
+their offset column first holds an ``arrival``, which sorts by time, then file or partition, then place. Each
+micro-batch is numbered in that order, above all earlier batches, so offsets are unique and rise with arrival.
+"""
 
 import re
+import time
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.functions.text import integer
 from shelfwise.operators.parsing import RATING_MESSAGE
+from shelfwise.operators.skew import number_rows, sort_across_tasks
+from shelfwise.sources.locations import Location
+from shelfwise.sources.store import Store
 from shelfwise.sources.tables import Table
 
+# The most that one micro-batch takes, unless a stream's options say otherwise. The rest waits for the next one.
+BYTES_PER_BATCH = 2**30
+RECORDS_PER_BATCH = 5_000_000
+
+# Batch n is numbered from n times this.
+OFFSETS_PER_BATCH = 2**36
+
+ARRIVAL_TYPE = "struct<timestamp:timestamp,file:string,partition:int,offset:bigint>"
+
+# A topic's records, as Spark's Kafka source gives them.
+RECORDS = Table(
+    "records",
+    dict(
+        partition="int",
+        offset="bigint",
+        timestamp="timestamp",
+        key="binary",
+        value="binary",
+        headers="array<struct<key: string, value: binary>>",
+    ),
+)
+
 # The parts of a record that fill the columns of the log stream and the message stream.
 RECORD_FIELDS = {
-    "log_offset": "offset",
-    "log_text": "value",
-    "msg_offset": "offset",
-    "msg_key": "key",
-    "msg_value": "value",
+    "log_offset": "arrival",
+    "log_text": "string(value)",
+    "msg_offset": "arrival",
+    "msg_key": "string(key)",
+    "msg_value": "string(value)",
     "received_at": "timestamp",
 }
 
+_PARTITION_ENDS = Table("partition_ends", dict(partition="int", next_offset="bigint"), key=("partition",))
+
 
 @dataclass(frozen=True)
-class FolderStream:
-    """A stream of a table's rows that grows as Parquet files are added to a folder, oldest rows first."""
+class _Folder:
+    """A stream of files. ``options`` go to Spark's file source."""
 
     table: Table
     path: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        limit = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        return spark.readStream.options(**limit | self.options)
+
+    def open_for_writing(self, spark: SparkSession) -> None:
+        """Make the folder, so that a reader can start before anything is published."""
+        (Location(spark, self.path) / "_drafts/_STARTED").create("")
+
+    def _add_files(self, spark: SparkSession, label: str, write: Callable[[str], None]) -> None:
+        """Have a label's files written out of sight, once, and then show them one by one in the order of their names.
+
+        Readers take files by their time of change, so they see them in this order wherever their batches end.
+        """
+        folder = Location(spark, self.path)
+        draft = folder / "_drafts" / label
+        if not (draft / "_READY").exists():
+            attempt = f"attempt-{len(draft.names())}"
+            write((draft / attempt).path)
+            (draft / "_READY").create(attempt)
+        files = draft / (draft / "_READY").read_text()
+        for name in (name for name in files.names() if name.startswith("part-")):
+            time.sleep(0.001)
+            (files / name).set_changed(time.time_ns() // 1_000_000)
+            if not (files / name).move_to(folder / name):
+                raise OSError(f"{name} couldn't be moved to {self.path}.")
+
+
+class FolderStream(_Folder):
+    """A stream of a table's rows that grows as Parquet files are added to a folder, oldest rows first.
+
+    The table's first column gives the order of arrival.
+    """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stream, with the table's declared schema."""
-        return spark.readStream.schema(self.table.schema).parquet(self.path)
+        return self._reader(spark).schema(self.table.schema).parquet(self.path)
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that adds each batch exactly once and shows it to readers all at once."""
-        return self.table.conform(rows).writeStream.format("parquet").option("path", self.path)
+    def publish(self, rows: DataFrame, label: str) -> None:
+        """Add the rows in their order, once per label."""
+        ordered = sort_across_tasks(self.table.conform(rows), list(self.table.columns)[:1])
+        self._add_files(rows.sparkSession, label, ordered.write.parquet)
 
     def replay(self, rows: DataFrame, deliveries: int) -> Iterator[int]:
-        """Feed stored rows into the folder in about equal deliveries, yielding each one's number once it is in.
-
-        The table's first column gives the order of arrival.
-        """
+        """Feed stored rows into the folder in about equal deliveries, yielding each one's number once it is in."""
         position = F.col(next(iter(self.table.columns)))
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = (rows.select(F.percentile_approx(position, shares, 100)).first()[0] if shares else None) or []
         for number, (after, through) in enumerate(zip([None, *cuts], [*cuts, None])):
             delivery = rows if after is None else rows.where(position > after)
-            delivery = delivery if through is None else delivery.where(position <= through)
-            self.table.conform(delivery).write.mode("append").parquet(self.path)
+            self.publish(delivery if through is None else delivery.where(position <= through), f"delivery.{number}")
             yield number
 
 
-@dataclass(frozen=True)
-class TextStream:
+class TextStream(_Folder):
     """Log lines or messages that arrive as finished text files in a folder, such as rotated server logs.
 
-    Lines are ordered by the second in which their file was last changed, then by their place in it.
+    Lines are ordered by the time at which their file was last changed, then by its name, then by their place in it.
     """
 
-    table: Table
-    path: str
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines as rows of the table."""
 
         def count_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # A split has fewer lines than bytes, so counting on from its first byte stays short of the next split.
+            # A split has at most one line more than bytes, so counting on from its offset stays short of the next one.
             seen = Counter()
             for batch in batches:
-                for split, lines in batch.groupby(["file_path", "offset"], sort=False):
+                for split, lines in batch.groupby(["file", "offset"], sort=False):
                     yield lines.assign(offset=lines["offset"] + seen[split] + np.arange(len(lines)))
                     seen[split] += len(lines)
 
-        changed = "unix_seconds(_metadata.file_modification_time)"
-        lines = spark.readStream.text(self.path, lineSep="\n").selectExpr(
+        lines = self._reader(spark).text(self.path, lineSep="\n").selectExpr(
             "value",
-            "_metadata.file_path",
-            f"{changed} AS changed",
-            f"shiftleft({changed} - {2**31}, 32) + _metadata.file_block_start AS offset",
+            "_metadata.file_path AS file",
+            "unix_micros(_metadata.file_modification_time) AS changed",
+            "2 * _metadata.file_block_start AS offset",
         )
         numbered = lines.mapInPandas(count_lines, lines.schema)
-        return decode_records(numbered.selectExpr("*", "timestamp_seconds(changed) timestamp", "NULL key"), self.table)
+        return decode_records(numbered.withColumn("timestamp", F.timestamp_micros("changed")), self.table)
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer of rating messages, one per line, for readers that don't need their order."""
-        return rows.select("msg_value").writeStream.format("text").option("path", self.path)
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Add rating messages, one per line and in their order, once per label."""
+        lines = sort_across_tasks(messages, ["msg_offset"]).select("msg_value")
+        self._add_files(messages.sparkSession, label, lines.write.text)
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
-    """The log stream or the message stream as a Kafka topic. It needs Spark's Kafka connector.
+class FolderTopic(_Folder):
+    """A partitioned topic without a broker: its records lie in Parquet files. It takes one publisher at a time."""
 
-    Offsets order records only within a partition, so all of a user's records must go to one partition.
-    Messages are published under the user's id for that reason.
-    """
+    partition_count: int = 8
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records of all partitions as rows of the table."""
+        return decode_records(self._reader(spark).schema(RECORDS.schema).parquet(self.path), self.table)
+
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Append each rating message to its user's partition, once per label. Offsets rise from 0 without gaps."""
+        spark = messages.sparkSession
+        state = Store(spark, f"{self.path}/_state")
+
+        def write(path: str) -> None:
+            partition = f"int(pmod(if(key IS NULL, xxhash64(order), xxhash64(key)), {self.partition_count}))"
+            addressed = encode_records(messages).withColumn("partition", F.expr(partition))
+            numbered = number_rows(addressed, ["partition"], ["order"])
+            sizes = numbered.groupBy("partition").agg(F.max("group_size").alias("next_offset"))
+            ends = sizes.union(state.read_or_empty(_PARTITION_ENDS)).groupBy("partition").sum("next_offset")
+            # There is one end per partition to broadcast.
+            ends = F.broadcast(state.upsert(_PARTITION_ENDS, ends.toDF(*_PARTITION_ENDS.columns), label))
+            records = numbered.join(ends, "partition").selectExpr("*", "next_offset - group_size + pos - 1 AS offset")
+            RECORDS.conform(sort_across_tasks(records, ["order"])).write.parquet(path)
+
+        self._add_files(spark, label, write)
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """The log stream or the message stream as a Kafka topic. It needs Spark's connector, which gets ``options``."""
 
     table: Table
     servers: str
@@ -107,35 +192,77 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic, from its latest offsets unless a checkpoint or ``options`` say otherwise."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "latest"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": "latest",
+            "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(RECORDS_PER_BATCH),
+        }
         return decode_records(spark.readStream.format("kafka").options(**options | self.options).load(), self.table)
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer of rating messages. Kafka may be sent a batch again after a stop."""
+    def open_for_writing(self, spark: SparkSession) -> None:
+        """The broker keeps its topics itself."""
+
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Send each user's rating messages from one task and in order. A batch may be sent again after a stop."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        return self.encode(rows).writeStream.format("kafka").options(**options | self.options)
+        self.in_sending_order(messages).write.format("kafka").options(**options | self.options).save()
 
     @staticmethod
-    def encode(messages: DataFrame) -> DataFrame:
-        """Rating messages as Kafka records. One without a readable user id has no key."""
-        user_id = integer(F.substring_index("msg_value", RATING_MESSAGE.separator, 1))
-        return messages.select(user_id.cast("string").alias("key"), F.col("msg_value").alias("value"))
+    def in_sending_order(messages: DataFrame) -> DataFrame:
+        """The records of these messages, with those of one user in one task."""
+        records = encode_records(messages).repartition("key", F.expr("if(key IS NULL, order, 0)"))
+        return records.sortWithinPartitions("order").select("key", "value", "headers")
 
 
-Stream = FolderStream | TextStream | KafkaTopic
+Stream = FolderStream | TextStream | FolderTopic | KafkaTopic
 
 
-def open_stream(table: Table, location: str) -> Stream:
-    """The stream at ``kafka://HOST:PORT/TOPIC``, in the text files of ``text:FOLDER``, or in a Parquet folder."""
+def open_stream(table: Table, location: str, options: dict[str, str] | None = None) -> Stream:
+    """The stream at ``kafka://HOST:PORT/TOPIC``, ``topic:FOLDER`` or ``text:FOLDER``, or in a Parquet folder."""
     if kafka := re.fullmatch(r"kafka://([^/]+)/(.+)", location):
-        return KafkaTopic(table, *kafka.groups())
-    if location.startswith("text:"):
-        return TextStream(table, location.removeprefix("text:"))
-    return FolderStream(table, location)
+        return KafkaTopic(table, *kafka.groups(), options or {})
+    for prefix, kind in (("text:", TextStream), ("topic:", FolderTopic)):
+        if location.startswith(prefix):
+            return kind(table, location.removeprefix(prefix), options or {})
+    return FolderStream(table, location, options or {})
 
 
 def decode_records(records: DataFrame, table: Table) -> DataFrame:
-    """Records with a key, value, offset and timestamp as rows of the log stream or the message stream."""
+    """Records as rows of the log stream or the message stream, with an arrival in their offset column.
+
+    ``origin`` holds the partition and offset of the log record from which a message was made, if its headers say so.
+    """
     if not table.columns.keys() <= RECORD_FIELDS.keys():
         raise ValueError(f"{table.name} isn't a stream of text; it must come as Parquet files.")
-    return table.conform(records.selectExpr(*(f"{RECORD_FIELDS[name]} AS {name}" for name in table.columns)))
+    parts = RECORDS.columns | {"file": "string"}
+    records = records.withColumns({name: F.lit(None).cast(parts[name]) for name in parts.keys() - records.columns})
+    origin = "string(get(filter(headers, header -> header.key = 'origin'), 0).value)"
+    return records.withColumn("arrival", F.struct("timestamp", "file", "partition", "offset")).selectExpr(
+        *(f"{RECORD_FIELDS[name]} AS {name}" for name in table.columns),
+        f"from_json({origin}, 'partition int, offset bigint') AS origin",
+    )
+
+
+def encode_records(messages: DataFrame) -> DataFrame:
+    """Rating messages as (order, timestamp, key, value, headers). The key is the user's id, if that is readable."""
+    user_id = integer(F.substring_index("msg_value", RATING_MESSAGE.separator, 1))
+    origin = "named_struct('key', 'origin', 'value', binary(to_json(struct(arrival.partition, arrival.offset))))"
+    headers = f"array({origin})" if "arrival" in messages.columns else "NULL"
+    return messages.select(
+        F.col("msg_offset").alias("order"),
+        F.col("received_at").alias("timestamp"),
+        user_id.cast("string").cast("binary").alias("key"),
+        F.col("msg_value").cast("binary").alias("value"),
+        F.expr(f"CAST({headers} AS {RECORDS.columns['headers']}) AS headers"),
+    )
+
+
+def number_arrivals(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Turn a micro-batch's column of arrivals, if it has one, into offsets. The arrivals move to ``arrival``."""
+    name = next((name for name, kind in batch.dtypes if kind == ARRIVAL_TYPE), None)
+    if name is None:
+        return batch
+    numbered = number_rows(batch.withColumnRenamed(name, "arrival"), [], ["arrival"])
+    return numbered.withColumn(name, F.col("pos") + batch_id * OFFSETS_PER_BATCH).select(*batch.columns, "arrival")

@@ -8,16 +8,48 @@ from shelfwise.functions.ratings import is_valid_time
 from shelfwise.operators import parsing
 from shelfwise.operators.cleaning import PAIR, RATING, dated_ratings, usable_ratings
 from shelfwise.operators.ranking import top_rows
+from shelfwise.operators.skew import KeySet, lookup, number_rows
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import Stream
-from shelfwise.streaming.running import StreamRun, drop_and_count
+from shelfwise.streaming.running import StreamRun, drop_and_count, with_state_on_disk
 
 
 def start_log_filter(spark: SparkSession, logs: Stream, messages: Stream, run: StreamRun) -> StreamingQuery:
     """Publish the payload of every marked log line as a rating message. Empty payloads are counted and dropped."""
     marked = drop_and_count(parsing.marked_lines(logs.read(spark)), F.col("payload") == "", "empty_payloads")
-    return run.start(messages.writer(parsing.payload_messages(marked)))
+    messages.open_for_writing(spark)
+    return run.each_batch(parsing.payload_messages(marked), messages.publish)
+
+
+def start_message_journal(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
+    """Record every message of a topic with its place there, its log record, and its place among its user's messages.
+
+    The journal shows in which order the recommender sees each user's ratings. A malformed message has no user.
+    """
+    messages = source.read(store.spark)
+    if "origin" not in messages.columns:
+        raise ValueError("A folder of Parquet rows is its own journal; this job reads topics and text files.")
+
+    def record(batch: DataFrame, label: str) -> dict[str, int]:
+        parsed = parsing.parse(batch, "msg_value", parsing.RATING_MESSAGE).selectExpr(
+            "origin.partition AS log_partition",
+            "origin.offset AS partition_offset",
+            "msg_value",
+            "if(reason IS NULL, user_id, NULL) AS user_id",
+            "msg_offset AS order",
+            "arrival.partition AS msg_partition",
+            "arrival.offset AS msg_offset",
+        )
+        earlier = store.read_or_empty(tables.MESSAGE_COUNTS, KeySet(parsed, "user_id"))
+        numbered = lookup(number_rows(parsed, ["user_id"], ["order"]), earlier, "user_id", "left")
+        user_pos = F.expr("if(user_id IS NULL, NULL, coalesce(message_count, 0) + pos)")
+        journal = store.append(tables.MESSAGE_JOURNAL, numbered.withColumn("user_pos", user_pos), label)
+        counts = journal.groupBy("user_id").agg(F.max("user_pos").alias("message_count")).dropna()
+        store.upsert(tables.MESSAGE_COUNTS, counts, label)
+        return {"malformed_messages": journal.where("user_id IS NULL").count()}
+
+    return run.each_batch(messages, record)
 
 
 def read_events(spark: SparkSession, source: Stream) -> DataFrame:
@@ -42,7 +74,8 @@ def start_deduplication(source: Stream, store: Store, run: StreamRun) -> Streami
     A copy may come at any later time, so the state has no watermark. It is an aggregation because
     ``dropDuplicates`` would keep an arbitrary copy of those in one batch, not the first.
     """
-    arrivals = usable_ratings(read_events(store.spark, source)).withColumn("batch_time", F.current_timestamp())
+    events = usable_ratings(read_events(with_state_on_disk(store.spark), source))
+    arrivals = events.withColumn("batch_time", F.current_timestamp())
     seen = arrivals.groupBy(*RATING).agg(
         F.expr("min(event_seq) AS event_seq"), F.expr("min(batch_time) = max(batch_time) AS is_new")
     )

@@ -10,12 +10,12 @@ from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import Stream
 from shelfwise.streaming.intake import read_events
-from shelfwise.streaming.running import StreamRun
+from shelfwise.streaming.running import StreamRun, with_state_on_disk
 
 
 def start_live_statistics(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep the stream's all-time and monthly totals, upserting those that each batch changes."""
-    totals = rating_totals(read_events(store.spark, source))
+    totals = rating_totals(read_events(with_state_on_disk(store.spark), source))
     return run.each_batch(
         totals, lambda changed, label: store.upsert(tables.LIVE_RATING_TOTALS, changed, label), "update"
     )
@@ -30,7 +30,8 @@ def start_window_rankings(
         stored = store.read_or_empty(tables.WINDOW_RANKINGS, KeySet(changed, "window_start"))
         store.upsert(tables.WINDOW_RANKINGS, leaders.update_rankings(stored, changed, limit), label)
 
-    return run.each_batch(leaders.window_counts(read_events(store.spark, source), length, slide), refresh, "update")
+    events = read_events(with_state_on_disk(store.spark), source)
+    return run.each_batch(leaders.window_counts(events, length, slide), refresh, "update")
 
 
 def start_popularity_sketch(

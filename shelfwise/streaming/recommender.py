@@ -9,24 +9,26 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.jobs.lists import next_save_id, read_histories, save_lists
 from shelfwise.jobs.offline import rebuild_recommendations
 from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.histories import extend_histories
-from shelfwise.operators.realtime import RealtimeScorer
+from shelfwise.operators.realtime import RealtimeScorer, serving_copy
 from shelfwise.operators.serving import current_lists
-from shelfwise.operators.skew import MAX_BROADCAST_KEYS, KeySet
-from shelfwise.runtime import materialize
-from shelfwise.settings import CANDIDATE_COUNT, PRODUCTION_MODEL, ModelSettings
+from shelfwise.operators.skew import KeySet
+from shelfwise.runtime import PAGE_LOOKUPS, session_with
+from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from shelfwise.sources.streams import Stream, TextStream
 from shelfwise.streaming.intake import read_events, start_log_filter
 from shelfwise.streaming.running import StreamRun, wait_for
 
+USERS_PER_TASK = 500
+
 
 def start_history_tracking(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep each user's most recent ratings, by order of arrival, without recommending."""
@@ -47,20 +49,22 @@ def start_recommender(source: Stream, store: Store, run: StreamRun, store_rating
     The similar-product lists are loaded once, here. Rated products are excluded by the rating table as it
     stands at each batch; with ``store_ratings``, the batch's events are appended to that table first.
     """
+    store = store.in_session(session_with(store.spark, PAGE_LOOKUPS))
     _seed_histories(store)
-    product_recs = materialize(store.read(tables.PRODUCT_RECS))
-    list_count = product_recs.count()
+    product_recs = serving_copy(store.read(tables.PRODUCT_RECS))
     save_ids = count(next_save_id(store))
 
-    def recommend(batch: DataFrame, label: str) -> None:
-        if store_ratings:
-            store.append(tables.RATINGS, batch, label)
+    def recommend(batch: DataFrame, label: str) -> dict[str, int]:
         users = KeySet(batch, "user_id")
+        batch_store = store.in_session(_fitted_to(batch, users, store.spark))
+        if store_ratings:
+            batch_store.append(tables.RATINGS, batch, label)
         # Only a user's last event of the batch decides their list, and the new history ends with it.
-        histories = _push_events(store, batch, users, label)
-        few_histories = users.size * CANDIDATE_COUNT < min(list_count, MAX_BROADCAST_KEYS)
-        scorer = RealtimeScorer(product_recs, store.read_or_empty(tables.RATINGS, users), few_histories)
-        save_lists(store, scorer.lists(histories, ["user_id"]), next(save_ids), label)
+        histories = _push_events(batch_store, batch, users, label)
+        ratings = batch_store.read_or_empty(tables.RATINGS, users)
+        scorer = RealtimeScorer(product_recs, ratings, few_histories=users.is_filter, in_order=True)
+        save_lists(batch_store, scorer.lists(histories, ["user_id"]), next(save_ids), label)
+        return {"saved_lists": users.size}
 
     return run.each_batch(usable_ratings(read_events(store.spark, source)), recommend)
 
@@ -71,7 +75,7 @@ def serving_from_logs(
 ) -> Iterator[list[StreamingQuery]]:
     """Run the log filter and the recommender, joined by ``messages``, and stop both on leaving the block."""
     if isinstance(messages, TextStream):
-        raise ValueError("Text files don't keep each user's order. Pass messages on as Parquet or through Kafka.")
+        raise ValueError("Text files hold no offsets to order messages by. Pass them on as Parquet or in a topic.")
     with ExitStack() as stack:
         log_filter = start_log_filter(store.spark, logs, messages, run.stage("log_filter"))
         stack.callback(log_filter.stop)
@@ -108,6 +112,18 @@ def serve_and_retrain(
             rebuild_recommendations(store, settings)
 
 
+def _fitted_to(batch: DataFrame, users: KeySet, usual: SparkSession) -> SparkSession:
+    """Set up the stream's own session for this batch, and return it.
+
+    Adaptive execution runs each shuffle as a job and plans anew after it. That pays for a large batch. A small one
+    is known to be small, so it runs as a few jobs with just the tasks that its users need.
+    """
+    small = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 1 + users.size // USERS_PER_TASK}
+    for name, value in small.items():
+        batch.sparkSession.conf.set(name, value if users.is_filter else usual.conf.get(name))
+    return batch.sparkSession
+
+
 def _seed_histories(store: Store) -> None:
     if store.exists(tables.RECENT_LISTS) and not store.exists(tables.HISTORIES):
         store.replace(tables.HISTORIES, read_histories(store))

@@ -1,5 +1,6 @@
 """Starting, awaiting and observing streaming queries."""
 
+import json
 import logging
 import time
 from collections import Counter
@@ -7,14 +8,28 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfwise.settings import BATCH_INTERVAL
+from shelfwise.runtime import session_with
+from shelfwise.settings import BATCH_INTERVAL, BATCH_SECONDS
+from shelfwise.sources.locations import Location
+from shelfwise.sources.streams import number_arrivals
 
 POLL_SECONDS = 1
 
+BATCH_LOG_SCHEMA = "batch_id bigint, rows bigint, seconds double, counts map<string, bigint>"
+
+# State without a watermark grows with the stream, so it lives in RocksDB on the executors' disks, not on their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -40,26 +55,54 @@ class StreamRun:
     def each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``apply`` with every micro-batch and its label.
+        """Call ``apply`` with every micro-batch that has rows and its label, and enter each batch in the batch log.
 
         A batch that is run again after a stop has the same label, so a store takes its writes only once.
         The batch is cached for the call, which reads its source and updates its state a single time.
+        ``apply`` may return a dictionary of counts for the log.
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            started, spark = time.perf_counter(), batch.sparkSession
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch.persist()
             try:
-                if batch.count():
-                    apply(batch, f"{query_id}.{batch_id}")
+                rows = batch.count()
+                counts = _dropped_so_far(stream.sparkSession.streams.get(query_id))
+                outcome = rows and apply(number_arrivals(batch, batch_id), f"{query_id}.{batch_id}")
             finally:
                 batch.unpersist()
+            counts |= outcome if isinstance(outcome, dict) else {}
+            entry = {"batch_id": batch_id, "rows": rows, "seconds": time.perf_counter() - started, "counts": counts}
+            (self._log_folder(spark) / f"{batch_id}.json").create(json.dumps(entry))
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(process))
 
+    def batch_log(self, spark: SparkSession) -> DataFrame:
+        """One row per batch since the first start: its rows and seconds, and ``counts`` of what it dropped or saved."""
+        folder = self._log_folder(spark)
+        return spark.read.json([folder.path] if folder.exists() else [], BATCH_LOG_SCHEMA)
+
+    def batch_times(self, spark: SparkSession, target_seconds: float = BATCH_SECONDS) -> DataFrame:
+        """One row: the number of batches, their median and longest time, and how many took longer than the target."""
+        return self.batch_log(spark).agg(
+            F.count("*").alias("batches"),
+            F.median("seconds").alias("median_seconds"),
+            F.max("seconds").alias("longest_seconds"),
+            F.count_if(F.col("seconds") > target_seconds).alias("slow_batches"),
+        )
+
+    def _log_folder(self, spark: SparkSession) -> Location:
+        return Location(spark, self.checkpoint) / "batch_log"
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """The session from which to read a stream that is aggregated."""
+    return session_with(spark, STATE_ON_DISK)
+
 
 def drop_and_count(stream: DataFrame, unwanted: Column, name: str) -> DataFrame:
-    """Remove the unwanted rows and report their number, under ``name``, in the progress of each batch."""
+    """Remove the unwanted rows and report their number, under ``name``, in each batch's progress and log entry."""
     return stream.observe(name, F.count_if(unwanted).alias("dropped")).where(~unwanted)
 
 
@@ -79,3 +122,12 @@ def wait_for(*queries: StreamingQuery, seconds: float = inf) -> Counter:
                     dropped.update(counts)
         if all_ended or time.monotonic() >= deadline:
             return dropped
+
+
+def _dropped_so_far(query: StreamingQuery) -> dict[str, int]:
+    """The running batch's counts. Its progress would report them only after its commit, too late if the job stops."""
+    observed, counts = query._jsq.streamingQuery().lastExecution().observedMetrics().iterator(), {}
+    while observed.hasNext():
+        metric = observed.next()
+        counts[metric._1()] = metric._2().getLong(0)
+    return counts

@@ -4,22 +4,36 @@ The log lines and messages here, the corrupted ones too, are made up for the tes
 """
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from math import log10
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwise.operators import parsing
 from shelfwise.operators.histories import histories_at_events
+from shelfwise.operators.neighbours import edges
 from shelfwise.operators.realtime import RealtimeScorer
 from shelfwise.plans.registry import QUERIES
 from shelfwise.plans.sql import statements
+from shelfwise.settings import RATING_MARKER
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
-from shelfwise.sources.streams import FolderStream, KafkaTopic, decode_records, open_stream
+from shelfwise.sources.streams import (
+    OFFSETS_PER_BATCH,
+    RECORDS,
+    FolderStream,
+    KafkaTopic,
+    decode_records,
+    number_arrivals,
+    open_stream,
+)
 from shelfwise.streaming import intake, recommender
 from shelfwise.streaming.running import StreamRun, wait_for
+from tests.by_hand import cosines_by_hand, vectors_by_id
+from tests.odd_extracts import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, spark_settings
 
 NOW = datetime(2024, 2, 1, tzinfo=UTC)
@@ -209,23 +223,103 @@ def test_a_crash_between_a_write_and_its_checkpoint_changes_nothing(spark, odd,
     assert len(crashes) >= 3
 
 
-def test_serving_goes_on_across_a_retraining(spark, odd):
-    entries = QUERIES["retrain_while_serving"](spark, odd).collect()
-    versions = {row.user_id: row.model_version for row in entries}
+def test_serving_goes_on_across_a_retraining(spark, odd, stores, tmp_path):
+    result = QUERIES["retrain_while_serving"](spark, odd)
+    versions = dict(result.select("user_id", "model_version").collect())
     streamed = {row[0] for row in rows_of(run_sql(statements()["stream_logs_to_recommendations"], odd))}
     saved = {user for (user,) in rows_of(run_sql("SELECT user_id FROM stream_recs", odd))}
-    rated = set(rows_of(run_sql("SELECT user_id, product_id FROM ratings", odd)))
     assert set(versions) == streamed | saved
     assert {user for user, version in versions.items() if version} == streamed
-    assert {row.model_version for row in entries if row.pos} >= {1, 2}
-    assert not any((row.user_id, row.product_id) in rated for row in entries if row.model_version and row.pos)
-
-
-def test_kafka_records_carry_messages_under_their_user_id(spark):
-    topic = open_stream(tables.RATING_MESSAGES, "kafka://broker.example:9092/ratings")
-    assert topic == KafkaTopic(tables.RATING_MESSAGES, "broker.example:9092", "ratings")
-    records = [(b"key", " 007|1|5|0".encode(), 0, NOW), (None, "茶".encode(), 1, NOW)]
-    schema = "key binary, value binary, offset bigint, timestamp timestamp"
-    decoded = decode_records(frame(spark, schema, records), topic.table)
-    assert rows_of(decoded) == [(0, NOW, "key", " 007|1|5|0"), (1, NOW, None, "茶")]
-    assert rows_of(topic.encode(decoded)) == [("7", " 007|1|5|0"), (None, "茶")]
+    assert {row.model_version for row in result.collect() if row.pos} >= {1, 2}
+
+    (store,) = stores
+    similarities = {(one, other): sim for one, other, _, sim in edges(store.read(tables.PRODUCT_RECS)).collect()}
+    products = vectors_by_id(store.read(tables.PRODUCT_FACTORS), "product_id")
+    assert similarities == pytest.approx(cosines_by_hand(products))
+
+    def lists_of_version_two(product_recs, folder):
+        """What SQL makes of these similarities, the list store and all messages from before and after the training."""
+        inputs = {name: tables.TABLES[name].read(spark, odd) for name in odd_tables()}
+        inputs["rating_messages"] = parsing.payload_messages(parsing.marked_lines(inputs["app_logs"]))
+        inputs |= {"product_recs": product_recs, "ratings": store.read(tables.RATINGS)}
+        folder.mkdir()
+        for name, rows in inputs.items():
+            pq.write_table(rows.toArrow(), tables.TABLES[name].path_in(str(folder)))
+        lists = run_sql(statements()["stream_realtime_recommendations"], str(folder))
+        return [row for row in rows_of(lists) if versions[row[0]] == 2]
+
+    served = rows_of(result.where("model_version = 2").drop("model_version"))
+    assert_same_rows(served, lists_of_version_two(store.read(tables.PRODUCT_RECS), tmp_path / "retrained"))
+    with pytest.raises(AssertionError):
+        assert_same_rows(served, lists_of_version_two(tables.PRODUCT_RECS.read(spark, odd), tmp_path / "retired"))
+
+
+def test_logs_finished_together_get_distinct_offsets_in_a_fixed_order(spark, shop, messages, catch_up, tmp_path):
+    (tmp_path / "rotated").mkdir()
+    for name, changed, first in (("b.log", 1_000.5, 200), ("a.log", 1_000.5, 100), ("c.log", 1_000.25, 300)):
+        lines = "".join(f"PRODUCT_RATING_PREFIX:{USER}|{first + step}|4|0\n" for step in range(3))
+        (tmp_path / "rotated" / name).write_text(lines)
+        os.utime(tmp_path / "rotated" / name, (changed, changed))
+    recommender.serve_from_logs(open_stream(tables.APP_LOGS, f"text:{tmp_path}/rotated"), messages, shop, catch_up)
+    history = shop.read(tables.HISTORIES).first().history
+    assert [entry.product_id for entry in history] == [202, 201, 200, 102, 101, 100, 302, 301, 300]
+    assert len({entry.event_seq for entry in history}) == 9
+
+
+def test_records_of_several_partitions_are_ordered_by_time_and_sent_in_order_under_their_user(spark):
+    topic = open_stream(tables.RATING_MESSAGES, "kafka://broker.example:9092/ratings", {"startingOffsets": "earliest"})
+    assert topic == KafkaTopic(topic.table, "broker.example:9092", "ratings", {"startingOffsets": "earliest"})
+    records = [
+        (1, 5, NOW, None, b"+7|3|5|0", None),
+        (0, 5, NOW, None, b"7|2|5|0", None),
+        (2, 900, NOW - timedelta(hours=1), b"key", b" 007|1|5|0", None),
+        (1, 6, NOW, None, "茶".encode(), None),
+    ]
+    numbered = number_arrivals(decode_records(frame(spark, RECORDS, records).repartition(4), topic.table), batch_id=2)
+    texts = [" 007|1|5|0", "7|2|5|0", "+7|3|5|0", "茶"]
+    assert rows_of(numbered.select("msg_offset", "msg_value")) == list(enumerate(texts, 2 * OFFSETS_PER_BATCH + 1))
+
+    records = topic.in_sending_order(numbered)
+    sent = records.selectExpr("string(key)", "string(value)", "spark_partition_id() AS task").collect()
+    assert [row.value for row in sent if row.key == "7"] == texts[:3]
+    assert len({row.task for row in sent if row.key == "7"}) == 1
+    assert [row.value for row in sent if row.key is None] == texts[3:]
+
+
+def test_a_topic_keeps_each_users_order_across_partitions_and_crashes(spark, store, catch_up, crashes, tmp_path):
+    logs = open_stream(tables.APP_LOGS, f"topic:{tmp_path}/logs")
+    ratings = open_stream(tables.RATING_MESSAGES, f"topic:{tmp_path}/ratings")
+    payloads = [f"{'0' * (step % 2)}{step % 12}|{step}|4|0" for step in range(58)] + ["broken", ""]
+    records = [
+        (step % 5, 1_000 * (step % 5) + step, NOW + timedelta(seconds=step), None, (RATING_MARKER + text).encode(), [])
+        for step, text in enumerate(payloads)
+    ]
+    for delivery in (records[:30], records[30:]):
+        frame(spark, RECORDS, delivery[::-1]).write.mode("append").parquet(logs.path)
+        intake.start_log_filter(spark, logs, ratings, catch_up.stage("filter"))
+        intake.start_message_journal(ratings, store, catch_up.stage("journal"))
+
+    journal = sorted(store.read(tables.MESSAGE_JOURNAL).collect(), key=lambda row: row.msg_offset)
+    expected = [(*records[step][:2], payloads[step], step % 12, 1 + step // 12) for step in range(58)]
+    assert sorted(row[:5] for row in journal) == sorted([*expected, (*records[58][:2], "broken", None, None)])
+    assert len({(row.user_id, row.msg_partition) for row in journal}) == 13 and len(crashes) == 6
+    for partition, user in {(row.msg_partition, row.user_id) for row in journal}:
+        offsets = [row.msg_offset for row in journal if row.msg_partition == partition]
+        places = [row.user_pos for row in journal if row.user_id == user]
+        assert offsets == list(range(len(offsets))) and places == sorted(places)
+
+
+def test_a_backlog_is_taken_in_portions_and_logged_across_restarts(spark, store, messages, send, catch_up):
+    portioned = open_stream(tables.RATING_MESSAGES, messages.path, {"maxBytesPerTrigger": "1"})
+    assert catch_up.batch_log(spark).collect() == []
+    for backlog in ([("1|1|5|0", "junk"), ("junk", None)], [("1|1|5|0", "1|2|5|0")]):
+        for texts in backlog:
+            send(messages, *texts)
+        query = intake.start_deduplication(portioned, store, catch_up)
+        query.awaitTermination()
+    assert rows_of(store.read(tables.UNIQUE_RATINGS)) == [(0, 1, 1, 5.0, 0), (5, 1, 2, 5.0, 0)]
+    malformed = catch_up.batch_log(spark).select("batch_id", "counts.malformed_messages")
+    assert rows_of(malformed) == [(0, 1), (1, 2), (2, 0)]
+    assert catch_up.batch_times(spark, target_seconds=0).first().slow_batches == 3
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
