@@ -17,7 +17,6 @@ LENGTH_CLASSES = 256
 # The search ends when no solution can need fewer sequences by more than this share.
 OPTIMALITY_GAP = 1e-3
 
-_COLUMNS_PER_PRICING = 32
 _MAX_PRICINGS = 2_000
 _TOLERANCE = 1e-9
 
@@ -120,7 +119,7 @@ def whole_patterns(demand: np.ndarray) -> Iterator[Layout]:
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows of counts by size, and fractional amounts of them that meet the demand with few sequences.
 
-    This is the revised simplex method, with entering columns from the knapsack.
+    This is the revised simplex method. The knapsack offers one column per size, and they enter by steepest edge.
     """
     width, sizes = len(demand) - 1, np.flatnonzero(demand)
     basis = np.diag(width // sizes)
@@ -134,18 +133,21 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         fewest = max(fewest, amounts.sum() / (columns @ prices).max())
         if amounts.sum() <= fewest * (1 + OPTIMALITY_GAP):
             break
+        columns = columns[columns @ prices > 1]
+        directions = columns @ inverse.T
         for _ in columns:
-            gains = columns @ inverse.sum(axis=0) - 1
+            gains = directions.sum(axis=1) - 1
             if gains.max() <= _TOLERANCE:
                 break
-            entering = columns[gains.argmax()]
-            direction = inverse @ entering
-            steps = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > 1e-7)
-            leaving = steps.argmin()
-            pivot_row = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot_row)
-            amounts = np.maximum(amounts - steps[leaving] * direction, 0)
-            basis[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, steps[leaving]
+            entering = (gains / np.sqrt(1 + np.vecdot(directions, directions))).argmax()
+            direction = directions[entering]
+            leaving = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > 1e-7).argmin()
+            change = direction / direction[leaving]
+            change[leaving] -= 1 / direction[leaving]
+            inverse -= np.outer(change, inverse[leaving])
+            directions -= np.outer(directions[:, leaving], change)
+            amounts = np.maximum(amounts - change * amounts[leaving], 0)
+            basis[leaving] = columns[entering]
 
     patterns = np.zeros((len(sizes), width + 1), np.int64)
     patterns[:, sizes] = basis
@@ -153,20 +155,12 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, width: int) -> np.ndarray:
-    """The most valuable pattern for ascending sizes at these prices, then the best ones that hold other sizes."""
-    values, last_items = np.zeros(width + 1), np.full(width + 1, -1)
+    """For each of the ascending sizes, the most valuable pattern at these prices that holds it."""
+    values, fillings = np.zeros(width + 1), np.zeros((width + 1, len(sizes)))
     for room, fitting in enumerate(np.searchsorted(sizes, np.arange(width + 1), side="right")):
         if fitting:
             options = values[room - sizes[:fitting]] + prices[:fitting]
             if options[item := options.argmax()] > 0:
-                values[room], last_items[room] = options[item], item
-
-    items = np.argsort(-(prices + values[width - sizes]), kind="stable")[:_COLUMNS_PER_PRICING]
-    patterns = np.zeros((len(items), len(sizes)))
-    for pattern, item in zip(patterns, items):
-        room = width
-        while item >= 0:
-            pattern[item] += 1
-            room -= sizes[item]
-            item = last_items[room]
-    return patterns
+                values[room], fillings[room] = options[item], fillings[room - sizes[item]]
+                fillings[room, item] += 1
+    return fillings[width - sizes] + np.eye(len(sizes))

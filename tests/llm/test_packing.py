@@ -62,6 +62,12 @@ def test_the_linear_program_reaches_a_textbook_optimum():
     assert sum(layout.repeats for layout in cutting_stock.whole_patterns(demand)) <= 454
 
 
+def test_the_linear_program_converges_on_a_full_histogram():
+    lengths = np.random.default_rng(0).lognormal(7, 0.5, 250_000).astype(int) % 2_048 + 1
+    demand = np.bincount(-(-lengths // 8))
+    assert cutting_stock.solve_relaxation(demand)[1].sum() < 1.01 * demand @ np.arange(257) / 256
+
+
 def test_patterns_fill_what_longest_first_would_not():
     layouts = cutting_stock.exact_layouts({51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}, 102)
     assert sum(layout.repeats for layout in layouts) <= 9 * 10**9
