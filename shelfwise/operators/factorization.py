@@ -66,6 +66,19 @@ def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg: float = PROD
     return _blocks_around(of_new_ids, partners, OTHER_SIDE[side]).fit_side(side, partners, reg)
 
 
+def add_to_equations(equations: DataFrame, ratings: DataFrame, product_factors: DataFrame) -> DataFrame:
+    """Users' (user_id, rating_count, equations) after further ratings. They stand for any number of ratings."""
+    added = _blocks_around(rating_pairs(ratings), product_factors, PRODUCT).equations(USER, product_factors)
+    shards = added.unionByName(_as_shards(equations), allowMissingColumns=True)
+    return _added_up(shards, Ridge([0.0], "double"), solve=False).selectExpr("id user_id", "rating_count", "equations")
+
+
+def solve_equations(equations: DataFrame, reg: float = PRODUCTION_MODEL.reg) -> DataFrame:
+    """The vectors that ``fit_side`` would give the users from the ratings for which their equations stand."""
+    ridge = Ridge([reg], "double")
+    return _factors(_added_up(_as_shards(equations), ridge, solve=True), USER, ridge.packing)
+
+
 def train_implicit(
     ratings: DataFrame, settings: ModelSettings = IMPLICIT_MODEL, confidence: float = IMPLICIT_CONFIDENCE
 ) -> FactorModel:
@@ -166,6 +179,13 @@ class RatingBlocks:
         solved = self._step(side, self._layout(side), _packed(partners, ridge.packing), ridge)
         return materialize(_factors(solved, side, ridge.packing))
 
+    def equations(self, side: str, partner_factors: DataFrame) -> DataFrame:
+        """The normal equations of each id of ``side``, unsolved and in a few shards."""
+        ridge = Ridge([0.0], self._precision)
+        partners = _packed(self._with_readers(partner_factors, OTHER_SIDE[side]), ridge.packing)
+        layout = self._layout(side).withColumn("is_split", F.lit(True))
+        return self._fewer_shards(side, self._solve_blocks(side, layout, partners, ridge), ridge)
+
     def _iterate(
         self, settings: ModelSettings, ridge: Ridge, start: DataFrame | None = None, implicit: bool = False
     ) -> Iterator[list[FactorModel]]:
@@ -190,26 +210,26 @@ class RatingBlocks:
 
     def _step(self, side: str, layout: DataFrame, partners: DataFrame, ridge: Ridge) -> DataFrame:
         """One side's new vectors. They are stored, so a lost executor sets training back by one step at most."""
+        solved = materialize(self._solve_blocks(side, layout, partners, ridge))
+        if side not in self._split_ids:
+            return solved
+        shards = self._fewer_shards(side, solved.where("equations IS NOT NULL"), ridge)
+        return solved.where("equations IS NULL").union(materialize(_added_up(shards, ridge, solve=True)))
 
+    def _solve_blocks(self, side: str, layout: DataFrame, partners: DataFrame, ridge: Ridge) -> DataFrame:
         def solve_block(owners: pa.Table, vectors: pa.Table) -> pa.Table:
             return ridge.solve_block(owners, vectors)
 
-        def added_up(shards: DataFrame, keys: list[str], solve: bool) -> DataFrame:
-            def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                yield ridge.add_shards(batches, solve)
-
-            return shards.groupBy(*keys).applyInArrow(add, SOLVED_SCHEMA)
-
         sent = partners.selectExpr("explode(readers) AS block", "id", "features")
         owners, vectors = (deal(rows, "block", self.block_counts[side]).groupBy("block") for rows in (layout, sent))
-        solved = materialize(owners.cogroup(vectors).applyInArrow(solve_block, SOLVED_SCHEMA))
-        if side not in self._split_ids:
-            return solved
-        shards = solved.where("equations IS NOT NULL")
-        if self._most_shards[side] > SHARDS_PER_TASK:
-            group = F.spark_partition_id() % isqrt(self._most_shards[side])
-            shards = added_up(shards.withColumn("group", group), ["id", "group"], solve=False)
-        return solved.where("equations IS NULL").union(materialize(added_up(shards, ["id"], solve=True)))
+        return owners.cogroup(vectors).applyInArrow(solve_block, SOLVED_SCHEMA)
+
+    def _fewer_shards(self, side: str, shards: DataFrame, ridge: Ridge) -> DataFrame:
+        """If an id has many shards, add them up in groups first."""
+        if self._most_shards.get(side, 0) <= SHARDS_PER_TASK:
+            return shards
+        group = F.spark_partition_id() % isqrt(self._most_shards[side])
+        return _added_up(shards.withColumn("group", group), ridge, "group", solve=False)
 
     def _divide_blocks(self, vectors_that_fit: int) -> None:
         """Add blocks until an average one has room for the vectors of its distinct partners, and for its own."""
@@ -272,6 +292,17 @@ def _blocks_around(pairs: DataFrame, factors: DataFrame, side: str) -> RatingBlo
     return RatingBlocks(pairs, any_vector[0] if any_vector else 1, "double")
 
 
+def _added_up(shards: DataFrame, ridge: Ridge, *groups: str, solve: bool) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield ridge.add_shards(batches, solve)
+
+    return shards.groupBy("id", *groups).applyInArrow(add, SOLVED_SCHEMA)
+
+
+def _as_shards(equations: DataFrame) -> DataFrame:
+    return equations.selectExpr("user_id AS id", "rating_count", "CAST(array() AS array<int>) AS readers", "equations")
+
+
 def _packed(vectors: DataFrame, packing: Packing) -> DataFrame:
     return vectors.withColumn("features", packing.packed("features"))
 

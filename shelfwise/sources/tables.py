@@ -150,6 +150,9 @@ LIVE_USER_FACTORS = Table(
     sort_by=_USER,
     key=_USER,
 )
+USER_EQUATIONS = Table(
+    "user_equations", dict(user_id="bigint", rating_count="bigint", equations="binary"), sort_by=_USER, key=_USER
+)
 WINDOW_RANKINGS = Table(
     "window_rankings",
     dict(window_start="bigint", leaders="array<struct<product_id: bigint, rating_count: bigint>>"),

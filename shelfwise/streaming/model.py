@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.jobs.offline import read_model
 from shelfwise.jobs.statistics import add_to_totals
 from shelfwise.operators.accuracy import daily_error_totals
-from shelfwise.operators.cleaning import PAIR, usable_ratings
-from shelfwise.operators.factorization import USER, fit_side
+from shelfwise.operators.cleaning import usable_ratings
+from shelfwise.operators.factorization import USER, add_to_equations, fit_side, solve_equations
 from shelfwise.operators.skew import KeySet, lookup
 from shelfwise.runtime import materialize
 from shelfwise.settings import PRODUCTION_MODEL
@@ -17,6 +17,9 @@ from shelfwise.sources.streams import Stream
 from shelfwise.streaming.intake import read_events
 from shelfwise.streaming.running import StreamRun
 
+# With more ratings than this, a user's normal equations take less room than their history.
+BUSY_RATINGS = 1_000
+
 
 def start_error_monitor(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep daily totals of the stored model's error on arriving ratings, upserting the days that change."""
@@ -31,14 +34,27 @@ def start_error_monitor(source: Stream, store: Store, run: StreamRun) -> Streami
 def start_user_refits(
     source: Stream, store: Store, run: StreamRun, reg: float = PRODUCTION_MODEL.reg
 ) -> StreamingQuery:
-    """Refit a user's vector to their stored and streamed ratings whenever they rate a product with a vector."""
+    """Refit a user's vector to their stored and streamed ratings whenever they rate a product with a vector.
+
+    A busy user's history is read only once. From then on their normal equations are kept, and each batch adds to them.
+    """
     product_factors = store.read(tables.PRODUCT_FACTORS)
 
     def refit(batch: DataFrame, label: str) -> None:
-        pairs = store.append(tables.FOLDED_RATINGS, batch, label).select(*PAIR).distinct()
-        with_vector = lookup(pairs, product_factors.select("product_id"), "product_id", "left_semi")
-        users = KeySet(materialize(with_vector), USER)
-        ratings = store.read_or_empty(tables.RATINGS, users).union(store.read(tables.FOLDED_RATINGS, users))
-        store.upsert(tables.LIVE_USER_FACTORS, fit_side(ratings, USER, product_factors, reg), label)
-
+        events = store.append(tables.FOLDED_RATINGS, batch, label)
+        events = materialize(lookup(events, product_factors.select("product_id"), "product_id", "left_semi"))
+        kept = store.read_or_empty(tables.USER_EQUATIONS, KeySet(events, USER))
+        others = KeySet(events.select(USER).distinct().join(kept, USER, "left_anti"), USER)
+        histories = store.read_or_empty(tables.RATINGS, others).union(store.read(tables.FOLDED_RATINGS, others))
+        newly_busy = materialize(histories.groupBy(USER).count().where(f"count > {BUSY_RATINGS}"))
+
+        vectors = fit_side(lookup(histories, newly_busy, USER, "left_anti"), USER, product_factors, reg)
+        added = lookup(histories, newly_busy, USER, "left_semi").union(lookup(events, kept, USER, "left_semi"))
+        if not added.isEmpty():
+            equations = store.upsert(tables.USER_EQUATIONS, add_to_equations(kept, added, product_factors))
+            vectors = vectors.union(solve_equations(equations, reg))
+        store.upsert(tables.LIVE_USER_FACTORS, vectors, label)
+
+    # Equations hold only for the product vectors that they were made with, which may have changed since the last run.
+    store.replace(tables.USER_EQUATIONS, tables.USER_EQUATIONS.empty(store.spark))
     return run.each_batch(usable_ratings(read_events(store.spark, source)), refit)

@@ -14,7 +14,10 @@ from shelfwise.plans.sql import statements
 from shelfwise.settings import ModelSettings
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
+from shelfwise.sources.streams import FolderStream
 from shelfwise.sources.tables import RATINGS
+from shelfwise.streaming import model as streaming_model
+from shelfwise.streaming.running import StreamRun
 from tests.by_hand import (
     assert_same_vectors,
     best_by_hand,
@@ -171,6 +174,25 @@ def test_streamed_user_vectors_match_brute_force(spark, request, extracts, deliv
     assert dict(result.select("user_id", "rating_count").collect()) == Counter(triple[0] for triple in triples)
 
 
+def test_a_busy_users_history_is_read_only_once(spark, odd, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming_model, "BUSY_RATINGS", 15)
+    store.replace_all(*((table, table.read(spark, odd)) for table in (RATINGS, tables.PRODUCT_FACTORS)))
+    events = FolderStream(tables.RATING_EVENTS, str(tmp_path / "events"))
+    deliveries = events.replay(tables.RATING_EVENTS.read(spark, odd), 2)
+    next(deliveries)
+    query = streaming_model.start_user_refits(events, store, StreamRun(str(tmp_path / "progress"), "1 second"))
+    try:
+        query.processAllAvailable()
+        store.replace(RATINGS, store.read(RATINGS).where("user_id <> 7"))
+        next(deliveries)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    vectors = vectors_by_id(store.read(tables.LIVE_USER_FACTORS), "user_id")
+    triples = [triple for triple in usable(odd) + usable(odd, "rating_events") if triple[0] in {7, *vectors}]
+    assert_same_vectors(vectors, refit_by_hand(triples, stored_vectors(spark, odd)[1]))
+
+
 def test_the_tuner_covers_its_grid_and_marks_the_best(spark):
     data_dir = sample_dir("sf0.001")
     rows, triples = QUERIES["tune_factor_model"](spark, data_dir).collect(), usable(data_dir)
