@@ -29,8 +29,8 @@ _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0
 class WordwiseTokenizer:
     """Gives the ids that a byte-level tokenizer gives, but asks it about each distinct word only once.
 
-    Such a tokenizer always cuts before a space that starts a word, so the stretches between these spaces can be
-    encoded apart. The strings of special tokens are ordinary text.
+    Such a tokenizer always cuts before a space that starts a word, and before a comma or full stop that ends one,
+    so the stretches between these places can be encoded apart. The strings of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -53,7 +53,8 @@ class WordwiseTokenizer:
     def encode(self, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
         data, offsets = bytes_of(texts)
-        cuts = np.sort(np.concatenate([_word_starts(data), offsets], dtype=np.int32), kind="stable")
+        cuts = np.concatenate([_word_starts(data, offsets), _word_ends(data), offsets], dtype=np.int32)
+        cuts.sort(kind="stable")
         words = cut_bytes(data, cuts).dictionary_encode()
         ids = self._encode_words(words.dictionary, dtype).take(words.indices)
         return np.asarray(ids.values), np.asarray(ids.offsets)[np.searchsorted(cuts, offsets)].astype(np.int64)
@@ -61,10 +62,8 @@ class WordwiseTokenizer:
     def _encode_words(self, words: pa.Array, dtype: np.dtype) -> pa.ListArray:
         """Encode runs of words as one text each, and divide the ids again by the bytes that they stand for."""
         data, offsets = bytes_of(words)
-        opens_run = ~np.isin(offsets, _word_starts(data))
+        opens_run = ~np.isin(offsets, _word_starts(data, offsets))
         opens_run[::_CALL_WORDS] = True
-        # A lone space is no word, whatever happens to follow it here.
-        opens_run[:-1] |= np.diff(offsets) < 2
         calls = batched(cut_bytes(data, offsets[opens_run]).to_pylist(), _CALL_WORDS)
         answers = (self._tokenizer.encode_batch_fast(runs, add_special_tokens=False) for runs in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for answer in answers for encoding in answer), dtype)
@@ -102,7 +101,15 @@ def tokenize(docs: DataFrame, tokenizer: WordwiseTokenizer, end_id: int, max_len
     return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(encode, schema)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that are followed by something other than white space."""
-    spaces = np.flatnonzero(data[:-1] == 0x20)
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places of the spaces that are followed, within their text, by something other than white space."""
+    is_space = data == ord(" ")
+    is_space[offsets[offsets > 0] - 1] = False
+    spaces = np.flatnonzero(is_space)
     return spaces[_STARTS_WORD[data[spaces + 1]]]
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places of the commas and full stops that follow one of the letters a to z."""
+    marks = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]

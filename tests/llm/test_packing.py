@@ -17,7 +17,7 @@ from shelfwise.llm.packing import assemble_sequences, pack_documents
 from shelfwise.llm.tokenizing import WordwiseTokenizer
 from tests.llm.corpus import documents, odd_rows, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", " ", "　", "a", "'s", "é", "7", "!", "«", "—", "。", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x85\xa0\u2003\u3000aé7!,.«—。", "  ", "'s", "...", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
