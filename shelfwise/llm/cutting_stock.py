@@ -101,19 +101,21 @@ def whole_patterns(demand: np.ndarray) -> Iterator[Layout]:
     The solution is rounded down, then up as far as the demand allows, and the program is solved again for the rest.
     """
     left = demand.copy()
+
+    def take(pattern: np.ndarray, wanted: int) -> list[Layout]:
+        sizes = np.flatnonzero(pattern)[::-1]
+        repeats = int((left[sizes] // pattern[sizes]).min(initial=wanted))
+        left[sizes] -= repeats * pattern[sizes]
+        return [Layout(tuple(np.repeat(sizes, pattern[sizes]).tolist()), repeats)] if repeats else []
+
     while left.any():
         patterns, amounts = solve_relaxation(left)
-        whole, before = np.floor(amounts + 1e-3).astype(np.int64), left.sum()
+        whole = np.floor(amounts + 1e-3).astype(np.int64)
         by_fraction = [at for at in np.argsort(whole - amounts, kind="stable") if amounts[at] - whole[at] > 1e-2]
         picks = [*zip(patterns, whole), *((patterns[at], 1) for at in by_fraction)]
-        for number, (pattern, wanted) in enumerate([*picks, (patterns[amounts.argmax()], 1)]):
-            if number == len(picks):
-                # If no pattern fits as it is, the most used one is taken with the pieces that exist.
-                pattern, wanted = np.minimum(pattern, left), int(left.sum() == before)
-            sizes = np.flatnonzero(pattern)[::-1]
-            if repeats := int((left[sizes] // pattern[sizes]).min(initial=wanted)):
-                left -= repeats * pattern
-                yield Layout(tuple(np.repeat(sizes, pattern[sizes]).tolist()), repeats)
+        taken = [layout for pattern, wanted in picks for layout in take(pattern, wanted)]
+        # If no pattern fits as it is, the most used one is taken with the pieces that exist.
+        yield from taken or take(np.minimum(patterns[amounts.argmax()], left), 1)
 
 
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -86,6 +86,7 @@ class Example(NamedTuple):
 
 def planted_examples(words: Sequence[str], count: int, random: Random) -> Iterator[Example]:
     """Files of prose or of settings, made of runs of harmless ``words``, with secrets and look-alikes in between."""
+    words = words or _PLAIN_NAMES
     for _ in range(count):
         is_prose, text, spans = random.random() < 0.6, "", []
         for _ in range(random.randint(1, 8)):
