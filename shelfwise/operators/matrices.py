@@ -59,5 +59,5 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
             yield pa.record_batch({"place": np.arange(total.size), "amount": total.ravel()})
 
     sums = vectors.select("features").mapInArrow(partial_sums, "place bigint, amount double")
-    amounts = [row[1] for row in sorted(sums.groupBy("place").sum("amount").collect())]
+    amounts = np.asarray(sums.groupBy("place").sum("amount").toArrow().sort_by("place")[1])
     return np.reshape(amounts, (isqrt(len(amounts)),) * 2)

@@ -1,11 +1,12 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Up to this many keys of an IN list reach Parquet one by one, so that a sorted file is read only at their pages.
@@ -76,6 +77,16 @@ def stage(rows: DataFrame, purpose: str, options: dict[str, str] | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_with_code[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object together with its classes. A plain broadcast would need this package on the executors."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that it takes to keep the cluster busy."""
     return spark.sparkContext.defaultParallelism

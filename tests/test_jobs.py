@@ -1,11 +1,13 @@
 """Batch jobs on real text files, and what happens when they are run again. The files are made up for the tests."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
 
 from shelfwise.jobs import lists, loading, statistics
-from shelfwise.runtime import shared_folder
+from shelfwise.runtime import broadcast_with_code, shared_folder
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
 from tests.support import frame, rows_of
@@ -95,6 +97,13 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def test_a_broadcast_object_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_with_code(spark, tables.RATINGS)
+    program = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).schema)"
+    output = subprocess.check_output([sys.executable, "-I", "-c", program], cwd=tmp_path, text=True)
+    assert output.strip() == tables.RATINGS.schema
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
