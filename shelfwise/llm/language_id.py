@@ -20,6 +20,7 @@ from shelfwise.llm.features import Bags, bare_words, character_ngrams, to_bucket
 from shelfwise.llm.ragged import nest, offsets_of, owners, ranges, sums
 from shelfwise.llm.sampling import labelled_sample
 from shelfwise.llm.words import CHUNK_BYTES, Words, chunks, split_words
+from shelfwise.runtime import broadcast_with_code
 from shelfwise.settings import SEED
 
 UNDETERMINED = "und"
@@ -125,7 +126,7 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     as (lang, first_word, last_word), counting all words from 0. A text that is null or has no letter is 'und',
     with score 0 and no spans.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_with_code(docs.sparkSession, tagger)
     chunk_bytes = CHUNK_BYTES * 8 // max(len(tagger.languages), 8)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

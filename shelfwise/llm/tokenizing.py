@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from shelfwise.llm.expressions import whole_text
 from shelfwise.llm.ragged import bytes_of, cut_bytes, offsets_of, ranges
 from shelfwise.llm.words import chunks
+from shelfwise.runtime import broadcast_with_code
 
 # The more text a task takes at a time, the fewer of its words are new.
 CHUNK_BYTES = 28 << 20
@@ -77,7 +78,7 @@ def tokenize(docs: DataFrame, tokenizer: WordwiseTokenizer, end_id: int, max_len
     ``ids`` holds little-endian unsigned integers: of 16 bits if all ids fit, and of 32 otherwise.
     """
     dtype = np.dtype("<u2" if max(tokenizer.id_count - 1, end_id) < 1 << 16 else "<u4")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast_with_code(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # A task has one core.

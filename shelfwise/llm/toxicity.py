@@ -18,6 +18,7 @@ from shelfwise.llm.optimize import minimize
 from shelfwise.llm.ragged import offsets_of, owners, sums
 from shelfwise.llm.sampling import labelled_sample
 from shelfwise.llm.words import chunks, split_words
+from shelfwise.runtime import broadcast_with_code
 from shelfwise.settings import SEED
 
 NGRAM_SIZES = (3, 4, 5, 6)
@@ -73,7 +74,7 @@ def score_toxicity(docs: DataFrame, classifier: SubwordClassifier, threshold: fl
 
     The score depends on the text alone; other columns are ignored. A null or empty text gets that of the bias.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    shared = broadcast_with_code(docs.sparkSession, classifier)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
