@@ -19,7 +19,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 
 # The places, relative to a token, whose words and shapes it sees.
 NEIGHBOURS = (-4, -3, -2, -1, 0, 1, 2)
-BUCKET_BITS = 20
+BUCKET_BITS = 19
 PENALTY = 0.5
 ITERATIONS = 40
 
@@ -41,8 +41,10 @@ _TRAITS = _KINDS | np.where((_KINDS > _DIGIT) & ~np.isin(np.arange(256), list(b"
 _LENGTH_STEPS = (2, 3, 4, 6, 8, 12, 16, 20, 24, 32, 48)
 _TRAINING_RUN = 100
 
-# The two features after the hashed ones: whether white space lies between a token and the one before.
-_TOUCHING, _APART = 1 << BUCKET_BITS, (1 << BUCKET_BITS) + 1
+# Words are hashed into buckets of their own, so that none inherits the weight of a telling shape. The two features
+# after them say whether white space lies between a token and the one before.
+_WORD_FEATURES = 1 << BUCKET_BITS
+_TOUCHING, _APART = 2 * _WORD_FEATURES, 2 * _WORD_FEATURES + 1
 
 
 class Tokens:
@@ -93,11 +95,11 @@ class Tokens:
         for number, distance in enumerate(NEIGHBOURS, 1):
             # The item after all spellings stands for the places beyond a line's ends.
             columns = (np.append(column.astype(np.uint64), np.uint64(1 << 40)) for column in descriptions)
-            features = (to_buckets(column, BUCKET_BITS, 8 * number + kind) for kind, column in enumerate(columns))
+            word, *shape = (to_buckets(column, BUCKET_BITS, 8 * number + kind) for kind, column in enumerate(columns))
             items = np.roll(self._codes, -distance)
             beyond = np.subtract.outer(self.line_offsets, np.arange(min(distance, 0), max(distance, 0)) + 1)
             items[beyond[(beyond >= 0) & (beyond < len(items))]] = len(words)
-            views.append(View(Bags.of_columns(*features), items))
+            views.append(View(Bags.of_columns(_WORD_FEATURES + word, *shape), items))
         return views
 
     def _file_view(self, switches: np.ndarray) -> View:
