@@ -1,12 +1,13 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 Sets are compared in tiles. A tile holds sets from one size band, or from two adjacent ones; bitmaps bound each
-pair's overlap, and the pairs that pass are intersected exactly. Three steps before that keep the number of tiles
+pair's overlap, and the pairs that pass are intersected exactly. Four steps before that keep the number of tiles
 in proportion to the corpus, and none of them can lose a link:
 
 1. Documents with equal sets enter as one point.
 2. A set is left out if it has more shingles that no other set has than a link allows.
 3. The rest falls into neighbourhoods that no link can cross, and tiles stay within a neighbourhood.
+4. Sets at the core of a crowded neighbourhood are certain to link, so they meet only those outside it.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 """
@@ -21,10 +22,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.expressions import unused_name, whole_text
 from shelfwise.llm.link_classes import TALLY_SCHEMA, LinkTally, with_classes
-from shelfwise.llm.ragged import offsets_of, portions, ranges
+from shelfwise.llm.neighbourhoods import find_cores, find_neighbourhoods
 from shelfwise.llm.shingle_sets import ShingleSets, linked_pairs
-from shelfwise.llm.words import chunks, scramble
-from shelfwise.operators.components import connected_components
+from shelfwise.llm.words import chunks
 from shelfwise.operators.skew import KeySet, broadcast_if_small, lookup, spread
 from shelfwise.runtime import materialize, stage
 
@@ -36,9 +36,6 @@ SET_COST = 256
 # The share of all shingles that is searched for unshared ones, as a multiple of the share that a link allows.
 SEARCH_MARGIN = 1.6
 
-# Parts into which a set is cut for each shingle in which two linked sets may differ.
-PARTS_PER_DIFFERENCE = 1.5
-
 
 def jaccard_classes(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
@@ -73,31 +70,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return marked.where(verdict.isNull()).union(marked.where(verdict["stays"]).dropDuplicates([name])).drop(name)
 
 
-class SizeBands:
-    """Ranges of set sizes, so wide that two linked sets lie in one range or in adjacent ones."""
-
-    def __init__(self, threshold: Fraction, least_ratio: float):
-        self._threshold = threshold
-        tops = [0]
-        while tops[-1] < 1 << 32:
-            tops.append(int((tops[-1] + 1) * max(1 / threshold, Fraction(least_ratio))))
-        self._tops = np.array(tops)
-
-    def of(self, sizes: np.ndarray) -> np.ndarray:
-        """The band of each size."""
-        return np.searchsorted(self._tops, sizes)
-
-    def reached_by(self, sizes: np.ndarray) -> np.ndarray:
-        """The band of the largest set that each size can link with."""
-        return self.of(sizes * self._threshold.denominator // self._threshold.numerator)
-
-    def max_difference(self, bands: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
-        """The most shingles that only one of two linked sets has, given the larger one's band and maybe either size."""
-        overlap, union = self._threshold.as_integer_ratio()
-        by_band = 2 * self._tops[bands] * (union - overlap) // (union + overlap)
-        return by_band if sizes is None else np.minimum(by_band, sizes * (union - overlap) // overlap)
-
-
 def _row() -> Column:
     """What tells rows apart, even under one id. It sorts by id, with null last."""
     doc_id = F.col("doc_id").cast("bigint")
@@ -124,8 +96,11 @@ def _classified(docs: DataFrame, width: int, threshold: float, block_shingles: i
     sets = reread.dropDuplicates(["fingerprint"]).join(open_contents, "fingerprint")
     sets = stage(sets.select("point", "copies", "n_shingles", "shingles"), "shingles")
 
-    tiles = _tiles(sets, _neighbourhoods(sets, ratio), ratio, block_shingles)
-    return with_classes(rows, "row", contents, _join_tiles(tiles, ratio))
+    neighbourhoods = materialize(sets.select("point", "n_shingles").join(find_neighbourhoods(sets, ratio), "point"))
+    cores = find_cores(sets, neighbourhoods.drop("n_shingles"), ratio)
+    members = neighbourhoods.join(cores, "point", "left").withColumn("in_core", F.isnotnull("root"))
+    tiles = sets.join(_tiles(members, ratio, block_shingles), "point")
+    return with_classes(rows, "row", contents, _join_tiles(tiles, ratio).union(cores))
 
 
 def _shingled(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -171,86 +146,33 @@ def _with_possible_partners(contents: DataFrame, texts: DataFrame, width: int, t
     )
 
 
-def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(point, neighbourhood), such that linked sets are in one neighbourhood. A set that is alone has no row.
+def _tiles(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """(point, tile, side) for each tile that a set lies in. ``side`` tells two blocks apart, and is 0 within one.
 
-    Shingles are hashed into parts. Sets that differ in d shingles differ in at most d parts, so they have an equal
-    part among the d + 1 rarest parts of each. Sets that share such a part are neighbours. A part has several
-    shingles, so common phrases don't make it common, and boilerplate is seldom among the rarest.
+    A size band of a neighbourhood is hashed into as many blocks as it needs, its core apart from the rest. A block
+    meets each block of its own band and the adjacent ones, unless both belong to the core.
     """
-    parts = _parts(sets, threshold)
-    shared = parts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarity = F.row_number().over(Window.partitionBy("point", "band").orderBy(F.asc_nulls_first("holders"), "part"))
-    rarest = materialize(
-        lookup(parts, shared, "part", "left")
-        .withColumn("rarity", rarity)
-        .where("rarity <= max_difference + 1 AND holders > 1")
-        .select("part", "point")
-    )
-    firsts = rarest.groupBy("part").agg(F.min("point").alias("first"))
-    return connected_components(lookup(rarest, firsts, "part").select("point", "first")).toDF("point", "neighbourhood")
-
-
-def _parts(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(point, band, max_difference, part): a hash of each part of a set, cut as in each band where it may link."""
-    bands = SizeBands(threshold, least_ratio=1.6)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.asarray(batch["n_shingles"])
-            for rows in portions(sizes, BLOCK_SHINGLES):
-                own, reached = bands.of(sizes[rows]), bands.reached_by(sizes[rows])
-                yield cut_for_bands(batch[rows], own)
-                yield cut_for_bands(batch[rows].filter(reached > own), reached[reached > own])
-
-    def cut_for_bands(batch: pa.RecordBatch, band: np.ndarray) -> pa.RecordBatch:
-        members = ShingleSets.from_arrow(batch["shingles"])
-        counts = 1 + (PARTS_PER_DIFFERENCE * bands.max_difference(band)).astype(np.int64)
-        offsets = offsets_of(counts)
-        parts = scramble(ranges(band << 40, counts).view(np.uint64))
-        places = (members.hashes >> 1).view(np.int64) % np.repeat(counts, members.sizes)
-        np.add.at(parts, np.repeat(offsets[:-1], members.sizes) + places, members.hashes)
-        return pa.record_batch(
-            {
-                "point": batch["point"],
-                "band": band,
-                "max_difference": bands.max_difference(band, members.sizes),
-                "parts": pa.ListArray.from_arrays(offsets.astype(np.int32), parts.view(np.int64)),
-            }
-        )
-
-    schema = "point bigint, band bigint, max_difference bigint, parts array<bigint>"
-    return sets.mapInArrow(cut, schema).withColumn("part", F.explode("parts")).drop("parts")
-
-
-def _tiles(sets: DataFrame, neighbourhoods: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Each set once per tile that it lies in, with the tile's two blocks and whether it is in the second one.
-
-    A size band of a neighbourhood is hashed into as many blocks as it needs. A block meets itself, the later blocks
-    of its band, and those of the next band.
-    """
-    band_ratio = max(1.0001 / float(threshold), 1.25)
-    band = F.floor(F.log(band_ratio, "n_shingles")).alias("band")
-    members = materialize(sets.join(neighbourhoods, "point").select("point", "neighbourhood", band, "n_shingles"))
-    block_counts = (
-        members.groupBy("neighbourhood", "band")
+    members = members.withColumn("band", F.floor(F.log(max(1.0001 / float(threshold), 1.25), "n_shingles")))
+    shelves = (
+        members.groupBy("neighbourhood", "band", "in_core")
         .agg(F.ceil(F.sum(F.col("n_shingles") + SET_COST) / block_shingles).alias("blocks"))
         .groupBy("neighbourhood")
-        .agg(F.expr("map_from_entries(collect_list((band, blocks))) AS blocks"))
+        .agg(F.expr("collect_list((band, in_core, blocks)) AS shelves"))
     )
-    placed = (
-        lookup(members, block_counts, "neighbourhood")
-        .withColumn("own", F.expr("array(band, pmod(xxhash64(point), blocks[band]))"))
-        .withColumn("near_band", F.expr("explode(filter(map_keys(blocks), other -> abs(other - band) <= 1))"))
-        .withColumn("near_block", F.expr("explode(sequence(0, blocks[near_band] - 1))"))
-        .withColumn("near", F.array("near_band", "near_block"))
+    own_blocks = "filter(shelves, shelf -> shelf.band = band AND shelf.in_core = in_core)[0].blocks"
+    near_shelves = "filter(shelves, shelf -> abs(shelf.band - band) <= 1 AND NOT (shelf.in_core AND in_core))"
+    return (
+        lookup(members, shelves, "neighbourhood")
+        .withColumn("own", F.expr(f"array(band, int(in_core), pmod(xxhash64(point), {own_blocks}))"))
+        .withColumn("shelf", F.expr(f"explode({near_shelves})"))
+        .withColumn("block", F.expr("explode(sequence(0, shelf.blocks - 1))"))
+        .withColumn("near", F.expr("array(shelf.band, int(shelf.in_core), block)"))
         .selectExpr(
             "point",
             "concat(array(neighbourhood), least(own, near), greatest(own, near)) AS tile",
             "CASE WHEN own < near THEN -1 WHEN own > near THEN 1 ELSE 0 END AS side",
         )
     )
-    return sets.join(placed, "point")
 
 
 def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
