@@ -33,8 +33,8 @@ from shelfwise.runtime import materialize, stage
 BLOCK_SHINGLES = 1 << 20
 SET_COST = 256
 
-# The share of all shingles that is searched for unshared ones, as a multiple of the share that a link allows.
-SEARCH_MARGIN = 1.6
+# The share of all shingles that is searched for unshared ones exceeds the share that a link allows by this much.
+SEARCH_MARGIN = 0.1
 
 
 def jaccard_classes(
@@ -125,7 +125,7 @@ def _with_possible_partners(contents: DataFrame, texts: DataFrame, width: int, t
 
     It is enough to look at a fixed share of all hashes: that finds fewer such shingles, never more.
     """
-    searched = _shingled(texts.select("text"), width, SEARCH_MARGIN * float(1 - threshold))
+    searched = _shingled(texts.select("text"), width, float(1 - threshold) + SEARCH_MARGIN)
     unshared = (
         searched.select(F.xxhash64("fingerprint").alias("holder"), "shingles")
         .select("holder", F.explode("shingles").alias("shingle"))
