@@ -83,25 +83,25 @@ def choose_cutoffs(
     """
     holdout = _holdout_steps(measured, labels, stratum)
     group = ["pooled", "stratum"]
-    strata = holdout.select(*group).distinct().count()
+    sizes = materialize(holdout.groupBy(*group).agg(F.expr(f"sum(good) div {len(SIGNALS)} AS holdout_size")))
+    blocks = _certified_blocks(F.col("holdout_size"), risk, (1 - confidence) / max(sizes.count(), 1))
+    allowances = sizes.select(F.struct(*group).alias("group"), "holdout_size", blocks.alias("blocks"))
     rule = Window.partitionBy(*group, "rule")
     higher = rule.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
 
     # A row stands for all cutoffs from its step up to the next step that a labelled document has.
     candidates = holdout.select(
-        *group,
+        F.struct(*group).alias("group"),
         "rule",
         "step",
         F.lead("step").over(rule.orderBy("step")).alias("next_step"),
-        F.sum("good").over(rule).alias("holdout_size"),
         F.coalesce(F.sum("good").over(higher), F.lit(0)).alias("good_rejected"),
         F.coalesce(F.sum("bad").over(higher), F.lit(0)).alias("bad_rejected"),
     )
-    blocks = _certified_blocks(F.col("holdout_size"), risk, (1 - confidence) / max(strata, 1))
-    certified = candidates.where((F.col("good_rejected") + 1) * len(SIGNALS) <= blocks)
+    certified = candidates.join(allowances, "group").where(f"(good_rejected + 1) * {len(SIGNALS)} <= blocks")
 
     midway = f"pow(2, (step + next_step - 1) / {2 * STEPS_PER_DOUBLING})"
-    best = certified.groupBy(*group, "holdout_size", "rule").agg(
+    best = certified.groupBy("group.pooled", "group.stratum", "holdout_size", "rule").agg(
         F.expr(f"max_by({midway}, (bad_rejected - good_rejected, step)) AS cutoff")
     )
     by_signal = (F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(name) for name in SIGNALS)
