@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.runtime import FILTER_LIST_KEYS, core_count, materialize
 
 # The most keys that a key set turns into a filter, and the most that it broadcasts.
-MAX_FILTER_KEYS = 10_000
+MAX_FILTER_KEYS = 2_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 # The most bytes, counted as JSON text, that a table may have to be broadcast.
