@@ -115,10 +115,17 @@ class RatingBlocks:
     A step sends each vector once to every block that needs it, not once per rating, so blocks are as large
     as the memory for their distinct partners allows. An id with more pairs than half a block is split over
     several blocks; each contributes its share of the id's normal equations, and these small matrices are
-    added up and solved afterwards.
+    added up and solved afterwards. Fits that run beside others need blocks only for their ``core_share``.
     """
 
-    def __init__(self, pairs: DataFrame, max_rank: int, precision: str = "float", block_pairs: int | None = None):
+    def __init__(
+        self,
+        pairs: DataFrame,
+        max_rank: int,
+        precision: str = "float",
+        block_pairs: int | None = None,
+        core_share: float = 1.0,
+    ):
         self._pairs = materialize(pairs.select(USER, PRODUCT, "rating_count", "weight", "total"))
         self._precision = precision
         self._layouts: dict[str, DataFrame] = {}
@@ -128,7 +135,7 @@ class RatingBlocks:
 
         vectors_that_fit = MAX_BLOCK_VECTOR_BYTES // (max_rank * Packing(precision).dtype.itemsize)
         self.models_per_step = max(1, vectors_that_fit // id_count)
-        fair_share = ceil(pair_count / core_count(pairs.sparkSession))
+        fair_share = ceil(pair_count / ceil(core_share * core_count(pairs.sparkSession)))
         block_pairs = block_pairs or min(MAX_BLOCK_PAIRS, max(MIN_BLOCK_PAIRS, fair_share))
         shard_pairs = ceil((block_pairs if id_count <= vectors_that_fit else min(block_pairs, vectors_that_fit)) / 2)
         self._most_shards = {side: ceil(most_pairs / shard_pairs) for side, _, _, most_pairs in sides}
