@@ -8,6 +8,7 @@ that step. It minimizes the same objective as MLlib's ALS, which can't serve her
 
 from collections import deque
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import batched
 from math import ceil, isqrt, sqrt
 
@@ -20,7 +21,7 @@ from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.least_squares import SOLVED_SCHEMA, Packing, Ridge
 from shelfwise.operators.matrices import gram_matrix
 from shelfwise.operators.model import FactorModel
-from shelfwise.operators.skew import deal, lookup
+from shelfwise.operators.skew import broadcast_if_small, deal, lookup
 from shelfwise.runtime import core_count, materialize, side_by_side
 from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
 
@@ -128,7 +129,6 @@ class RatingBlocks:
     ):
         self._pairs = materialize(pairs.select(USER, PRODUCT, "rating_count", "weight", "total"))
         self._precision = precision
-        self._layouts: dict[str, DataFrame] = {}
         degrees = self._pairs.unpivot([], [USER, PRODUCT], "side", "id").groupBy("side", "id").count()
         sides = degrees.groupBy("side").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
         id_count, pair_count = (max((row[place] for row in sides), default=1) for place in (1, 2))
@@ -140,7 +140,7 @@ class RatingBlocks:
         shard_pairs = ceil((block_pairs if id_count <= vectors_that_fit else min(block_pairs, vectors_that_fit)) / 2)
         self._most_shards = {side: ceil(most_pairs / shard_pairs) for side, _, _, most_pairs in sides}
         self._split_ids = {
-            side: materialize(
+            side: broadcast_if_small(
                 degrees.where(f"side = '{side}' AND count > {shard_pairs}").selectExpr(
                     f"id AS {side}", f"ceil(count / {shard_pairs}) AS {side}_shards"
                 )
@@ -152,13 +152,6 @@ class RatingBlocks:
         if id_count > vectors_that_fit:
             self._divide_blocks(vectors_that_fit)
 
-    def prepare(self) -> "RatingBlocks":
-        """Lay out and store both sides. The first fit does so itself; call this before fitting in several threads."""
-        if not self._layouts:
-            layouts = side_by_side(self._pairs.sparkSession, materialize, [self._layout(USER), self._layout(PRODUCT)])
-            self._layouts = dict(zip((USER, PRODUCT), layouts))
-        return self
-
     def fit(self, settings: ModelSettings, start: DataFrame | None = None, implicit: bool = False) -> FactorModel:
         """The model after the settings' number of iterations."""
         model = deque(self.iterate(settings, start, implicit), maxlen=1).pop()
@@ -203,7 +196,6 @@ class RatingBlocks:
             basis = _inverse_root(gram, settings.reg)
             return self._step(side, self._layouts[side], partners, Ridge([0.0], self._precision, 1.0, basis))
 
-        self.prepare()
         packing = ridge.packing
         start = self._random_start(settings) if start is None else self._with_readers(start, PRODUCT)
         products = _packed(start, packing)
@@ -254,8 +246,7 @@ class RatingBlocks:
         pairs = self._pairs
         for side, other in OTHER_SIDE.items():
             if side in self._split_ids:
-                # A split id has more pairs than a shard holds, tens of thousands at scale, so there are few.
-                pairs = pairs.join(F.broadcast(self._split_ids[side]), side, "left").fillna({f"{side}_shards": 1})
+                pairs = lookup(pairs, self._split_ids[side], side, "left").fillna({f"{side}_shards": 1})
             else:
                 pairs = pairs.withColumn(f"{side}_shards", F.lit(1))
             first_block = f"pmod(xxhash64({side}), {self.block_counts[side]})"
@@ -263,6 +254,11 @@ class RatingBlocks:
             pairs = pairs.withColumn(f"{side}_block", F.expr(f"CAST({block} AS int)"))
         return pairs
 
+    @cached_property
+    def _layouts(self) -> dict[str, DataFrame]:
+        layouts = side_by_side(self._pairs.sparkSession, materialize, map(self._layout, OTHER_SIDE))
+        return dict(zip(OTHER_SIDE, layouts))
+
     def _layout(self, side: str) -> DataFrame:
         """One row per id and block: its pairs there, and the ``readers``, the blocks that need its vector."""
         other, placed = OTHER_SIDE[side], self._placed().withColumnsRenamed({f"{side}_block": "block", side: "id"})
