@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from shelfwise.llm import mixing, queries
+from shelfwise.llm import mixing
+from shelfwise.llm.__main__ import main
 from tests.llm.corpus import CLASHING, assert_native, documents, odd_rows, prose, words
 from tests.support import frame, rows_of
 
@@ -68,7 +69,8 @@ def test_without_words_nothing_is_taken(spark, rows):
     assert rows_of(mixed.select("source_size", "target", "taken")) == [(0, 0.0, 0)] * len(rows)
 
 
-def test_the_query_mixes_every_document(spark, sample):
-    rows = queries.source_mix(spark, sample).collect()
+def test_the_command_mixes_every_document(spark, sample, tmp_path):
+    main(["source_mix", "--data", sample, "--output", f"{tmp_path}/mix"])
+    rows = spark.read.parquet(f"{tmp_path}/mix").collect()
     assert len(rows) == spark.read.parquet(f"{sample}/documents.parquet").count()
     assert_sound_mix(rows)
