@@ -23,7 +23,7 @@ from shelfwise.llm.lattice import Vocabulary
 from shelfwise.llm.ragged import nest, owners, sums
 from shelfwise.llm.words import chunks, split_words
 from shelfwise.operators.skew import lookup, spread
-from shelfwise.runtime import stage
+from shelfwise.runtime import broadcast_with_code, stage
 
 # The token that ends each text. No word is empty.
 END = ""
@@ -126,7 +126,7 @@ def _scores_without_rare_counts(docs: DataFrame, model: LatticeModel, frequent_w
     end_count = counts[np.asarray(pc.equal(spellings, END))].sum()
     # Place -1 of these arrays serves the rare words.
     lookups = (spellings, np.append(counts, 0), np.append(vocabulary.log_likelihoods(spellings), 0.0))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, *lookups))
+    shared = broadcast_with_code(docs.sparkSession, (vocabulary, *lookups))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, spellings, counts, likelihoods = shared.value
