@@ -9,6 +9,7 @@ from shelfwise.operators.skew import lookup
 from shelfwise.runtime import materialize
 
 MAX_LABELS = 512
+MAX_TEXT_BYTES = 8 << 20
 
 # A row counts as this many bytes more than its text has, so that the bound on bytes bounds the rows as well.
 ROW_BYTES = 100
@@ -17,29 +18,31 @@ ROW_BYTES = 100
 def labelled_sample(docs: DataFrame, labels: DataFrame, bytes_per_label: int, seed: int) -> pa.Table:
     """A random sample (text, label, weight) of at most ``bytes_per_label`` for each label; all rows if they fit.
 
-    ``labels`` has doc_id and label. Null ids, null labels, ids with conflicting labels and texts that exceed the
-    bound by themselves are not used. ``weight`` is the number of labelled documents that a sampled one stands for.
-    Rows and their order depend on the seed, but not on partitioning.
+    ``labels`` has doc_id and label. Null ids, null labels and ids with conflicting labels are not used. If none of a
+    label's texts fits, its shortest is taken, up to ``MAX_TEXT_BYTES``. ``weight`` is the number of labelled documents
+    that a sampled one stands for. Rows and their order depend on the seed, but not on partitioning.
     """
     agreed = labels.groupBy("doc_id").agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label")).dropna()
     costs = docs.groupBy("doc_id").agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES).alias("cost"))
-    level = F.floor(8 * F.log2(uniform_draw("doc_id", seed=seed))).alias("level")
-    candidates = lookup(costs.where(F.col("cost") <= bytes_per_label), agreed, "doc_id")
-    candidates = materialize(candidates.select("doc_id", "label", "cost", level))
+    level = F.when(F.col("cost") <= bytes_per_label, F.floor(8 * F.log2(uniform_draw("doc_id", seed=seed))))
+    candidates = lookup(costs.where(F.col("cost") <= max(bytes_per_label, MAX_TEXT_BYTES)), agreed, "doc_id")
+    candidates = materialize(candidates.select("doc_id", "label", "cost", level.otherwise(0).alias("level")))
 
     # Each label has at most some 400 levels. They are taken from the lowest on, as long as they fit.
-    label = Window.partitionBy("label")
     levels = materialize(
         candidates.groupBy("label", "level")
-        .agg(F.sum("cost").alias("cost"), F.count("*").alias("ids"))
-        .withColumns({"spent": F.sum("cost").over(label.orderBy("level")), "all_ids": F.sum("ids").over(label)})
-        .where(F.col("spent") <= bytes_per_label)
+        .agg(F.sum("cost").alias("cost"), F.count("*").alias("ids"), F.expr("min((cost, doc_id)) AS shortest"))
+        .withColumn("fits", F.sum("cost").over(Window.partitionBy("label").orderBy("level")) <= bytes_per_label)
         .groupBy("label")
-        .agg(F.max("level").alias("last_level"), F.expr("max(all_ids) / sum(ids) AS weight"))
+        .agg(
+            F.expr("max(level) FILTER (WHERE fits) AS last_level"),
+            F.expr("min(shortest).doc_id AS shortest_id"),
+            F.expr("sum(ids) / greatest(sum(ids) FILTER (WHERE fits), 1) AS weight"),
+        )
     )
     if levels.count() > MAX_LABELS:
         raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels.")
-    chosen = candidates.join(F.broadcast(levels), "label").where("level <= last_level")
+    chosen = candidates.join(F.broadcast(levels), "label").where("coalesce(level <= last_level, doc_id = shortest_id)")
     sample = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     order = F.xxhash64(F.lit(seed), "doc_id", "text").alias("order")
     return sample.select("text", "label", "weight", order).toArrow().sort_by("order").drop_columns("order")
