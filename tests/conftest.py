@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # As on a cluster, the Python workers can't import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
