@@ -28,6 +28,9 @@ from shelfwise.llm.words import chunks
 from shelfwise.operators.skew import KeySet, broadcast_if_small, lookup, spread
 from shelfwise.runtime import materialize, stage
 
+# The text that a task turns into shingles at a time.
+CHUNK_BYTES = 3 << 20
+
 # A tile pairs two blocks of about this many shingles. A set counts as SET_COST more than it has,
 # which also bounds the number of pairs.
 BLOCK_SHINGLES = 1 << 20
@@ -107,7 +110,7 @@ def _shingled(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """Replace ``text`` by its set's fingerprint, its size n_shingles, and its ``shingles`` within a share of all."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
             sets = ShingleSets.of_texts(chunk["text"], width)
             yield (
                 chunk.drop_columns("text")

@@ -29,6 +29,8 @@ def chunks(
     for batch in batches:
         for rows in portions(np.asarray(pc.binary_length(batch[column])), max_bytes):
             yield batch[rows]
+    # A Python worker outlives its task, and would keep the memory that Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
