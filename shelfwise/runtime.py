@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 FILTER_LIST_KEYS = 500
 PAGE_LOOKUPS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(FILTER_LIST_KEYS)}
 
+# Room for all classes that Spark generates for a batch of a stream or a step of training. It keeps 100 by default.
+CODE_CACHE_SETTING, CODE_CACHE_CLASSES = "spark.sql.codegen.cache.maxEntries", 2_000
+
+# With a class loader of its own, a session's tasks make a remote call for every name that the compiler looks up.
+SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -22,8 +28,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and training plan the same queries again and again. These keep that cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    **SHARED_CLASSES,
+    CODE_CACHE_SETTING: str(CODE_CACHE_CLASSES),
 }
 
 # A job is a chain of stages that each wait for their slowest task. A few jobs at once fill the gaps.
@@ -44,6 +50,11 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return derived
 
 
+def keeps_compiled_code(spark: SparkSession) -> bool:
+    """Whether queries that come again find their code compiled. That is settled when the application starts."""
+    return int(spark.conf.get(CODE_CACHE_SETTING)) >= CODE_CACHE_CLASSES
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, which every executor can reach.
 

@@ -19,7 +19,7 @@ from shelfwise.operators.histories import extend_histories
 from shelfwise.operators.realtime import RealtimeScorer, serving_copy
 from shelfwise.operators.serving import current_lists
 from shelfwise.operators.skew import KeySet
-from shelfwise.runtime import PAGE_LOOKUPS, session_with
+from shelfwise.runtime import PAGE_LOOKUPS, SHARED_CLASSES, keeps_compiled_code, session_with
 from shelfwise.settings import PRODUCTION_MODEL, ModelSettings
 from shelfwise.sources import tables
 from shelfwise.sources.store import Store
@@ -29,6 +29,8 @@ from shelfwise.streaming.running import StreamRun, wait_for
 
 USERS_PER_TASK = 500
 
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 
 def start_history_tracking(source: Stream, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep each user's most recent ratings, by order of arrival, without recommending."""
@@ -49,7 +51,7 @@ def start_recommender(source: Stream, store: Store, run: StreamRun, store_rating
     The similar-product lists are loaded once, here. Rated products are excluded by the rating table as it
     stands at each batch; with ``store_ratings``, the batch's events are appended to that table first.
     """
-    store = store.in_session(session_with(store.spark, PAGE_LOOKUPS))
+    store = store.in_session(session_with(store.spark, PAGE_LOOKUPS | SHARED_CLASSES))
     _seed_histories(store)
     product_recs = serving_copy(store.read(tables.PRODUCT_RECS))
     save_ids = count(next_save_id(store))
@@ -116,9 +118,15 @@ def _fitted_to(batch: DataFrame, users: KeySet, usual: SparkSession) -> SparkSes
     """Set up the stream's own session for this batch, and return it.
 
     Adaptive execution runs each shuffle as a job and plans anew after it. That pays for a large batch. A small one
-    is known to be small, so it runs as a few jobs with just the tasks that its users need.
+    is known to be small, so it runs as a few jobs with just the tasks that its users need. Where its code would be
+    compiled anew for every batch, which takes longer than the batch itself, it is interpreted.
     """
-    small = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 1 + users.size // USERS_PER_TASK}
+    small = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": 1 + users.size // USERS_PER_TASK,
+        **({} if keeps_compiled_code(usual) else INTERPRETED),
+    }
     for name, value in small.items():
         batch.sparkSession.conf.set(name, value if users.is_filter else usual.conf.get(name))
     return batch.sparkSession
