@@ -1,7 +1,7 @@
 """The kinds of personal data: how each is found, validated, taken apart into digits and put together again."""
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,7 +13,21 @@ from shelfwise.llm.expressions import let
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAY_BASES = (17, 4297)
 
-_SYMBOL = "[0-9A-Za-z]"
+# Alphabets are runs of code points, in ascending order. A symbol is replaced by one from its own run.
+ASCII = ("0-9", "A-Z", "a-z")
+NONZERO_HEX = ("1-9", "A-F", "a-f")
+
+# Scripts without spaces are left out, since nothing shows where their prose ends and a mailbox begins.
+MAILBOX_ALPHABETS = (
+    *ASCII,
+    *("À-Ö", "Ø-Þ", "à-ö", "ø-þ"),  # Latin with accents
+    *("Α-Ρ", "Σ-Ω", "α-ρ", "σ-ω"),  # Greek
+    *("А-Я", "а-я"),  # Cyrillic
+    "\N{HEBREW LETTER ALEF}-\N{HEBREW LETTER TAV}",
+    "\N{ARABIC LETTER HAMZA}-\N{ARABIC LETTER GHAIN}",
+    "\N{ARABIC LETTER FEH}-\N{ARABIC LETTER YEH}",
+    "\N{HANGUL SYLLABLE GA}-\N{HANGUL SYLLABLE HIH}",
+)
 
 
 class Format(NamedTuple):
@@ -37,24 +51,37 @@ def _place(digit: Column, base: Column | int) -> Column:
     return F.struct(digit.cast("bigint").alias("digit"), F.lit(base).cast("bigint").alias("base"))
 
 
-def _symbols(value: Column) -> Column:
-    """The ASCII letters and digits of a value, without its separators."""
-    return F.regexp_extract_all(value, F.lit(_SYMBOL), 0)
+def _symbol_pattern(alphabets: Sequence[str]) -> str:
+    return f"[{''.join(alphabets)}]"
+
+
+def _symbols(value: Column, alphabets: Sequence[str] = ASCII) -> Column:
+    """The characters of a value that lie in the alphabets. All others count as separators."""
+    return F.regexp_extract_all(value, F.lit(_symbol_pattern(alphabets)), 0)
+
+
+def _alphabet_of(symbol: Column, alphabets: Sequence[str]) -> tuple[Column, Column]:
+    """The first code point and the length of the run in which a symbol lies."""
+    runs = [(ord(first), ord(last) - ord(first) + 1) for first, _, last in reversed(alphabets)]
+    by_run = [(F.ascii(symbol) >= run[0], run) for run in runs]
+    first, length = (F.coalesce(*(F.when(is_in, run[part]) for is_in, run in by_run)) for part in (0, 1))
+    return first, length
 
 
-def _symbol_places(symbols: Column) -> Column:
+def _symbol_places(symbols: Column, alphabets: Sequence[str] = ASCII) -> Column:
     def place(symbol: Column) -> Column:
-        number = F.conv(symbol, 36, 10).cast("int")
-        return F.when(number < 10, _place(number, 10)).otherwise(_place(number - 10, 26))
+        first, length = _alphabet_of(symbol, alphabets)
+        return _place(F.ascii(symbol) - first, length)
 
     return F.transform(symbols, place)
 
 
-def _respell(symbols: Column, digits: Column) -> Column:
-    """Digits as symbols of the same classes as the given ones: digit, capital or small letter."""
+def _respell(symbols: Column, digits: Column, alphabets: Sequence[str] = ASCII) -> Column:
+    """Digits as symbols from the same runs as the given ones, which keeps case and script."""
 
     def spell(symbol: Column, digit: Column) -> Column:
-        return F.char(digit + F.when(symbol < "A", ord("0")).when(symbol < "a", ord("A")).otherwise(ord("a")))
+        first, _ = _alphabet_of(symbol, alphabets)
+        return F.decode(F.unhex(F.lpad(F.hex(first + digit), 4, "0")), "UTF-16BE")
 
     return F.zip_with(symbols, digits, spell)
 
@@ -64,26 +91,30 @@ def interleave(gaps: Column, values: Column) -> Column:
     return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
 
 
-def _refill(value: Column, symbols: Column) -> Column:
+def _refill(value: Column, symbols: Column, alphabets: Sequence[str] = ASCII) -> Column:
     """The value with other symbols between its separators."""
-    return interleave(F.split(value, _SYMBOL), symbols)
+    return interleave(F.split(value, _symbol_pattern(alphabets)), symbols)
+
+
+def _rewrite(value: Column, digits: Column, alphabets: Sequence[str]) -> Column:
+    """The value with all its symbols spelled anew from the digits."""
+    return _refill(value, _respell(_symbols(value, alphabets), digits, alphabets), alphabets)
 
 
 def _email() -> Format:
-    """The mailbox is permuted and the domain stays."""
+    """The mailbox is permuted, but for letters outside its alphabets, and the domain stays."""
 
     def mailbox(value: Column) -> Column:
         return F.substring_index(value, "@", 1)
 
     def decode(value: Column, digits: Column) -> Column:
-        renamed = _refill(mailbox(value), _respell(_symbols(mailbox(value)), digits))
-        return F.concat_ws("@", renamed, F.substring_index(value, "@", -1))
+        return F.concat_ws("@", _rewrite(mailbox(value), digits, MAILBOX_ALPHABETS), F.substring_index(value, "@", -1))
 
     return Format(
         "email",
         r"[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}",
-        lambda value: mailbox(value).rlike(_SYMBOL),
-        lambda value: _symbol_places(_symbols(mailbox(value))),
+        lambda value: mailbox(value).rlike(_symbol_pattern(MAILBOX_ALPHABETS)),
+        lambda value: _symbol_places(_symbols(mailbox(value), MAILBOX_ALPHABETS), MAILBOX_ALPHABETS),
         decode,
     )
 
@@ -192,6 +223,26 @@ def _ip_address() -> Format:
     )
 
 
+def _ipv6_address() -> Format:
+    """Global and link-local addresses. The first group and all zeros stay, so every spelling gets one pseudonym."""
+
+    def rest(value: Column) -> Column:
+        return F.substring(value, 5, 35)
+
+    def decode(value: Column, digits: Column) -> Column:
+        return F.concat(F.substring(value, 1, 4), _rewrite(rest(value), digits, NONZERO_HEX))
+
+    group = r"(?::\p{XDigit}{1,4})"
+    groups = f"(?:{group}{{7}}|{group}{{0,5}}:{group}{{1,6}})"
+    return Format(
+        "ip",
+        r"(?<!\p{XDigit}{4}:)(?:[23]\p{XDigit}{3}|[Ff][Ee]80)" + groups + r"(?!::?\p{XDigit}|\.\d)",
+        lambda value: F.regexp_count(value, F.lit(":")) <= 7,
+        lambda value: _symbol_places(_symbols(rest(value), NONZERO_HEX), NONZERO_HEX),
+        decode,
+    )
+
+
 def date_format(order: str, separator: str) -> Format:
     """Calendar dates from 1900 through 2099 with their parts in an order such as 'dmy', padded with zeros."""
     iso_places, places = ["ymd".index(part) for part in order], [order.index(part) for part in "ymd"]
@@ -219,6 +270,7 @@ FORMATS = (
     _iban(),
     _card(),
     _ip_address(),
+    _ipv6_address(),
     _phone(),
     _social_security_number(),
     date_format("ymd", "-"),

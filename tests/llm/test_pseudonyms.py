@@ -1,8 +1,10 @@
 """Pseudonyms keep formats and links, and can be undone. All personal data and keys here are made up for the tests."""
 
 import datetime
+import ipaddress
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -20,7 +22,7 @@ VALUES = {
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "phone": ["+1 (212) 555-0187", "212-555-0187", "+44 20 7946 0958", "+12125550187"],
     "ssn": ["078-05-1120"],
-    "ip": ["192.0.2.55", "203.0.113.255"],
+    "ip": ["192.0.2.55", "203.0.113.255", "2001:db8:85a3::8a2e:370:7334", "FE80::1FF:FE23:4567:890A"],
     "date": ["1994-12-31", "31.12.1994", "12/31/1994", "2024/02/29"],
 }
 LOOK_ALIKES = [
@@ -28,6 +30,7 @@ LOOK_ALIKES = [
     "DE88370400440532013000",
     "666-05-1120 078-00-1120",
     "256.1.1.1 1.2.3.4.5 01.2.3.4",
+    "2001:db8:1:2:3 2001:db8::1::2 2001:1:2:3::4:5:6:7 2001:1:2:3:4:5:6:7:8 face::add 2024:12:30:45",
     "2023-02-29 1899-12-31 13/13/2020",
     "ab4111111111111111cd",
     "version 2.0. of 2024, 12:30, @home, 1,000,000",
@@ -39,7 +42,9 @@ def rewritten(spark, texts, key=KEY, operator=pseudonymize):
 
 
 def shape(text):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text)))
+    for alphabet in ("0-9", "A-Z", "a-z", "à-ö"):
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
+    return text
 
 
 def luhn(number):
@@ -67,6 +72,26 @@ def test_each_kind_changes_within_its_format_and_comes_back(spark):
     assert pseudonyms["1994-12-31"].split("-") == pseudonyms["31.12.1994"].split(".")[::-1]
 
 
+def test_mailboxes_in_other_scripts_keep_script_and_case_but_not_the_name(spark):
+    def scripts(text):
+        return [(unicodedata.name(letter).split()[0], letter.isupper()) for letter in text]
+
+    names = ["Иван.Петров", "иван.петров", "Κατερινα", "אברהם", "عبدالله", "김민준"]
+    texts = [f"{name}@example.org" for name in [*names, "请联系ada.byron"]]
+    changed = rewritten(spark, texts)
+    assert list(map(scripts, changed)) == list(map(scripts, texts))
+    assert not any(name[:3] in text for name, text in zip(names, changed))
+    assert changed[0].lower() == changed[1] and changed[-1].startswith("请联系") and "byron" not in changed[-1]
+    assert rewritten(spark, changed, operator=restore) == texts
+
+
+def test_all_spellings_of_an_ipv6_address_stay_one_address(spark):
+    address = ipaddress.ip_address("2001:db8:a0::7:b00")
+    spellings = [address.compressed, address.exploded, address.exploded.upper(), "2001:db8:a0:0:0:0:7:b00"]
+    (pseudonym,) = set(map(ipaddress.ip_address, rewritten(spark, spellings)))
+    assert pseudonym != address
+
+
 def test_all_values_of_a_shape_are_permuted_among_themselves(spark):
     addresses = [".".join(f"{number:04}") for number in range(10_000)]
     permuted = " ".join(rewritten(spark, [" ".join(addresses[start::8]) for start in range(8)])).split()
