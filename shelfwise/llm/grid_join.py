@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from shelfwise.llm.link_classes import TALLY_SCHEMA, LinkTally, with_classes
 from shelfwise.operators.matrices import gram_matrix, rescaled, to_matrix, to_vectors, unit_rows, unit_vector
 from shelfwise.operators.skew import lookup, number_rows, spread
-from shelfwise.runtime import materialize, stage
+from shelfwise.runtime import core_count, materialize, stage
 
 GRID_DIMENSIONS = 16
 
-# A block holds about this many numbers, and at most MAX_BLOCK_ROWS vectors.
+# A block holds at most about this many numbers.
 BLOCK_VALUES = 1 << 20
-MAX_BLOCK_ROWS = 2_048
+
+# A block is copied to each of its tiles. So it grows, between these lengths, as long as each core keeps some tiles.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 2_048, 16_384
+TILES_PER_CORE = 8
 
 # Intervals of blocks are split this many ways. Intervals of vectors are halved until they are this short.
 FAN_OUT = 8
@@ -67,7 +70,9 @@ def near_duplicate_vectors(
     projected = points.select(*_SEQUENCE, "point", _principal_coordinates(points).alias("coordinates"))
     cells = F.transform("coordinates", lambda coordinate: F.floor(coordinate / epsilon))
     ordered = number_rows(projected.withColumn("cells", cells), _SEQUENCE, ["cells", "point"])
-    block = f"(pos - 1) div least({max_block_rows}, 1 + {BLOCK_VALUES} div width) AS block"
+    wanted_blocks = math.isqrt(2 * TILES_PER_CORE * core_count(embeddings.sparkSession))
+    wanted_rows = f"greatest(1 + group_size div {wanted_blocks}, {MIN_BLOCK_ROWS})"
+    block = f"(pos - 1) div least({wanted_rows}, {max_block_rows}, 1 + {BLOCK_VALUES} div width) AS block"
     ordered = materialize(ordered.selectExpr(*_SEQUENCE, "point", "coordinates", "pos", block))
 
     tiles = _near_block_pairs(ordered, epsilon).selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
@@ -165,13 +170,20 @@ def _near_block_pairs(ordered: DataFrame, epsilon: float) -> DataFrame:
 
 
 def _join_blocks(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
-    """The links within one block, or between two, whose rows are in grid order."""
+    """The links within one block, or between two, whose rows are in grid order.
+
+    Most pairs of intervals hold no link. Single precision shows that cheaply, with a margin beyond its rounding error.
+    """
     vectors = rescaled(to_matrix(tile["embedding"]).astype(np.float64))
     squares, blocks, tally = (vectors * vectors).sum(axis=1), np.asarray(tile["block"]), LinkTally(tile)
+    units = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
+    too_low = threshold - (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
     first = range(np.count_nonzero(blocks == blocks[0]))
     second = range(first.stop, len(tile)) or first
     for one, other in near_intervals(to_matrix(tile["coordinates"]), first, second, epsilon):
         rows, columns = slice(one.start, one.stop), slice(other.start, other.stop)
+        if (units[rows] @ units[columns].T).max() < too_low:
+            continue
         cosines = vectors[rows] @ vectors[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
         left, right = np.nonzero(np.triu(cosines >= threshold, 1) if one == other else cosines >= threshold)
         tally.add(left + one.start, right + other.start)

@@ -56,6 +56,17 @@ def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not(spark):
     assert rows_of(classes) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
+def test_cosines_that_single_precision_cannot_tell_apart_fall_on_the_right_side(spark):
+    rng, rows, expected = np.random.default_rng(3), [], []
+    for label in range(200):
+        (one, across), links = np.linalg.qr(rng.normal(size=(300, 2)))[0].T, label % 2
+        cosine = 0.98 + (1e-11 if links else -1e-11)
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * label, one.tolist(), label), (2 * label + 1, other.tolist(), label)]
+        expected += [(2 * label, links, 2 * label, True), (2 * label + 1, links, 2 * label + 1 - links, not links)]
+    assert rows_of(near_duplicate_vectors(frame(spark, VECTORS, rows))) == expected
+
+
 def test_distant_intervals_are_skipped_and_near_pairs_are_met_once():
     points = np.random.default_rng(2).uniform(-1, 1, size=(2_000, 3))
     points = points[np.lexsort(np.floor(points / 0.2).T[::-1])]
