@@ -113,6 +113,16 @@ def test_each_rating_replaces_the_list_however_old_its_time(shop, messages, send
         assert_same_rows(current_list(shop), expected)
 
 
+def test_interpreted_batches_give_the_same_list_and_spare_the_callers_session(
+    spark, shop, messages, send, catch_up, monkeypatch
+):
+    monkeypatch.setattr(recommender, "keeps_compiled_code", lambda _: False)
+    send(messages, *(f"{USER}|{item}|{score}|0" for (item, score), _ in WORKED_EXAMPLE[:4]))
+    recommender.start_recommender(messages, shop, catch_up).awaitTermination()
+    assert_same_rows(current_list(shop), WORKED_EXAMPLE[3][1])
+    assert all(spark.conf.get(name) != value for name, value in recommender.INTERPRETED.items())
+
+
 @pytest.mark.parametrize("few_histories", [False, True])
 def test_a_batch_replay_gives_the_same_lists(spark, shop, few_histories):
     events = [(seq, NOW, USER, *rating, 0) for seq, (rating, _) in enumerate(WORKED_EXAMPLE)]
