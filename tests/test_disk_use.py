@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shelfwise.operators import factorization
+from shelfwise.operators import factorization, tuning
 from shelfwise.runtime import Workspace, materialize, shared_folder
 from shelfwise.settings import ModelSettings
+from tests.support import assert_same_rows, rows_of
 
 SMALL_MODEL = ModelSettings(rank=4, iterations=2)
 
@@ -43,3 +44,11 @@ def test_training_leaves_only_the_model_on_disk(spark, ratings, train):
     model = train(ratings, replace(SMALL_MODEL, iterations=3))
     assert len(stored_results(spark) - results) == 2 and len(live_shuffles(spark) - shuffles) <= 8
     assert (model.users.count(), model.products.count()) == (41, 37)
+
+
+def test_folds_leave_only_their_errors_on_disk_and_agree_when_run_in_turn(spark, ratings, monkeypatch):
+    results = stored_results(spark)
+    side_by_side = tuning.cross_validate(ratings, [0.1], 2, SMALL_MODEL)
+    assert len(stored_results(spark) - results) <= 3
+    monkeypatch.setattr(tuning, "BUSY_CORE_VALUES", 0)
+    assert_same_rows(rows_of(tuning.cross_validate(ratings, [0.1], 2, SMALL_MODEL)), rows_of(side_by_side))
