@@ -52,3 +52,9 @@ def test_folds_leave_only_their_errors_on_disk_and_agree_when_run_in_turn(spark,
     assert len(stored_results(spark) - results) <= 3
     monkeypatch.setattr(tuning, "BUSY_CORE_VALUES", 0)
     assert_same_rows(rows_of(tuning.cross_validate(ratings, [0.1], 2, SMALL_MODEL)), rows_of(side_by_side))
+
+
+def test_a_grid_search_leaves_only_its_errors_on_disk(spark, ratings):
+    results = stored_results(spark)
+    errors = tuning.search_grid(ratings, [3], [0.1, 0.01], SMALL_MODEL)
+    assert len(stored_results(spark) - results) <= 3 and errors.where("rmse > 0").count() == 2
