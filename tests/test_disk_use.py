@@ -9,6 +9,7 @@ import pytest
 from shelfwise.operators import factorization, tuning
 from shelfwise.runtime import Workspace, materialize, shared_folder
 from shelfwise.settings import ModelSettings
+from tests.by_hand import assert_same_vectors, vectors_by_id
 from tests.support import assert_same_rows, rows_of
 
 SMALL_MODEL = ModelSettings(rank=4, iterations=2)
@@ -58,3 +59,20 @@ def test_a_grid_search_leaves_only_its_errors_on_disk(spark, ratings):
     results = stored_results(spark)
     errors = tuning.search_grid(ratings, [3], [0.1, 0.01], SMALL_MODEL)
     assert len(stored_results(spark) - results) <= 3 and errors.where("rmse > 0").count() == 2
+
+
+def test_steps_in_waves_give_the_same_vectors(spark, ratings, monkeypatch):
+    blocks = factorization.RatingBlocks(factorization.rating_pairs(ratings), SMALL_MODEL.rank, block_pairs=30)
+    at_once, waves, solve = blocks.fit(SMALL_MODEL), [], factorization._solve_blocks
+    monkeypatch.setattr(factorization, "core_count", lambda _: 10)
+    monkeypatch.setattr(factorization, "WAVE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(factorization, "_solve_blocks", lambda wave, *rest: waves.append(wave) or solve(wave, *rest))
+    in_waves = blocks.fit(SMALL_MODEL)
+    assert set(waves) == {range(10), range(10, 20)}
+    assert_same_vectors(*(vectors_by_id(model.products, "product_id") for model in (in_waves, at_once)), tolerance=1e-5)
+
+
+def test_predictions_in_waves_give_the_same_errors(spark, ratings, monkeypatch):
+    at_once = rows_of(tuning.search_grid(ratings, [3], [0.1], SMALL_MODEL))
+    monkeypatch.setattr(tuning, "wave_count", lambda *_: 3)
+    assert_same_rows(rows_of(tuning.search_grid(ratings, [3], [0.1], SMALL_MODEL)), at_once)
