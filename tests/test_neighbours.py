@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import neighbours
+from shelfwise.operators import co_rating, neighbours, sweeps
 from shelfwise.operators.catalog import product_tags, summarize_tags
 from shelfwise.operators.co_rating import co_rated_products
 from shelfwise.operators.components import connected_components
@@ -45,6 +45,20 @@ def test_masking_the_busiest_users_changes_no_co_rated_list(spark, odd, as_if_la
     assert_matches_sql(lists, f"FROM ({STATEMENTS['co_rated_products']}) WHERE pos <= {limit}", odd)
 
 
+def test_co_rated_lists_do_not_depend_on_blocks_and_stripes(spark, odd, monkeypatch):
+    monkeypatch.setattr(co_rating, "MAX_BLOCK_PRODUCTS", 10)
+    monkeypatch.setattr(co_rating, "CHUNK_PAIRS", 50)
+    monkeypatch.setattr(sweeps, "STRIPE_BLOCKS", 3)
+    assert_matches_sql(co_rated_products(RATINGS.read(spark, odd)), STATEMENTS["co_rated_products"], odd)
+
+
+def test_only_list_entries_leave_the_tasks_that_count_common_raters(spark):
+    rated = spark.range(2_000).selectExpr("id % 10 AS user_id", "id div 10 AS product_id", "0 AS bit")
+    products = rated.groupBy("product_id").agg(F.count("*").alias("raters"))
+    expected = [(item, int(item == 0), 10) for item in range(200)]
+    assert rows_of(co_rating._contenders_by_count(rated, products, limit=1)) == expected
+
+
 def test_a_user_who_rated_everything_is_never_expanded_into_pairs(spark):
     ratings = spark.range(200_000).selectExpr("85L AS user_id", "id AS product_id", "4D AS score")
     lists = co_rated_products(ratings.union(ratings.where("id IN (7, 9)").withColumn("user_id", F.lit(1))), limit=2)
