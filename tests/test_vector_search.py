@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approximate, recommending, similarity
+from shelfwise.operators import approximate, recommending, similarity, sweeps, tiles
 from shelfwise.operators.clustering import segment_products
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.neighbours import edges
@@ -13,7 +13,7 @@ from shelfwise.operators.tiles import BlockSizes, Tiling
 from shelfwise.plans.registry import QUERIES
 from shelfwise.sources.tables import PRODUCT_FACTORS, USER_FACTORS
 from tests.by_hand import best_by_hand, cosines_by_hand, stored_vectors
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 TINY_BLOCKS = BlockSizes(queries=25, items=40)
 
@@ -56,6 +56,18 @@ def test_lists_do_not_depend_on_the_tiling(spark, sizes, above):
     assert_same_rows(rows_of(unnest_recs(lists)), best_by_hand(users, products, 5, excluded, above))
 
 
+@pytest.mark.parametrize(("shuffled_copies", "stripe_blocks"), [(2, 256), (2, 2), (100, 256)])
+def test_many_tiles_read_stored_blocks_and_give_the_same_lists(spark, monkeypatch, shuffled_copies, stripe_blocks):
+    monkeypatch.setattr(tiles, "MAX_SHUFFLED_COPIES", shuffled_copies)
+    monkeypatch.setattr(sweeps, "STRIPE_BLOCKS", stripe_blocks)
+    users, products = random_vectors(150, 4, seed=1), random_vectors(120, 4, seed=2)
+    excluded = {(user, item) for user, _, item, _ in best_by_hand(users, products, 2)}
+    exclude = frame(spark, "user_id bigint, product_id bigint", excluded)
+    lists = recommending.top_product_lists(model_of(spark, users, products), 5, exclude, sizes=TINY_BLOCKS)
+    assert ("explode" in executed_plan(lists)) == (shuffled_copies == 100)
+    assert_same_rows(rows_of(unnest_recs(lists)), best_by_hand(users, products, 5, excluded))
+
+
 def test_a_list_of_copies_reaches_past_the_excluded_ones(spark):
     users = {1: np.ones(2), 2: np.ones(2)}
     products = {item: np.array([2.0, 1.0] if item % 2 else [1.0, item / 100]) for item in range(100)}
