@@ -101,6 +101,15 @@ def test_cosines_depend_on_neither_tiling_nor_scale(spark):
     assert pairs == sorted((other, one, score) for one, other, score in pairs)
 
 
+def test_long_lists_are_made_whole_without_a_shuffle(spark, monkeypatch):
+    products = factors(spark, PRODUCT_FACTORS, random_vectors(120, 4, seed=4))
+    merged = rows_of(similarity.similar_product_lists(products, sizes=TINY_BLOCKS))
+    monkeypatch.setattr(similarity, "LONG_LIST", 5)
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", 500)
+    whole = similarity.similar_product_lists(products, sizes=TINY_BLOCKS)
+    assert "Exchange" not in executed_plan(whole) and rows_of(whole) == merged
+
+
 def test_summaries_do_not_depend_on_the_tiling(spark):
     model = model_of(spark, random_vectors(60, 8, seed=5), random_vectors(120, 8, seed=6))
     sweeps = [rows_of(similarity.threshold_sweep(model.products, sizes=sizes)) for sizes in (BlockSizes(), TINY_BLOCKS)]
