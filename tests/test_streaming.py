@@ -123,6 +123,18 @@ def test_interpreted_batches_give_the_same_list_and_spare_the_callers_session(
     assert all(spark.conf.get(name) != value for name, value in recommender.INTERPRETED.items())
 
 
+def test_batches_look_up_their_keys_without_the_dictionary_filter(spark, shop, messages, send, catch_up, monkeypatch):
+    setting, seen = "parquet.filter.dictionary.enabled", []
+
+    def note_setting(store, lists, *_):
+        seen.append(lists.sparkSession.conf.get(setting, None))
+
+    monkeypatch.setattr(recommender, "save_lists", note_setting)
+    send(messages, f"{USER}|4|2.0|0")
+    recommender.start_recommender(messages, shop, catch_up).awaitTermination()
+    assert seen == ["false"] and spark.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize("few_histories", [False, True])
 def test_a_batch_replay_gives_the_same_lists(spark, shop, few_histories):
     events = [(seq, NOW, USER, *rating, 0) for seq, (rating, _) in enumerate(WORKED_EXAMPLE)]
