@@ -1,15 +1,17 @@
 """The least-squares steps against the textbook formulas and against MLlib."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 
 from shelfwise.operators import factorization
 from shelfwise.operators.accuracy import prediction_error
 from shelfwise.operators.factorization import USER, RatingBlocks, rating_pairs
-from shelfwise.operators.least_squares import BATCH_VALUES
+from shelfwise.operators.least_squares import BATCH_VALUES, Ridge
 from shelfwise.operators.model import FactorModel
 from shelfwise.operators.tuning import convergence, cross_validate, search_grid
 from shelfwise.settings import ModelSettings
@@ -61,6 +63,26 @@ def test_a_busy_user_is_solved_from_equations_summed_in_slices(spark):
     assert_same_vectors(users, refit_by_hand(triples, products))
 
 
+def test_a_task_holds_its_partners_vectors_only_once():
+    ridge, batch_count, batch_rows, rank = Ridge([0.1], "double"), 40, 500, 100
+    pairs = pa.ListArray.from_arrays([0, 1], pa.StructArray.from_arrays([[3], [1.0], [4.0]], ["id", "weight", "total"]))
+    owner = {"id": [7], "rating_count": [1], "is_split": [False], "readers": [[0]], "pairs": pairs}
+
+    def batches():
+        yield pa.record_batch(owner | {"features": pa.nulls(1, pa.binary())})
+        for ids in np.arange(batch_count * batch_rows).reshape(batch_count, -1):
+            features = ridge.packing.pack(np.ones((batch_rows, 1, rank)))
+            yield pa.record_batch({"id": ids, "features": features})
+
+    tracemalloc.start()
+    try:
+        solved, (_, peak) = ridge.solve_block(batches()), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * batch_count * batch_rows * rank * 8
+    np.testing.assert_allclose(ridge.packing.unpack(solved["features"]), 4 / (rank + 0.1))
+
+
 def test_a_seed_gives_the_same_model_under_any_layout(spark, triples):
     plain = factorization.train(ratings_of(spark, triples), SMALL_MODEL)
     shuffled = rating_pairs(ratings_of(spark, triples[::-1]).repartition(5))
