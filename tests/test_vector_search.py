@@ -145,6 +145,18 @@ def test_approximate_queries_find_nearly_everything(spark, request, extracts):
     assert_nearly_best_lists(rows_of(lists), users, products)
 
 
+@pytest.mark.parametrize(
+    "search",
+    [lambda model: approximate.approximate_similar_pairs(model.products), approximate.approximate_top_product_lists],
+)
+def test_shortlists_drawn_from_stored_blocks_give_the_same_results(spark, monkeypatch, search):
+    model = model_of(spark, random_vectors(150, 6, seed=1), random_vectors(200, 6, seed=2))
+    copied = rows_of(search(model))
+    monkeypatch.setattr(approximate, "MAX_COPIED_ITEMS", 0)
+    monkeypatch.setattr(approximate, "tile_within_reach", lambda *given: tiles.tile_within_reach(*given, TINY_BLOCKS))
+    assert rows_of(search(model)) == copied
+
+
 @pytest.fixture
 def scored_pairs(monkeypatch):
     """The number of pairs in each tiling that is scanned: with centres, with probes and with shortlists."""
