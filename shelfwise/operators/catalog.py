@@ -8,9 +8,9 @@ from shelfwise.functions.ratings import is_finite, is_like, valid_time
 from shelfwise.functions.text import labels
 from shelfwise.operators.cleaning import usable_ratings
 from shelfwise.operators.ranking import overall_top_rows, top_rows
-from shelfwise.operators.skew import lookup
+from shelfwise.operators.skew import distinct_rows, lookup
 from shelfwise.operators.statistics import mean_score, product_statistics, score_totals, summed_totals
-from shelfwise.runtime import materialize
+from shelfwise.runtime import materialize, settle
 
 # From this many tags on, a product's raters are counted for its tags in bulk.
 MANY_TAGS = 500
@@ -74,10 +74,10 @@ def _raters_by_tag(ratings: DataFrame, tags: DataFrame, many_tags: int) -> DataF
     A product with very many tags would multiply its raters. So a user's product with the most tags, if it
     has ``many_tags``, is their anchor: its tags count the anchored users in bulk instead of one by one.
     """
-    pairs = ratings.select("user_id", "product_id").dropna().distinct()
+    pairs = settle(distinct_rows(ratings.select("user_id", "product_id").dropna()))
     wide = tags.groupBy("product_id").count().where(f"count >= {many_tags}")
     if wide.isEmpty():
-        raters = lookup(pairs, tags, "product_id").select("tag", "user_id").distinct()
+        raters = distinct_rows(lookup(pairs, tags, "product_id").select("tag", "user_id"))
         return raters.groupBy("tag").agg(F.count("*").alias("rater_count"))
 
     widest = F.expr("max_by(product_id, count) AS anchor_id")
@@ -85,7 +85,7 @@ def _raters_by_tag(ratings: DataFrame, tags: DataFrame, many_tags: int) -> DataF
     anchor_tags = tags.withColumnRenamed("product_id", "anchor_id")
     in_bulk = lookup(anchor_tags, anchors.groupBy("anchor_id").count(), "anchor_id").select("tag", "count")
     others = lookup(pairs, anchors, "user_id", "left").where("NOT product_id <=> anchor_id")
-    raters = lookup(others, tags, "product_id").select("tag", "user_id", "anchor_id").distinct()
+    raters = distinct_rows(lookup(others, tags, "product_id").select("tag", "user_id", "anchor_id"))
     singly = lookup(raters, anchor_tags, ["anchor_id", "tag"], "left_anti").selectExpr("tag", "1L AS count")
     return in_bulk.union(singly).groupBy("tag").agg(F.sum("count").alias("rater_count"))
 
