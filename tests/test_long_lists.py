@@ -5,10 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shelfwise.operators import similarity
+from shelfwise.operators import bloom, realtime, similarity
 from shelfwise.plans.registry import QUERIES
-from shelfwise.sources.tables import PRODUCT_FACTORS, PRODUCT_RECS
-from tests.support import executed_plan, frame, rows_of, write_extracts
+from shelfwise.plans.sql import statements
+from shelfwise.sources.tables import HISTORIES, PRODUCT_FACTORS, PRODUCT_RECS, RATINGS
+from shelfwise.streaming import recommender
+from tests.support import assert_matches_sql, executed_plan, frame, rows_of, write_extracts
 
 
 @pytest.mark.parametrize("long_list", [1, 10_000])
@@ -29,3 +31,35 @@ def test_lists_are_stored_densely(spark, store):
     store.replace(PRODUCT_RECS, frame(spark, PRODUCT_RECS, [(1, [(2, 0.7)])]).coalesce(1))
     (file,) = Path(store.location).rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(1).compression == "ZSTD"
+
+
+def test_only_the_needed_entries_of_long_lists_reach_a_join(spark, monkeypatch):
+    entries = "transform(sequence(0L, 299L), other -> struct(other AS product_id, 0.99D - other / 1000 AS score))"
+    lists = spark.range(300).selectExpr("id AS product_id", f"{entries} AS recs")
+    histories = frame(spark, HISTORIES, [(1, [(2, 250, 5.0), (1, 7, 2.0)]), (2, [(3, 9, 4.0)])])
+    ratings = frame(spark, RATINGS, [(1, 3, 4.0, 0)])
+    expected = rows_of(realtime.RealtimeScorer(lists, ratings, few_histories=True).evidence(histories, ["user_id"]))
+    joined, lookup = [], realtime.lookup
+    monkeypatch.setattr(realtime, "lookup", lambda *arguments: joined.append(arguments[1]) or lookup(*arguments))
+    monkeypatch.setattr(realtime, "MIN_FILTERED_EDGES", 0)
+    monkeypatch.setattr(bloom, "MAX_WORDS", 128)
+    assert rows_of(realtime.RealtimeScorer(lists, ratings).evidence(histories, ["user_id"])) == expected
+    assert len(expected) == 60 and joined[-1].count() < 900
+
+
+def test_lists_are_cut_to_their_best_entries_in_whatever_order_they_are_stored(spark):
+    scores = [[0.9, 0.8, 0.7], [0.8, 0.9, 0.7], [0.7, 0.8, 0.9], [0.9, 0.8, 0.8], [float("nan"), 0.8, 0.7], [0.9], []]
+    scores += [[0.9, 0.8, None]]
+    lists = frame(spark, PRODUCT_RECS, [(product, list(zip([30, 20, 10], own))) for product, own in enumerate(scores)])
+    events = lists.selectExpr("1L AS user_id", "product_id")
+    scorers = (realtime.RealtimeScorer(lists, RATINGS.empty(spark), few, candidate_count=2) for few in (False, True))
+    cut, whole = (rows_of(scorer.candidates(events)) for scorer in scorers)
+    assert cut == whole and len(cut) == len(scores)
+
+
+def test_the_recommender_serves_long_lists_without_a_copy(spark, odd, monkeypatch):
+    monkeypatch.setattr(realtime, "BLOCK_ENTRIES", 0)
+    monkeypatch.setattr(realtime, "LONG_LIST", 0)
+    monkeypatch.setattr(recommender, "serving_copy", lambda _: pytest.fail("The lists were copied."))
+    name = "stream_realtime_recommendations"
+    assert_matches_sql(QUERIES[name](spark, odd, deliveries=1), statements()[name], odd)
