@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from shelfwise.operators import sweeps
+from shelfwise.operators import recommending, sweeps
+from tests.support import executed_plan, rows_of
+from tests.test_vector_search import TINY_BLOCKS, model_of, random_vectors
 
 
 def test_a_task_takes_its_own_block_to_python_once(spark, monkeypatch):
@@ -16,3 +18,9 @@ def test_a_task_takes_its_own_block_to_python_once(spark, monkeypatch):
 
     assert [row.pairs for row in sweeps.sweep(blocks, blocks, 1, count_pairs, "pairs bigint").collect()] == [400] * 4
     assert sum(row.data is not None for row in sent[0].collect()) == 4
+
+
+def test_top_lists_that_one_task_makes_whole_are_not_shuffled(spark):
+    model = model_of(spark, random_vectors(90, 8, seed=1), random_vectors(130, 8, seed=2))
+    lists = recommending.top_product_lists(model, sizes=TINY_BLOCKS)
+    assert "Exchange" not in executed_plan(lists) and rows_of(lists) == rows_of(recommending.top_product_lists(model))
