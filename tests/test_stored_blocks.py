@@ -1,9 +1,15 @@
 """Jobs on stored blocks move each vector and each list as seldom as they can."""
 
+from contextlib import closing
+
 import numpy as np
+import pytest
 
-from shelfwise.operators import recommending, sweeps
+from shelfwise.operators import factorization, recommending, sweeps
+from shelfwise.settings import ModelSettings
+from tests.by_hand import assert_same_vectors, vectors_by_id
 from tests.support import executed_plan, rows_of
+from tests.test_disk_use import stored_results
 from tests.test_vector_search import TINY_BLOCKS, model_of, random_vectors
 
 
@@ -24,3 +30,20 @@ def test_top_lists_that_one_task_makes_whole_are_not_shuffled(spark):
     model = model_of(spark, random_vectors(90, 8, seed=1), random_vectors(130, 8, seed=2))
     lists = recommending.top_product_lists(model, sizes=TINY_BLOCKS)
     assert "Exchange" not in executed_plan(lists) and rows_of(lists) == rows_of(recommending.top_product_lists(model))
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_training_on_stored_vectors_shuffles_none_and_gives_the_same_model(spark, monkeypatch, implicit):
+    columns = "if(id < 150, 0, id % 41) AS user_id", "id % 151 AS product_id", "double(1 + id % 5) AS score"
+    pairs = factorization.rating_pairs(spark.range(500).selectExpr(*columns))
+
+    def fitted():
+        with closing(factorization.RatingBlocks(pairs, 4, "double", block_pairs=200)) as blocks:
+            model = blocks.fit(ModelSettings(rank=4, iterations=2), implicit=implicit)
+        return vectors_by_id(model.products, "product_id")
+
+    shuffled, results = fitted(), stored_results(spark)
+    monkeypatch.setattr(factorization, "MAX_SHUFFLED_VECTOR_BYTES", 0)
+    monkeypatch.setattr(factorization, "_solve_blocks", lambda *_: pytest.fail("Vectors were shuffled."))
+    assert_same_vectors(fitted(), shuffled, tolerance=1e-9)
+    assert len(stored_results(spark) - results) <= 3
