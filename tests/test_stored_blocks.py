@@ -3,9 +3,10 @@
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwise.operators import factorization, recommending, sweeps
+from shelfwise.operators import factorization, least_squares, recommending, sweeps
 from shelfwise.settings import ModelSettings
 from tests.by_hand import assert_same_vectors, vectors_by_id
 from tests.support import executed_plan, rows_of
@@ -47,3 +48,14 @@ def test_training_on_stored_vectors_shuffles_none_and_gives_the_same_model(spark
     monkeypatch.setattr(factorization, "_solve_blocks", lambda *_: pytest.fail("Vectors were shuffled."))
     assert_same_vectors(fitted(), shuffled, tolerance=1e-9)
     assert len(stored_results(spark) - results) <= 3
+
+
+def test_a_stored_block_is_solved_a_portion_at_a_time():
+    pairs = [[dict(partner=owner + step, weight=1.0, total=3.0) for step in range(5)] for owner in range(100)]
+    owners = pa.table({"id": range(100), "rating_count": [5] * 100, "is_split": [False] * 100, "pairs": pairs})
+    owners = owners.append_column("readers", pa.array([[0]] * 100))
+    partners = [(np.arange(200), np.random.default_rng(1).normal(size=(200, 1, 4)))]
+    ridge = least_squares.Ridge([0.1], "double")
+    whole, cut = (list(ridge.solve_stored(least_squares.stored_owners(owners, most), partners)) for most in (999, 50))
+    assert len(whole) == 1 and max(len(portion["id"]) for portion in cut) == 10
+    assert pa.concat_tables(map(pa.table, cut)).to_pylist() == pa.table(whole[0]).to_pylist()
