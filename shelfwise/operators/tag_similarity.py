@@ -3,7 +3,8 @@
 It uses the prefix and position filters of Bayardo et al. (2007) and Xiao et al. (2008). With each
 set ordered from its rarest tag to its commonest, two sets share at most as many tags as either has
 left from their first shared tag on. Common tags come last, where too little is left to reach the
-threshold, so they start almost no comparisons.
+threshold, so they start almost no comparisons. Sets are compared in the task that pairs them up,
+and only the matches leave it.
 """
 
 from fractions import Fraction
@@ -54,24 +55,24 @@ def _matching_sets(sets: DataFrame, threshold: Fraction, shard_size: int) -> Dat
 
     # A start is a tag at which a set could first meet a match, with the set's size and the tags left from there.
     starts = (
-        sets.selectExpr("set_id", "size(tokens) AS size", "posexplode(tokens) AS (place, token)")
+        sets.selectExpr("struct(*) AS member", "size(tokens) AS size", "posexplode(tokens) AS (place, token)")
         .where(is_enough("(size - place)", "size", "(size - place)"))
-        .selectExpr("set_id", "struct(token, size, size - place AS left) AS start")
+        .selectExpr("member", "struct(token, size, size - place AS left) AS start")
     )
     kinds = materialize(starts.groupBy("start").agg(F.count("*").alias("sets")))
     same_tag = F.expr("start.token = other_start.token AND start <= other_start")
     compatible = kinds.join(_as_other(kinds), same_tag).where(
         is_enough("least(start.left, other_start.left)", "start.size", "other_start.size")
     )
-    candidates = (
-        _pair_up(compatible, lookup(starts, kinds, "start").select("start", "sets", "set_id"), shard_size)
-        .selectExpr("least(set_id, other_set_id) AS set_id", "greatest(set_id, other_set_id) AS other_set_id")
-        .distinct()
-    )
+    candidates = _pair_up(compatible, lookup(starts, kinds, "start").select("start", "sets", "member"), shard_size)
+    # Two sets may meet at several tags, and in both orders if they start alike. They count at their first shared tag.
     verified = (
-        lookup(lookup(spread(candidates, *candidates.columns), sets, "set_id"), _as_other(sets), "other_set_id")
-        .withColumn("shared_tags", F.size(F.array_intersect("tokens", "other_tokens")))
+        candidates.where("start <> other_start OR member.set_id <= other_member.set_id")
+        .selectExpr("start.token", "member.*", *(f"other_member.{name} AS other_{name}" for name in sets.columns))
+        .withColumn("shared", F.array_intersect("tokens", "other_tokens"))
+        .withColumn("shared_tags", F.size("shared"))
         .where(is_enough("shared_tags", "size(tokens)", "size(other_tokens)"))
+        .where("get(shared, 0) = token")
     )
     forward, backward = "set_id, holders, other_set_id, other_holders", "other_set_id, other_holders, set_id, holders"
     return verified.selectExpr(

@@ -1,18 +1,19 @@
 """Operators on the similarity graph and on tag sets, in the shapes that strain them."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import co_rating, neighbours, sweeps
+from shelfwise.operators import co_rating, neighbours, sweeps, tag_similarity
 from shelfwise.operators.catalog import product_tags, summarize_tags
 from shelfwise.operators.co_rating import co_rated_products
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.tag_similarity import tag_neighbours
 from shelfwise.plans.sql import statements
 from shelfwise.sources.tables import PRODUCT_RECS, PRODUCTS, RATINGS
-from tests.support import assert_matches_sql, frame, rows_of, write_extracts
+from tests.support import assert_matches_sql, executed_plan, frame, rows_of, write_extracts
 
 STATEMENTS = statements()
 
@@ -94,3 +95,10 @@ def test_tag_join_with_common_tags_copies_and_long_lists(spark, tmp_path, shard_
     )
     pairs = tag_neighbours(product_tags(PRODUCTS.read(spark, data_dir)), shard_size=shard_size)
     assert_matches_sql(pairs, STATEMENTS["tag_similar_products"], data_dir)
+
+
+def test_tag_sets_are_compared_where_they_are_paired_up_and_each_match_comes_once(spark):
+    sets = spark.range(30).selectExpr("array(100 + id, 1L, 2L, 3L, 4L) AS tokens", "id AS set_id", "1L AS holders")
+    matches = tag_similarity._matching_sets(sets, Fraction(3, 5), shard_size=7).select("set_id", "other_set_id")
+    assert rows_of(matches) == [(one, other) for one in range(30) for other in range(30)]
+    assert "Exchange" not in executed_plan(matches).partition("Generate explode(other_members")[0]
