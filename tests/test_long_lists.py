@@ -63,3 +63,14 @@ def test_the_recommender_serves_long_lists_without_a_copy(spark, odd, monkeypatc
     monkeypatch.setattr(recommender, "serving_copy", lambda _: pytest.fail("The lists were copied."))
     name = "stream_realtime_recommendations"
     assert_matches_sql(QUERIES[name](spark, odd, deliveries=1), statements()[name], odd)
+
+
+def test_a_list_is_copied_only_as_often_as_its_requests_call_for(spark, monkeypatch):
+    monkeypatch.setattr(realtime, "PORTION_ENTRIES", 200)
+    monkeypatch.setattr(realtime, "MIN_FILTERED_EDGES", 0)
+    lists = frame(spark, PRODUCT_RECS, [(product, [(7, 0.9), (8, 0.8)]) for product in (1, 2)])
+    events = spark.range(500).selectExpr("id AS user_id", "if(id < 50, 1L, 2L) AS product_id", "20 AS reach")
+    scorer = realtime.RealtimeScorer(lists, spark.range(0, 500, 2).selectExpr("id AS user_id", "7L AS product_id"))
+    assert rows_of(scorer._in_portions(events)[1].groupBy("product_id").count()) == [(1, 1), (2, 5)]
+    offered = rows_of(scorer.candidates(events).select("user_id", "candidates.product_id"))
+    assert offered == [(user, [7, 8] if user % 2 else [8]) for user in range(500)]
