@@ -74,3 +74,12 @@ def test_a_list_is_copied_only_as_often_as_its_requests_call_for(spark, monkeypa
     assert rows_of(scorer._in_portions(events)[1].groupBy("product_id").count()) == [(1, 1), (2, 5)]
     offered = rows_of(scorer.candidates(events).select("user_id", "candidates.product_id"))
     assert offered == [(user, [7, 8] if user % 2 else [8]) for user in range(500)]
+
+
+def test_evidence_is_shuffled_once_for_both_scores_and_lists(spark, as_if_large):
+    lists = frame(spark, PRODUCT_RECS, [(1, [(2, 0.75)]), (2, [(1, 0.75)])])
+    histories = frame(spark, HISTORIES, [(5, [(1, 1, 4.0)]), (6, [(2, 9, 4.0)])])
+    result = realtime.RealtimeScorer(lists, RATINGS.empty(spark)).lists(histories, ["user_id"])
+    assert rows_of(result) == [(5, [{"product_id": 2, "score": 3.0}]), (6, [])]
+    plan = executed_plan(result)
+    assert "Exchange" not in plan[plan.index("collect_list") : plan.index("partial_avg")]
