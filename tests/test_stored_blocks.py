@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.operators import factorization, least_squares, recommending, sweeps
+from shelfwise.operators import factorization, least_squares, recommending, similarity, sweeps, tiles
 from shelfwise.settings import ModelSettings
 from tests.by_hand import assert_same_vectors, vectors_by_id
 from tests.support import executed_plan, rows_of
@@ -59,3 +59,15 @@ def test_a_stored_block_is_solved_a_portion_at_a_time():
     whole, cut = (list(ridge.solve_stored(least_squares.stored_owners(owners, most), partners)) for most in (999, 50))
     assert len(whole) == 1 and max(len(portion["id"]) for portion in cut) == 10
     assert pa.concat_tables(map(pa.table, cut)).to_pylist() == pa.table(whole[0]).to_pylist()
+
+
+def test_a_large_table_meets_itself_in_small_stored_blocks_and_each_pair_once(spark, monkeypatch):
+    products = model_of(spark, {}, random_vectors(300, 4, seed=4)).products
+    expected = rows_of(similarity.similar_product_lists(products))
+    monkeypatch.setattr(tiles, "MAX_SHUFFLED_VECTORS", 0)
+    sizes = tiles.BlockSizes(queries=25, items=200)
+    tiling = tiles.tile_triangle(similarity.directed_vectors(products), sizes)
+    shapes = tiling.scan(lambda tile: [{"down": [len(tile.queries)], "up": [len(tile.items)]}], "down long, up long")
+    largest, pairs = shapes.selectExpr("max(down + up)", "sum(down * up)").first()
+    assert largest < 100 and pairs < 0.6 * 300**2
+    assert rows_of(similarity.similar_product_lists(products, sizes=sizes)) == expected
