@@ -50,6 +50,16 @@ def test_training_on_stored_vectors_shuffles_none_and_gives_the_same_model(spark
     assert len(stored_results(spark) - results) <= 3
 
 
+@pytest.mark.parametrize("train", [factorization.train, factorization.train_implicit])
+def test_a_training_task_needs_only_one_python_worker(spark, monkeypatch, train):
+    ratings = spark.range(200).selectExpr("id % 41 AS user_id", "id % 7 AS product_id", "double(1 + id % 5) AS score")
+    sent, map_in_arrow = [], type(ratings).mapInArrow
+    monkeypatch.setattr(type(ratings), "mapInArrow", lambda own, *rest: sent.append(own) or map_in_arrow(own, *rest))
+    monkeypatch.setattr(factorization, "MAX_SHUFFLED_VECTOR_BYTES", 0)
+    assert train(ratings, ModelSettings(rank=4, iterations=1)).products.count() == 7
+    assert sent and not any("EvalPython" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in sent)
+
+
 def test_a_stored_block_is_solved_a_portion_at_a_time():
     pairs = [[dict(partner=owner + step, weight=1.0, total=3.0) for step in range(5)] for owner in range(100)]
     owners = pa.table({"id": range(100), "rating_count": [5] * 100, "is_split": [False] * 100, "pairs": pairs})
