@@ -83,3 +83,18 @@ def test_evidence_is_shuffled_once_for_both_scores_and_lists(spark, as_if_large)
     assert rows_of(result) == [(5, [{"product_id": 2, "score": 3.0}]), (6, [])]
     plan = executed_plan(result)
     assert "Exchange" not in plan[plan.index("collect_list") : plan.index("partial_avg")]
+
+
+def test_probes_are_not_sorted_while_a_task_can_hold_its_edges(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(realtime, "MIN_FILTERED_EDGES", 0)
+    lists = frame(spark, PRODUCT_RECS, [(1, [(2, 0.75)]), (2, [(1, 0.75)])])
+    histories = frame(spark, HISTORIES, [(5, [(1, 1, 4.0)]), (6, [(2, 9, 4.0)])])
+
+    def sorts_probes():
+        evidence = realtime.RealtimeScorer(lists, RATINGS.empty(spark)).evidence(histories, ["user_id"])
+        assert rows_of(evidence) == [(5, 2, 1, 1, 4.0, 0.75, True)]
+        return any("Sort " in step and "recent_product_id" in step for step in executed_plan(evidence).splitlines())
+
+    assert not sorts_probes()
+    monkeypatch.setattr(realtime, "MAX_HASHED_EDGES", 0)
+    assert sorts_probes()
